@@ -1,0 +1,29 @@
+"""The report for all countries in the analysts' layout, under headers meant for people."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feetrace.columns import COUNTRY, SERVICE_KEY
+from feetrace.operators.report import review_table
+from feetrace.periods import Period
+from feetrace.storage.paths import SharedPath
+from feetrace.storage.publishing import publish
+
+
+def readable_header(column: str) -> str:
+    """The heading of a column. Service columns keep their names, which analysts filter by."""
+    if column in SERVICE_KEY:
+        return column
+    words = " ".join(column.split("_"))
+    return words.capitalize().replace(" dns", " DNs")  # delivery notifications
+
+
+def publish_review_sheet(report: DataFrame, root: SharedPath, period: Period) -> DataFrame:
+    """Publish `root/<period>`, divided by country, in place of that period's earlier copy.
+
+    Returns the published rows under the library's own column names.
+    """
+    table = review_table(report)
+    headed = table.toDF(*map(readable_header, table.columns))
+    return publish(headed, root, period.label, country=COUNTRY).toDF(*table.columns)
