@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import CONNECTION_KEY
+from feetrace.functions.arrays import array_median
 from feetrace.functions.dates import calendar_day, period_label, review_week_bounds, week_start
 from feetrace.functions.messages import is_attempt, is_delivered, money_sum
 from feetrace.operators.attempts import billable_attempts
@@ -59,8 +60,7 @@ def volume_drops(
     def count_of(weeks_back: int) -> Column:
         return F.sum(F.when(F.col("weeks_back") == weeks_back, F.col("count")).otherwise(0))
 
-    earlier = F.sort_array(F.array(*(count_of(n + 1) for n in range(_BASELINE_WEEKS))))
-    median = (earlier[(_BASELINE_WEEKS - 1) // 2] + earlier[_BASELINE_WEEKS // 2]) / 2
+    median = array_median(F.array(*(count_of(n + 1) for n in range(_BASELINE_WEEKS))))
     day, baseline = F.col("day"), F.col("baseline")
     return (
         daily.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(_BASELINE_WEEKS))))

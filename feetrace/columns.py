@@ -12,6 +12,7 @@ SERVICE_KEY = (COUNTRY, *SERVICE_FIELDS)
 SUBSCRIPTION_KEY = (COUNTRY, "platform", "accountid")
 SCHEDULE_KEY = (COUNTRY, "serviceid", "operator_code")
 CONNECTION_KEY = (COUNTRY, "gateway", "operator_code")
+ROUTE_KEY = (COUNTRY, *RULE_KEY)
 ATTEMPT_KEY = (COUNTRY, "tracking_id", "msisdn", *RULE_KEY, "platform")
 
 ATTEMPT_COUNTS = ("total_transactions", "delivered_transactions")

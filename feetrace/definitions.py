@@ -1,27 +1,26 @@
 """Plain SQL statements of what the queries return.
 
 Each package keeps them in its `sql` folder, one file per result. They are written for DuckDB, to
-be read and not to scale, over views named like the source tables. A statement may select from
-another by its name. The tests hold every query against its statement.
+be read and not to scale, over views named like the source tables and for the default settings.
+A statement may select from another by its name. The tests hold each query against its statement.
 """
 
 from __future__ import annotations
 
 import re
-from functools import cache
+from collections.abc import Mapping
 from graphlib import TopologicalSorter
 from pathlib import Path
 
 
-@cache
-def _statements() -> dict[str, str]:
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    return {file.stem: file.read_text("utf-8") for file in files}
+def read_statements(root: Path = Path(__file__).parent) -> dict[str, str]:
+    """The statements of all packages in `root`, by name."""
+    return {file.stem: file.read_text("utf-8") for file in sorted(root.glob("*/sql/*.sql"))}
 
 
-def definition(name: str) -> str:
+def definition(name: str, statements: Mapping[str, str] | None = None) -> str:
     """The statement `name` as one query, with those that it builds on in a WITH clause."""
-    statements = _statements()
+    statements = statements or read_statements()
     builds_on: dict[str, list[str]] = {}
     pending = [name]
     while pending:

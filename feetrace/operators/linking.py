@@ -124,8 +124,9 @@ def weekly_total_attempts(
 ) -> DataFrame:
     """`total_attempts` for each of some consecutive `weeks` that a subscription spans.
 
-    `earlier_totals` lists the subscription's totals in its earlier rows, oldest first. All weeks
-    of a link key travel in one row, so the subscriptions are joined once, not once per week.
+    `earlier_totals` and `earlier_deliveries` list the two counts of the subscription's earlier
+    rows, oldest first. All weeks of a link key travel in one row, so the subscriptions are joined
+    once, and not once per week.
     """
     period = Period(weeks[0].start, weeks[-1].end)
 
@@ -152,4 +153,5 @@ def weekly_total_attempts(
         totals[now].alias("total_transactions"),
         deliveries[now].alias("delivered_transactions"),
         F.slice(totals, first + 1, now - first).alias("earlier_totals"),
+        F.slice(deliveries, first + 1, now - first).alias("earlier_deliveries"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, SERVICE_KEY
+from feetrace.functions.arrays import array_sum
 from feetrace.operators.linking import LINK_KEY, count_alike_groups, count_by_link_key
 from feetrace.operators.rules import drop_muted
 from feetrace.operators.skew import lookup
@@ -96,13 +97,12 @@ def review_table(report: DataFrame) -> DataFrame:
     def above_zero(array: str) -> Column:
         return F.slice(array, 2, F.size(array))
 
-    billed = F.aggregate(above_zero("bucket_users"), F.lit(0).cast("long"), lambda a, b: a + b)
     return report.select(
         *(name for name in SERVICE_KEY if name != "frequency"),
         "payload.*",
         "active_users",
         F.col("bucket_users")[0].alias("users_without_transactions"),
-        billed.alias("users_with_transactions"),
+        array_sum(above_zero("bucket_users")).alias("users_with_transactions"),
         above_zero("buckets").alias("buckets"),
         above_zero("bucket_users").alias("bucket_users"),
     )

@@ -84,14 +84,15 @@ def rule_place(key: Sequence[str] = SERVICE_KEY) -> Column:
 
 
 def best_rule(candidates: DataFrame, key: Sequence[str] = SERVICE_KEY) -> DataFrame:
-    """Keep each service's first candidate. Without a rule, its whole payload is '?'."""
+    """Keep each service's first candidate. Without a rule, its score is 0 and its payload '?'."""
     cells = candidates.schema["payload"].dataType.names
     not_stated = F.struct(*(F.lit(NOT_STATED).alias(name) for name in cells))
+    score = F.when(F.col("rule_order").isNull(), 0).otherwise(F.col("score"))
     return (
         candidates.withColumn("place", rule_place(key))
         .where(F.col("place") == 1)
-        .drop("place", "score")
-        .withColumn("payload", F.coalesce("payload", not_stated))
+        .drop("place")
+        .withColumns({"payload": F.coalesce("payload", not_stated), "score": score})
     )
 
 
@@ -109,7 +110,7 @@ def drop_muted(services: DataFrame) -> DataFrame:
 def attach_rules(
     services: DataFrame, rules: DataFrame, key: Sequence[str] = SERVICE_KEY
 ) -> DataFrame:
-    """Add `rule_order`, `payload` and `muted` to a table that has one row per `key`."""
+    """Add `rule_order`, `score`, `payload` and `muted` to a table with one row per `key`."""
     return flag_muted(best_rule(match_rules(services, rules, "left"), key))
 
 

@@ -22,7 +22,7 @@ from feetrace.operators.reconciliation import reconcile_platforms
 from feetrace.operators.report import long_report
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
-from feetrace.plans.extracts import EXTRACTS, extract_store, snapshot_extract
+from feetrace.plans.extracts import EXTRACTS, extract_store, snapshot_extracts
 from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Policy, Settings
 from feetrace.sinks.country_files import read_report_csv, write_report_csv
@@ -65,9 +65,7 @@ def run_weekly_review(
 
     countries = Audit(spark, tables, settings).list_countries()
     unsaved = {country for name in EXTRACTS for country in store.missing(name, week, countries)}
-    save = partial(snapshot_extract, store, tables=tables, period=week, countries=countries)
-    snapshots = run_together(spark, [partial(save, name, refresh=refresh) for name in EXTRACTS])
-    saved = {name: snapshot.rows for name, snapshot in zip(EXTRACTS, snapshots, strict=True)}
+    saved = snapshot_extracts(spark, store, tables, week, countries, refresh)
 
     audit = Audit(spark, tables, settings, saved)
     totals = reconcile_platforms(audit.totals, audit.attempts)

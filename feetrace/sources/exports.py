@@ -12,7 +12,7 @@ from feetrace.columns import COUNTRY
 from feetrace.functions.messages import money_sum
 from feetrace.sources.csv_format import READ_OPTIONS
 from feetrace.sources.schemas import SCHEMAS
-from feetrace.sources.tables import FAIL_ON_BAD_FILES
+from feetrace.sources.tables import FAIL_ON_BAD_FILES, READ_FILES_OF_ANY_AGE
 from feetrace.storage.paths import Folder, SharedPath
 
 ACCEPTED = "accepted"
@@ -55,8 +55,8 @@ class ExportLanding:
         """
         records = (
             self._spark.readStream.schema(_EXPORT)
-            .options(**READ_OPTIONS, **FAIL_ON_BAD_FILES)
-            .options(enforceSchema=False, columnNameOfCorruptRecord=_RAW_TEXT, maxFileAge="36500d")
+            .options(**READ_OPTIONS, **FAIL_ON_BAD_FILES, **READ_FILES_OF_ANY_AGE)
+            .options(enforceSchema=False, columnNameOfCorruptRecord=_RAW_TEXT)
             .csv(os.fspath(inbox))
         )
         accepted = F.col("outcome") == ACCEPTED

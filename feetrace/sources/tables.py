@@ -13,6 +13,8 @@ from feetrace.sources.schemas import SCHEMAS
 
 # A file that is skipped would make its subscribers look unbilled, whatever the cluster prefers.
 FAIL_ON_BAD_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# By default a file stream passes over files that are a week older than its newest.
+READ_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 class SourceError(ValueError):

@@ -37,3 +37,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """`pin` as Parquet: dearer to write, but readers know its size and skip what they don't need."""
+    folder = str(output_folder(rows.sparkSession))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

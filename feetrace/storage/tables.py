@@ -63,6 +63,10 @@ class StoredTable:
         """Whether any write, even an empty one, was committed."""
         return self._head().number > 0
 
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The names of the parts into which `rows` fall."""
+        return [name for (name,) in rows.select(self.part).distinct().collect()]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later writes do not change the result."""
         head = self._head()
@@ -155,9 +159,9 @@ class MergedTable(StoredTable):
         self._combine = combine
         self._max_pieces = max_pieces
 
-    def merge(self, changes: DataFrame, marks: Marks) -> None:
+    def merge(self, changes: DataFrame, marks: Marks | None = None) -> None:
         """Insert or update the keys in `changes`, one row each, unless `marks` was reached."""
-        if self.has(marks):
+        if marks and self.has(marks):
             return
         head = self._head()
         layout = _joined(head.parts, self.stage(changes))
