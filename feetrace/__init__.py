@@ -1 +1,17 @@
-"""Audit of mobile subscription billing on Spark."""
+"""Find the subscribers of mobile services who should have been billed and were not.
+
+Every query is a function of a Spark session and a source of tables, and returns a DataFrame:
+
+    from feetrace import Settings
+    from feetrace.analysis.coverage import billing_coverage
+
+    billing_coverage(spark, "s3a://bucket/tables", Settings(run_date=date(2024, 1, 17)))
+
+`feetrace.plans.weekly.run_weekly_review` is the job that runs every week.
+"""
+
+from feetrace.periods import Period, review_week
+from feetrace.settings import PhoneMatch, Policy, Settings
+from feetrace.sources.tables import Tables, open_tables
+
+__all__ = ["Period", "PhoneMatch", "Policy", "Settings", "Tables", "open_tables", "review_week"]

@@ -12,7 +12,6 @@ from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import attempts_by_payer, billable_attempts
 from feetrace.operators.linking import (
     LINK_KEY,
-    lookup_by_link_key,
     phone_key,
     split_by_tracking_id,
     tracking_id_key,
@@ -20,10 +19,11 @@ from feetrace.operators.linking import (
     with_link_key,
 )
 from feetrace.operators.ordered import adjacent_pairs, running
+from feetrace.operators.skew import find_salt, lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Policy, Settings
 from feetrace.sources.tables import Source, open_tables
-from feetrace.storage.scratch import pin
+from feetrace.storage.scratch import pin_as_table
 
 
 def double_charges(
@@ -56,21 +56,23 @@ def billed_after_cancellation(
     audit = Audit(spark, source, settings)
     policy = audit.policy
     paid = billable_attempts(audit.transactions, having=["ts"]).where(is_delivered())
-    suspects = pin(_after_some_end(paid, audit.spans, policy))
+    shown = ["trx_id", COUNTRY, "ts", "msisdn", "tracking_id", "gateway", "operator_code", "tariff"]
+    charges = paid.select(*shown, "service_identifier2", "platform")
+    suspects = pin_as_table(_after_some_end(charges, audit.spans, policy))
 
+    questions = under_link_keys(suspects, policy).select(*LINK_KEY, "ts")
     ended = with_link_key(audit.spans.where(F.col("ended_at").isNotNull()), policy)
     moments = (
-        ended.select(*LINK_KEY, F.col("createdate").alias("ts"), "ended_at")
-        .unionByName(under_link_keys(suspects, policy).select(*LINK_KEY, "ts"), True)
+        lookup(ended, questions.select(*LINK_KEY).distinct(), LINK_KEY, "left_semi")
+        .select(*LINK_KEY, F.col("createdate").alias("ts"), "ended_at")
+        .unionByName(questions, allowMissingColumns=True)
         .groupBy(*LINK_KEY, "ts")
         .agg(F.max("ended_at").alias("covered_until"))
     )
     timeline = running(moments, LINK_KEY, ["ts"], {"covered_until": F.max})
     for name, key in (("by_phone", phone_key(policy)), ("by_id", tracking_id_key())):
         reach = timeline.withColumnRenamed("covered_until", name)
-        suspects = lookup_by_link_key(suspects, reach, key, also=["ts"])
-
-    shown = ["trx_id", COUNTRY, "ts", "msisdn", "tracking_id", "gateway", "operator_code", "tariff"]
+        suspects = lookup(suspects.withColumn("link_key", key), reach, [*LINK_KEY, "ts"])
     ended_at = F.greatest("by_phone", "by_id")
     return suspects.where(ended_at < F.col("ts")).select(*shown, ended_at.alias("ended_at"))
 
@@ -78,6 +80,7 @@ def billed_after_cancellation(
 def _after_some_end(charges: DataFrame, spans: DataFrame, policy: Policy) -> DataFrame:
     """The few charges that follow the end of a subscription and fall into no running one."""
     ts, suspects = F.col("ts"), charges.withColumn("after_an_end", F.lit(False))
+    salt = find_salt(under_link_keys(charges, policy), LINK_KEY, spread_by=["trx_id", "ts"])
     with_id, without_id = split_by_tracking_id(spans)
     for owners, key in ((without_id, phone_key(policy)), (with_id, tracking_id_key())):
         bounds = (
@@ -89,7 +92,7 @@ def _after_some_end(charges: DataFrame, spans: DataFrame, policy: Policy) -> Dat
             )
         )
         suspects = (
-            lookup_by_link_key(suspects, bounds, key)
+            lookup(suspects.withColumn("link_key", key), bounds, LINK_KEY, salt=salt)
             .where(F.col("open_since").isNull() | (ts < F.col("open_since")))
             .withColumn("after_an_end", F.col("after_an_end") | (F.col("first_end") < ts))
             .drop("open_since", "first_end")

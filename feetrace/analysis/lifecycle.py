@@ -13,11 +13,12 @@ from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
 from feetrace.operators.linking import LINK_KEY, under_link_keys, with_link_key
 from feetrace.operators.ordered import running
-from feetrace.operators.skew import lookup
+from feetrace.operators.skew import find_salt, lookup
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
+from feetrace.storage.scratch import pin_as_table
 
 _DAY = timedelta(days=1)
 
@@ -74,21 +75,20 @@ def time_to_first_attempt(
     audit = Audit(spark, source, settings)
     since, ts = midnight(settings.history.start), F.col("ts")
     shown = [*SUBSCRIPTION_KEY, "gateway", "operator_code", "createdate"]
-    starts = with_link_key(audit.spans.where(F.col("createdate") >= since), audit.policy).select(
-        *shown, "link_key", "ended_at", F.col("createdate").alias("moment")
-    )
+    new = with_link_key(audit.spans.where(F.col("createdate") >= since), audit.policy)
+    starts = pin_as_table(new.select(*shown, "link_key", "ended_at"))
 
     # Of the attempts after a key's last start only the earliest matter, which spares most rows.
     last_start = starts.groupBy(*LINK_KEY).agg(F.max("createdate").alias("last_start"))
     keyed = under_link_keys(billable_attempts(audit.transactions).where(ts >= since), audit.policy)
     attempts = (
-        lookup(keyed, last_start, LINK_KEY, "inner")
+        lookup(keyed, last_start, LINK_KEY, "inner", find_salt(keyed, LINK_KEY, spread_by=["ts"]))
         .groupBy(*LINK_KEY, F.least(ts, "last_start").alias("moment"))
         .agg(F.min(ts).alias("attempt"), F.min(F.when(is_delivered(), ts)).alias("delivery"))
     )
     # At one moment, attempts have no account id and so come before the starts that they serve.
     timeline = running(
-        starts.unionByName(attempts, allowMissingColumns=True),
+        attempts.unionByName(starts.withColumn("moment", F.col("createdate")), True),
         LINK_KEY,
         [F.desc("moment"), "accountid", "platform"],
         {"attempt": F.min, "delivery": F.min},

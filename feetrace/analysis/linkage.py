@@ -9,13 +9,11 @@ from feetrace.columns import ATTEMPT_COUNTS, ATTEMPT_KEY, COUNTRY, UNKNOWN
 from feetrace.operators.linking import (
     LINK_KEY,
     count_by_link_key,
-    lookup_by_link_key,
     phone_key,
     phone_match_key,
     split_by_tracking_id,
-    tracking_id_key,
 )
-from feetrace.operators.skew import lookup
+from feetrace.operators.skew import Salt, lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, PhoneMatch, Settings
 from feetrace.sources.tables import Source
@@ -24,14 +22,22 @@ from feetrace.sources.tables import Source
 def _with_claims(audit: Audit) -> DataFrame:
     """The attempt groups of reviewed countries, with the number of subscriptions that own each."""
     with_id, without_id = split_by_tracking_id(audit.scheduled)
+    phones = count_by_link_key(without_id, audit.policy)
+    ids = with_id.groupBy(COUNTRY, "tracking_id").agg(F.count("*").alias("by_tracking_id"))
     groups = audit.in_reviewed_countries(audit.attempt_groups)
-    for name, owners, key in (
-        ("by_phone", without_id, phone_key(audit.policy)),
-        ("by_tracking_id", with_id, tracking_id_key()),
-    ):
-        claims = count_by_link_key(owners, audit.policy).withColumnRenamed("subscriptions", name)
-        groups = lookup_by_link_key(groups, claims, key).fillna(0, [name])
-    return groups.withColumn("claims", F.col("by_tracking_id") + F.col("by_phone"))
+    groups = groups.withColumn("link_key", phone_key(audit.policy))
+    groups = lookup(groups, phones.withColumnRenamed("subscriptions", "by_phone"), LINK_KEY)
+    return (
+        _lookup_by_id(groups, ids)
+        .fillna(0, ["by_tracking_id", "by_phone"])
+        .withColumn("claims", F.col("by_tracking_id") + F.col("by_phone"))
+    )
+
+
+def _lookup_by_id(groups: DataFrame, summary: DataFrame) -> DataFrame:
+    """Most attempt groups have the id 'Unknown', so that one is always salted."""
+    salt = Salt(F.col("tracking_id") == UNKNOWN, spread_by=["msisdn"])
+    return lookup(groups, summary, [COUNTRY, "tracking_id"], salt=salt)
 
 
 def orphan_attempts(
@@ -44,12 +50,12 @@ def orphan_attempts(
     """
     audit = Audit(spark, source, settings)
     orphans = _with_claims(audit).where(F.col("claims") == 0)
-    for name, spans in (
-        ("msisdn", audit.spans),
-        ("tracking_id", audit.spans.where(F.col("tracking_id") != UNKNOWN)),
-    ):
-        known = spans.select(COUNTRY, name, F.lit(True).alias(f"known_{name}")).distinct()
-        orphans = lookup(orphans, known, [COUNTRY, name])
+
+    def known(name: str) -> DataFrame:
+        return audit.spans.select(COUNTRY, name, F.lit(True).alias(f"known_{name}")).distinct()
+
+    orphans = lookup(orphans, known("msisdn"), [COUNTRY, "msisdn"])
+    orphans = _lookup_by_id(orphans, known("tracking_id").where(F.col("tracking_id") != UNKNOWN))
     is_known = F.coalesce("known_msisdn", "known_tracking_id", F.lit(False))
     return orphans.select(*ATTEMPT_KEY, *ATTEMPT_COUNTS, is_known.alias("known_subscriber"))
 
@@ -82,7 +88,8 @@ def link_policy_comparison(
     audit = Audit(spark, source, settings)
 
     def keyed(match: PhoneMatch) -> Column:
-        return F.struct(F.lit(match.value).alias("policy"), phone_match_key(match).alias("link_key"))
+        key = phone_match_key(match)
+        return F.struct(F.lit(match.value).alias("policy"), key.alias("link_key"))
 
     under_each_policy = F.inline(F.array(*map(keyed, PhoneMatch)))
     keys = ["policy", *LINK_KEY]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feetrace.columns import COUNTRY
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import attempts_by_payer
-from feetrace.operators.ordered import in_blocks
+from feetrace.operators.ordered import in_blocks, same_series
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.scratch import pin
 
@@ -34,25 +34,20 @@ def retry_chains(
     tally = pin(_chains_within_blocks(attempts, pause))
     whole = tally.where(F.col("cut").isNull()).drop("cut")
     rejoined = _rejoin(tally.where(F.col("cut").isNotNull()), pause)
+    paid_chains = F.when(F.col("delivered"), F.col("chains")).otherwise(0)
     return (
         whole.unionByName(rejoined)
         .groupBy(COUNTRY, "chain_length")
-        .agg(
-            F.sum("chains").alias("chains"),
-            F.sum(F.when(F.col("delivered"), F.col("chains")).otherwise(0)).alias(
-                "delivered_chains"
-            ),
-        )
+        .agg(F.sum("chains").alias("chains"), F.sum(paid_chains).alias("delivered_chains"))
     )
 
 
 def _chains_within_blocks(attempts: DataFrame, pause: Column) -> DataFrame:
     """Count each block's chains. Its first and last may be pieces, which `cut` then describes."""
     blocks, along = in_blocks(attempts, _SERIES, ["ts", "trx_id"])
-    series = F.struct(*_SERIES)
     retried = (
         ~F.col("delivered")
-        & F.lead(series).over(along).eqNullSafe(series)
+        & same_series(_SERIES, along, 1)
         & (F.lead("ts").over(along) <= F.col("ts") + pause)
     )
     last_attempts = blocks.withColumns(
@@ -67,7 +62,7 @@ def _chains_within_blocks(attempts: DataFrame, pause: Column) -> DataFrame:
     length = F.col("position") - F.lag("position", default=0).over(along)
     opens_block = F.col("chain_length") == F.col("position")
     cut = F.struct(
-        series.alias("series"),
+        F.struct(*_SERIES).alias("series"),
         "block",
         "position",
         F.when(opens_block, F.col("block_start")).alias("resumes_at"),

@@ -19,8 +19,7 @@ WITH counted AS (
 SELECT
     country_code, platform, gateway, operator_code,
     service_identifier1, service_identifier2, frequency,
-    if(billing_frequency ~ ' *[0-9]{1,9} *', try_cast(billing_frequency AS INTEGER), NULL)
-        AS sheet_frequency,
+    try_cast(regexp_extract(billing_frequency, '^ *[0-9]{1,9} *$') AS INTEGER) AS sheet_frequency,
     observed_frequency,
     coalesce(users, 0) AS observed_users,
     list_unique([nullif(frequency, -1), sheet_frequency, observed_frequency]) > 1 AS disagrees

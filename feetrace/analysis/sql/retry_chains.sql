@@ -22,6 +22,7 @@ WITH attempts AS (
     FROM numbered
     GROUP BY country_code, payer, service_identifier2, chain_no
 )
-SELECT country_code, chain_length, count(*) AS chains, count(*) FILTER (ends_paid) AS delivered_chains
+SELECT
+    country_code, chain_length, count(*) AS chains, count(*) FILTER (ends_paid) AS delivered_chains
 FROM measured
 GROUP BY ALL

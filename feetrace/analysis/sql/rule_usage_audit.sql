@@ -1,8 +1,8 @@
 -- What each rule fits and wins.
 SELECT
     rule_order, country_code,
-    (SELECT count(*) FROM rule_candidates AS c WHERE c.rule_order = r.rule_order) AS services_fitted,
-    (SELECT count(*) FROM service_catalog AS c WHERE c.rule_order = r.rule_order) AS services_won,
+    (SELECT count(*) FROM rule_candidates WHERE rule_order = r.rule_order) AS services_fitted,
+    (SELECT count(*) FROM service_catalog WHERE rule_order = r.rule_order) AS services_won,
     (
         SELECT coalesce(sum(active_users), 0)::BIGINT
         FROM service_catalog AS c

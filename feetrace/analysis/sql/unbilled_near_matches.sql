@@ -8,7 +8,8 @@ SELECT
 FROM attempts_per_subscriber AS s
 JOIN attempts_per_user AS g
     ON g.country_code = s.country_code
-    AND regexp_replace(regexp_replace(trim(g.msisdn, ' '), '\.0$', ''), '^(\+|00)', '')
-        = nullif(regexp_replace(regexp_replace(trim(s.msisdn, ' '), '\.0$', ''), '^(\+|00)', ''), '')
+    AND regexp_replace(regexp_replace(trim(g.msisdn, ' '), '\.0$', ''), '^(\+|00)', '') = nullif(
+        regexp_replace(regexp_replace(trim(s.msisdn, ' '), '\.0$', ''), '^(\+|00)', ''), ''
+    )
 WHERE s.total_transactions = 0
 GROUP BY ALL

@@ -43,14 +43,11 @@ def subscription_validation(
             F.explode("problems").alias("problem"),
         )
 
-    accounts, subscriptions = run_together(
-        spark,
-        [
-            partial(quarantine, "a_account", "accountid", _checked_accounts(tables)),
-            partial(quarantine, "b_subscription", "subscription_id", _checked_subscriptions(tables)),
-        ],
-    )
-    return accounts.unionByName(subscriptions)
+    jobs = [
+        partial(quarantine, "a_account", "accountid", _checked_accounts(tables)),
+        partial(quarantine, "b_subscription", "subscription_id", _checked_subscriptions(tables)),
+    ]
+    return DataFrame.unionByName(*run_together(spark, jobs))
 
 
 def _checked_accounts(tables: Tables) -> DataFrame:

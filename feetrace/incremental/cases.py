@@ -30,7 +30,8 @@ class UnbilledCases:
     """
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
-        filed_under = F.when(F.col("state") == OPEN, OPEN).otherwise(F.col("last_week").cast("string"))
+        last_week = F.col("last_week").cast("string")
+        filed_under = F.when(F.col("state") == OPEN, OPEN).otherwise(last_week)
         self._table = StoredTable(SharedPath(spark, folder), filed_under)
 
     def merge(self, totals: DataFrame, week_start: date) -> None:
@@ -56,12 +57,13 @@ class UnbilledCases:
 
         first = F.coalesce(opened, this_week)
         last = F.when(attempts == 0, this_week).otherwise(F.date_sub(this_week, 7))
+        state = F.when(attempts == 0, OPEN).when(attempts > 0, "billed").otherwise("left")
         cases = rows.where((attempts == 0) | opened.isNotNull()).select(
             *SUBSCRIPTION_KEY,
             first.alias("opened_week"),
             last.alias("last_week"),
             (F.datediff(last, first) / 7 + 1).cast("int").alias("weeks"),
-            F.when(attempts == 0, OPEN).when(attempts > 0, "billed").otherwise("left").alias("state"),
+            state.alias("state"),
         )
         self._table.overwrite(cases, [OPEN], {_MERGED_UP_TO: week_start.toordinal()})
 

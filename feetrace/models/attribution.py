@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import CONNECTION_KEY, COUNTRY
@@ -24,6 +26,8 @@ _RELATIVE_TOLERANCE = 5e-4
 _ABSOLUTE_TOLERANCE = 0.25
 _SWEEPS_PER_CHECK = 4
 _MOST_CHECKS = 500
+# Up to this many cells, the shuffles of a sweep would cost far more than its arithmetic.
+_FEW_CELLS = 50_000
 
 
 def failure_attribution(
@@ -49,23 +53,23 @@ def fit_factors(cells: DataFrame) -> DataFrame:
     Each factor in turn is scaled until its levels' expected failures equal their real ones. The
     cells are as many as the connections times seven, however many attempts there were.
     """
-    fitted = cells.withColumns(dict.fromkeys(FACTORS, F.lit(1.0))).withColumn(
-        "expected_failures", F.col("attempts").cast("double")
-    )
+    start = dict.fromkeys(FACTORS, F.lit(1.0)) | {"expected_failures": F.col("attempts") * 1.0}
+    fitted = pin(cells.withColumns(start))
+    few = fitted.count() <= _FEW_CELLS
+    sweep = [_rescaled(factor) for factor in FACTORS]
     for _ in range(_MOST_CHECKS):
-        for factor in list(FACTORS) * _SWEEPS_PER_CHECK:
-            fitted = _rescale(fitted, factor)
-        fitted = pin(fitted)
+        if few:
+            fitted = fitted.coalesce(1)
+        fitted = pin(reduce(DataFrame.withColumns, sweep * _SWEEPS_PER_CHECK, fitted))
         if _misfits(fitted).isEmpty():
             return fitted
     raise RuntimeError("the failure factors did not settle")
 
 
-def _rescale(cells: DataFrame, factor: str) -> DataFrame:
+def _rescaled(factor: str) -> dict[str, Column]:
     level = Window.partitionBy(FACTORS[factor])
     ratio = F.try_divide(F.sum("failures").over(level), F.sum("expected_failures").over(level))
-    scaled = {name: F.col(name) * F.col("ratio") for name in (factor, "expected_failures")}
-    return cells.withColumn("ratio", F.coalesce(ratio, F.lit(0.0))).withColumns(scaled).drop("ratio")
+    return {name: F.col(name) * F.zeroifnull(ratio) for name in (factor, "expected_failures")}
 
 
 def _misfits(cells: DataFrame) -> DataFrame:

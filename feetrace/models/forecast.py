@@ -16,7 +16,9 @@ _GROWTH_DAMPING = 10  # attempts added to both sides of a ratio, so that quiet d
 _STEEPEST_GROWTH = 1.15  # per week, up or down
 
 
-def volume_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per gateway and day of the reviewed week, the true attempts and a forecast from before it.
 
     Billing follows weekly schedules, so a day is forecast as the median of the same weekday in

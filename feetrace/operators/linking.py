@@ -72,13 +72,6 @@ def under_link_keys(attempts: DataFrame, policy: Policy) -> DataFrame:
     return attempts.withColumn("link_key", F.explode(F.array(tracking_id_key(), phone_key(policy))))
 
 
-def lookup_by_link_key(
-    attempts: DataFrame, summary: DataFrame, key: Column, also: Sequence[str] = ()
-) -> DataFrame:
-    """Add to messages or attempt groups what `summary` holds under one of their two keys."""
-    return lookup(attempts.withColumn("link_key", key), summary, [*LINK_KEY, *also]).drop("link_key")
-
-
 def count_by_link_key(subscribers: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
     """The number of `subscriptions` per link key and value of the columns `by`."""
     keys = dict.fromkeys([*by, *LINK_KEY])

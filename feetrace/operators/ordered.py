@@ -1,8 +1,8 @@
 """Looking back along a series of rows when one series may be too long for one task.
 
 A window partitioned by the series would send all of a placeholder phone's messages to a single
-task. Here the rows are cut into blocks of about equal size along their sort order, wherever the
-cuts fall. Each block is worked on its own, and only what lies at its two ends is passed on.
+task. Here the sorted rows are cut into ranges of about equal size, wherever the cuts fall. Each
+block of a range is worked on its own, and only what lies at its two ends is passed on.
 """
 
 from __future__ import annotations
@@ -13,31 +13,39 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feetrace.operators.skew import shuffle_partitions
-from feetrace.storage.scratch import pin
+from feetrace.storage.scratch import pin, pin_as_table
+
+# The series of a range are dealt into this many blocks, which keeps a block's window in memory.
+_BLOCKS_PER_RANGE = 2_048
+
+_EITHER = {F.min: F.least, F.max: F.greatest}
 
 
 def in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, WindowSpec]:
-    """Add `block` and `series` (the `keys` as one value), and give the window along a block.
+    """Add a `block` number, and give the window that runs along a block, series after series.
 
-    Within a series, block numbers rise with `order`. The cuts come from a sample and differ from
-    one evaluation to the next, so pin whatever is derived from the blocks before using it twice.
+    Within a series, block numbers rise with `order`, and a series that is cut ends one block and
+    opens another. The cuts come from a sample and differ from one evaluation to the next, so pin
+    whatever is derived from the blocks before using it twice.
     """
-    position = ["series_hash", *keys, *order]
+    position, ranges = ["series_hash", *keys, *order], shuffle_partitions(rows)
+    within_range = F.pmod("series_hash", F.lit(_BLOCKS_PER_RANGE)).cast("int")
+    # Partitioning by id gives each range a task of its own, where hashing could pair up two.
     blocks = (
         rows.withColumn("series_hash", F.xxhash64(*keys))
-        .repartitionByRange(*position)
-        .withColumn("block", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows), "block")
+        .repartitionByRange(ranges, *position)
+        .withColumn("block", within_range * ranges + F.spark_partition_id())
+        .repartitionById(ranges, "block")
     )
     return blocks, Window.partitionBy("block").orderBy(*position)
 
 
-def continues_series(keys: Sequence[str], along: WindowSpec) -> Column:
-    """Whether the row before this one in the window belongs to the same series."""
+def same_series(keys: Sequence[str], along: WindowSpec, offset: int) -> Column:
+    """Whether the row `offset` places further along the window belongs to this row's series."""
     series = F.struct(*keys)
-    return F.lag(series).over(along).eqNullSafe(series)
+    return F.lead(series, offset).over(along).eqNullSafe(series)
 
 
 def adjacent_pairs(
@@ -49,16 +57,10 @@ def adjacent_pairs(
     must tell the rows of a series apart.
     """
     blocks, along = in_blocks(rows, keys, order)
-    continues = continues_series(keys, along)
-    scanned = blocks.withColumns(
-        {
-            **{f"previous_{name}": F.when(continues, F.lag(name).over(along)) for name in order},
-            "opens_block": F.lag("block").over(along).isNull(),
-            "closes_block": F.lead("block").over(along).isNull(),
-        }
-    )
+    continues = same_series(keys, along, -1)
+    previous = {f"previous_{name}": F.when(continues, F.lag(name).over(along)) for name in order}
     at_an_end = F.col("opens_block") | F.col("closes_block")
-    kept = pin(scanned.where(wanted | at_an_end))
+    kept = pin(blocks.withColumns(previous | _block_ends(along)).where(wanted | at_an_end))
 
     across = Window.partitionBy(*keys).orderBy(*order)
     over_the_cuts = (
@@ -66,12 +68,8 @@ def adjacent_pairs(
         .withColumns({f"previous_{name}": F.lag(name).over(across) for name in order})
         .where("opens_block")
     )
-    return (
-        kept.where(~F.col("opens_block"))
-        .unionByName(over_the_cuts)
-        .where(wanted)
-        .select(*rows.columns, *(f"previous_{name}" for name in order))
-    )
+    pairs = kept.where(~F.col("opens_block")).unionByName(over_the_cuts)
+    return pairs.where(wanted).select(*rows.columns, *previous)
 
 
 def running(
@@ -82,46 +80,35 @@ def running(
 ) -> DataFrame:
     """Replace columns by their running `F.min` or `F.max` along each series, this row included.
 
-    Over the union of two tables this is an as-of join that never pairs up their rows.
+    Over the union of two tables this is an as-of join that never pairs up their rows. `order`
+    must tell the rows of a series apart.
     """
-    combine = {F.min: F.least, F.max: F.greatest}
     blocks, along = in_blocks(rows, keys, order)
-    so_far = (
-        Window.partitionBy("block", "series_hash", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scanned = pin(
-        blocks.withColumns(
-            {
-                **{name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()},
-                "series": F.struct(*keys),
-                "at_an_end": F.lag("block").over(along).isNull()
-                | F.lead("block").over(along).isNull(),
-            }
-        )
+    so_far = Window.partitionBy("block", "series_hash", *keys).orderBy(*order)
+    within_block = {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+    scanned = pin_as_table(blocks.withColumns(within_block | _block_ends(along))).withColumn(
+        "series", F.struct(*keys)
     )
 
     earlier_blocks = (
         Window.partitionBy("series").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     )
+    carries = (how(name).over(earlier_blocks).alias(name) for name, how in aggregates.items())
     carried = (
-        scanned.where("at_an_end")
-        .select(
-            "block",
-            "series",
-            *(
-                aggregate(name).over(earlier_blocks).alias(f"carried_{name}")
-                for name, aggregate in aggregates.items()
-            ),
-        )
-        .distinct()
-    )
-    # At most two rows per block are carried, whatever the size of the data.
-    return (
-        scanned.join(F.broadcast(carried), ["block", "series"], "left")
-        .withColumns(
-            {name: combine[how](name, f"carried_{name}") for name, how in aggregates.items()}
-        )
-        .select(*rows.columns)
+        scanned.where(F.col("opens_block") | F.col("closes_block"))
+        .withColumn("carried", F.struct(*carries))
+        .withColumn("was_cut", F.count("*").over(earlier_blocks) > 0)
+        .where(F.col("opens_block") & F.col("was_cut"))
+        .select("block", "series", "carried")
     )
+    overall = {name: _EITHER[how](name, f"carried.{name}") for name, how in aggregates.items()}
+    # One row is carried over each cut, and there are fewer cuts than shuffle partitions.
+    rejoined = scanned.join(F.broadcast(carried), ["block", "series"], "left")
+    return rejoined.withColumns(overall).select(*rows.columns)
+
+
+def _block_ends(along: WindowSpec) -> dict[str, Column]:
+    return {
+        "opens_block": F.lag("block").over(along).isNull(),
+        "closes_block": F.lead("block").over(along).isNull(),
+    }

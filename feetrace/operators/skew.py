@@ -6,44 +6,79 @@ Placeholder phones and the tracking id 'Unknown' make such keys the normal case
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_FRACTION = 0.001
+_HOT_ROWS = 20_000
+_MOST_SALTED_KEYS = 500
+_SALTS_PER_PARTITION = 8
 _COPIES_PER_PIECE = 2_000
 
 
+class Salt(NamedTuple):
+    """Which keys of a join are `hot`, and the columns by whose values to spread their rows."""
+
+    hot: Column
+    spread_by: Sequence[str]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `summary` that has one or a few rows per key.
+def find_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Salt:
+    """The `Salt` for the largest keys of `rows`, as a sample shows them.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    summary that was just aggregated on `keys` would keep its partitioning and rule that out, so
-    a hash of the keys joins as one more key. It also lets the sort compare numbers, not text.
-    Spark still broadcasts a summary whose measured size is small.
+    The sample decides only which tasks get a key's rows. A key that it misses is joined as any
+    other is, so results never depend on it.
     """
     key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("key_hash", key_hash)
-        .join(summary.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-        .drop("key_hash")
+    largest = (
+        rows.sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy(key_hash)
+        .count()
+        .where(F.col("count") >= _HOT_ROWS * _SAMPLE_FRACTION)
+        .orderBy(F.desc("count"))
+        .take(_MOST_SALTED_KEYS)
     )
+    return Salt(key_hash.isin([key for key, _ in largest]), spread_by)
 
 
-def lookup_with_nulls(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+def lookup(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt: Salt | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """`lookup` for keys in which null is a value that equals itself."""
-    whole_key = F.struct(*keys)
-    keyed_summary = summary.withColumn("whole_key", whole_key).drop(*keys)
-    joined = lookup(rows.withColumn("whole_key", whole_key), keyed_summary, ["whole_key"], how)
-    return joined.drop("whole_key")
+    """Join `rows`, whose keys may be hot, to a `summary` that has one or a few rows per key.
+
+    With a `salt`, the rows of its hot keys are spread over all tasks, and each task gets a copy
+    of their summary. Any other hot key is split by adaptive execution, which can do so only if
+    both sides come straight from a shuffle. A summary that was just aggregated on `keys` would
+    keep its partitioning, so the join has one more key: a hash of the others, which also lets the
+    sort compare numbers instead of text. Spark still broadcasts a summary that proves small.
+    """
+    row_salt = summary_salt = F.lit(0)
+    if salt is not None:
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+        row_salt = F.when(salt.hot, F.pmod(F.hash(*salt.spread_by), F.lit(salts))).otherwise(0)
+        summary_salt = F.explode(F.sequence(F.lit(0), F.when(salt.hot, salts - 1).otherwise(0)))
+
+    key_hash = F.xxhash64(*keys, "salt")
+    rows = rows.withColumn("salt", row_salt).withColumn("key_hash", key_hash)
+    summary = summary.withColumn("salt", summary_salt).withColumn("key_hash", key_hash)
+    if nulls_match:
+        rows = rows.withColumn("whole_key", F.struct(*keys))
+        summary = summary.withColumn("whole_key", F.struct(*keys)).drop(*keys)
+        keys = ["whole_key"]
+    joined = rows.join(summary, ["key_hash", "salt", *keys], how)
+    return joined.drop("key_hash", "salt", "whole_key")
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:

@@ -9,5 +9,5 @@ WHERE (len(field) < 2 OR gateway = field[2])
     AND (len(field) < 5 OR service_identifier2 = field[5])
     AND (
         len(field) < 6
-        OR (field[6] ~ ' *[+-]?[0-9]+ *' AND frequency = try_cast(field[6] AS INTEGER))
+        OR frequency = try_cast(regexp_extract(field[6], '^ *[+-]?[0-9]+ *$') AS INTEGER)
     )

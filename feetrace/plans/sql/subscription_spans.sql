@@ -3,7 +3,8 @@ SELECT
     country_code, platform, accountid, msisdn, tracking_id,
     gateway, operator_code, service_identifier1,
     coalesce(
-        if(country_code = 'MY', replace(service_identifier2, 'ON ', ''), service_identifier2), 'None'
+        if(country_code = 'MY', replace(service_identifier2, 'ON ', ''), service_identifier2),
+        'None'
     ) AS service_identifier2,
     createdate,
     CASE

@@ -71,8 +71,9 @@ def run_weekly_review(
     totals = reconcile_platforms(audit.totals, audit.attempts)
     report, totals = run_together(spark, [audit.compute_report, partial(pin, totals)])
 
+    cells = long_report(report)
     deliveries = {
-        "report": partial(publish, long_report(report), root / "report", week.label, country=COUNTRY),
+        "report": partial(publish, cells, root / "report", week.label, country=COUNTRY),
         "sheet": partial(publish_review_sheet, report, root / "sheet", week),
         "reconciliation": partial(publish, totals, root / "reconciliation", week.label),
         "csv_folder": partial(write_report_csv, report, root / "csv", week),

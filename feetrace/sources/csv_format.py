@@ -2,19 +2,23 @@
 
 Quotes are doubled, a backslash is an ordinary character, and cells may hold line breaks and outer
 spaces. As in database exports, an empty cell is null and a quoted empty cell is empty text.
+
+Records may end with LF or with CRLF. In a file of the second kind, Spark's reader turns a CRLF
+within a cell into LF; all other text is read as it was written.
 """
 
 from uuid import uuid4
 
 _DIALECT = {
     "encoding": "UTF-8",
+    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-WRITE_OPTIONS = {**_DIALECT, "header": True, "lineSep": "\n"}
+WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Spark reads any cell that equals `nullValue` as null, even a quoted one. Text that no file holds
 # leaves only the truly empty cells null.
-READ_OPTIONS = {**_DIALECT, "header": True, "multiLine": True, "nullValue": uuid4().hex}
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": uuid4().hex}

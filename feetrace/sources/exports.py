@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feetrace.columns import COUNTRY
 from feetrace.functions.messages import money_sum
@@ -20,7 +20,8 @@ ACCEPTED = "accepted"
 _MESSAGE = SCHEMAS["billing_transactions"]
 _RAW_TEXT = "raw_record"
 _EXPORT = StructType([*_MESSAGE, StructField(_RAW_TEXT, StringType())])
-_LANDED = StructType([*_EXPORT]).add("outcome", "string").add("country", "string").add("day", "date")
+_LEVELS = {"outcome": StringType(), "country": StringType(), "day": DateType()}
+_LANDED = StructType([*_EXPORT, *(StructField(*level) for level in _LEVELS.items())])
 
 
 def load_outcome() -> Column:
@@ -67,8 +68,9 @@ class ExportLanding:
             }
         )
         (
-            landed.writeStream.format("parquet")
-            .partitionBy("outcome", "country", "day")
+            landed.hint("rebalance", *_LEVELS)
+            .writeStream.format("parquet")
+            .partitionBy(*_LEVELS)
             .option("checkpointLocation", str(self._folder / "progress"))
             .trigger(availableNow=True)
             .start(str(self._folder / "rows"))

@@ -40,7 +40,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """`pin` as Parquet: dearer to write, but readers know its size and skip what they don't need."""
+    """`pin` as Parquet: dearer to write, but readers know its size and can skip columns."""
     folder = str(output_folder(rows.sparkSession))
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

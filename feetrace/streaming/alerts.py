@@ -11,9 +11,10 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import lookup, lookup_with_nulls
+from feetrace.operators.skew import find_salt, lookup
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
+from feetrace.storage.scratch import pin
 from feetrace.storage.tables import Marks, MergedTable, StoredTable
 from feetrace.streaming.job import PIECES_PER_PART, StreamJob
 
@@ -24,40 +25,45 @@ _STREAK_KEY = (COUNTRY, "msisdn", "service_identifier2")
 class OverbillingAlerts(StreamJob):
     """Phones that got more attempts for a service in a week than its rule's maximum.
 
-    The counts are as many as the subscribers and must stay open for late rows, so they are kept
-    in a table by week and not in the executors. After each batch, the alerts of the weeks that it
-    touched are brought up to date.
+    Spark's state store keeps the counts and hands each batch only those that changed, so a batch
+    costs what its own rows cost. The state has one number per phone, service and week; keep it on
+    disk with the RocksDB provider, as `session.RECOMMENDED_CONFIG` does.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: Folder, source: Source) -> None:
         super().__init__(spark, folder)
         self._rules = prepare_rules(open_tables(spark, source)["rule_sheet"])
-        week = F.col("week_start")
-        self._counts = MergedTable(self.folder / "counts", week, _add_up, PIECES_PER_PART)
-        self._alerts = StoredTable(self.folder / "alerts", week)
+        self._alerts = MergedTable(
+            self.folder / "alerts", F.col("week_start"), _newest, PIECES_PER_PART
+        )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        attempts = billable_attempts(fill_identifiers(messages), having=["ts", "msisdn", *ROUTE_KEY])
-        weekly = attempts.withColumn("week_start", week_start(F.col("ts")))
-        return weekly.select(*_PHONE_WEEK, F.lit(1).alias("attempts"))
+        return (
+            billable_attempts(fill_identifiers(messages), having=["ts", "msisdn", *ROUTE_KEY])
+            .withColumn("week_start", week_start(F.col("ts")))
+            .groupBy(*_PHONE_WEEK)
+            .agg(F.count("*").alias("attempts"))
+        )
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
-        self._counts.merge(_add_up(rows), batch)
-        weeks = self._counts.parts_of(rows)
-        counts = self._counts.read(weeks)
+        counts = pin(rows)
         routes = counts.select(*ROUTE_KEY).distinct()
         limits = best_rule(match_rules(routes, self._rules), ROUTE_KEY).select(
             *ROUTE_KEY, "rule_order", parse_bound(expectation(MAXIMUM)).alias("maximum")
         )
-        alerts = lookup(counts, limits, ROUTE_KEY, "inner").where(F.col("attempts") > F.col("maximum"))
-        self._alerts.overwrite(alerts.select(*counts.columns, "rule_order", "maximum"), weeks)
+        alerts = lookup(counts, limits, ROUTE_KEY).where(F.col("attempts") > F.col("maximum"))
+        self._alerts.merge(alerts.select(*counts.columns, "rule_order", "maximum"), batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_PHONE_WEEK).agg(F.sum("attempts").alias("attempts"))
+def _newest(alerts: DataFrame) -> DataFrame:
+    """A count only grows, so the alert with the highest is the newest."""
+    newest = F.max(F.struct("attempts", "rule_order", "maximum")).alias("newest")
+    return alerts.groupBy(*_PHONE_WEEK).agg(newest).select(*_PHONE_WEEK, "newest.*")
 
 
 class FailureStreaks(StreamJob):
@@ -112,7 +118,8 @@ def _since_last_payment(events: DataFrame) -> DataFrame:
         .agg(F.max(paid_at).alias("last_delivered_at"))
     )
     failures = events.where(failed_at.isNotNull()).drop("last_delivered_at")
-    recent = lookup_with_nulls(failures, payments, _STREAK_KEY).where(
+    salt = find_salt(failures, _STREAK_KEY, spread_by=["failed_at"])
+    recent = lookup(failures, payments, _STREAK_KEY, salt=salt, nulls_match=True).where(
         paid_at.isNull() | (failed_at > paid_at)
     )
     return payments.unionByName(recent.select(failures.columns), allowMissingColumns=True)

@@ -43,7 +43,7 @@ class DistinctMessages(StreamJob):
 
 
 class LiveAttemptCounts(StreamJob):
-    """The attempt groups of every week, the running one included. Late rows raise their own week."""
+    """The attempt groups of every week, the running one too. Late rows raise their own week."""
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
