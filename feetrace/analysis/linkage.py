@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feetrace.columns import ATTEMPT_COUNTS, ATTEMPT_KEY, COUNTRY, UNKNOWN
+from feetrace.columns import ATTEMPT_COUNTS, ATTEMPT_KEY, CONNECTION_KEY, COUNTRY, UNKNOWN
+from feetrace.operators.attempts import summed_counts
 from feetrace.operators.linking import (
     LINK_KEY,
     count_by_link_key,
     phone_key,
     phone_match_key,
     split_by_tracking_id,
+    under_link_keys,
 )
 from feetrace.operators.skew import Salt, lookup
 from feetrace.plans.audit import Audit
@@ -78,6 +83,32 @@ def shared_attempt_credit(
     )
 
 
+def rerouted_attempts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The week's attempts that took another gateway or operator than their subscription names.
+
+    This shows spare gateways and ported numbers at work. Each such route is an attempt group of
+    its own, which makes a subscriber count twice in the report.
+    """
+    audit = Audit(spark, source, settings)
+    used = {"gateway": "used_gateway", "operator_code": "used_operator_code"}
+    members = count_by_link_key(audit.scheduled, audit.policy, CONNECTION_KEY)
+    routes = (
+        under_link_keys(audit.attempts, audit.policy)
+        .groupBy(*LINK_KEY, *used)
+        .agg(*summed_counts())
+        .withColumnsRenamed(used)
+    )
+    credited = (F.sum(F.col("subscriptions") * F.col(name)).alias(name) for name in ATTEMPT_COUNTS)
+    return (
+        lookup(members, routes, LINK_KEY, "inner")
+        .where(reduce(or_, (F.col(own) != F.col(other) for own, other in used.items())))
+        .groupBy(*CONNECTION_KEY, *used.values())
+        .agg(F.sum("subscriptions").alias("subscriptions"), *credited)
+    )
+
+
 def link_policy_comparison(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

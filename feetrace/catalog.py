@@ -10,6 +10,7 @@ from feetrace.analysis import (
     linkage,
     retries,
     traffic,
+    triage,
     unbilled,
     validation,
 )
@@ -26,6 +27,7 @@ QUERIES = {
     query.__name__: query
     for query in (
         weekly.weekly_review,
+        weekly.weekly_review_wide,
         weekly.weekly_review_csv,
         weekly.review_sheet_publish,
         history.weekly_review_backfill,
@@ -44,6 +46,7 @@ QUERIES = {
         stages.rule_candidates,
         stages.service_catalog,
         stages.linked_attempts,
+        stages.attempt_histogram,
         stages.attempts_per_subscriber,
         stages.weekly_subscriber_attempts,
         stages.subscription_spans,
@@ -62,6 +65,8 @@ QUERIES = {
         unbilled.unbilled_subscribers,
         unbilled.unbilled_audit_sample,
         unbilled.unbilled_near_matches,
+        triage.unbilled_root_causes,
+        triage.recoverable_revenue,
         cases.unbilled_case_merge,
         configuration.review_blind_spots,
         configuration.rule_usage_audit,
@@ -69,6 +74,7 @@ QUERIES = {
         validation.subscription_validation,
         linkage.orphan_attempts,
         linkage.shared_attempt_credit,
+        linkage.rerouted_attempts,
         linkage.link_policy_comparison,
         identities.duplicate_subscriptions,
         identities.subscriber_identity_clusters,

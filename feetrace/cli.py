@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from feetrace.catalog import QUERIES, STREAMS
+from feetrace.config import Config, read_config
 from feetrace.incremental.attempt_counts import AttemptCounts
 from feetrace.incremental.delivery_status import DeliveryStatuses
 from feetrace.periods import Period
@@ -45,9 +46,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def weekly(spark: SparkSession, arguments: Namespace) -> None:
     """Review the last whole week and publish its report."""
-    tables = _tables(spark, arguments)
+    tables, policy = _tables(spark, arguments), arguments.config.policy
     review = run_weekly_review(
-        spark, arguments.run_date, tables, arguments.output, refresh=arguments.refresh
+        spark, arguments.run_date, tables, arguments.output, policy, arguments.refresh
     )
     review.reconciliation.orderBy("country_code", "platform").show(arguments.rows, truncate=False)
     print(f"Reused the saved extracts of: {', '.join(review.reused_countries) or 'no country'}")
@@ -57,7 +58,8 @@ def weekly(spark: SparkSession, arguments: Namespace) -> None:
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Store the report of a range of past weeks."""
     first, last = arguments.first_week, arguments.last_week
-    stored = run_backfill(spark, first, last, _tables(spark, arguments), arguments.output)
+    tables, policy = _tables(spark, arguments), arguments.config.policy
+    stored = run_backfill(spark, first, last, tables, arguments.output, policy)
     stored.groupBy("week_start").count().orderBy("week_start").show(arguments.rows)
 
 
@@ -67,7 +69,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
         QUERIES[arguments.name],
         spark=spark,
         source=_tables(spark, arguments),
-        settings=Settings(arguments.run_date, arguments.history_weeks),
+        settings=_settings(arguments, history_weeks=arguments.history_weeks),
         output=arguments.output,
     )
     _deliver(result, arguments.name, arguments)
@@ -75,7 +77,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def drill_down(spark: SparkSession, arguments: Namespace) -> None:
     """Fetch the subscribers behind a line of the report."""
-    tables, settings = _tables(spark, arguments), Settings(arguments.run_date)
+    tables, settings = _tables(spark, arguments), _settings(arguments)
     rows = drill_down_selector(spark, tables, settings, arguments.country, dict(arguments.selector))
     _deliver(rows, "drill_down", arguments)
 
@@ -106,7 +108,7 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
         spark=spark,
         folder=f"{arguments.output}/streams/{arguments.name}",
         source=_tables(spark, arguments),
-        settings=Settings(arguments.run_date),
+        settings=_settings(arguments),
     )
     messages = read_messages(spark, arguments.inbox, arguments.files_per_batch)
     job.start(messages, arguments.every).awaitTermination()
@@ -114,12 +116,17 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _tables(spark: SparkSession, arguments: Namespace) -> Tables:
-    tables = open_tables(spark, arguments.input, verify=True)
+    files = open_tables(spark, arguments.input, verify=True) if arguments.input else None
+    tables = arguments.config.tables(spark, files)
     if arguments.rules:
         return tables.replace(rule_sheet=read_rules(spark, arguments.rules))
     return tables
 
 
+def _settings(arguments: Namespace, **others: int) -> Settings:
+    return Settings(arguments.run_date, policy=arguments.config.policy, **others)
+
+
 def _call_with_what_it_takes(function: Callable[..., Result], **offered: object) -> Result:
     taken = inspect.signature(function).parameters
     return function(**{name: value for name, value in offered.items() if name in taken})
@@ -150,7 +157,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("--output", required=writes, help="the folder for results and state")
         if reads_tables:
-            added.add_argument("--input", required=True, help="the folder of the source tables")
+            added.add_argument("--input", help="the folder of the source tables")
+            added.add_argument("--config", type=read_config, default=Config(), help="a TOML file")
             added.add_argument("--rules", help="a CSV export to use in place of rule_sheet")
             added.add_argument("--run-date", default=datetime.now(UTC).date(), **day)
             added.add_argument("--rows", type=int, default=100, help="how many rows to print")

@@ -91,6 +91,23 @@ def long_report(report: DataFrame) -> DataFrame:
     return report.select(*SERVICE_KEY, cells, "active_users", "payload.*")
 
 
+def wide_report(report: DataFrame) -> DataFrame:
+    """The report with a column `trx_N` for every bucket of any of its countries, for reading."""
+    buckets = report.select(F.explode("buckets")).distinct().collect()
+    users = F.map_from_arrays("buckets", "bucket_users")
+    cells = (
+        F.zeroifnull(F.try_element_at("users", F.lit(n).cast("long"))).alias(f"trx_{n}")
+        for n in sorted({0, *(bucket for (bucket,) in buckets)})
+    )
+    columns = [*SERVICE_KEY, "active_users", "payload.*"]
+    return report.withColumn("users", users).select(*columns, *cells)
+
+
+def sort_services(rows: DataFrame) -> DataFrame:
+    """Report order: identifiers as text by code point, and the frequency as a number."""
+    return rows.orderBy(*SERVICE_KEY)
+
+
 def review_table(report: DataFrame) -> DataFrame:
     """The report as analysts read it: expectations first, and bucket 0 set apart from the rest."""
 

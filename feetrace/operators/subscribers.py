@@ -7,7 +7,7 @@ from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feetrace.columns import (
@@ -43,16 +43,6 @@ class Lifecycle(NamedTuple):
     active_status: str
     utc_offset: timedelta
 
-    def spans(self, period: Period, is_active: Column) -> Column:
-        """Whether a source row was created before `period` and lasted to its end.
-
-        The bounds are moved to the source's zone, not the columns to UTC, so that the test
-        reaches the scan.
-        """
-        start = shift_timezone(midnight(period.start), UTC, self.utc_offset)
-        end = shift_timezone(midnight(period.end), UTC, self.utc_offset)
-        return (F.col(self.created) < start) & (is_active | (F.col(self.updated) >= end))
-
 
 LIFECYCLE_A = Lifecycle("createdate", "updatedate", "A", timedelta(hours=8))
 LIFECYCLE_B = Lifecycle("create_date_time", "update_date_time", "active", UTC)
@@ -64,9 +54,21 @@ DIMENSIONS = ("gateway", "operator", "scenario_service", "product_distribution",
 def active_throughout(rows: DataFrame, period: Period, lifecycle: Lifecycle) -> DataFrame:
     """The source rows that were subscribed for all of `period`.
 
-    Neither platform stores when a subscription ended; its last update stands for that.
+    Neither platform stores when a subscription ended; its last update stands for that. The bounds
+    are moved to the source's zone, not the columns to UTC, so that the test reaches the scan.
+
+    Spark trusts a filter that it hands to a database, but many ignore case or trailing spaces.
+    So the source gets a looser test that only cuts the transfer, and Spark compares the bytes.
     """
-    return rows.where(lifecycle.spans(period, F.col("status") == lifecycle.active_status))
+    start = shift_timezone(midnight(period.start), UTC, lifecycle.utc_offset)
+    end = shift_timezone(midnight(period.end), UTC, lifecycle.utc_offset)
+    status, active = F.col("status"), lifecycle.active_status
+    outlasted = F.col(lifecycle.updated) >= end
+    return rows.where(
+        (F.col(lifecycle.created) < start)
+        & (status.startswith(active) | outlasted)
+        & F.when(outlasted, True).otherwise(status.cast("binary") == active.encode())
+    )
 
 
 def join_account_service(account: DataFrame, service: DataFrame) -> DataFrame:

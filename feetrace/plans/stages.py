@@ -67,6 +67,15 @@ def linked_attempts(
     return link_attempts(audit.scheduled, audit.attempt_groups, audit.policy)
 
 
+def attempt_histogram(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The report's filled buckets before any rule is applied, and so with the muted services."""
+    audit = Audit(spark, source, settings)
+    subscribers = report.in_a_service(audit.scheduled)
+    return report.attempt_histogram(subscribers, audit.attempt_groups, audit.policy)
+
+
 def attempts_per_subscriber(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

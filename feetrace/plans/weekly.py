@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feetrace.columns import COUNTRY
 from feetrace.operators.reconciliation import reconcile_platforms
-from feetrace.operators.report import long_report
+from feetrace.operators.report import long_report, sort_services, wide_report
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.plans.extracts import EXTRACTS, extract_store, snapshot_extracts
@@ -94,6 +94,13 @@ def weekly_review(
     return run_weekly_review(spark, settings.run_date, source, output, settings.policy).report
 
 
+def weekly_review_wide(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The report of all countries as one sorted table with a column per bucket; writes nothing."""
+    return sort_services(wide_report(Audit(spark, source, settings).compute_report()))
+
+
 def weekly_review_csv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feetrace.sources.schemas import SCHEMAS
@@ -28,6 +29,12 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise SourceError(f"{source} lacks the columns {', '.join(missing)}")
 
 
+def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """The columns of `schema`, with its types, from a source that has its own case and types."""
+    require_columns(map(str.lower, rows.columns), schema.names, source)
+    return rows.select([F.col(each.name).cast(each.dataType).alias(each.name) for each in schema])
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, verify: bool = False
 ) -> DataFrame:

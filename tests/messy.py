@@ -68,7 +68,8 @@ def messy_tables(seed):
         tariff=TARIFFS,
         dnstatus=STATUSES,
     )
-    reloads = [pick(loads) | pick([{}, {"dnstatus": "Failed"}, {"ts": moment()}]) for _ in range(400)]
+    changes = [pick([{}, {"dnstatus": "Failed"}, {"ts": moment()}]) for _ in range(400)]
+    reloads = [pick(loads) | change for change in changes]
     delays = [timedelta(0), timedelta(0), HOUR, 5 * DAY, WEEK, 3 * WEEK]
     return {
         "billing_transactions": [

@@ -44,8 +44,8 @@ def test_a_surplus_does_not_offset_a_shortfall(spark, tables):
         rule_sheet=[rule(1, "0.5", "4", gateway="GW")],
         billing_transactions=[message(msisdn="1", dnstatus="Failed"), *messages(9, msisdn="2")],
     )
-    missed = values(missed_revenue(spark, folder), "short_users", "scheduled_amount", "missed_amount")
-    assert missed == [(2, Decimal(18), Decimal(10))]
+    missed = missed_revenue(spark, folder)
+    assert values(missed, "short_users", "scheduled_amount", "missed_amount") == [(2, 18, 10)]
     breaches = expectation_breaches(spark, folder)
     assert values(breaches, "below_users", "above_users", "within_users") == [(1, 1, 1)]
 
@@ -68,13 +68,14 @@ def test_one_chain_can_run_through_every_task(spark, tables):
 
 def test_only_charges_between_or_after_subscriptions_are_to_be_refunded(spark, tables):
     own = {"msisdn": "200", "platform": "b", "service_identifier2": "daily", "tracking_id": "t"}
+    days = [*range(-1, 8), 5]
     folder = tables(
         b_subscription=[
             ended(1, MONDAY, MONDAY + DAY, tracking_id="t"),
             ended(2, MONDAY + 3 * DAY, MONDAY + 4 * DAY),
             subscription(3, create_date_time=MONDAY + 6 * DAY),
         ],
-        billing_transactions=[message(MONDAY + n * DAY, trx_id=n, **own) for n in [*range(-1, 8), 5]],
+        billing_transactions=[message(MONDAY + n * DAY, trx_id=n, **own) for n in days],
     )
     assert values(billed_after_cancellation(spark, folder), "trx_id", "ended_at") == [
         (2, MONDAY + DAY),
@@ -105,14 +106,16 @@ def test_each_subscription_of_a_phone_waits_for_its_own_first_attempt(spark, tab
 
 
 def test_a_silent_day_is_a_drop(spark, tables):
-    usual = [row for n, size in enumerate([4, 6, 9, 100], 1) for row in messages(size, MONDAY - n * WEEK)]
+    sizes = {1: 4, 2: 6, 3: 9, 4: 100}
+    usual = [row for ago, size in sizes.items() for row in messages(size, MONDAY - ago * WEEK)]
     drops = volume_drops(spark, tables(billing_transactions=usual), weeks_checked=1)
     assert values(drops, "day", "attempts", "baseline") == [(MONDAY.date(), 0, 7.5)]
 
 
 def test_placeholders_tie_no_identities_together(spark, tables):
-    ties = [("p", "c"), ("q", "c"), ("q", "b"), ("b", "z"), (HIDDEN_PHONE, "b"), (HIDDEN_PHONE, "z")]
-    rows = [message(msisdn=phone, tracking_id=id_) for phone, id_ in [*ties, ("p", "Unknown")]]
+    ties = [("p", "c"), ("q", "c"), ("q", "b"), ("b", "z")]
+    ties += [(HIDDEN_PHONE, "b"), (HIDDEN_PHONE, "z"), ("p", "Unknown")]
+    rows = [message(msisdn=phone, tracking_id=tracking_id) for phone, tracking_id in ties]
     clusters = subscriber_identity_clusters(spark, tables(billing_transactions=rows))
     sizes = Counter(values(clusters, "cluster_id", "phones", "tracking_ids"))
     assert sizes == {("b", 2, 2): 4, ("z", 1, 1): 2}
@@ -137,7 +140,7 @@ def test_the_sample_has_five_of_each_service_and_follows_its_seed(spark, samples
     sample = unbilled_audit_sample(spark, folder).collect()
 
     assert sorted(row[: width + 2] for row in sample) == sorted(
-        (*service, draw + 1, size) for service, size in sizes.items() for draw in range(min(size, 5))
+        (*service, n + 1, size) for service, size in sizes.items() for n in range(min(size, 5))
     )
     drawn = {(*row[:width], row.accountid) for row in sample}
     assert len(drawn) == len(sample) and drawn <= set(population)

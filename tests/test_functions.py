@@ -79,7 +79,8 @@ def test_platform_and_status(assert_maps):
 
 
 def test_identifiers_become_plain_digits(spark):
-    ids = spark.createDataFrame([(60123456789.0, 7, "007", None)], "a double, b int, c string, d long")
+    row = (60123456789.0, 7, "007", None)
+    ids = spark.createDataFrame([row], "a double, b int, c string, d long")
     as_text = identifiers.normalize_identifiers(ids, ids.columns)
     assert tuple(as_text.first()) == ("60123456789", "7", "007", None)
 

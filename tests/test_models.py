@@ -12,7 +12,11 @@ from feetrace.definitions import definition
 from feetrace.functions.dates import midnight
 from feetrace.models import attribution
 from feetrace.models.forecast import volume_forecast
-from feetrace.models.patterns import cluster_shapes, service_anomaly_ranking, service_pattern_clusters
+from feetrace.models.patterns import (
+    cluster_shapes,
+    service_anomaly_ranking,
+    service_pattern_clusters,
+)
 from feetrace.models.risks import cancellation_model, delivery_model, unbilled_risk_model
 from feetrace.models.suggestions import rule_sheet_suggestions
 from feetrace.sources.tables import open_tables
@@ -94,7 +98,8 @@ def test_the_forecast_beats_the_daily_mean(spark, samples):
     days = as_pandas(volume_forecast(spark, folder)).merge(means, how="outer")
 
     assert len(days) == 7 * len(means) and (days.forecast >= 0).all()
-    assert (days.forecast - days.attempts).abs().sum() < 0.8 * (days.usual - days.attempts).abs().sum()
+    errors = days[["forecast", "usual"]].sub(days.attempts, axis=0).abs().sum()
+    assert errors.forecast < 0.8 * errors.usual
 
 
 def test_neither_an_outage_nor_the_week_itself_moves_the_forecast(spark, tables):
@@ -213,6 +218,7 @@ def test_suggestions_leave_sound_and_muted_routes_alone(spark, tables):
 
 
 def test_suggested_thresholds_hold_in_the_unseen_week(spark, samples):
-    rules = as_pandas(rule_sheet_suggestions(spark, samples / "sf0.1")).dropna(subset="share_within")
+    rules = as_pandas(rule_sheet_suggestions(spark, samples / "sf0.1"))
+    rules = rules.dropna(subset="share_within")
     assert len(rules) < rules.routes.sum()
     assert np.average(rules.share_within, weights=rules.subscriber_weeks) > 0.85

@@ -66,10 +66,8 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
 
 
 def test_the_histogram_counts_pairs_without_listing_them(spark, tables):
-    audit = Audit(
-        spark,
-        tables(b_subscription=[subscription(1, tracking_id="Unknown")], billing_transactions=[message()]),
-    )
+    owner = subscription(1, tracking_id="Unknown")
+    audit = Audit(spark, tables(b_subscription=[owner], billing_transactions=[message()]))
     many = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
     subscribers = audit.scheduled.withColumn("accountid", many)
     attempts = audit.attempt_groups.withColumn("msisdn", many)
@@ -144,7 +142,7 @@ def test_filters_and_columns_reach_the_scans(spark, messy, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
     def scan_of(table, frame):
-        return next(line for line in executed_plan(frame).splitlines() if f"{table}.parquet" in line)
+        return re.search(rf".*{table}\.parquet.*", executed_plan(frame)).group()
 
     coverage = billing_coverage(spark, messy)
     warehouse = scan_of("billing_transactions", coverage)

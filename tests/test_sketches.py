@@ -5,7 +5,11 @@ import pytest
 from feetrace.definitions import definition
 from feetrace.periods import Period
 from feetrace.sketches.frequencies import QUANTILES, approx_attempt_quantiles, approx_heavy_phones
-from feetrace.sketches.reach import DailyPhoneSketches, approx_attempted_phones, approx_dropped_phones
+from feetrace.sketches.reach import (
+    DailyPhoneSketches,
+    approx_attempted_phones,
+    approx_dropped_phones,
+)
 from feetrace.sketches.screening import approx_unbilled_screen
 from tests.compare import bag, sql_rows, values
 from tests.tables import DAY, MONDAY, WEEK, frame, message, write_tables
@@ -94,8 +98,8 @@ def test_quantiles_are_observed_values_near_their_rank(spark, folder):
         size, largest, *quantiles = estimated[key]
         assert (size, largest) == (len(seen), seen[-1]) and quantiles == sorted(quantiles)
         for share, estimate in zip(QUANTILES.values(), quantiles):
-            near = {n for rank, n in enumerate(seen, 1) if abs(rank - share * size) <= size / 100 + 1}
-            assert estimate in near
+            ranks = [rank for rank, value in enumerate(seen, 1) if value == estimate]
+            assert min(abs(rank - share * size) for rank in ranks) <= size / 100 + 1
 
 
 def test_heavy_phones_are_exactly_those_with_a_hundredth(spark, folder):
@@ -111,7 +115,8 @@ def test_the_screen_finds_the_untouched_and_accuses_nobody(spark, samples, messy
     text = f"""
         SELECT country_code, platform, accountid, msisdn, gateway, operator_code
         FROM ({definition("active_subscribers")})
-        ANTI JOIN (FROM {ATTEMPTS} WHERE week_start = DATE '2024-01-08') USING (country_code, msisdn)
+        ANTI JOIN (FROM {ATTEMPTS} WHERE week_start = DATE '2024-01-08')
+            USING (country_code, msisdn)
         WHERE msisdn IS NOT NULL
     """
     for source in (messy, str(samples / "sf0.01")):

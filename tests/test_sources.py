@@ -8,24 +8,21 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import AnalysisException
 
+from feetrace.config import read_config
 from feetrace.periods import Period
 from feetrace.plans.extracts import attempts_per_user
-from feetrace.settings import DEFAULTS
+from feetrace.plans.stages import attempts_per_subscriber
+from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.csv_format import WRITE_OPTIONS
-from feetrace.sources.databases import (
-    Database,
-    read_active_subscriptions,
-    scan_jdbc,
-    scan_shard_schemas,
-)
+from feetrace.sources.databases import Database, read_active_subscriptions, scan_jdbc
 from feetrace.sources.exports import ExportLanding
 from feetrace.sources.parameterized import scan_parameterized
 from feetrace.sources.rule_sheet import read_rules
 from feetrace.sources.schemas import SCHEMAS
 from feetrace.sources.shards import scan_shard_folders
-from feetrace.sources.tables import SourceError
+from feetrace.sources.tables import SourceError, open_tables
 from tests.compare import bag, executed_plan, values
-from tests.tables import MONDAY, NEXT_MONDAY, account, frame, message, subscription
+from tests.tables import MONDAY, NEXT_MONDAY, account, frame, message, rule, subscription
 
 SHEET_HEADER = [
     *("country_code", "gateway", "operator_code", "service_identifier1", "service_identifier2"),
@@ -102,8 +99,9 @@ class TestDatabases:
         return f"jdbc:derby:memory:{uuid4().hex};create=true"
 
     @staticmethod
-    def load(rows, url, table):
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+    def load(rows, url, table, column_types=None):
+        options = {"createTableColumnTypes": column_types} if column_types else {}
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table, properties=options)
 
     def test_slices_lose_and_repeat_nothing(self, spark, url):
         skipped_by_the_sessions_clock = datetime(2023, 10, 1, 2, 15, 0, 1)
@@ -128,22 +126,50 @@ class TestDatabases:
         self.load(frame(spark, "b_subscription", rows), url, "b_subscription")
         assert scan_jdbc(spark, Database(url), "b_subscription", "gateway_id").count() == 20
 
-    def test_each_country_has_its_own_schema(self, spark, url):
-        for shard in ("grdb", "mydb"):
-            rows = frame(spark, "a_account", [account(1)]).drop("country_code")
-            self.load(rows, url, f"{shard}.a_account")
-        rows = scan_shard_schemas(
-            spark, Database(url), "a_account", ["MY", "NO"], ["grdb", "mydb"], "accountid"
+    def test_an_audit_can_run_straight_from_databases(self, spark, url, tables, tmp_path):
+        for shard, status in (("grdb", "A"), ("bedb", "A "), ("mydb", "A")):
+            rows = frame(spark, "a_account", [account(1, status=status)]).drop("country_code")
+            self.load(rows, url, f"{shard}.account", "STATUS VARCHAR(9)")
+        sent = [message(platform="b", tracking_id="t"), message(NEXT_MONDAY, tracking_id="t")]
+        self.load(frame(spark, "billing_transactions", sent), url, "billing_transactions")
+        (tmp_path / "audit.toml").write_text(
+            f"""
+            databases.only = {{ url = "{url}", slices = 2 }}
+            tables.billing_transactions = {{ database = "only", slice_by = "trx_id" }}
+            tables.a_account = {{ database = "only", table = "account", countries = ["GR", "BE"] }}
+            policy.phone_match.GR = "phone"
+            """
         )
-        assert values(rows, "country_code", "accountid") == [("MY", 1)]
+        config = read_config(tmp_path / "audit.toml")
+        rules = [rule(n, country_code=country) for n, country in enumerate(["GR", "BE", "MY"])]
+        source = config.tables(spark, open_tables(spark, tables(rule_sheet=rules)))
+
+        totals = attempts_per_subscriber(spark, source, Settings(policy=config.policy))
+        assert values(totals, "country_code", "total_transactions") == [("GR", 1)]
+        with pytest.raises(SourceError, match="rule_sheet"):
+            config.tables(spark)["rule_sheet"]
 
     def test_a_failed_read_is_an_error(self, spark, url):
         with pytest.raises(Exception, match="B_SUBSCRIPTION"):
             read_active_subscriptions(spark, Database(url), DEFAULTS.week)
 
-    def test_credentials_stay_out_of_logs(self):
+    def test_passwords_come_from_the_environment_and_stay_out_of_logs(self, tmp_path, monkeypatch):
         # The password is made up for the test.
-        assert "made-up" not in repr(Database("jdbc:x?password=made-up", {"password": "made-up"}))
+        monkeypatch.setenv("AUDIT_PASSWORD", "made-up")
+        (tmp_path / "audit.toml").write_text(
+            """
+            databases.b = { url = "jdbc:x", options = { password = "$AUDIT_PASSWORD" } }
+            tables.b_gateway.database = "b"
+            """
+        )
+        config = read_config(tmp_path / "audit.toml")
+        assert config.database_tables["b_gateway"].database.options == {"password": "made-up"}
+        assert "made-up" not in repr(config)
+
+    def test_a_mistyped_table_name_is_refused(self, tmp_path):
+        (tmp_path / "audit.toml").write_text('tables.b_gateways.database = "b"')
+        with pytest.raises(ValueError, match="b_gateways"):
+            read_config(tmp_path / "audit.toml")
 
 
 class TestParameterizedExtracts:

@@ -194,7 +194,8 @@ def test_a_selector_narrows_by_the_service_columns_it_names(spark, tables):
     folder = tables(a_account=[account(1), account(2, moperator=None), account(3, alt_platform=1)])
 
     def selected(**selector):
-        return values(drill_down_selector(spark, folder, country="GR", selector=selector), "accountid")
+        rows = drill_down_selector(spark, folder, country="GR", selector=selector)
+        return values(rows, "accountid")
 
     assert selected(active_users=5) == ["1", "2", "3"]
     assert selected(platform="a_main", operator_code="OP", frequency=-1) == ["1"]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feetrace.plans.history import run_backfill
-from feetrace.plans.weekly import run_weekly_review
+from feetrace.plans.weekly import run_weekly_review, weekly_review_wide
 from feetrace.sources.rule_sheet import read_rules
 from feetrace.sources.tables import SourceError, open_tables
 from tests.compare import values
@@ -98,6 +98,16 @@ def test_a_run_publishes_every_form_and_a_rerun_replaces_them(spark, tables, tmp
     assert other_week.exists()
 
 
+def test_the_wide_report_has_every_countrys_buckets_in_order(spark, tables):
+    wide = weekly_review_wide(spark, tables(**SOURCES))
+    assert wide.columns[-5:] == ["notes", "trx_0", "trx_1", "trx_2", "trx_10"]
+    assert [row[:2] + row[-4:] for row in wide.collect()] == [
+        ("BE", "a_main", 1, 0, 0, 0),
+        ("GR", "a_main", 1, 0, 0, 1),
+        ("GR", "b", 0, 1, 1, 0),
+    ]
+
+
 def test_late_rows_reach_only_unsaved_countries_until_a_refresh(spark, tables, tmp_path):
     accounts = [account(1), account(1, country_code="BE")]
     run_weekly_review(spark, RUN_DATE, tables(a_account=accounts), tmp_path)
