@@ -12,6 +12,7 @@ from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import attempts_by_payer, billable_attempts
 from feetrace.operators.linking import (
     LINK_KEY,
+    message_salt,
     phone_key,
     split_by_tracking_id,
     tracking_id_key,
@@ -19,7 +20,7 @@ from feetrace.operators.linking import (
     with_link_key,
 )
 from feetrace.operators.ordered import adjacent_pairs, running
-from feetrace.operators.skew import find_salt, lookup
+from feetrace.operators.skew import lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Policy, Settings
 from feetrace.sources.tables import Source, open_tables
@@ -80,7 +81,7 @@ def billed_after_cancellation(
 def _after_some_end(charges: DataFrame, spans: DataFrame, policy: Policy) -> DataFrame:
     """The few charges that follow the end of a subscription and fall into no running one."""
     ts, suspects = F.col("ts"), charges.withColumn("after_an_end", F.lit(False))
-    salt = find_salt(under_link_keys(charges, policy), LINK_KEY, spread_by=["trx_id", "ts"])
+    salt = message_salt(charges, policy)
     with_id, without_id = split_by_tracking_id(spans)
     for owners, key in ((without_id, phone_key(policy)), (with_id, tracking_id_key())):
         bounds = (

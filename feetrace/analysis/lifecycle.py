@@ -11,9 +11,9 @@ from feetrace.columns import COUNTRY, SUBSCRIPTION_KEY
 from feetrace.functions.dates import calendar_day, days_of, midnight, seconds_between
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
-from feetrace.operators.linking import LINK_KEY, under_link_keys, with_link_key
+from feetrace.operators.linking import LINK_KEY, message_salt, under_link_keys, with_link_key
 from feetrace.operators.ordered import running
-from feetrace.operators.skew import find_salt, lookup
+from feetrace.operators.skew import lookup
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
@@ -80,15 +80,17 @@ def time_to_first_attempt(
 
     # Of the attempts after a key's last start only the earliest matter, which spares most rows.
     last_start = starts.groupBy(*LINK_KEY).agg(F.max("createdate").alias("last_start"))
-    keyed = under_link_keys(billable_attempts(audit.transactions).where(ts >= since), audit.policy)
+    messages = billable_attempts(audit.transactions).where(ts >= since)
+    salt = message_salt(messages, audit.policy)
     attempts = (
-        lookup(keyed, last_start, LINK_KEY, "inner", find_salt(keyed, LINK_KEY, spread_by=["ts"]))
+        lookup(under_link_keys(messages, audit.policy), last_start, LINK_KEY, "inner", salt)
         .groupBy(*LINK_KEY, F.least(ts, "last_start").alias("moment"))
         .agg(F.min(ts).alias("attempt"), F.min(F.when(is_delivered(), ts)).alias("delivery"))
     )
     # At one moment, attempts have no account id and so come before the starts that they serve.
+    questions = starts.withColumn("moment", F.col("createdate"))
     timeline = running(
-        attempts.unionByName(starts.withColumn("moment", F.col("createdate")), True),
+        attempts.unionByName(questions, allowMissingColumns=True),
         LINK_KEY,
         [F.desc("moment"), "accountid", "platform"],
         {"attempt": F.min, "delivery": F.min},

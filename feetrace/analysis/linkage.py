@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_COUNTS, ATTEMPT_KEY, CONNECTION_KEY, COUNTRY, UNKNOWN
@@ -14,13 +14,13 @@ from feetrace.operators.linking import (
     LINK_KEY,
     count_by_link_key,
     phone_key,
-    phone_match_key,
+    phone_match_keys,
     split_by_tracking_id,
     under_link_keys,
 )
 from feetrace.operators.skew import Salt, lookup
 from feetrace.plans.audit import Audit
-from feetrace.settings import DEFAULTS, PhoneMatch, Settings
+from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
 
 
@@ -117,12 +117,11 @@ def link_policy_comparison(
     Too strict a policy leaves many `unbilled`; too loose a one makes many `multi_matched`.
     """
     audit = Audit(spark, source, settings)
-
-    def keyed(match: PhoneMatch) -> Column:
-        key = phone_match_key(match)
-        return F.struct(F.lit(match.value).alias("policy"), key.alias("link_key"))
-
-    under_each_policy = F.inline(F.array(*map(keyed, PhoneMatch)))
+    policies = (
+        F.struct(F.lit(match.value).alias("policy"), key.alias("link_key"))
+        for match, key in phone_match_keys().items()
+    )
+    under_each_policy = F.inline(F.array(*policies))
     keys = ["policy", *LINK_KEY]
     offered = (
         audit.attempt_groups.select(COUNTRY, "total_transactions", under_each_policy)

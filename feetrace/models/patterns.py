@@ -66,7 +66,7 @@ def _centres(rows: DataFrame, clusters: int, seed: int) -> list[list[float]]:
         return sorted(row["shape"] for row in few)
 
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    kmeans = KMeans(k=clusters, weightCol="count", tol=0.0, maxIter=_MOST_ITERATIONS)
+    kmeans = KMeans(k=clusters, weightCol="count", tol=1e-12, maxIter=_MOST_ITERATIONS)
     for start in range(_MOST_STARTS):
         model = kmeans.setSeed(seed + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

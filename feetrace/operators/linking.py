@@ -11,50 +11,69 @@ reduced per key before the join, and pairs are counted instead of being listed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feetrace.columns import ATTEMPT_COUNTS, COUNTRY, SUBSCRIPTION_KEY
+from feetrace.columns import ATTEMPT_COUNTS, COUNTRY, HIDDEN_PHONE, SUBSCRIPTION_KEY, UNKNOWN
 from feetrace.functions.dates import calendar_day, week_start
 from feetrace.functions.identifiers import or_unknown
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, summed_counts
-from feetrace.operators.skew import lookup, repeat_rows
+from feetrace.operators.skew import Salt, find_salt, lookup, repeat_rows
 from feetrace.operators.subscribers import in_each_active_week
 from feetrace.periods import Period
 from feetrace.settings import PhoneMatch, Policy
 
 LINK_KEY = (COUNTRY, "link_key")
 
+_ID_MARK = "#"  # a key made from a phone starts with a digit
+
 
 def tracking_id_key() -> Column:
     """The key under which a row links by tracking id."""
-    return F.concat(F.lit("#"), or_unknown("tracking_id"))
+    return F.concat(F.lit(_ID_MARK), or_unknown("tracking_id"))
 
 
-def phone_match_key(match: PhoneMatch) -> Column:
-    """The key under which a row links by phone under `match`; null if a part of it is null.
+def phone_match_keys() -> dict[PhoneMatch, Column]:
+    """The key under which a row links by phone, for each way of matching; null if a part is null.
 
-    Each part follows its length, so no text inside a part can make two different keys equal.
+    Phone and keyword follow their lengths, so no text in them can make different keys equal.
     """
-    parts = [F.col("msisdn")]
-    if match is not PhoneMatch.PHONE:
-        parts.append(or_unknown("service_identifier2"))
-    if match is PhoneMatch.PHONE_KEYWORD_PLATFORM:
-        parts.append(F.col("platform"))
-    framed = ((F.octet_length(part).cast("string"), F.lit(":"), part) for part in parts)
-    return F.concat(*(piece for frame in framed for piece in frame))
+
+    def framed(part: Column | str) -> Column:
+        return F.concat(F.octet_length(part).cast("string"), F.lit(":"), part)
+
+    phone, keyword = framed("msisdn"), framed(or_unknown("service_identifier2"))
+    return {
+        PhoneMatch.PHONE: phone,
+        PhoneMatch.PHONE_KEYWORD: F.concat(phone, keyword),
+        PhoneMatch.PHONE_KEYWORD_PLATFORM: F.concat(phone, keyword, "platform"),
+    }
 
 
 def phone_key(policy: Policy) -> Column:
     """The key under which a row links by phone in its own country."""
-    key = phone_match_key(policy.default_phone_match)
-    for country, match in policy.phone_match.items():
-        key = F.when(F.col(COUNTRY) == country, phone_match_key(match)).otherwise(key)
+    keys, country = phone_match_keys(), F.col(COUNTRY)
+    key = keys[policy.default_phone_match]
+    for code, match in policy.phone_match.items():
+        key = F.when(country == code, keys[match]).otherwise(key)
     return key
 
 
+def placeholder_salt() -> Salt:
+    """Spreads the subscriptions that have no phone, the hidden one or the id 'Unknown'."""
+    key = F.col("link_key")
+    hot = key.isNull() | key.contains(HIDDEN_PHONE) | (key == _ID_MARK + UNKNOWN)
+    return Salt(hot, spread_by=["accountid"])
+
+
+def message_salt(messages: DataFrame, policy: Policy) -> Salt:
+    """Spreads the messages of whichever link keys have very many."""
+    return find_salt(messages, LINK_KEY, ["trx_id", "ts"], partial(under_link_keys, policy=policy))
+
+
 def split_by_tracking_id(subscribers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The subscriptions that link by tracking id, and those that link by phone."""
     has_id = F.col("tracking_id").isNotNull()
@@ -84,7 +103,7 @@ def summarize_attempts(
 ) -> DataFrame:
     """Add to each subscription the `aggregates` of its attempts, or nulls if it has none."""
     per_key = under_link_keys(attempts, policy).groupBy(*LINK_KEY).agg(*aggregates)
-    return lookup(with_link_key(subscribers, policy), per_key, LINK_KEY).drop("link_key")
+    return _attach(subscribers, per_key, policy)
 
 
 def total_attempts(subscribers: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
@@ -105,11 +124,10 @@ def count_alike_groups(attempts: DataFrame, policy: Policy, by: Sequence[str]) -
 def link_attempts(subscribers: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
     """Each subscription once per attempt group that it owns, or once with zeros if it owns none."""
     groups = count_alike_groups(attempts, policy, ATTEMPT_COUNTS)
-    linked = lookup(with_link_key(subscribers, policy), groups, LINK_KEY)
-    filled = linked.select(*subscribers.columns, *ATTEMPT_COUNTS, "groups").fillna(
-        {**dict.fromkeys(ATTEMPT_COUNTS, 0), "groups": 1}
-    )
-    return repeat_rows(filled, "groups", spread_by=[*SUBSCRIPTION_KEY, *ATTEMPT_COUNTS])
+    no_match = {**dict.fromkeys(ATTEMPT_COUNTS, 0), "groups": 1}
+    linked = _attach(subscribers, groups, policy).fillna(no_match)
+    repeated = repeat_rows(linked, "groups", spread_by=[*SUBSCRIPTION_KEY, *ATTEMPT_COUNTS])
+    return repeated.select(*subscribers.columns, *ATTEMPT_COUNTS)
 
 
 def weekly_total_attempts(
@@ -148,3 +166,8 @@ def weekly_total_attempts(
         F.slice(totals, first + 1, now - first).alias("earlier_totals"),
         F.slice(deliveries, first + 1, now - first).alias("earlier_deliveries"),
     )
+
+
+def _attach(subscribers: DataFrame, per_key: DataFrame, policy: Policy) -> DataFrame:
+    keyed = with_link_key(subscribers, policy)
+    return lookup(keyed, per_key, LINK_KEY, salt=placeholder_salt()).drop("link_key")

@@ -84,7 +84,8 @@ def running(
     must tell the rows of a series apart.
     """
     blocks, along = in_blocks(rows, keys, order)
-    so_far = Window.partitionBy("block", "series_hash", *keys).orderBy(*order)
+    in_order = Window.partitionBy("block", "series_hash", *keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within_block = {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
     scanned = pin_as_table(blocks.withColumns(within_block | _block_ends(along))).withColumn(
         "series", F.struct(*keys)

@@ -10,32 +10,35 @@ from feetrace.columns import COUNTRY
 _PLATFORM_KEY = [COUNTRY, "platform"]
 
 
-def matched_by_platform(totals: DataFrame) -> DataFrame:
-    """Active subscriptions, and the attempts credited to them, by the subscription's platform."""
-    return totals.groupBy(_PLATFORM_KEY).agg(
-        F.count("*").alias("active_users"),
-        F.sum("total_transactions").alias("matched_transactions"),
-    )
+def active_by_platform(subscribers: DataFrame) -> DataFrame:
+    """The active subscriptions of each platform, those without a service or phone included."""
+    return subscribers.groupBy(_PLATFORM_KEY).agg(F.count("*").alias("active_users"))
 
 
 def attempts_by_platform(attempts: DataFrame) -> DataFrame:
     """The warehouse's attempts, by the platform that the messages name."""
-    return (
-        attempts.where(F.col("platform").isNotNull())
-        .groupBy(_PLATFORM_KEY)
-        .agg(F.sum("total_transactions").alias("warehouse_transactions"))
-    )
+    named = attempts.where(F.col("platform").isNotNull()).groupBy(_PLATFORM_KEY)
+    return named.agg(F.sum("total_transactions").alias("warehouse_transactions"))
+
+
+def matched_by_platform(linked: DataFrame) -> DataFrame:
+    """The attempts credited to subscriptions, by the platform of the subscription."""
+    matched = F.sum("total_transactions").alias("matched_transactions")
+    return linked.groupBy(_PLATFORM_KEY).agg(matched)
 
 
-def reconcile_platforms(totals: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Both sides' figures next to each other, for the countries that have subscribers.
+def reconcile_platforms(
+    subscribers: DataFrame, attempts: DataFrame, linked: DataFrame
+) -> DataFrame:
+    """The three figures next to each other, for the countries that have subscribers.
 
-    `totals` has one row per active subscription. More attempts can be matched than the
-    warehouse holds, since one attempt may be credited to several subscriptions.
+    More attempts can be matched than the warehouse holds, since one attempt may be credited to
+    several subscriptions.
     """
     figures = ["active_users", "warehouse_transactions", "matched_transactions"]
     return (
-        matched_by_platform(totals)
+        active_by_platform(subscribers)
+        .join(matched_by_platform(linked), _PLATFORM_KEY, "left")
         .join(attempts_by_platform(attempts), _PLATFORM_KEY, "full")
         .withColumn("subscribed", F.count("active_users").over(Window.partitionBy(COUNTRY)) > 0)
         .where("subscribed")

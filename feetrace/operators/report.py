@@ -13,6 +13,7 @@ from feetrace.operators.linking import LINK_KEY, count_alike_groups, count_by_li
 from feetrace.operators.rules import drop_muted
 from feetrace.operators.skew import lookup
 from feetrace.settings import Policy
+from feetrace.storage.scratch import pin
 
 
 def in_a_service(subscribers: DataFrame) -> DataFrame:
@@ -52,25 +53,19 @@ def join_service_members(
     return lookup(members, drop_muted(catalog), [*by, *SERVICE_KEY], "inner")
 
 
-def service_histograms(catalog: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Each unmuted service with its histogram as one map, `users_by_attempts`.
+def pivot_histogram(catalog: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Compute the report, from which every layout is then written cheaply.
 
-    The map stays small: it takes n * (n + 1) / 2 attempts to make n different counts.
+    It has one row per unmuted service. `buckets` holds 0 and every number of attempts seen in the
+    country, ascending, and `bucket_users` runs parallel to it. With arrays for columns, the schema
+    does not depend on the data. They stay short: n different counts take n * n / 2 attempts.
     """
     entries = F.collect_list(F.struct("attempts", "users"))
     per_service = histogram.groupBy(*SERVICE_KEY).agg(
         F.map_from_entries(entries).alias("users_by_attempts")
     )
-    return drop_muted(catalog).join(per_service, list(SERVICE_KEY))
+    services = pin(drop_muted(catalog).join(per_service, list(SERVICE_KEY)))
 
-
-def pivot_histogram(services: DataFrame) -> DataFrame:
-    """The report: `service_histograms` with each country's `buckets` and the users in each.
-
-    `buckets` holds 0 and every number of attempts seen in the country, ascending, and
-    `bucket_users` runs parallel to it. With arrays for columns, the schema does not depend on
-    the data. `services` is read twice, so pin it first.
-    """
     seen = F.explode(F.array_append(F.map_keys("users_by_attempts"), F.lit(0).cast("long")))
     buckets = (
         services.select(COUNTRY, seen.alias("attempts"))

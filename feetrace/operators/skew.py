@@ -5,7 +5,7 @@ Placeholder phones and the tracking id 'Unknown' make such keys the normal case
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,15 +30,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Salt:
+def find_salt(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    add_keys: Callable[[DataFrame], DataFrame] | None = None,
+) -> Salt:
     """The `Salt` for the largest keys of `rows`, as a sample shows them.
 
     The sample decides only which tasks get a key's rows. A key that it misses is joined as any
-    other is, so results never depend on it.
+    other is, so results never depend on it. `add_keys` derives keys that `rows` do not have yet.
     """
-    key_hash = F.xxhash64(*keys)
+    sample, key_hash = rows.sample(_SAMPLE_FRACTION, seed=0), F.xxhash64(*keys)
     largest = (
-        rows.sample(_SAMPLE_FRACTION, seed=0)
+        (add_keys(sample) if add_keys else sample)
         .groupBy(key_hash)
         .count()
         .where(F.col("count") >= _HOT_ROWS * _SAMPLE_FRACTION)
@@ -64,21 +69,18 @@ def lookup(
     keep its partitioning, so the join has one more key: a hash of the others, which also lets the
     sort compare numbers instead of text. Spark still broadcasts a summary that proves small.
     """
-    row_salt = summary_salt = F.lit(0)
     if salt is not None:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-        row_salt = F.when(salt.hot, F.pmod(F.hash(*salt.spread_by), F.lit(salts))).otherwise(0)
-        summary_salt = F.explode(F.sequence(F.lit(0), F.when(salt.hot, salts - 1).otherwise(0)))
-
-    key_hash = F.xxhash64(*keys, "salt")
-    rows = rows.withColumn("salt", row_salt).withColumn("key_hash", key_hash)
-    summary = summary.withColumn("salt", summary_salt).withColumn("key_hash", key_hash)
+        salts = F.when(salt.hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+        rows = rows.withColumn("salt", F.pmod(F.hash(*salt.spread_by), salts))
+        summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "salt"]
+    added = {"key_hash": F.xxhash64(*keys)}
+    if nulls_match:
+        added["whole_key"] = F.struct(*keys)
+    rows, summary = rows.withColumns(added), summary.withColumns(added)
     if nulls_match:
-        rows = rows.withColumn("whole_key", F.struct(*keys))
-        summary = summary.withColumn("whole_key", F.struct(*keys)).drop(*keys)
-        keys = ["whole_key"]
-    joined = rows.join(summary, ["key_hash", "salt", *keys], how)
-    return joined.drop("key_hash", "salt", "whole_key")
+        summary, keys = summary.drop(*keys), []
+    return rows.join(summary, [*added, *keys], how).drop(*added, "salt")
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:

@@ -12,12 +12,7 @@ from feetrace.columns import COUNTRY
 from feetrace.functions.dates import midnight
 from feetrace.operators.attempts import billable_attempts, count_singly
 from feetrace.operators.linking import total_attempts, weekly_total_attempts
-from feetrace.operators.report import (
-    active_per_service,
-    attempt_histogram,
-    pivot_histogram,
-    service_histograms,
-)
+from feetrace.operators.report import active_per_service, attempt_histogram
 from feetrace.operators.rules import (
     attach_rules,
     drop_muted,
@@ -35,7 +30,6 @@ from feetrace.operators.subscribers import (
 from feetrace.plans.extracts import EXTRACTS
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source, SourceError, open_tables
-from feetrace.storage.scratch import pin
 
 _MOST_COUNTRIES = 10_000
 
@@ -120,9 +114,7 @@ class Audit:
 
     @cached_property
     def attempts(self) -> DataFrame:
-        """The week's attempts for steps that only add them up, and so need no grouping first."""
-        if "attempts" in self._saved:
-            return self.attempt_groups
+        """The week's attempts one by one, for steps that add them up in their own way."""
         return count_singly(billable_attempts(self.transactions, self.week))
 
     @cached_property
@@ -134,10 +126,10 @@ class Audit:
         """The unmuted part of the catalog, with `aggregates` over each service's `totals`."""
         return drop_muted(attach_rules(active_per_service(self.totals, *aggregates), self.rules))
 
-    def compute_report(self) -> DataFrame:
-        """Run the audit and give its report, from which any layout can be written cheaply."""
-        histogram = attempt_histogram(self.scheduled, self.attempt_groups, self.policy)
-        return pivot_histogram(pin(service_histograms(self.catalog, histogram)))
+    @cached_property
+    def histogram(self) -> DataFrame:
+        """Users per number of attempts and combination of the service columns, nulls included."""
+        return attempt_histogram(self.scheduled, self.attempt_groups, self.policy)
 
     @cached_property
     def _lifetimes(self) -> list[DataFrame]:

@@ -71,9 +71,7 @@ def attempt_histogram(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The report's filled buckets before any rule is applied, and so with the muted services."""
-    audit = Audit(spark, source, settings)
-    subscribers = report.in_a_service(audit.scheduled)
-    return report.attempt_histogram(subscribers, audit.attempt_groups, audit.policy)
+    return report.in_a_service(Audit(spark, source, settings).histogram)
 
 
 def attempts_per_subscriber(
@@ -115,4 +113,4 @@ def platform_reconciliation(
 ) -> DataFrame:
     """Subscriptions, warehouse attempts and matched attempts per country and platform."""
     audit = Audit(spark, source, settings)
-    return reconcile_platforms(audit.totals, audit.attempts)
+    return reconcile_platforms(audit.subscribers, audit.attempts, audit.totals)

@@ -16,10 +16,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY
 from feetrace.operators.reconciliation import reconcile_platforms
-from feetrace.operators.report import long_report, sort_services, wide_report
+from feetrace.operators.report import long_report, pivot_histogram, sort_services, wide_report
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.plans.extracts import EXTRACTS, extract_store, snapshot_extracts
@@ -68,8 +69,11 @@ def run_weekly_review(
     saved = snapshot_extracts(spark, store, tables, week, countries, refresh)
 
     audit = Audit(spark, tables, settings, saved)
-    totals = reconcile_platforms(audit.totals, audit.attempts)
-    report, totals = run_together(spark, [audit.compute_report, partial(pin, totals)])
+    stages = (audit.catalog, audit.histogram)
+    catalog, histogram = run_together(spark, [partial(pin, stage) for stage in stages])
+    report = pivot_histogram(catalog, histogram)
+    credited = histogram.withColumn("total_transactions", F.col("attempts") * F.col("users"))
+    totals = reconcile_platforms(audit.subscribers, audit.attempt_groups, credited)
 
     cells = long_report(report)
     deliveries = {
@@ -98,14 +102,14 @@ def weekly_review_wide(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The report of all countries as one sorted table with a column per bucket; writes nothing."""
-    return sort_services(wide_report(Audit(spark, source, settings).compute_report()))
+    return sort_services(wide_report(_report(spark, source, settings)))
 
 
 def weekly_review_csv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder | None = None
 ) -> DataFrame:
     """Write only the CSV file of each country, and return the records that the files hold."""
-    report = Audit(spark, source, settings).compute_report()
+    report = _report(spark, source, settings)
     folder = write_report_csv(report, output_folder(spark, output) / "csv", settings.week)
     return read_report_csv(folder)
 
@@ -114,5 +118,10 @@ def review_sheet_publish(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder | None = None
 ) -> DataFrame:
     """Publish only the analysts' sheet of all countries, and return the published copy."""
-    report = Audit(spark, source, settings).compute_report()
+    report = _report(spark, source, settings)
     return publish_review_sheet(report, output_folder(spark, output) / "sheet", settings.week)
+
+
+def _report(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    audit = Audit(spark, source, settings)
+    return pivot_histogram(audit.catalog, audit.histogram)

@@ -38,14 +38,20 @@ class StoredTable:
     """A table divided into parts by the value of `divide_by`; see `paths.folder_name`.
 
     With `order`, the files of each write are sorted by it, from the first file of a part to the
-    last. The sort is a range sort, so a large part is still written by many tasks.
+    last. The sort is a range sort, so a large part is still written by many tasks. `gather` is
+    for tables with many parts: it spends a shuffle so that not every task writes to every part.
     """
 
     def __init__(
-        self, folder: SharedPath, divide_by: Column | None = None, order: Sequence[Column] = ()
+        self,
+        folder: SharedPath,
+        divide_by: Column | None = None,
+        order: Sequence[Column] = (),
+        gather: bool = False,
     ) -> None:
         self._folder = folder
         self._order = order
+        self._gather = gather
         self._latest: _Commit | None = None
         self.part = F.lit("all") if divide_by is None else folder_name_of(divide_by)
 
@@ -95,6 +101,8 @@ class StoredTable:
         rows = rows.withColumn(_PART, self.part)
         if self._order:
             rows = rows.orderBy(_PART, *self._order)
+        elif self._gather:
+            rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(str(self._folder / write))
         return self._parts_in(write)
 

@@ -22,7 +22,8 @@ class DistinctMessages(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
-        self._messages = StoredTable(self.folder / "messages", F.col("ts").cast("date"))
+        day = F.col("ts").cast("date")
+        self._messages = StoredTable(self.folder / "messages", day, gather=True)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.drop("loaded_at")

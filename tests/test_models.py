@@ -107,7 +107,8 @@ def test_neither_an_outage_nor_the_week_itself_moves_the_forecast(spark, tables)
     recent = messages(6, MONDAY - WEEK + DAY, gateway="NEW")
     this_week = [*messages(3), *messages(9, gateway="UNSEEN")]
     days = volume_forecast(spark, tables(billing_transactions=steady + recent + this_week))
-    assert values(days.where("attempts + forecast > 0"), "gateway", "day", "attempts", "forecast") == [
+    busy = days.where("attempts + forecast > 0")
+    assert values(busy, "gateway", "day", "attempts", "forecast") == [
         ("GW", MONDAY.date(), 3, 40.0),
         ("NEW", (MONDAY + DAY).date(), 0, 6.0),
     ]
