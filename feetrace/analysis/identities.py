@@ -11,7 +11,7 @@ from feetrace.operators.skew import lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source, open_tables
-from feetrace.storage.scratch import pin
+from feetrace.storage.scratch import pin_as_table
 
 
 def duplicate_subscriptions(
@@ -43,13 +43,13 @@ def subscriber_identity_clusters(spark: SparkSession, source: Source) -> DataFra
     only the ids that share a phone with a lower one enter the graph.
     """
     phone, tracking_id = F.col("msisdn"), F.col("tracking_id")
-    ties = pin(
+    ties = pin_as_table(
         open_tables(spark, source)["billing_transactions"]
         .where(F.col(COUNTRY).isNotNull() & (phone != HIDDEN_PHONE) & (tracking_id != UNKNOWN))
         .select(COUNTRY, phone, tracking_id)
         .distinct()
     )
-    phones = pin(ties.groupBy(COUNTRY, phone).agg(F.min(tracking_id).alias("anchor")))
+    phones = pin_as_table(ties.groupBy(COUNTRY, phone).agg(F.min(tracking_id).alias("anchor")))
     edges = (
         lookup(ties, phones, [COUNTRY, "msisdn"], "inner")
         .where(tracking_id != F.col("anchor"))
@@ -63,7 +63,7 @@ def subscriber_identity_clusters(spark: SparkSession, source: Source) -> DataFra
     members = phones.select(COUNTRY, F.lit("msisdn"), phone, "anchor").union(
         ids.select(COUNTRY, F.lit("tracking_id"), tracking_id, tracking_id)
     )
-    clustered = pin(
+    clustered = pin_as_table(
         lookup(members.toDF(*layout), roots, [COUNTRY, "node"]).select(
             COUNTRY, "kind", "identifier", F.coalesce("parent", "node").alias("cluster_id")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, SUBSCRIPTION_KEY
+from feetrace.functions.arrays import collect_map
 from feetrace.functions.dates import calendar_day, days_of, midnight, seconds_between
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
@@ -45,11 +46,7 @@ def daily_active_base(
         .groupBy(*key, "day")
         .agg(F.sum(1 - F.col("is_end")).alias("started"), F.sum("is_end").alias("ended"))
         .groupBy(key)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", F.struct("started", "ended")))).alias(
-                "by_day"
-            )
-        )
+        .agg(collect_map("day", F.struct("started", "ended")).alias("by_day"))
     )
     change = F.col("started") - F.col("ended")
     return (

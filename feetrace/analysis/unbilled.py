@@ -19,7 +19,7 @@ from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
 from feetrace.storage.paths import Folder
 from feetrace.storage.publishing import publish
-from feetrace.storage.scratch import output_folder, pin
+from feetrace.storage.scratch import output_folder, pin_as_table
 
 
 def unbilled_subscribers(
@@ -66,7 +66,7 @@ def unbilled_audit_sample(
     """
     audit = Audit(spark, source, settings)
     unbilled = audit.totals.where(F.col("total_transactions") == 0)
-    population = pin(unbilled.select(*SERVICE_KEY, "accountid", "msisdn"))
+    population = pin_as_table(unbilled.select(*SERVICE_KEY, "accountid", "msisdn"))
     by_lot = Window.partitionBy(*SERVICE_KEY).orderBy(
         F.xxhash64(F.lit(seed), *SUBSCRIPTION_KEY), "accountid"
     )
@@ -86,7 +86,7 @@ def unbilled_near_matches(
     """
     audit = Audit(spark, source, settings)
     phone = clean_phone(F.col("msisdn"))
-    tried = pin(
+    tried = pin_as_table(
         fill_identifiers(audit.attempts)
         .groupBy(COUNTRY, "msisdn", "service_identifier2")
         .agg(F.sum("total_transactions").alias("attempts"))

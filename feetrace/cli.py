@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -37,6 +38,8 @@ _MERGED_TABLES = {"attempt_counts": AttemptCounts, "delivery_statuses": Delivery
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in `argv`, on `spark` or on a new session."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feetrace").setLevel(logging.INFO)
     if arguments.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
@@ -46,9 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def weekly(spark: SparkSession, arguments: Namespace) -> None:
     """Review the last whole week and publish its report."""
-    tables, policy = _tables(spark, arguments), arguments.config.policy
+    settings = _settings(arguments)
+    tables = _tables(spark, arguments, settings.week)
     review = run_weekly_review(
-        spark, arguments.run_date, tables, arguments.output, policy, arguments.refresh
+        spark, settings.run_date, tables, arguments.output, settings.policy, arguments.refresh
     )
     review.reconciliation.orderBy("country_code", "platform").show(arguments.rows, truncate=False)
     print(f"Reused the saved extracts of: {', '.join(review.reused_countries) or 'no country'}")
@@ -58,18 +62,19 @@ def weekly(spark: SparkSession, arguments: Namespace) -> None:
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Store the report of a range of past weeks."""
     first, last = arguments.first_week, arguments.last_week
-    tables, policy = _tables(spark, arguments), arguments.config.policy
-    stored = run_backfill(spark, first, last, tables, arguments.output, policy)
+    tables = _tables(spark, arguments, Period(first, Period.week_of(last).end))
+    stored = run_backfill(spark, first, last, tables, arguments.output, arguments.config.policy)
     stored.groupBy("week_start").count().orderBy("week_start").show(arguments.rows)
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the queries that `list` shows."""
+    settings = _settings(arguments, history_weeks=arguments.history_weeks)
     result = _call_with_what_it_takes(
         QUERIES[arguments.name],
         spark=spark,
-        source=_tables(spark, arguments),
-        settings=_settings(arguments, history_weeks=arguments.history_weeks),
+        source=_tables(spark, arguments, settings.history),
+        settings=settings,
         output=arguments.output,
     )
     _deliver(result, arguments.name, arguments)
@@ -77,14 +82,16 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def drill_down(spark: SparkSession, arguments: Namespace) -> None:
     """Fetch the subscribers behind a line of the report."""
-    tables, settings = _tables(spark, arguments), _settings(arguments)
+    settings = _settings(arguments)
+    tables = _tables(spark, arguments, settings.week)
     rows = drill_down_selector(spark, tables, settings, arguments.country, dict(arguments.selector))
     _deliver(rows, "drill_down", arguments)
 
 
 def extract(spark: SparkSession, arguments: Namespace) -> None:
     """Run a stored extract, or SQL text, for a country and a period."""
-    tables, period = _tables(spark, arguments), Period(arguments.start, arguments.end)
+    period = Period(arguments.start, arguments.end)
+    tables = _tables(spark, arguments, period)
     rows = scan_parameterized(spark, tables, arguments.extract, arguments.country, period)
     _deliver(rows, "extract", arguments)
 
@@ -103,21 +110,22 @@ def merge(spark: SparkSession, arguments: Namespace) -> None:
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Follow the billing messages with one of the streaming jobs."""
+    settings = _settings(arguments)
     job = _call_with_what_it_takes(
         STREAMS[arguments.name],
         spark=spark,
         folder=f"{arguments.output}/streams/{arguments.name}",
-        source=_tables(spark, arguments),
-        settings=_settings(arguments),
+        source=_tables(spark, arguments, settings.week),
+        settings=settings,
     )
     messages = read_messages(spark, arguments.inbox, arguments.files_per_batch)
     job.start(messages, arguments.every).awaitTermination()
     job.result().show(arguments.rows, truncate=False)
 
 
-def _tables(spark: SparkSession, arguments: Namespace) -> Tables:
+def _tables(spark: SparkSession, arguments: Namespace, period: Period) -> Tables:
     files = open_tables(spark, arguments.input, verify=True) if arguments.input else None
-    tables = arguments.config.tables(spark, files)
+    tables = arguments.config.tables(spark, period, files)
     if arguments.rules:
         return tables.replace(rule_sheet=read_rules(spark, arguments.rules))
     return tables

@@ -15,7 +15,7 @@
     phone_match = { BE = "phone" }
 
 `$NAME` in an option is read from the environment. `countries` marks a table that lies in one
-schema per country. Whatever the file leaves out keeps its default.
+schema per country. Slice the warehouse by `ts`. Whatever the file leaves out keeps its default.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feetrace.periods import Period
 from feetrace.settings import PhoneMatch, Policy
 from feetrace.sources.databases import Database, DatabaseTable
 from feetrace.sources.schemas import SCHEMAS
@@ -41,12 +42,12 @@ class Config:
     database_tables: dict[str, DatabaseTable] = field(default_factory=dict)
     policy: Policy = field(default_factory=Policy)
 
-    def tables(self, spark: SparkSession, others: Tables | None = None) -> Tables:
-        """The configured tables, with `others` supplying the rest."""
+    def tables(self, spark: SparkSession, period: Period, others: Tables | None = None) -> Tables:
+        """The configured tables for a job about `period`, with `others` supplying the rest."""
 
         def open_table(name: str) -> DataFrame:
             if name in self.database_tables:
-                return self.database_tables[name].read(spark, name)
+                return self.database_tables[name].read(spark, name, period)
             if others is None:
                 raise SourceError(f"neither a database nor a folder is given for {name}")
             return others[name]

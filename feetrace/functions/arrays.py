@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def collect_map(key: str, value: Column | str) -> Column:
+    """Aggregate rows into a map. For groups that were already reduced to a row per `key`."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def array_sum(numbers: Column | str, kind: str = "long") -> Column:
     """The sum of an array, as the type `kind`; 0 if the array is empty."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)

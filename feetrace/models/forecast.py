@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY
-from feetrace.functions.arrays import array_median
+from feetrace.functions.arrays import array_median, collect_map
 from feetrace.functions.dates import days_of
 from feetrace.operators.attempts import billable_attempts
 from feetrace.settings import DEFAULTS, Settings
@@ -33,7 +33,7 @@ def volume_forecast(
         .count()
         .groupBy(key)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("sent"),
+            collect_map("day", "count").alias("sent"),
             F.min("day").alias("first_day"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, SERVICE_KEY
-from feetrace.functions.arrays import array_sum
+from feetrace.functions.arrays import array_sum, collect_map
 from feetrace.operators.linking import LINK_KEY, count_alike_groups, count_by_link_key
 from feetrace.operators.rules import drop_muted
 from feetrace.operators.skew import lookup
@@ -60,9 +60,8 @@ def pivot_histogram(catalog: DataFrame, histogram: DataFrame) -> DataFrame:
     country, ascending, and `bucket_users` runs parallel to it. With arrays for columns, the schema
     does not depend on the data. They stay short: n different counts take n * n / 2 attempts.
     """
-    entries = F.collect_list(F.struct("attempts", "users"))
     per_service = histogram.groupBy(*SERVICE_KEY).agg(
-        F.map_from_entries(entries).alias("users_by_attempts")
+        collect_map("attempts", "users").alias("users_by_attempts")
     )
     services = pin(drop_muted(catalog).join(per_service, list(SERVICE_KEY)))
 

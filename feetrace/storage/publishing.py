@@ -1,12 +1,13 @@
 """Delivering results at stable paths that any tool can read.
 
-A result is written in full as a draft and only then moved into place, so a failed run leaves the
-earlier copy as it was. The copy that is replaced is kept under `_replaced`, as the record of what
-was sent before. Spark and other Hive-style readers skip both of these folders.
+A result is written in full as a draft and only then moved into place, so nobody ever sees half of
+one and a failed write leaves the earlier copy alone. The copy that is replaced is first moved to
+`_replaced`, as the record of what was sent before. Hive-style readers skip both of these folders.
 """
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from feetrace.storage.paths import SharedPath, folder_name_of
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -31,6 +34,7 @@ def put_in_place(draft: SharedPath, root: SharedPath, name: str) -> SharedPath:
         editions = [int(child) for child in archive.children() if child.isdigit()]
         target.move_to(archive / str(max(editions, default=0) + 1))
     draft.move_to(target)
+    _log.info("published %s", target)
     return target
 
 

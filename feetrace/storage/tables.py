@@ -8,6 +8,7 @@ at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from feetrace.storage.paths import SharedPath, folder_name_of
 
+_log = logging.getLogger(__name__)
+
 # The name of each part of a table, with the folders that hold its rows.
 Parts = dict[str, list[str]]
 # Progress that a writer commits with its rows: a number for each name of its choosing.
@@ -143,6 +146,7 @@ class StoredTable:
         draft.write_json(asdict(commit))
         draft.move_to(self._commit_file(commit.number))
         self._latest = commit
+        _log.info("committed version %d of %s", commit.number, self._folder)
 
 
 class MergedTable(StoredTable):

@@ -1,6 +1,7 @@
 """Watching the connections: falling delivery rates, and gateways that go silent.
 
-Both jobs keep a few rows of state per connection and day, whatever the volume of messages.
+Both jobs keep a few rows of state per connection and day, whatever the volume of messages. Spark
+makes a state store for each shuffle partition, so start them with few.
 """
 
 from __future__ import annotations

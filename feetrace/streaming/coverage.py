@@ -21,6 +21,8 @@ from feetrace.streaming.job import PIECES_PER_PART, StreamJob
 class LiveCoverage(StreamJob):
     """Billed and unbilled subscribers per unmuted service, for the one week that `settings` name.
 
+    For the week that is running, give next Monday as the run date.
+
     The subscribers are read from `source` when the job first starts, and are saved as counts per
     link key. A restart uses the saved ones, so the base does not move during the countdown.
     """

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.functions import spark_partition_id
 
 from feetrace.config import read_config
 from feetrace.periods import Period
@@ -14,7 +15,12 @@ from feetrace.plans.extracts import attempts_per_user
 from feetrace.plans.stages import attempts_per_subscriber
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.csv_format import WRITE_OPTIONS
-from feetrace.sources.databases import Database, read_active_subscriptions, scan_jdbc
+from feetrace.sources.databases import (
+    Database,
+    read_active_subscriptions,
+    scan_jdbc,
+    scan_jdbc_by_time,
+)
 from feetrace.sources.exports import ExportLanding
 from feetrace.sources.parameterized import scan_parameterized
 from feetrace.sources.rule_sheet import read_rules
@@ -22,7 +28,7 @@ from feetrace.sources.schemas import SCHEMAS
 from feetrace.sources.shards import scan_shard_folders
 from feetrace.sources.tables import SourceError, open_tables
 from tests.compare import bag, executed_plan, values
-from tests.tables import MONDAY, NEXT_MONDAY, account, frame, message, rule, subscription
+from tests.tables import DAY, MONDAY, NEXT_MONDAY, account, frame, message, rule, subscription
 
 SHEET_HEADER = [
     *("country_code", "gateway", "operator_code", "service_identifier1", "service_identifier2"),
@@ -126,6 +132,12 @@ class TestDatabases:
         self.load(frame(spark, "b_subscription", rows), url, "b_subscription")
         assert scan_jdbc(spark, Database(url), "b_subscription", "gateway_id").count() == 20
 
+    def test_time_slices_share_the_week_and_lose_nothing_around_it(self, spark, url):
+        times = [None, *(MONDAY + day * DAY for day in range(-1, 8))]
+        self.load(frame(spark, "billing_transactions", [message(ts) for ts in times]), url, "sent")
+        rows = scan_jdbc_by_time(spark, Database(url, slices=7), "sent", "ts", DEFAULTS.week)
+        assert values(rows.groupBy(spark_partition_id()).count(), "count") == [1, 1, 1, 1, 1, 2, 3]
+
     def test_an_audit_can_run_straight_from_databases(self, spark, url, tables, tmp_path):
         for shard, status in (("grdb", "A"), ("bedb", "A "), ("mydb", "A")):
             rows = frame(spark, "a_account", [account(1, status=status)]).drop("country_code")
@@ -135,19 +147,19 @@ class TestDatabases:
         (tmp_path / "audit.toml").write_text(
             f"""
             databases.only = {{ url = "{url}", slices = 2 }}
-            tables.billing_transactions = {{ database = "only", slice_by = "trx_id" }}
+            tables.billing_transactions = {{ database = "only", slice_by = "ts" }}
             tables.a_account = {{ database = "only", table = "account", countries = ["GR", "BE"] }}
             policy.phone_match.GR = "phone"
             """
         )
         config = read_config(tmp_path / "audit.toml")
         rules = [rule(n, country_code=country) for n, country in enumerate(["GR", "BE", "MY"])]
-        source = config.tables(spark, open_tables(spark, tables(rule_sheet=rules)))
+        source = config.tables(spark, DEFAULTS.week, open_tables(spark, tables(rule_sheet=rules)))
 
         totals = attempts_per_subscriber(spark, source, Settings(policy=config.policy))
         assert values(totals, "country_code", "total_transactions") == [("GR", 1)]
         with pytest.raises(SourceError, match="rule_sheet"):
-            config.tables(spark)["rule_sheet"]
+            config.tables(spark, DEFAULTS.week)["rule_sheet"]
 
     def test_a_failed_read_is_an_error(self, spark, url):
         with pytest.raises(Exception, match="B_SUBSCRIPTION"):
