@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from feetrace.catalog import QUERIES, STREAMS
+from feetrace.columns import SERVICE_FIELDS
 from feetrace.config import Config, read_config
 from feetrace.incremental.attempt_counts import AttemptCounts
 from feetrace.incremental.delivery_status import DeliveryStatuses
@@ -84,7 +85,9 @@ def drill_down(spark: SparkSession, arguments: Namespace) -> None:
     """Fetch the subscribers behind a line of the report."""
     settings = _settings(arguments)
     tables = _tables(spark, arguments, settings.week)
-    rows = drill_down_selector(spark, tables, settings, arguments.country, dict(arguments.selector))
+    rows = drill_down_selector(
+        spark, tables, settings, arguments.country, dict(arguments.selector), arguments.review
+    )
     _deliver(rows, "drill_down", arguments)
 
 
@@ -149,8 +152,8 @@ def _deliver(rows: DataFrame, name: str, arguments: Namespace) -> None:
 
 def _selector_entry(text: str) -> tuple[str, object]:
     column, equals, value = text.partition("=")
-    if not equals:
-        raise ArgumentTypeError(f"{text!r} is not of the form column=value")
+    if not equals or column not in SERVICE_FIELDS:
+        raise ArgumentTypeError(f"{text!r} does not set one of {', '.join(SERVICE_FIELDS)}")
     return column, int(value) if column == "frequency" else value
 
 
@@ -185,6 +188,7 @@ def _parser() -> ArgumentParser:
     options = command(drill_down, writes=False)
     options.add_argument("--country", required=True)
     options.add_argument("selector", nargs="*", type=_selector_entry, metavar="COLUMN=VALUE")
+    options.add_argument("--review", help="use the extracts saved in this output of `weekly`")
 
     options = command(extract, writes=False)
     options.add_argument("extract", help="the name of a stored extract, or SQL text")

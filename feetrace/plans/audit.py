@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,11 @@ from feetrace.operators.subscribers import (
     union_subscribers,
     with_end,
 )
-from feetrace.plans.extracts import EXTRACTS
+from feetrace.plans.extracts import EXTRACTS, snapshot_extract
+from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source, SourceError, open_tables
+from feetrace.storage.snapshots import ExtractStore
 
 _MOST_COUNTRIES = 10_000
 
@@ -51,8 +53,19 @@ class Audit:
         self.settings = settings
         self.week = settings.week
         self.policy = settings.policy
+        self._spark = spark
         self._saved = saved or {}
 
+    def on_saved_extracts(self, store: ExtractStore, refresh: bool = False) -> Audit:
+        """This audit on the extracts in `store`. Missing ones are saved first, side by side."""
+        save = partial(
+            snapshot_extract, tables=self.tables, period=self.week, countries=self.countries
+        )
+        jobs = [partial(save, store, name, refresh=refresh) for name in EXTRACTS]
+        snapshots = run_together(self._spark, jobs)
+        saved = {name: snapshot.rows for name, snapshot in zip(EXTRACTS, snapshots, strict=True)}
+        return Audit(self._spark, self.tables, self.settings, saved)
+
     def extract(self, name: str) -> DataFrame:
         """One of the week's four source extracts."""
         return self._saved[name] if name in self._saved else EXTRACTS[name](self.tables, self.week)
@@ -67,7 +80,8 @@ class Audit:
         """The rule sheet, ready for matching."""
         return prepare_rules(self.tables["rule_sheet"])
 
-    def list_countries(self) -> list[str]:
+    @cached_property
+    def countries(self) -> list[str]:
         """The codes of the countries under review, for naming shards and folders."""
         found = review_countries(self.rules).take(_MOST_COUNTRIES + 1)
         if len(found) > _MOST_COUNTRIES:

@@ -1,7 +1,8 @@
 """Answering an analyst's question: who are the subscribers behind this line of the report?
 
 Subscribers are selected before they are linked, and only their countries' attempts are counted.
-Muted services can be looked into as well.
+Muted services can be looked into as well. `review` names the output folder of a weekly run: the
+answer then comes from that run's saved extracts, and so agrees with the report that was sent.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from feetrace.operators.drilldown import drill_down, drill_down_batch, parse_sel
 from feetrace.operators.linking import link_attempts
 from feetrace.operators.subscribers import scope_countries
 from feetrace.plans.audit import Audit
+from feetrace.plans.extracts import extract_store
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
 from feetrace.storage.paths import Folder
@@ -33,25 +35,37 @@ def drill_down_selector(
     settings: Settings = DEFAULTS,
     country: str = "MY",
     selector: Mapping[str, object] = EXAMPLE_SELECTOR,
+    review: Folder | None = None,
 ) -> DataFrame:
     """A country's subscribers, with their attempt counts, for any subset of the service columns."""
-    audit = Audit(spark, source, settings)
+    audit = _open_audit(spark, source, settings, review)
     chosen = drill_down(audit.scheduled, country, selector)
     return link_attempts(chosen, scope_countries(audit.attempt_groups, [country]), audit.policy)
 
 
 def drill_down_pasted_lines(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: Folder | None = None,
+    review: Folder | None = None,
 ) -> DataFrame:
     """The subscribers, with their attempt counts, behind each line of `pasted_lines`.
 
     Lines that cannot be read do not hold up the others. They are listed with their problem in
     `rejected_lines/<week>`.
     """
-    audit = Audit(spark, source, settings)
+    audit = _open_audit(spark, source, settings, review)
     selectors = parse_selectors(audit.tables["pasted_lines"])
     rejected = selectors.where(F.col("problem").isNotNull()).drop("fields")
     publish(rejected, output_folder(spark, output) / "rejected_lines", audit.week.label)
 
     attempts = scope_countries(audit.attempt_groups, selectors.select(COUNTRY))
     return link_attempts(drill_down_batch(audit.scheduled, selectors), attempts, audit.policy)
+
+
+def _open_audit(
+    spark: SparkSession, source: Source, settings: Settings, review: Folder | None
+) -> Audit:
+    live = Audit(spark, source, settings)
+    return live if review is None else live.on_saved_extracts(extract_store(spark, review))

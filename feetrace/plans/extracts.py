@@ -17,7 +17,6 @@ from feetrace.operators.subscribers import (
     platform_b_subscribers,
 )
 from feetrace.periods import Period
-from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.parameterized import scan_parameterized
 from feetrace.sources.tables import Source, Tables, open_tables
@@ -79,22 +78,6 @@ def snapshot_extract(
     return store.fetch(name, period, build, countries, refresh, order)
 
 
-def snapshot_extracts(
-    spark: SparkSession,
-    store: ExtractStore,
-    tables: Tables,
-    period: Period,
-    countries: Sequence[str],
-    refresh: bool = False,
-) -> dict[str, DataFrame]:
-    """All of `EXTRACTS` from `store`, by name. The sources are read side by side."""
-    jobs = [
-        partial(snapshot_extract, store, name, tables, period, countries, refresh)
-        for name in EXTRACTS
-    ]
-    return {name: saved.rows for name, saved in zip(EXTRACTS, run_together(spark, jobs))}
-
-
 def _saved(
     name: str, spark: SparkSession, source: Source, settings: Settings, output: Folder | None
 ) -> DataFrame:

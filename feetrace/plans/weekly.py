@@ -23,7 +23,7 @@ from feetrace.operators.reconciliation import reconcile_platforms
 from feetrace.operators.report import long_report, pivot_histogram, sort_services, wide_report
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
-from feetrace.plans.extracts import EXTRACTS, extract_store, snapshot_extracts
+from feetrace.plans.extracts import EXTRACTS, extract_store
 from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Policy, Settings
 from feetrace.sinks.country_files import read_report_csv, write_report_csv
@@ -60,15 +60,12 @@ def run_weekly_review(
     starting it again, and a rerun after a change to the rule sheet reads no other source.
     `refresh` takes all extracts anew, to bring in rows that reached the warehouse late.
     """
-    settings = Settings(run_date, policy=policy)
-    week, root = settings.week, output_folder(spark, output)
-    tables, store = open_tables(spark, source, verify=True), extract_store(spark, root)
+    live = Audit(spark, open_tables(spark, source, verify=True), Settings(run_date, policy=policy))
+    week, root = live.week, output_folder(spark, output)
+    store = extract_store(spark, root)
+    reused = [] if refresh else store.finished(EXTRACTS, week, live.countries)
 
-    countries = Audit(spark, tables, settings).list_countries()
-    unsaved = {country for name in EXTRACTS for country in store.missing(name, week, countries)}
-    saved = snapshot_extracts(spark, store, tables, week, countries, refresh)
-
-    audit = Audit(spark, tables, settings, saved)
+    audit = live.on_saved_extracts(store, refresh)
     stages = (audit.catalog, audit.histogram)
     catalog, histogram = run_together(spark, [partial(pin, stage) for stage in stages])
     report = pivot_histogram(catalog, histogram)
@@ -83,7 +80,6 @@ def run_weekly_review(
         "csv_folder": partial(write_report_csv, report, root / "csv", week),
     }
     delivered = dict(zip(deliveries, run_together(spark, deliveries.values()), strict=True))
-    reused = [] if refresh else [country for country in countries if country not in unsaved]
     return WeeklyReview(week, reused_countries=reused, **delivered)
 
 

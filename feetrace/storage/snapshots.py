@@ -6,7 +6,7 @@ week can be reproduced only from the extracts that its review used.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +42,14 @@ class ExtractStore:
         """Where one extract of one period is kept."""
         return StoredTable(self._folder / name / period.label, F.col(COUNTRY), order)
 
-    def missing(self, name: str, period: Period, countries: Sequence[str]) -> list[str]:
-        """Those of `countries` whose extract is not saved yet."""
-        saved = self.table(name, period).marks
-        if _EVERY_COUNTRY in saved:
-            return []
-        return [country for country in countries if folder_name(country) not in saved]
+    def finished(self, names: Iterable[str], period: Period, countries: Iterable[str]) -> list[str]:
+        """Those of `countries` for which all the named extracts are saved."""
+        saved = [self.table(name, period).marks for name in names]
+        return [
+            country
+            for country in countries
+            if all(_EVERY_COUNTRY in marks or folder_name(country) in marks for marks in saved)
+        ]
 
     def fetch(
         self,

@@ -10,6 +10,7 @@ from feetrace.analysis.identities import subscriber_identity_clusters
 from feetrace.analysis.lifecycle import time_to_first_attempt
 from feetrace.analysis.retries import retry_chains
 from feetrace.analysis.traffic import volume_drops
+from feetrace.analysis.triage import recoverable_revenue, unbilled_root_causes
 from feetrace.analysis.unbilled import unbilled_audit_sample, unbilled_subscribers
 from feetrace.columns import HIDDEN_PHONE, SERVICE_KEY
 from feetrace.definitions import definition
@@ -50,6 +51,40 @@ def test_a_surplus_does_not_offset_a_shortfall(spark, tables):
     assert values(breaches, "below_users", "above_users", "within_users") == [(1, 1, 1)]
 
 
+def test_each_unbilled_subscriber_gets_the_first_cause_that_applies(spark, tables):
+    situations = {
+        "OP": [{"mphone": 100}, {"mphone": None}, {"mphone": 101}, {"mphone": 102}],
+        "UNSCHEDULED": [{"mphone": 103}],
+        "DOWN": [{"mphone": 104}],
+    }
+    owners = [{"moperator": name, **own} for name, cases in situations.items() for own in cases]
+    owners.append({"mphone": 105, "shortcode": 4000})
+    folder = tables(
+        a_account=[account(number, **columns) for number, columns in enumerate(owners)],
+        a_sub_schedule=[schedule(1, telco="OP,DOWN")],
+        billing_transactions=[message(), message(msisdn="+101")],
+    )
+    causes = unbilled_root_causes(spark, folder)
+    assert values(causes, "cause", "operator_code", "unbilled_users") == [
+        ("no_phone", "OP", 1),
+        ("no_schedule", "UNSCHEDULED", 1),
+        ("phone_was_tried", "OP", 1),
+        ("silent_connection", "DOWN", 1),
+        ("silent_service", "OP", 1),
+        ("skipped", "OP", 1),
+    ]
+
+
+def test_missed_fees_are_worth_what_their_connection_delivers(spark, tables):
+    folder = tables(
+        a_account=[account(1, mphone=1), account(2, mphone=2, servicegroup="GR_IDLE")],
+        a_sub_schedule=[schedule(1)],
+        billing_transactions=[*messages(20), *messages(20, gateway="POOR", dnstatus="Failed")],
+    )
+    worth = values(recoverable_revenue(spark, folder), "gateway", "recoverable_amount")
+    assert worth == [("GW", 6 * 0.75), ("IDLE", 6 * 0.5)]
+
+
 def test_a_double_charge_follows_within_a_minute_and_a_reload_is_none(spark, tables):
     times = {1: MONDAY, 2: MONDAY, 3: MONDAY + 60 * SECOND, 4: MONDAY + 120 * SECOND + INSTANT}
     charges = [message(ts, trx_id=trx_id) for trx_id, ts in times.items()]

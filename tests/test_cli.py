@@ -56,6 +56,11 @@ def test_drill_down(run, result):
     assert values(result("drill_down"), "accountid", "total_transactions") == [("1", 2), ("2", 0)]
 
 
+def test_a_mistyped_selector_is_refused(run):
+    with pytest.raises(SystemExit):
+        run("drill-down --country GR gatewya=GW")
+
+
 def test_extract(run, result):
     run("extract attempts_per_user --country GR --start 2024-01-08 --end 2024-01-09")
     assert values(result("extract"), "total_transactions") == [2]

@@ -147,7 +147,7 @@ def test_a_failed_or_unfinished_extract_is_not_saved(root, counts):
         store.fetch("n", PERIOD, lambda: failing(counts(GR=1)), ["GR"])
     store.table("n", PERIOD).stage(counts(GR=2))
 
-    assert store.missing("n", PERIOD, ["GR"]) == ["GR"]
+    assert store.finished(["n"], PERIOD, ["GR"]) == []
     assert contents(store.fetch("n", PERIOD, lambda: counts(GR=3), ["GR"]).rows) == [("GR", 3)]
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feetrace.plans.drilldown import drill_down_selector
 from feetrace.plans.history import run_backfill
 from feetrace.plans.weekly import run_weekly_review, weekly_review_wide
 from feetrace.sources.rule_sheet import read_rules
@@ -121,6 +122,9 @@ def test_late_rows_reach_only_unsaved_countries_until_a_refresh(spark, tables, t
     assert resumed.reused_countries == ["GR"]
     assert filled_buckets(resumed) == [("BE", "a_main", 1, 1), ("GR", "a_main", 0, 1)]
 
+    as_reported = drill_down_selector(spark, later, country="GR", selector={}, review=tmp_path)
+    assert values(as_reported, "total_transactions") == [0]
+
     refreshed = run_weekly_review(spark, RUN_DATE, later, tmp_path, refresh=True)
     assert refreshed.reused_countries == []
     assert filled_buckets(refreshed) == [("BE", "a_main", 1, 1), ("GR", "a_main", 1, 1)]
