@@ -1,5 +1,5 @@
 -- Platform A's active subscriptions without a usable schedule, by cause.
-WITH judged AS (
+WITH assessed AS (
     SELECT
         country_code, serviceid, operator_code,
         CASE
@@ -18,4 +18,4 @@ WITH judged AS (
     LEFT JOIN current_schedules USING (country_code, serviceid, operator_code)
     WHERE platform <> 'b'
 )
-SELECT *, count(*) AS subscriptions FROM judged WHERE gap IS NOT NULL GROUP BY ALL
+SELECT *, count(*) AS subscriptions FROM assessed WHERE gap IS NOT NULL GROUP BY ALL

@@ -123,7 +123,10 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
     )
     messages = read_messages(spark, arguments.inbox, arguments.files_per_batch)
     job.start(messages, arguments.every).awaitTermination()
-    job.result().show(arguments.rows, truncate=False)
+    try:
+        job.result().show(arguments.rows, truncate=False)
+    except FileNotFoundError:
+        print(f"No message has arrived in {arguments.inbox} yet.")
 
 
 def _tables(spark: SparkSession, arguments: Namespace, period: Period) -> Tables:

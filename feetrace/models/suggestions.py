@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feetrace.columns import COUNTRY, MAXIMUM, MINIMUM, ROUTE_KEY
+from feetrace.columns import COUNTRY, MAXIMUM, MINIMUM, ROUTE_KEY, RULE_KEY, WILDCARD
 from feetrace.functions.arrays import array_sum
 from feetrace.functions.cells import parse_bound
 from feetrace.functions.dates import calendar_day
@@ -23,7 +23,7 @@ from feetrace.storage.scratch import pin
 _PATTERN_KEY = [COUNTRY, *PATTERN.values()]
 
 _USUAL_RANGE = (0.05, 0.95)  # the quantiles of weekly attempts that become the thresholds
-_LEAST_EVIDENCE = 10  # billed subscriber-weeks, below which a route is not judged
+_LEAST_EVIDENCE = 10  # billed subscriber-weeks, below which a route is left as it is
 _LEAST_SHARE_WITHIN = 0.8  # a rule that admits less of them is outdated
 _MOST_SLACK = 2  # attempts by which routes that share a rule may differ at either threshold
 
@@ -38,11 +38,9 @@ def rule_sheet_suggestions(
     edited since it would win the tie. `share_within` tests the thresholds on the billed
     subscribers of the reviewed week, which they were not learned from.
     """
-    routes = pin(_judged_routes(Audit(spark, source, settings)))
-    nameable = ~F.array_contains(F.array(*PATTERN.values()), "")
-    takeovers = fitting_patterns(routes).where(
-        nameable & (F.col("score") >= F.greatest("current_score", F.lit(1)))
-    )
+    routes = pin(_assessed_routes(Audit(spark, source, settings)))
+    would_win = F.col("score") >= F.greatest("current_score", F.lit(1))
+    takeovers = fitting_patterns(routes).where(would_win)
     options = takeovers.where(F.col("need").isNotNull()).join(_admissible(takeovers), _PATTERN_KEY)
 
     # Each route asks for the rule that helps the most routes. Of those asked for, the most specific
@@ -66,7 +64,7 @@ def rule_sheet_suggestions(
     )
 
 
-def _judged_routes(audit: Audit) -> DataFrame:
+def _assessed_routes(audit: Audit) -> DataFrame:
     """Each route with its usual range, its present rule and the `need` for another, if any."""
     total = F.col("total_transactions")
     is_now = F.col("week_start") == calendar_day(audit.week.start)
@@ -90,10 +88,12 @@ def _judged_routes(audit: Audit) -> DataFrame:
     unbounded = minimum.isNull() & maximum.isNull() & ~F.col("muted")
     outdated = _users_within("before", minimum, maximum) < _LEAST_SHARE_WITHIN * F.col("evidence")
     need = F.when(unbounded, "missing").when(outdated, "outdated")
+    # The sheet reads an empty key as a wildcard, so it cannot single out a route that has one.
+    nameable = ~F.arrays_overlap(F.array(*RULE_KEY), F.lit(["", WILDCARD]))
     return (
         attach_rules(routes, audit.rules, ROUTE_KEY)
         .withColumnRenamed("score", "current_score")
-        .withColumn("need", F.when(F.col("evidence") >= _LEAST_EVIDENCE, need))
+        .withColumn("need", F.when(nameable & (F.col("evidence") >= _LEAST_EVIDENCE), need))
         .withColumn("protected", F.col("need").isNull() & ~unbounded)
         .drop("payload")
     )

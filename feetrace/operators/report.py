@@ -86,7 +86,10 @@ def long_report(report: DataFrame) -> DataFrame:
 
 
 def wide_report(report: DataFrame) -> DataFrame:
-    """The report with a column `trx_N` for every bucket of any of its countries, for reading."""
+    """The report with a column `trx_N` for every bucket of any of its countries, for reading.
+
+    Only the short list of buckets is collected, to name the columns.
+    """
     buckets = report.select(F.explode("buckets")).distinct().collect()
     users = F.map_from_arrays("buckets", "bucket_users")
     cells = (

@@ -18,16 +18,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feetrace.columns import COUNTRY
 from feetrace.operators.reconciliation import reconcile_platforms
-from feetrace.operators.report import long_report, pivot_histogram, sort_services, wide_report
+from feetrace.operators.report import pivot_histogram, sort_services, wide_report
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.plans.extracts import EXTRACTS, extract_store
 from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Policy, Settings
+from feetrace.sinks.all_countries import publish_report, publish_review_sheet
 from feetrace.sinks.country_files import read_report_csv, write_report_csv
-from feetrace.sinks.review_sheet import publish_review_sheet
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder, SharedPath
 from feetrace.storage.publishing import publish
@@ -72,9 +71,8 @@ def run_weekly_review(
     credited = histogram.withColumn("total_transactions", F.col("attempts") * F.col("users"))
     totals = reconcile_platforms(audit.subscribers, audit.attempt_groups, credited)
 
-    cells = long_report(report)
     deliveries = {
-        "report": partial(publish, cells, root / "report", week.label, country=COUNTRY),
+        "report": partial(publish_report, report, root / "report", week),
         "sheet": partial(publish_review_sheet, report, root / "sheet", week),
         "reconciliation": partial(publish, totals, root / "reconciliation", week.label),
         "csv_folder": partial(write_report_csv, report, root / "csv", week),
@@ -97,7 +95,7 @@ def weekly_review(
 def weekly_review_wide(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The report of all countries as one sorted table with a column per bucket; writes nothing."""
+    """The report of all countries as one sorted table with a column per bucket, unpublished."""
     return sort_services(wide_report(_report(spark, source, settings)))
 
 

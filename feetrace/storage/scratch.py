@@ -15,15 +15,12 @@ _SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feetrace-")
+    context, folder = spark.sparkContext, spark.conf.get(_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feetrace-"))
+    return folder or context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output: Folder | None = None) -> SharedPath:

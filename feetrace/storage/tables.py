@@ -78,12 +78,7 @@ class StoredTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later writes do not change the result."""
-        head = self._head()
-        if head.schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self._folder}")
-        names = head.parts.keys() if parts is None else head.parts.keys() & set(parts)
-        chosen = {name: head.parts[name] for name in sorted(names)}
-        return self._rows(chosen, StructType.fromJson(head.schema))
+        return self._scan(*self._locate(parts))
 
     def overwrite(
         self, rows: DataFrame, parts: Iterable[str] | None = None, marks: Marks | None = None
@@ -126,7 +121,14 @@ class StoredTable:
             if child.startswith(f"{_PART}=")
         }
 
-    def _rows(self, parts: Parts, schema: StructType) -> DataFrame:
+    def _locate(self, parts: Iterable[str] | None) -> tuple[Parts, StructType]:
+        head = self._head()
+        if head.schema is None:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder}")
+        names = head.parts.keys() if parts is None else head.parts.keys() & set(parts)
+        return {name: head.parts[name] for name in sorted(names)}, StructType.fromJson(head.schema)
+
+    def _scan(self, parts: Parts, schema: StructType) -> DataFrame:
         paths = [str(self._folder / folder) for folder in _folders(parts)]
         return self._folder.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -180,15 +182,21 @@ class MergedTable(StoredTable):
         crowded = {name: at for name, at in layout.items() if len(at) > self._max_pieces}
         if crowded:
             layout = {name: at for name, at in layout.items() if name not in crowded}
-            layout |= self.stage(self._rows(crowded, changes.schema))
+            layout |= self.stage(self._combine(self._scan(crowded, changes.schema)))
         self._commit(head, changes.schema, layout, marks)
 
-    def _rows(self, parts: Parts, schema: StructType) -> DataFrame:
-        in_pieces = {name: at for name, at in parts.items() if len(at) > 1}
-        whole = super()._rows({name: at for name, at in parts.items() if len(at) == 1}, schema)
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """One row per key. Only parts that are still in pieces take a shuffle."""
+        found, schema = self._locate(parts)
+        whole = self._scan({name: at for name, at in found.items() if len(at) == 1}, schema)
+        in_pieces = {name: at for name, at in found.items() if len(at) > 1}
         if not in_pieces:
             return whole
-        return whole.unionByName(self._combine(super()._rows(in_pieces, schema)))
+        return whole.unionByName(self._combine(self._scan(in_pieces, schema)))
+
+    def read_pieces(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows as they are stored, for a job that merges its batches without combining them."""
+        return super().read(parts)
 
 
 def _joined(first: Parts, second: Parts) -> Parts:

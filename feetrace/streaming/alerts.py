@@ -70,14 +70,17 @@ class FailureStreaks(StreamJob):
     """Phones and keywords with at least `least_failures` failed attempts since their last payment.
 
     A late payment can cut a streak anywhere, so every failure since the last known payment is
-    kept, as a row of its own; older ones are dropped for good. A phone that never pays thus
-    grows a table that all tasks share, and not the state of one task.
+    kept, as a row of its own. A phone that never pays thus grows a table that all tasks share,
+    and not the state of one task. A batch only adds its rows to that table; those that a payment
+    has made pointless are dropped whenever a country's pieces are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, least_failures: int = 5) -> None:
         super().__init__(spark, folder)
         self._least_failures = least_failures
-        self._pending = StoredTable(self.folder / "pending", F.col(COUNTRY))
+        self._events = MergedTable(
+            self.folder / "events", F.col(COUNTRY), _since_last_payment, PIECES_PER_PART
+        )
         self._streaks = StoredTable(self.folder / "streaks", F.col(COUNTRY))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -88,13 +91,10 @@ class FailureStreaks(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
-        pending = self._pending
-        countries = pending.parts_of(rows)
-        if not pending.has(batch):
-            known = rows.unionByName(pending.read(countries)) if pending.exists() else rows
-            pending.overwrite(_since_last_payment(known), countries, batch)
+        self._events.merge(rows, batch)
+        countries = self._events.parts_of(rows)
         streaks = (
-            pending.read(countries)
+            _since_last_payment(self._events.read_pieces(countries))
             .groupBy(*_STREAK_KEY)
             .agg(
                 F.count("failed_at").alias("failures"),

@@ -42,6 +42,20 @@ def messy(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session", params=["messy", "sample"])
+def any_tables(request, samples, tmp_path_factory):
+    """Runs a test on a sample, and on messy tables whose services have several subscribers."""
+    if request.param == "sample":
+        return str(samples / "sf0.01")
+    rows = messy_tables(seed=2)
+    rows["a_account"] = [
+        row | {"accountid": 1000 * copy + row["accountid"]}
+        for row in rows["a_account"]
+        for copy in range(row["accountid"] % 8)
+    ]
+    return write_tables(tmp_path_factory.mktemp("messy"), **rows)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as source tables, and gives their folder."""

@@ -166,9 +166,8 @@ def test_each_team_gets_a_folder_and_loses_it_when_it_has_nothing_to_do(spark, t
     assert folders("south") == ["team=south"]
 
 
-def test_the_sample_has_five_of_each_service_and_follows_its_seed(spark, samples):
-    folder = str(samples / "sf0.01")
-    width = len(SERVICE_KEY)
+def test_the_sample_has_five_of_each_service_and_follows_its_seed(spark, any_tables):
+    folder, width = any_tables, len(SERVICE_KEY)
     text = f"SELECT {', '.join(SERVICE_KEY)}, accountid FROM ({definition('unbilled_subscribers')})"
     population = sql_rows(folder, text)
     sizes = Counter(row[:width] for row in population)

@@ -76,6 +76,7 @@ def test_ingest(spark, run, tmp_path):
 def test_merge_and_stream(spark, run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    assert "No message" in run(f"stream messages --inbox {inbox}")
     write_table(inbox / "first.parquet", "billing_transactions", [message()])
 
     run(f"merge delivery_statuses --inbox {inbox} --batch 1", reads_tables=False)

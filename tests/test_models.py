@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feetrace.columns import SERVICE_KEY
+from feetrace.columns import MAXIMUM, MINIMUM, ROUTE_KEY, SERVICE_KEY
 from feetrace.definitions import definition
 from feetrace.functions.dates import midnight
 from feetrace.models import attribution
@@ -19,13 +19,15 @@ from feetrace.models.patterns import (
 )
 from feetrace.models.risks import cancellation_model, delivery_model, unbilled_risk_model
 from feetrace.models.suggestions import rule_sheet_suggestions
+from feetrace.plans.stages import service_catalog
+from feetrace.settings import DEFAULTS
 from feetrace.sources.tables import open_tables
 from tests.compare import run_sql, sql_rows, values
-from tests.tables import DAY, MONDAY, WEEK, account, messages, rule
+from tests.tables import DAY, MONDAY, WEEK, account, frame, messages, rule
 
 
-def as_pandas(frame):
-    return pd.DataFrame(frame.collect(), columns=frame.columns)
+def as_pandas(rows):
+    return pd.DataFrame(rows.collect(), columns=rows.columns)
 
 
 def chance_of_ranking_right(outcomes, scores):
@@ -102,6 +104,19 @@ def test_the_forecast_beats_the_daily_mean(spark, samples):
     assert errors.forecast < 0.8 * errors.usual
 
 
+def test_every_gateway_with_a_history_is_forecast_for_every_day(spark, messy):
+    text = """SELECT country_code, gateway, ts::DATE FROM billing_transactions
+        WHERE tariff > 0 AND country_code || gateway NOT NULL AND ts >= DATE '2023-12-04'"""
+    sent = Counter(sql_rows(messy, text))
+    known = {(country, gateway) for country, gateway, day in sent if day < MONDAY.date()}
+    days = volume_forecast(spark, messy).collect()
+
+    assert sorted(row[:4] for row in days) == sorted(
+        (*pair, day, sent[(*pair, day)]) for pair in known for day in DEFAULTS.week.days
+    )
+    assert all(0 <= row.forecast < np.inf for row in days)
+
+
 def test_neither_an_outage_nor_the_week_itself_moves_the_forecast(spark, tables):
     steady = [row for weeks in (5, 4, 2, 1) for row in messages(40, MONDAY - weeks * WEEK)]
     recent = messages(6, MONDAY - WEEK + DAY, gateway="NEW")
@@ -122,8 +137,16 @@ def assert_factors_fit(cells):
         assert list(sums.expected_failures) == pytest.approx(list(sums.failures), rel=1e-3, abs=0.5)
 
 
-def test_failure_factors_reproduce_every_margin(spark, messy):
-    assert_factors_fit(as_pandas(attribution.failure_attribution(spark, messy)))
+def test_failure_factors_reproduce_every_margin(spark, any_tables):
+    text = f"""
+        SELECT country_code, gateway, operator_code, ts::DATE, count(*), count(*) FILTER (NOT paid)
+        FROM ({definition("attempt_messages")})
+        WHERE week_start = DATE '2024-01-08' AND country_code || gateway || operator_code NOT NULL
+        GROUP BY ALL
+    """
+    cells = attribution.failure_attribution(spark, any_tables)
+    assert values(cells, *cells.columns[:6]) == sorted(sql_rows(any_tables, text))
+    assert_factors_fit(as_pandas(cells))
 
 
 def test_a_gateway_is_not_blamed_for_its_operators(spark, monkeypatch):
@@ -144,10 +167,9 @@ def test_a_gateway_is_not_blamed_for_its_operators(spark, monkeypatch):
     assert gateways["one"] == pytest.approx(gateways["two"], rel=0.01) and gateways["flawless"] == 0
 
 
-def test_every_service_is_nearest_to_its_own_cluster(spark, samples):
-    folder = samples / "sf0.01"
-    report = run_sql(folder, definition("report_per_subscriber")).to_pandas()
-    found = as_pandas(service_pattern_clusters(spark, folder))
+def test_every_service_is_nearest_to_its_own_cluster(spark, any_tables):
+    report = run_sql(any_tables, definition("report_per_subscriber")).to_pandas()
+    found = as_pandas(service_pattern_clusters(spark, any_tables))
     services = found.merge(report, on=[*SERVICE_KEY, "active_users"])
     shapes = services.filter(like="trx_").div(services.active_users, axis=0)
     centres = shapes.groupby(services.cluster).mean()
@@ -161,7 +183,7 @@ def test_every_service_is_nearest_to_its_own_cluster(spark, samples):
 def test_clusters_depend_on_the_seed_but_not_on_the_arrangement(spark):
     points = np.random.default_rng(0).random((60, 2)).tolist()
     rows = spark.createDataFrame(enumerate(points), "id int, shape array<double>")
-    first, second = (cluster_shapes(frame, 5, seed=3) for frame in (rows, rows.repartition(3)))
+    first, second = (cluster_shapes(each, 5, seed=3) for each in (rows, rows.repartition(3)))
     assert values(first, "id", "cluster") == values(second, "id", "cluster")
 
 
@@ -193,6 +215,26 @@ def test_a_service_that_broke_this_week_ranks_first(spark, tables):
     ]
 
 
+def test_anomaly_scores_are_the_g_statistic_of_each_service(spark, messy):
+    text = f"""
+        SELECT {", ".join(SERVICE_KEY)},
+            week_start = DATE '2024-01-08' AS is_now, least(total_transactions, 8) AS bucket
+        FROM ({definition("weekly_subscriber_attempts")})
+        NATURAL JOIN ({definition("unmuted_services")})
+    """
+    expected = {}
+    for service, weeks in run_sql(messy, text).to_pandas().groupby(list(SERVICE_KEY)):
+        seen = pd.crosstab(weeks.is_now, weeks.bucket).to_numpy()
+        if len(seen) == 2:
+            by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+            statistic = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum()
+            expected[service] = statistic / max(seen.shape[1] - 1, 1)
+
+    ranking = service_anomaly_ranking(spark, messy, places=len(expected))
+    scores = {row[:-1]: row[-1] for row in values(ranking, *SERVICE_KEY, "score")}
+    assert scores == pytest.approx(expected, abs=1e-9)
+
+
 def suggested(spark, folder):
     return sorted(row[2:] for row in rule_sheet_suggestions(spark, folder).collect())
 
@@ -218,6 +260,25 @@ def test_suggestions_leave_sound_and_muted_routes_alone(spark, tables):
     ]
 
 
+def test_nothing_is_left_to_suggest_once_the_suggestions_are_in_the_sheet(spark, any_tables):
+    tables = open_tables(spark, any_tables)
+    suggestions = rule_sheet_suggestions(spark, tables).collect()
+    cells = [*ROUTE_KEY, MINIMUM, MAXIMUM]
+    on_top = [
+        {"rule_order": -number} | {name: str(row[name]) for name in cells}
+        for number, row in enumerate(suggestions, start=1)
+    ]
+    amended = tables.replace(
+        rule_sheet=tables["rule_sheet"].union(frame(spark, "rule_sheet", on_top))
+    )
+
+    def muted(source):
+        return values(service_catalog(spark, source).where("muted"), *SERVICE_KEY)
+
+    assert suggestions and rule_sheet_suggestions(spark, amended).collect() == []
+    assert muted(amended) == muted(tables)
+
+
 def test_suggested_thresholds_hold_in_the_unseen_week(spark, samples):
     rules = as_pandas(rule_sheet_suggestions(spark, samples / "sf0.1"))
     rules = rules.dropna(subset="share_within")

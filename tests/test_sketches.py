@@ -111,7 +111,7 @@ def test_heavy_phones_are_exactly_those_with_a_hundredth(spark, folder):
     assert expected and bag(approx_heavy_phones(spark, folder).collect()) == bag(expected)
 
 
-def test_the_screen_finds_the_untouched_and_accuses_nobody(spark, samples, messy):
+def test_the_screen_finds_the_untouched_and_accuses_nobody(spark, any_tables):
     text = f"""
         SELECT country_code, platform, accountid, msisdn, gateway, operator_code
         FROM ({definition("active_subscribers")})
@@ -119,5 +119,5 @@ def test_the_screen_finds_the_untouched_and_accuses_nobody(spark, samples, messy
             USING (country_code, msisdn)
         WHERE msisdn IS NOT NULL
     """
-    for source in (messy, str(samples / "sf0.01")):
-        assert bag(approx_unbilled_screen(spark, source).collect()) == bag(sql_rows(source, text))
+    screened = approx_unbilled_screen(spark, any_tables).collect()
+    assert screened and bag(screened) == bag(sql_rows(any_tables, text))

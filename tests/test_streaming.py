@@ -130,7 +130,8 @@ def test_an_alert_is_stored_when_the_maximum_is_crossed_and_then_updated(feeder,
     assert values(feed([message()]), *columns) == [(4, 2, 2.0)]
 
 
-def test_a_late_payment_shortens_a_streak_and_then_removes_it(feeder):
+def test_a_late_payment_shortens_a_streak_and_then_removes_it(feeder, monkeypatch):
+    monkeypatch.setattr("feetrace.streaming.alerts.PIECES_PER_PART", 2)
     feed = feeder(FailureStreaks)
     columns = ["failures", "last_delivered_at", "first_failed_at"]
 
@@ -143,3 +144,5 @@ def test_a_late_payment_shortens_a_streak_and_then_removes_it(feeder):
     assert values(feed([on(1), on(-9, dnstatus=None)]), *columns) == shortened
     assert values(feed([on(6, country_code="BE")]), *columns) == shortened
     assert values(feed([on(2)]), *columns) == []
+    after_rewriting = feed([on(9, dnstatus="Expired")])
+    assert values(after_rewriting, *columns) == [(5, MONDAY + 2 * DAY, MONDAY + 3 * DAY)]

@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feetrace.columns import SERVICE_KEY
+from feetrace.definitions import definition
 from feetrace.plans.drilldown import drill_down_selector
 from feetrace.plans.history import run_backfill
 from feetrace.plans.weekly import run_weekly_review, weekly_review_wide
 from feetrace.sources.rule_sheet import read_rules
 from feetrace.sources.tables import SourceError, open_tables
-from tests.compare import values
+from tests.compare import sql_rows, values
 from tests.tables import MONDAY, WEEK, account, message, messages, rule, schedule, subscription
 
 RUN_DATE = date(2024, 1, 17)
@@ -109,6 +111,18 @@ def test_the_wide_report_has_every_countrys_buckets_in_order(spark, tables):
     ]
 
 
+def test_the_wide_report_holds_every_filled_bucket(spark, messy):
+    cells = [
+        (*row[: len(SERVICE_KEY)], int(name.removeprefix("trx_")), users)
+        for row in weekly_review_wide(spark, messy).collect()
+        for name, users in row.asDict().items()
+        if name.startswith("trx_") and users
+    ]
+    text = f"""SELECT {", ".join(SERVICE_KEY)}, attempts, users
+        FROM ({definition("weekly_review")}) WHERE users > 0 ORDER BY ALL"""
+    assert cells == sql_rows(messy, text)
+
+
 def test_late_rows_reach_only_unsaved_countries_until_a_refresh(spark, tables, tmp_path):
     accounts = [account(1), account(1, country_code="BE")]
     run_weekly_review(spark, RUN_DATE, tables(a_account=accounts), tmp_path)
