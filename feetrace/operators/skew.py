@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.001
 _HOT_ROWS = 20_000
-_MOST_SALTED_KEYS = 500
+# Several salts per partition even out the hashing. The two limits bound the copies of a summary.
 _SALTS_PER_PARTITION = 8
+_MOST_SALTS = 2_048
+_MOST_SALTED_KEYS = 500
+
 _COPIES_PER_PIECE = 2_000
 
 
@@ -70,7 +73,8 @@ def lookup(
     sort compare numbers instead of text. Spark still broadcasts a summary that proves small.
     """
     if salt is not None:
-        salts = F.when(salt.hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+        ways = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+        salts = F.when(salt.hot, ways).otherwise(1)
         rows = rows.withColumn("salt", F.pmod(F.hash(*salt.spread_by), salts))
         summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "salt"]

@@ -11,17 +11,22 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results do not depend on these. Adaptive execution is what measures a join side before
-# broadcasting it, and what splits the partition of a hot key.
+# Results do not depend on any of these.
 RECOMMENDED_CONFIG = {
+    # Measure a join side before broadcasting it, and split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keep streaming state on disk, and save only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and batches repeat the same stages, so let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -105,7 +105,10 @@ class StoredTable:
         return self._parts_in(write)
 
     def unused_folders(self) -> list[str]:
-        """Folders that were superseded or never committed, for a retention job to expire."""
+        """Folders that were superseded or never committed, for a retention job to expire.
+
+        It should spare the recent ones, which a reader or an unfinished write may still use.
+        """
         in_use = set(_folders(self._head().parts))
         return [
             str(self._folder / folder)
