@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -Dderby.system.home={home}"
-            " -XX:ReservedCodeCacheSize=512m",
+            " -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC",
         },
     )
     session.sparkContext.setLogLevel("OFF")

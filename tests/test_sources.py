@@ -127,6 +127,21 @@ class TestDatabases:
             assert f"numPartitions={slices}" in executed_plan(rows)
             assert "LessThan(CREATE_DATE_TIME" in executed_plan(rows)
 
+    def test_times_do_not_move_with_the_zone_of_the_jvm(self, spark, url):
+        stored = [
+            subscription(1, status="inactive", update_date_time=NEXT_MONDAY),
+            subscription(2, create_date_time=MONDAY),
+        ]
+        self.load(frame(spark, "b_subscription", stored), url, "b_subscription")
+        zones = spark._jvm.java.util.TimeZone
+        usual = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        try:
+            rows = read_active_subscriptions(spark, Database(url), DEFAULTS.week)
+            assert values(rows, "subscription_id", "update_date_time") == [(1, NEXT_MONDAY)]
+        finally:
+            zones.setDefault(usual)
+
     def test_rows_without_a_slicing_value_are_kept(self, spark, url):
         rows = [subscription(n, gateway_id=n or None) for n in range(20)]
         self.load(frame(spark, "b_subscription", rows), url, "b_subscription")
