@@ -95,11 +95,15 @@ class SharedPath(os.PathLike):
         if not file_system.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def write_json(self, content: Any) -> None:
-        """Create this file, which must not exist, with a small JSON document."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist, with a small `content`."""
         file_system, path = self._resolve()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
+
+    def write_json(self, content: Any) -> None:
+        """`write_bytes` for a JSON document."""
+        self.write_bytes(json.dumps(content).encode())
 
     def read_json(self) -> Any:
         """The document that `write_json` left here."""
