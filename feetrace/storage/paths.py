@@ -67,6 +67,11 @@ class SharedPath(os.PathLike):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """This path in full, with its scheme, for programs that lack the session's defaults."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         file_system, path = self._resolve()
