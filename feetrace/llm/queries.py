@@ -6,12 +6,29 @@ a fixed part of the documents only, so the rows marked `held_out` measure them f
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feetrace.llm import decontamination, language_id, quality, simhash, url_filters
+from feetrace.llm import (
+    decontamination,
+    extraction,
+    language_id,
+    language_model,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_filters,
+    warc,
+)
 from feetrace.sources.tables import FAIL_ON_BAD_FILES
+from feetrace.storage.paths import Folder
+from feetrace.storage.scratch import output_folder
 
+TOKENIZER_NAME = "byte_bpe_50k.json"
 SITE_RULES = {
     "com/": url_filters.ALLOW,
     "example.com/en/": url_filters.BLOCK,
@@ -50,12 +67,77 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pack_documents(
+    docs: DataFrame, keep_ids: bool = True, tokenizer_file: Folder | None = None
+) -> DataFrame:
+    """The pieces of `docs` at their places in sequences, each with a checksum of its token ids.
+
+    The tokenizer is by default `TOKENIZER_NAME` in the folder that $TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    pieces = packing.cut_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    columns, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] if keep_ids else []
+    packed = packing.pack_pieces(pieces.select(*columns, *ids))
+    return packed.select(*columns, "sequence_id", "offset", *ids)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, without the ids."""
+    return pack_documents(read_table(spark, folder, "documents"), keep_ids=False)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, the rules that it breaks and the verdict on its source."""
     verdicts = quality.judge_quality(read_table(spark, folder, "documents"))
     return verdicts.withColumn("failed_rules", F.concat_ws(",", "failed_rules"))
 
 
+def warc_round_trip(spark: SparkSession, folder: str, output: Folder | None = None) -> DataFrame:
+    """Archive all pages in `output`, and describe each record as it is read back from there."""
+    archive = output_folder(spark, output)
+    warc.write_warc(read_table(spark, folder, "pages"), archive)
+    return warc.read_warc(spark, archive).select(
+        "page_id",
+        F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, as learned from the labels of two thirds of them.
+
+    `predicted` applies one threshold to all, and `flagged` that of the document's language.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.train_classifier(docs, labels))
+    return toxicity.flag_by_language(scores, labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without the boilerplate around it."""
+    pages = read_table(spark, folder, "pages")
+    texts = extraction.extract_main_text(pages, extraction.learn_block_shapes(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a trigram model of nine tenths of them."""
+    held_out = in_fold(0, 10)
+    scores = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scores.select("doc_id", held_out.alias("held_out"), *measures)
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, as learned from the labels of two thirds of them."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
