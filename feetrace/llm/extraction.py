@@ -113,11 +113,15 @@ def content_blocks(html: str, classifier: BlockClassifier = BlockClassifier()) -
     return [blocks[number].text for number in sorted(kept)]
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier()
+) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url`, and `text`, with blank lines between blocks."""
 
     def of_pages(htmls: pa.Array) -> pa.Array:
-        return pa.array(["\n\n".join(content_blocks(html, classifier)) for html in htmls.to_pylist()])
+        return pa.array(
+            ["\n\n".join(content_blocks(html, classifier)) for html in htmls.to_pylist()]
+        )
 
     text = map_texts(pages.sparkSession, whole_text("html"), of_pages, "string")
     return pages.select("page_id", "url", text.alias("text"))
@@ -128,7 +132,9 @@ def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     last_in: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):
         if number:
-            apart = tree_distance(blocks[number - 1].element, block.element, len(_NEIGHBOUR_COSTS) - 1)
+            apart = tree_distance(
+                blocks[number - 1].element, block.element, len(_NEIGHBOUR_COSTS) - 1
+            )
             yield number - 1, number, _NEIGHBOUR_COSTS[apart]
         if (sibling := last_in.get(block.element.outer, number)) < number - 1:
             yield sibling, number, _SIBLING_COST

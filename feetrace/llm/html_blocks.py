@@ -135,7 +135,9 @@ class _BlockParser(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         parent, given = self._current, dict(attrs)
-        hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
+        hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(
+            given.get("style") or ""
+        )
         element = Element(tag, parent, None, parent.depth, parent.unseen or bool(hidden))
         element.linked, element.box = parent.linked or tag == "a" and "href" in given, parent.box
         if tag in _BLOCKS:

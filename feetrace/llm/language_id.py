@@ -157,4 +157,6 @@ def drop_unidentified(
 
 def _guess(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, text, lambda some: shared.value.guess(some.to_pylist()), _GUESS, 8 << 20)
+    return map_texts(
+        spark, text, lambda some: shared.value.guess(some.to_pylist()), _GUESS, 8 << 20
+    )

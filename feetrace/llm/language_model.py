@@ -35,7 +35,9 @@ _FREQUENCIES = 64
 # Tokens whose estimates agree to within half a bit enter the learning as one, with their means.
 _CELLS_PER_BIT = 2
 _TOLERANCE = 1e-5
-_SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ class _Corpus:
     order: int
 
 
-def score_documents(docs: DataFrame, learn_from: Column, counting: Counting = Counting()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, learn_from: Column, counting: Counting = Counting()
+) -> DataFrame:
     """One row per row of `docs`, scored by a model of the rows for which `learn_from` holds.
 
     `score` is the text's log10 probability and `perplexity` follows from it. `base_score` is the
@@ -74,7 +78,9 @@ def score_documents(docs: DataFrame, learn_from: Column, counting: Counting = Co
         counting.chunk_bytes,
     )
     sizes = np.zeros((len(Role), 2), np.int64)
-    for its_role, *size in chunks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("tokens")).collect():
+    for its_role, *size in chunks.groupBy("role").agg(
+        F.sum(F.size("doc_ids")), F.sum("tokens")
+    ).collect():
         sizes[its_role] = size
     by_length = [
         count_ngrams(chunks, n + 1, int(sizes[:, 1].sum()), counting.shard_keys)
@@ -124,7 +130,9 @@ def _per_chunk(
     return chunks.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(apply, schema)
 
 
-def _estimates(chunk: Chunk, counts: list[np.ndarray], corpus: _Corpus) -> tuple[np.ndarray, np.ndarray]:
+def _estimates(
+    chunk: Chunk, counts: list[np.ndarray], corpus: _Corpus
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token's bucket, and `[component, token]`: its estimates, 0 after an unseen context."""
     estimates = np.zeros((corpus.order + 1, len(counts[0])))
     estimates[0] = 1 / (corpus.vocabulary + 1)
@@ -146,15 +154,25 @@ def _learn_weights(deleted: DataFrame, answers: DataFrame, retained: _Corpus) ->
         levels = (-_CELLS_PER_BIT * np.log2(each + 2.0**-64) for each in estimates[1:])
         keys = reduce(chain, (each.astype(np.uint64) for each in levels), buckets.astype(np.uint64))
         cell, example, cell_of = np.unique(keys, return_index=True, return_inverse=True)
-        columns = {"bucket": buckets[example], "cell": cell.view(np.int64), "tokens": np.bincount(cell_of)}
-        return pa.table(columns | dict(zip(components, map(partial(np.bincount, cell_of), estimates))))
+        columns = {
+            "bucket": buckets[example],
+            "cell": cell.view(np.int64),
+            "tokens": np.bincount(cell_of),
+        }
+        return pa.table(
+            columns | dict(zip(components, map(partial(np.bincount, cell_of), estimates)))
+        )
 
     def fit(rows: pa.Table) -> pa.Table:
         tokens, usable = rows["tokens"].to_numpy(), rows["bucket"][0].as_py() // _FREQUENCIES + 1
         means = np.stack([rows[name].to_numpy() for name in components[:usable]]) / tokens
-        return pa.table({"bucket": rows["bucket"][:1], "weights": [maximise_likelihood(means, tokens)]})
+        return pa.table(
+            {"bucket": rows["bucket"][:1], "weights": [maximise_likelihood(means, tokens)]}
+        )
 
-    schema = ", ".join(["bucket int, cell long, tokens long", *(f"{name} double" for name in components)])
+    schema = ", ".join(
+        ["bucket int, cell long, tokens long", *(f"{name} double" for name in components)]
+    )
     learned = dict(
         _per_chunk(deleted, answers, retained, cells, schema)
         .groupBy("bucket", "cell")
@@ -172,7 +190,9 @@ def _learn_weights(deleted: DataFrame, answers: DataFrame, retained: _Corpus) ->
     return weights
 
 
-def _score(weights: np.ndarray, chunk: Chunk, counts: list[np.ndarray], corpus: _Corpus) -> pa.Table:
+def _score(
+    weights: np.ndarray, chunk: Chunk, counts: list[np.ndarray], corpus: _Corpus
+) -> pa.Table:
     buckets, estimates = _estimates(chunk, counts, corpus)
     mixed = sum(of_bucket[buckets] * estimate for of_bucket, estimate in zip(weights.T, estimates))
     smoothed_tokens = corpus.tokens + _ADDITIVE_SMOOTHING * (corpus.vocabulary + 1)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feetrace.llm.text import chain
-from feetrace.llm.workers import ranges, ship_library, text_runs
+from feetrace.llm.workers import ship_library, text_runs
 from feetrace.storage.scratch import pin_as_table
 
 # Hashes of texts that cannot be words.
@@ -92,7 +92,9 @@ def unpack(packed: bytes) -> np.ndarray:
 def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """The `doc_id`, `text` and `role` of `docs` as numbered chunks, each of a single role."""
     ship_library(docs.sparkSession)
-    chunks = docs.select("doc_id", "text", "role").mapInArrow(partial(_chunks, chunk_bytes), _CHUNKS)
+    chunks = docs.select("doc_id", "text", "role").mapInArrow(
+        partial(_chunks, chunk_bytes), _CHUNKS
+    )
     return pin_as_table(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
@@ -173,7 +175,9 @@ def _answers(requests: pa.Table) -> pa.Table:
     for role, its_ranks, packed in zip(roles, ranks, requests["counts"].to_pylist()):
         counts[role][its_ranks] += unpack(packed)
     retained, total = counts[Role.RETAINED], counts[Role.RETAINED] + counts[Role.DELETED]
-    for_deleted = [pack(retained[at]) if role == Role.DELETED else b"" for role, at in zip(roles, ranks)]
+    for_deleted = [
+        pack(retained[at]) if role == Role.DELETED else b"" for role, at in zip(roles, ranks)
+    ]
     return pa.table(
         {
             "chunk": requests["chunk"],

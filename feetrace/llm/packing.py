@@ -67,7 +67,9 @@ def pack_pieces(
     numbered = pin_as_table(
         pieces.drop("sequence_id", "offset").select(
             F.monotonically_increasing_id().alias("number"),
-            F.when(length.between(1, capacity), length.cast("long")).otherwise(misfit).alias("length"),
+            F.when(
+                length.between(1, capacity), length.cast("long")
+            ).otherwise(misfit).alias("length"),
             F.struct("*").alias("row"),
         )
     )
@@ -77,7 +79,9 @@ def pack_pieces(
         short.select("number", "length", F.pmod(F.hash("number"), F.lit(pools)).alias("pool"))
         .repartitionById(pools, "pool")
         .groupBy("pool")
-        .applyInArrow(lambda pool: _place(pool, capacity, steps), "number long, first long, at long")
+        .applyInArrow(
+            lambda pool: _place(pool, capacity, steps), "number long, first long, at long"
+        )
     )
     full = numbered.where(length == capacity).select("row", "number", F.lit(0))
     placed = short.join(places, "number").select("row", "first", "at").union(full)
@@ -87,7 +91,9 @@ def pack_pieces(
 def _cut(
     definition: Broadcast[str], capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    together = (batch[run] for batch in batches for run in text_runs(batch["text"], _BYTES_TOGETHER))
+    together = (
+        batch[run] for batch in batches for run in text_runs(batch["text"], _BYTES_TOGETHER)
+    )
     for docs in together:
         for run, ids, counts in load_encoder(definition.value).encode(docs["text"]):
             ids = np.insert(ids, np.cumsum(counts), end_id)

@@ -23,7 +23,9 @@ class Place(Enum):
 def places(blocks: Sequence[Block], boxes: Sequence[Element]) -> list[Place]:
     """The place of each of a page's `blocks`, given all its block elements in page order."""
     marks = _inherited_marks(blocks, boxes)
-    headlines = [b for b in blocks if b.element.tag == "h1" and marks[b.element] in (None, Mark.HEADER)]
+    headlines = [
+        b for b in blocks if b.element.tag == "h1" and marks[b.element] in (None, Mark.HEADER)
+    ]
     # An article's headline often stands in a header of its own, after that of the site.
     headline = next((b for b in headlines if not marks[b.element]), None) or next(
         (b for b in reversed(headlines) if not b.link_share), None
@@ -75,7 +77,9 @@ def _ancestors(element: Element | None) -> list[Element]:
     return found
 
 
-def _inherited_marks(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, Mark | None]:
+def _inherited_marks(
+    blocks: Sequence[Block], boxes: Sequence[Element]
+) -> dict[Element, Mark | None]:
     """For each element, whether it lies in furniture or else in a header.
 
     A name is not believed of an element that wraps the article, as a form around a whole page does.

@@ -86,7 +86,9 @@ def _judge(docs: DataFrame, identity: Column, rules: QualityRules, host: str) ->
             ),
         }
     )
-    host_rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
+    host_rejected = F.coalesce(
+        F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False)
+    )
     return (
         checked.join(_host_rates(checked, rules), ["host", "slice"], "left")
         .withColumn("host_rejected", host_rejected)
@@ -141,7 +143,9 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         gains = F.transform(
-            found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(_WINDOW_WORDS))
+            found, lambda start, place: F.least(
+                start - F.get(found, place - 1), F.lit(_WINDOW_WORDS)
+            )
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
@@ -203,7 +207,9 @@ def beta_prior(hosts: DataFrame, strength_bounds: tuple[float, float]) -> tuple[
     variance that sampling alone would cause is taken out of the variance of the observed rates.
     """
     rate = F.col("failed") / F.col("seen")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("seen"))).first()
+    mean, variance, noise = hosts.agg(
+        F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("seen"))
+    ).first()
     if mean is None:
         return 1.0, 1.0
     weakest, strongest = strength_bounds

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a row's `doc_id` falls into one of `folds` stable parts. A null id falls into none."""
+    """Whether a row's `doc_id` falls into one of `folds` stable parts. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 

@@ -15,7 +15,9 @@ class SuffixAutomaton:
         self._labels = np.fromiter((byte for out in edges for byte in out), np.uint8)
         self._targets = np.fromiter((state for out in edges for state in out.values()), np.int32)
 
-    def count_phrases(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def count_phrases(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Cut stretches of the bytes `data` greedily into substrings of the reference; count them.
 
         A byte that the reference lacks is a phrase by itself. All stretches advance together, one
@@ -44,7 +46,9 @@ class SuffixAutomaton:
         column_of[self._labels[from_root]] = np.arange(self._degrees[0]) + 1
         restarts = -np.array([dead_end, *self._targets[from_root]], np.int32)
         table = np.tile(restarts, (dead_end + 1, 1))
-        table[np.repeat(np.arange(dead_end), self._degrees), column_of[self._labels]] = self._targets
+        table[
+            np.repeat(np.arange(dead_end), self._degrees), column_of[self._labels]
+        ] = self._targets
         return column_of, table
 
 

@@ -39,7 +39,9 @@ from feetrace.storage.paths import Folder, SharedPath
 from feetrace.storage.publishing import publish, read_published
 from feetrace.storage.scratch import pin_as_table
 
-_MANIFEST = "file string, bytes long, sha256 string, records long, first_url string, last_url string"
+_MANIFEST = (
+    "file string, bytes long, sha256 string, records long, first_url string, last_url string"
+)
 _RECORD_TYPES = ("long", "string", "string", "binary", "long", "string", "long")
 _BYTES_AT_ONCE = 4 << 20
 _HEADER_BYTES = 600
@@ -72,7 +74,9 @@ def write_warc(pages: DataFrame, folder: Folder, layout: Layout = Layout()) -> D
     page_id, url = F.col("page_id").cast("long"), F.make_valid_utf8(F.col("url").cast("string"))
     key = F.concat_ws("\0", "url", F.xxhash64(F.isnull("url"), "page_id", "payload").cast("string"))
     records = pages.select(
-        page_id.alias("page_id"), url.alias("url"), whole_text("html").cast("binary").alias("payload")
+        page_id.alias("page_id"), url.alias("url"), whole_text("html").cast("binary").alias(
+            "payload"
+        )
     ).withColumn("key", key)
     index = pin_as_table(
         records.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")}).drop(

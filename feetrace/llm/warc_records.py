@@ -21,7 +21,9 @@ RESPONSE, REVISIT = "response", "revisit"
 _VERSION_LINE = b"WARC/1.1\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 class Page(NamedTuple):
@@ -91,7 +93,9 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         if (kind := fields["WARC-Type"]) in (RESPONSE, REVISIT):
             yield Record(
                 json.loads(fields["Page-ID"]),
-                json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields["WARC-Target-URI"],
+                json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields[
+                    "WARC-Target-URI"
+                ],
                 kind,
                 block.partition(_BLANK_LINE)[2] if kind == RESPONSE else None,
                 int(fields["Payload-Length"]),

@@ -10,7 +10,9 @@ from feetrace.llm.text import PlainWords, plain_words
 from tests.compare import bag, values
 from tests.llm.corpus import odd_documents, prose
 
-ITEMS = [(n, prose(f"item {n}", words)) for n, words in enumerate([3, 5, 9, 14, 30, 45, 60, 400] * 4)]
+ITEMS = [
+    (n, prose(f"item {n}", words)) for n, words in enumerate([3, 5, 9, 14, 30, 45, 60, 400] * 4)
+]
 
 
 def plain_leaks(text, items):
@@ -41,7 +43,8 @@ def planted(count):
             " ".join(words[: round(len(words) * draw.uniform(0.7, 0.95))]),
             " ".join([*words[:middle], prose(-n, 200), *words[middle:]]),
         ][n % 5]
-        yield n, f"{prose(n, draw.randint(0, 300))} «{passage}» {prose(n + 0.5, draw.randint(0, 50))}"
+        before, after = prose(n, draw.randint(0, 300)), prose(n + 0.5, draw.randint(0, 50))
+        yield n, f"{before} «{passage}» {after}"
 
 
 def test_the_index_finds_exactly_the_contained_items():
@@ -55,8 +58,14 @@ def test_the_index_finds_exactly_the_contained_items():
 
 def test_a_benchmark_in_several_blocks_and_odd_rows(frame):
     items = [*ITEMS, ITEMS[4], (50, ITEMS[4][1]), (51, None), (52, "?!")]
-    rows = [*planted(40), *odd_documents(), (950, f"{prose(950, 50_000)} {ITEMS[2][1]} {ITEMS[4][1]}")]
-    found = flag_contaminated(frame("documents", rows), frame("benchmark", items), LeakSearch(block_bytes=6000))
+    rows = [
+        *planted(40),
+        *odd_documents(),
+        (950, f"{prose(950, 50_000)} {ITEMS[2][1]} {ITEMS[4][1]}"),
+    ]
+    found = flag_contaminated(
+        frame("documents", rows), frame("benchmark", items), LeakSearch(block_bytes=6000)
+    )
     leaks = [(row[0], plain_leaks(row[1], items)) for row in rows]
     assert bag(found.collect()) == bag((doc_id, bool(some), some) for doc_id, some in leaks)
 
@@ -64,7 +73,11 @@ def test_a_benchmark_in_several_blocks_and_odd_rows(frame):
 def test_the_query_names_the_most_contained_item(spark, corpus):
     first, second = prose(1, 24), prose(2, 24)
     folder = corpus(
-        documents=[(1, f"{first.rsplit(' ', 4)[0]} {second}"), (2, first.rsplit(" ", 5)[0]), (3, prose(3, 9))],
+        documents=[
+            (1, f"{first.rsplit(' ', 4)[0]} {second}"),
+            (2, first.rsplit(" ", 5)[0]),
+            (3, prose(3, 9)),
+        ],
         benchmark=[(7, first), (8, second), (None, prose(3, 9))],
     )
     found = sorted(queries.benchmark_contamination(spark, folder).collect())

@@ -24,11 +24,19 @@ LAYOUTS = {
         <main><article><header><h1>Headline</h1><div>By someone</div></header>{BODY}
         <footer>Filed under things</footer></article><section id=comments><article><p>{CHATTER * 9}
         </article></section></main><aside><p>{CHATTER}</aside><form><p>{CHATTER}<input></form>""",
-    "named": f"""<body class=sidebar-left><div class=cookieBar>{CHATTER}</div><div id=header>Site</div>
+    "named": f"""<body class=sidebar-left><div class=cookieBar>{
+        CHATTER
+    }</div><div id=header>Site</div>
         <div class="wrap has-sidebar"><div class=post><h1>Headline</h1>{BODY}</div>
-        <div class=sidebar><p>{CHATTER}</div></div><div class=comment-list><p>{CHATTER * 9}</div>""",
-    "unnamed": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>Headline</h1><div>{FIRST}
-        </div><div>Yes</div><div>{SECOND}</div></div><div class=x4><div><b>Reader</b><p>{CHATTER}</div>
+        <div class=sidebar><p>{CHATTER}</div></div><div class=comment-list><p>{
+            CHATTER * 9
+        }</div>""",
+    "unnamed": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>Headline</h1><div>{
+        FIRST
+    }
+        </div><div>Yes</div><div>{SECOND}</div></div><div class=x4><div><b>Reader</b><p>{
+            CHATTER
+        }</div>
         </div></div><div class=x5>All rights reserved.</div>""",
     "interrupted": f"""<article><h1>Headline</h1><p>{FIRST}</p><div class=ad-slot>{CHATTER}</div>
         <p>Yes<aside>{CHATTER}</aside><p>{SECOND}<button>Share</button></p>{MENU}
@@ -46,7 +54,9 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     blocks, boxes = parse_blocks(LAYOUTS["unnamed"])
-    odds = {b.text: BlockClassifier().odds(b, place) for b, place in zip(blocks, places(blocks, boxes))}
+    odds = {
+        b.text: BlockClassifier().odds(b, place) for b, place in zip(blocks, places(blocks, boxes))
+    }
     assert odds["Yes"] < 0 and "Yes" in content_blocks(LAYOUTS["unnamed"])
 
 
@@ -70,12 +80,18 @@ def test_odd_pages(spark, corpus):
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{CHATTER}</footer>": "",
-        "<article><p> a&amp;b &lt;p&gt;\n\t&#x1F642;&nbsp;c<b>d</b><br>e<!-- f --></i><p>g": "a&b <p> 🙂 cd e\n\ng",
+        "<article><p> a&amp;b &lt;p&gt;\n\t&#x1F642;&nbsp;c<b>d</b><br>e<!-- f --></i><p>g": (
+            "a&b <p> 🙂 cd e\n\ng"
+        ),
         f"<article><![odd]><p>a&#{'9' * 5000};": "a�",
         "<div>" * 5000 + FIRST: FIRST,
         "<article><p>" + "<p><b>".join(long): "\n\n".join(long),
     }
-    pages = [(page_id, url, page) for page in cases for page_id, url in [(1, "u"), (1, "u"), (None, None)]]
+    pages = [
+        (page_id, url, page)
+        for page in cases
+        for page_id, url in [(1, "u"), (1, "u"), (None, None)]
+    ]
     found = queries.main_texts(spark, corpus(pages=pages)).collect()
     assert bag(found) == bag((*page[:2], cases[page[2]], len(cases[page[2]])) for page in pages)
 
@@ -87,13 +103,23 @@ def test_every_sample_page_gives_exactly_its_article(spark, samples):
         return "\n\n".join(filter(None, texts))
 
     folder = str(samples / "sf0.1")
-    expected = {row.page_id: article(row.html) for row in queries.read_table(spark, folder, "pages").collect()}
-    assert {row.page_id: row.text for row in queries.main_texts(spark, folder).collect()} == expected
+    expected = {
+        row.page_id: article(row.html)
+        for row in queries.read_table(spark, folder, "pages").collect()
+    }
+    assert {
+        row.page_id: row.text for row in queries.main_texts(spark, folder).collect()
+    } == expected
 
 
 def test_shapes_are_learned_from_a_bounded_sample(frame):
-    pages = frame("pages", [(n, None, f"<nav>Menu</nav><article>{FIRST}</article>") for n in range(90)])
-    assert extraction.learn_block_shapes(pages, sample_pages=20).counts == {(0, 0, 0, 0): 20, (6, 0, 1, 1): 20}
+    pages = frame(
+        "pages", [(n, None, f"<nav>Menu</nav><article>{FIRST}</article>") for n in range(90)]
+    )
+    assert extraction.learn_block_shapes(pages, sample_pages=20).counts == {
+        (0, 0, 0, 0): 20,
+        (6, 0, 1, 1): 20,
+    }
 
 
 def test_no_pages(spark, corpus):

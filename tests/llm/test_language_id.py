@@ -36,7 +36,9 @@ def test_phrase_counts_equal_a_plain_search(reference, texts):
 
 
 def model_of(**references):
-    return LanguageModel({lang: SuffixAutomaton(letters_of(text)) for lang, text in references.items()})
+    return LanguageModel(
+        {lang: SuffixAutomaton(letters_of(text)) for lang, text in references.items()}
+    )
 
 
 def test_the_whole_text_decides_whatever_the_sizes_of_the_references():

@@ -35,18 +35,24 @@ def second_order_texts(count):
     for n in range(count):
         words = [draw.randrange(12), draw.randrange(12)]
         for _ in range(draw.randint(0, 80)):
-            words.append((words[-1] + words[-2] + 1) % 12 if draw.random() < 0.8 else draw.randrange(30))
+            words.append(
+                (words[-1] + words[-2] + 1) % 12 if draw.random() < 0.8 else draw.randrange(30)
+            )
         yield n, " ".join(f"w{word}" for word in words)
 
 
 def test_counts_and_base_scores_equal_a_plain_count(spark, corpus):
     rows = [*second_order_texts(60), *odd_documents()]
     held_out = [row[0] is not None and zlib.crc32(str(row[0]).encode()) % 10 == 0 for row in rows]
-    counts = Counter(token for row, out in zip(rows, held_out) if not out for token in tokens_of(row[1]))
+    counts = Counter(
+        token for row, out in zip(rows, held_out) if not out for token in tokens_of(row[1])
+    )
 
     def expected(row, out):
         seen = [counts[token] for token in tokens_of(row[1])]
-        base = sum(log10((each + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for each in seen)
+        base = sum(
+            log10((each + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for each in seen
+        )
         return row[0], out, len(seen), sum(map(bool, seen)), counts.total(), base
 
     found = queries.language_model_scores(spark, corpus(documents=rows)).collect()
@@ -56,11 +62,15 @@ def test_counts_and_base_scores_equal_a_plain_count(spark, corpus):
 
 def test_scores_equal_the_mixture_of_plain_counts(frame, monkeypatch):
     learn, learned = language_model._learn_weights, []
-    monkeypatch.setattr(language_model, "_learn_weights", lambda *of: learned.append(learn(*of)) or learned[0])
+    monkeypatch.setattr(
+        language_model, "_learn_weights", lambda *of: learned.append(learn(*of)) or learned[0]
+    )
     rows = [*second_order_texts(400), (400, "w1 unknown w2 w3"), (401, None)]
     found = score_documents(frame("documents", rows), F.col("doc_id") < 360, SMALL_TASKS).collect()
 
-    ngrams = Counter(each[skip:] for _, text in rows[:360] for each in histories(text) for skip in range(3))
+    ngrams = Counter(
+        each[skip:] for _, text in rows[:360] for each in histories(text) for skip in range(3)
+    )
     contexts = Counter(ngram[:-1] for ngram in ngrams.elements())
     vocabulary = [ngram[0] for ngram in ngrams if len(ngram) == 1] + ["unknown"]
 
@@ -88,4 +98,6 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 def test_no_documents_or_none_to_learn_from(spark, corpus, frame):
     assert queries.language_model_scores(spark, corpus()).collect() == []
     found = score_documents(frame("documents", [(1, "a b")]), F.lit(None).cast("boolean"))
-    assert values(found, "n_tokens", "n_known", "train_tokens", "base_score", "score") == [(3, 0, 0, 0, 0)]
+    assert values(
+        found, "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    ) == [(3, 0, 0, 0, 0)]

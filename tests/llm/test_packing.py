@@ -31,7 +31,9 @@ def tokenizers(name):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=8))
+@given(
+    st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=8)
+)
 def test_ids_equal_those_of_encoding_each_text(name, texts):
     plain, encoder = tokenizers(name)
     [(_, ids, counts)] = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -44,8 +46,12 @@ def fewest_bins(sizes, capacity):
     def place(done, loads):
         if done == len(sizes):
             return len(loads)
-        options = [(*loads[:n], load + sizes[done], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))]
-        return min(place(done + 1, tuple(sorted(each))) for each in options if max(each) <= capacity)
+        options = [
+            (*loads[:n], load + sizes[done], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))
+        ]
+        return min(
+            place(done + 1, tuple(sorted(each))) for each in options if max(each) <= capacity
+        )
 
     return place(0, ())
 
@@ -92,13 +98,17 @@ def test_pieces_hold_every_token_of_every_row(spark, corpus, frame):
 
     found = queries.packed_sequences(spark, corpus(documents=rows)).collect()
     assert bag(row[:5] for row in found) == bag(expected)
-    assert count_sequences(found, 2048) == bin_completion.lower_bound([row[3] for row in expected], 2048)
+    assert count_sequences(found, 2048) == bin_completion.lower_bound(
+        [row[3] for row in expected], 2048
+    )
     with_ids = queries.pack_documents(frame("documents", rows)).collect()
     assert bag((*row[:4], zlib.crc32(row.ids)) for row in with_ids) == bag(expected)
 
 
 def test_pools_cost_at_most_a_sequence_each(spark):
-    pieces = spark.range(3000).selectExpr("id AS number", "pmod(hash(id), 60) + 1 AS length", "0 AS offset")
+    pieces = spark.range(3000).selectExpr(
+        "id AS number", "pmod(hash(id), 60) + 1 AS length", "0 AS offset"
+    )
     found = packing.pack_pieces(pieces, capacity=100, pool_size=500).collect()
     assert sorted(row.number for row in found) == list(range(3000))
     assert count_sequences(found, 100) <= sum(row.length for row in found) / 100 + 6

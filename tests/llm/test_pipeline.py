@@ -10,7 +10,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     rows = [(n, prose(n, 80, lang), lang, "good") for n, lang in enumerate(["en", "de", "fr"] * 10)]
     rows += [
         (40, "buy now " * 30, "en", "good"),
-        (41, " ".join(f"слово{'я' * n}ю{'ж' * m}" for n in range(6) for m in range(6)), None, "good"),
+        (
+            41,
+            " ".join(f"слово{'я' * n}ю{'ж' * m}" for n in range(6) for m in range(6)),
+            None,
+            "good",
+        ),
         (42, long, "en", "good"),
         (43, f"{long} more", "en", "good"),
         (44, f"{prose(44, 200)} {item} {prose(45, 200)}", "en", "good"),

@@ -38,7 +38,9 @@ def with_copies():
     for seed in range(12):
         words = prose(seed, 400).split()
         for copy in range(6):
-            rows.append((100 - len(rows), " ".join(words).upper() if copy == 1 else " ".join(words)))
+            rows.append(
+                (100 - len(rows), " ".join(words).upper() if copy == 1 else " ".join(words))
+            )
             words[copy * 50] = "changed"
     return rows + odd_documents()
 
@@ -59,7 +61,9 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
 
 def test_exactly_one_row_of_each_group_stays(frame):
     copy = prose(1, 80)
-    docs = frame("documents", [(3, copy), (2, copy.upper()), (2, copy), (None, copy), *odd_documents()])
+    docs = frame(
+        "documents", [(3, copy), (2, copy.upper()), (2, copy), (None, copy), *odd_documents()]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [None, None, 2, 901, 904, 905, 906, 907, 908, 909, 909]
@@ -78,7 +82,9 @@ def skewed_fingerprints(spark):
         found.append(draw.getrandbits(64))
         found.extend(flipped(found[-1], draw.choice([1, 3, 4, 4, 4, 5, 7])) for _ in range(25))
     signed = sorted({(value + 2**63) % 2**64 - 2**63 for value in found})
-    return signed, spark.createDataFrame([[value] for value in signed], "fingerprint long").coalesce(2)
+    return signed, spark.createDataFrame(
+        [[value] for value in signed], "fingerprint long"
+    ).coalesce(2)
 
 
 @pytest.mark.parametrize("distance, tile_side", [(4, 2048), (4, 60), (1, 60), (0, 2048)])

@@ -9,7 +9,9 @@ from tests.compare import bag, values
 from tests.llm.corpus import odd_documents, prose
 
 # The insult is made up for the test.
-DOCS = [(n, f"{prose(n, 30)} {'zorblat' * (n % 4 == 0)} {prose(n + 0.5, 30)}", "en") for n in range(160)]
+DOCS = [
+    (n, f"{prose(n, 30)} {'zorblat' * (n % 4 == 0)} {prose(n + 0.5, 30)}", "en") for n in range(160)
+]
 LABELS = [(n, int(n % 4 == 0)) for n in range(160)]
 
 
@@ -29,7 +31,9 @@ def test_gradients_equal_finite_differences():
 
 
 def test_wide_filters_learn_the_order_of_words():
-    texts = [f"{prose(n, 4)} {['fine not', 'not fine'][n % 2]} {prose(-n - 0.5, 4)}" for n in range(500)]
+    texts = [
+        f"{prose(n, 4)} {['fine not', 'not fine'][n % 2]} {prose(-n - 0.5, 4)}" for n in range(500)
+    ]
     net = convnet.train(texts[:400], [0, 1] * 200, Training())
     assert np.mean((net.scores(texts[400:]) > 0.5) == [0, 1] * 50) > 0.95
 
@@ -37,7 +41,11 @@ def test_wide_filters_learn_the_order_of_words():
 def test_accuracy_on_held_out_documents(spark, samples):
     folder = str(samples / "sf0.1")
     found = queries.toxicity_scores(spark, folder).where("held_out")
-    judged = bag(values(found.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"))
+    judged = bag(
+        values(
+            found.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"
+        )
+    )
     assert judged[1, 1] > 9 * judged[1, 0] and judged[0, 0] > 99 * judged[0, 1]
 
 
@@ -46,21 +54,32 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, corpus):
     labels = [*LABELS, (0, 0), (1, None), (None, 1), (999, 1)]
     found = queries.toxicity_scores(spark, corpus(documents=rows, labels=labels)).collect()
     toxic = {950, *range(0, 160, 4)}
-    assert bag((row.doc_id, row.predicted) for row in found) == bag((row[0], row[0] in toxic) for row in rows)
+    assert bag((row.doc_id, row.predicted) for row in found) == bag(
+        (row[0], row[0] in toxic) for row in rows
+    )
     assert all(0 <= row.score <= 1 for row in found)
 
     unseen = {row.doc_id for row in found if row.held_out}
     flipped = [(doc_id, 1 if doc_id in unseen else label) for doc_id, label in labels]
-    again = queries.toxicity_scores(spark, corpus(documents=[row[:2] for row in rows], labels=flipped))
+    again = queries.toxicity_scores(
+        spark, corpus(documents=[row[:2] for row in rows], labels=flipped)
+    )
     assert bag(row[:4] for row in again.collect()) == bag(row[:4] for row in found)
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     cases = [("shy", 0.1, 0), ("shy", 0.305, 1), ("loud", 0.805, 0), ("loud", 1.0, 1)] * 20
     cases += [("rare", 0.4, 0), (None, 0.4, 1)]
-    rows = spark.createDataFrame([(n, *case) for n, case in enumerate(cases)], ["doc_id", "lang", "score", "toxic"])
+    rows = spark.createDataFrame(
+        [(n, *case) for n, case in enumerate(cases)], ["doc_id", "lang", "score", "toxic"]
+    )
     found = toxicity.flag_by_language(rows.drop("toxic"), rows)
-    assert dict(values(found, "lang", "threshold")) == {"shy": 0.3, "loud": 0.81, "rare": 0.3, None: 0.3}
+    assert dict(values(found, "lang", "threshold")) == {
+        "shy": 0.3,
+        "loud": 0.81,
+        "rare": 0.3,
+        None: 0.3,
+    }
     assert found.where("flagged").count() == 42
 
 

@@ -14,7 +14,12 @@ RULES = "kind string, rule string, verdict string"
 
 def test_worked_cases(spark, corpus):
     cases = {
-        "https://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/1?x#y": (
+            "www.example.com",
+            "/en/1",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
@@ -52,7 +57,10 @@ def test_the_index_loses_no_rule(spark, frame, configure):
         return glue.join(draw.choices(["a", "ab", "B", "c1", "x+y"], k=draw.randint(1, most)))
 
     rules = [("site", words(".", 3) + draw.choice(["", "/"]) + words("/", 2)) for _ in range(40)]
-    rules += [("pattern", words(draw.choice("*^/."), 3).join(draw.choices("^/?.", k=2))) for _ in range(40)]
+    rules += [
+        ("pattern", words(draw.choice("*^/."), 3).join(draw.choices("^/?.", k=2)))
+        for _ in range(40)
+    ]
     rules += [("pattern", "b*c"), ("site", "ab.ab")]
     rules = [(*rule, draw.choice(["allow", "block"])) for rule in rules * 2]
     urls = [(words(".", 3).lower(), "/" + words("/", 3), "?" + words("=", 2)) for _ in range(400)]
@@ -71,7 +79,9 @@ def test_the_index_loses_no_rule(spark, frame, configure):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    tokens = spark.createDataFrame([[each] for each in "com com com shop shop ads".split()], ["token"])
+    tokens = spark.createDataFrame(
+        [[each] for each in "com com com shop shop ads".split()], ["token"]
+    )
     rules = rule_table(spark, {"shop.com/rare": "allow"}, {"x.com/ads/y*": "block", "*z*": "block"})
     filed = dict(values(index_rules(rules, tokens), "rule", "token"))
     assert filed == {"shop.com/rare": "shop", "x.com/ads/y*": "ads", "*z*": ""}

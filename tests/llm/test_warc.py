@@ -31,19 +31,25 @@ ODD_PAGES = [
 
 def test_the_query_describes_every_page(spark, corpus):
     expected, first = [], {}
-    for page_id, _, html in sorted(PAGES + ODD_PAGES, key=lambda page: (page[0] is None, page[0] or 0)):
+    for page_id, _, html in sorted(
+        PAGES + ODD_PAGES, key=lambda page: (page[0] is None, page[0] or 0)
+    ):
         payload = (html or "").encode()
         refers_to = first.get(payload) if len(payload) >= 100 else None
         kind = "response" if refers_to is None else "revisit"
         expected.append((page_id, len(payload), sha256(payload).hexdigest(), kind, refers_to))
         first.setdefault(payload, page_id)
-    assert bag(queries.warc_round_trip(spark, corpus(pages=PAGES + ODD_PAGES)).collect()) == bag(expected)
+    assert bag(
+        queries.warc_round_trip(spark, corpus(pages=PAGES + ODD_PAGES)).collect()
+    ) == bag(expected)
 
 
 def test_urls_and_payloads_come_back_as_they_were(spark, frame, tmp_path):
     write_warc(frame("pages", ODD_PAGES), tmp_path / "an archive")
     records = read_warc(spark, tmp_path / "an archive").collect()
-    stored = {row.payload_digest: row.payload.decode() for row in records if row.payload is not None}
+    stored = {
+        row.payload_digest: row.payload.decode() for row in records if row.payload is not None
+    }
     found = [(row.page_id, row.url, stored[row.payload_digest]) for row in records]
     assert bag(found) == bag((page_id, url, html or "") for page_id, url, html in ODD_PAGES)
 
@@ -55,7 +61,9 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(frame, tmp_pa
     assert len(manifest) > 2 * len({row.file[:10] for row in manifest}) > 6
 
     contents = [(tmp_path / "a" / row.file).read_bytes() for row in manifest]
-    assert [(len(each), sha256(each).hexdigest()) for each in contents] == [row[1:3] for row in manifest]
+    assert [
+        (len(each), sha256(each).hexdigest()) for each in contents
+    ] == [row[1:3] for row in manifest]
     assert max(map(len, contents)) < SMALL.file_bytes + 1000
     text = gzip.decompress(b"".join(contents)).decode()
     assert re.findall(r"WARC-Target-URI: (\S+)", text) == sorted(url for _, url, _ in PAGES)
