@@ -14,7 +14,7 @@ from feetrace.storage.tables import MergedTable
 class AttemptCounts:
     """One row per week and attempt group, with the `last_batch` that added to it.
 
-    The table is divided by week, and a merge rewrites only the weeks that its batch has rows for.
+    The table is divided by week, and a merge writes only the groups that its batch has rows for.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.001
 _HOT_ROWS = 20_000
-# Several salts per partition even out the hashing. The two limits bound the copies of a summary.
+# Several salts per partition even out the hashing. The limits bound the copies of a summary.
 _SALTS_PER_PARTITION = 8
 _MOST_SALTS = 2_048
 _MOST_SALTED_KEYS = 500
+_FEW_SALTS = 256
 
 _COPIES_PER_PIECE = 2_000
 
@@ -26,6 +27,7 @@ class Salt(NamedTuple):
 
     hot: Column
     spread_by: Sequence[str]
+    most_ways: int = _MOST_SALTS
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -33,6 +35,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_all(*spread_by: str) -> Salt:
+    """For keys that are few and all large, such as services or connections."""
+    return Salt(F.lit(True), spread_by, _FEW_SALTS)
+
+
 def find_salt(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,7 +80,7 @@ def lookup(
     sort compare numbers instead of text. Spark still broadcasts a summary that proves small.
     """
     if salt is not None:
-        ways = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+        ways = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), salt.most_ways)
         salts = F.when(salt.hot, ways).otherwise(1)
         rows = rows.withColumn("salt", F.pmod(F.hash(*salt.spread_by), salts))
         summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

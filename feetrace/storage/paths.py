@@ -84,6 +84,20 @@ class SharedPath(os.PathLike):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def parquet_columns(self) -> list[str]:
+        """The columns of this Parquet file, from its footer and without a Spark job."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(
+            reader.open(self.spark._jsc.hadoopConfiguration(), self._resolve()[1])
+        ) as file:
+            schema = file.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         file_system, path = self._resolve()

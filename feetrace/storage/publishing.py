@@ -2,7 +2,11 @@
 
 A result is written in full as a draft and only then moved into place, so nobody ever sees half of
 one and a failed write leaves the earlier copy alone. The copy that is replaced is first moved to
-`_replaced`, as the record of what was sent before. Hive-style readers skip both of these folders.
+`_replaced`, as the record of what was sent before. Hive-style readers skip these folders.
+
+A stop between those two moves loses nothing: the finished copy waits in `_incoming`, where this
+library's readers find it, and the next publication of that name completes the move first. All of
+this needs a file system that renames a folder in one step, as HDFS does and plain S3 does not.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from feetrace.storage.paths import SharedPath, folder_name_of
 _log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
+_INCOMING = "_incoming"
 
 
 def new_draft(root: SharedPath) -> SharedPath:
@@ -28,16 +33,30 @@ def new_draft(root: SharedPath) -> SharedPath:
 
 def put_in_place(draft: SharedPath, root: SharedPath, name: str) -> SharedPath:
     """Make a finished `draft` the folder `name` of `root`, in place of all of an earlier one."""
-    target = root / name
-    if target.exists():
-        archive = root / "_replaced" / name
-        editions = [int(child) for child in archive.children() if child.isdigit()]
-        target.move_to(archive / str(max(editions, default=0) + 1))
-    draft.move_to(target)
+    target, incoming = root / name, root / _INCOMING / name
+
+    def complete() -> None:
+        if target.exists():
+            archive = root / "_replaced" / name
+            editions = [int(child) for child in archive.children() if child.isdigit()]
+            target.move_to(archive / str(max(editions, default=0) + 1))
+        incoming.move_to(target)
+
+    if incoming.exists():
+        complete()
+    draft.move_to(incoming)
+    complete()
     _log.info("published %s", target)
     return target
 
 
+def published_copy(folder: SharedPath) -> SharedPath:
+    """`folder`, or the copy that was about to take its place when a publication stopped."""
+    root, slash, name = str(folder).rpartition("/")
+    incoming = SharedPath(folder.spark, f"{root}{slash}{_INCOMING}/{name}")
+    return incoming if not folder.exists() and incoming.exists() else folder
+
+
 def write_divided(rows: DataFrame, folder: SharedPath, **levels: str) -> None:
     """Write Parquet files in one level of folders for each `level=column` of `levels`.
 
@@ -57,5 +76,6 @@ def publish(rows: DataFrame, root: SharedPath, name: str, **levels: str) -> Data
 
 def read_published(folder: SharedPath) -> DataFrame:
     """The rows that `publish` left in `folder`. An empty result keeps its columns."""
+    folder = published_copy(folder)
     schema = StructType.fromJson((folder / _SCHEMA_FILE).read_json())
     return folder.spark.read.schema(schema).parquet(str(folder), recursiveFileLookup=True)

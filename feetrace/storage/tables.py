@@ -27,6 +27,8 @@ Parts = dict[str, list[str]]
 Marks = Mapping[str, int]
 
 _PART = "part"
+# An older piece is rewritten only together with newer ones of at least this share of its size.
+_WORTH_MERGING = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class StoredTable:
     With `order`, the files of each write are sorted by it, from the first file of a part to the
     last. The sort is a range sort, so a large part is still written by many tasks. `gather` is
     for tables with many parts: it spends a shuffle so that not every task writes to every part.
+    With both, each file is sorted by itself.
     """
 
     def __init__(
@@ -97,10 +100,10 @@ class StoredTable:
         """Write `rows` to a new folder. Without a commit they do not belong to the table."""
         write = f"data/{uuid4().hex}"
         rows = rows.withColumn(_PART, self.part)
-        if self._order:
+        if self._gather:
+            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
+        elif self._order:
             rows = rows.orderBy(_PART, *self._order)
-        elif self._gather:
-            rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(str(self._folder / write))
         return self._parts_in(write)
 
@@ -160,9 +163,9 @@ class MergedTable(StoredTable):
     `combine` reduces rows of the table's layout to one per key, and must give the same result
     whether it sees them at once or in stages. All rows of a key must fall into the same part.
 
-    A part is rewritten once it has more than `max_pieces` pieces; until then its pieces are
-    combined on reading. The default of 1 updates the rows with every batch. A stream of small
-    batches takes a higher value, so that most batches write only their own changes.
+    A batch writes only its own changes, as a new piece of each part that it touches, and pieces
+    are combined on reading. Once a part has more than `max_pieces`, its newest pieces are merged,
+    but never into a much larger one. So a row is rewritten only each time its piece grows by half.
     """
 
     def __init__(
@@ -170,7 +173,7 @@ class MergedTable(StoredTable):
         folder: SharedPath,
         divide_by: Column | None,
         combine: Callable[[DataFrame], DataFrame],
-        max_pieces: int = 1,
+        max_pieces: int = 8,
     ) -> None:
         super().__init__(folder, divide_by)
         self._combine = combine
@@ -181,11 +184,12 @@ class MergedTable(StoredTable):
         if marks and self.has(marks):
             return
         head = self._head()
-        layout = _joined(head.parts, self.stage(changes))
-        crowded = {name: at for name, at in layout.items() if len(at) > self._max_pieces}
+        staged = self.stage(changes)
+        layout = _joined(head.parts, staged)
+        crowded = {name: at for name in staged if len(at := self._due(layout[name])) > 1}
         if crowded:
-            layout = {name: at for name, at in layout.items() if name not in crowded}
-            layout |= self.stage(self._combine(self._scan(crowded, changes.schema)))
+            layout |= {name: layout[name][: -len(at)] for name, at in crowded.items()}
+            layout = _joined(layout, self.stage(self._combine(self._scan(crowded, changes.schema))))
         self._commit(head, changes.schema, layout, marks)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
@@ -197,9 +201,23 @@ class MergedTable(StoredTable):
             return whole
         return whole.unionByName(self._combine(self._scan(in_pieces, schema)))
 
-    def read_pieces(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows as they are stored, for a job that merges its batches without combining them."""
-        return super().read(parts)
+    def pieces_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows, not yet combined, that equal a row of `keys` in all of its columns.
+
+        Only the parts of those keys are opened. If Spark knows `keys` to be few, as it does those
+        of a small batch that were just written, no other row is shuffled.
+        """
+        stored, key = super().read(self.parts_of(keys)), F.struct(*keys.columns).alias("wanted")
+        return stored.select("*", key).join(keys.select(key), "wanted", "left_semi").drop("wanted")
+
+    def _due(self, pieces: list[str]) -> list[str]:
+        """The newest of a part's `pieces`, as far as merging them is worth its cost."""
+        if len(pieces) <= self._max_pieces:
+            return []
+        *older, newer = [(self._folder / piece).size() for piece in pieces]
+        while older and newer >= _WORTH_MERGING * older[-1]:
+            newer += older.pop()
+        return pieces[len(older) :]
 
 
 def _joined(first: Parts, second: Parts) -> Parts:

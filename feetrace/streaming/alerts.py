@@ -11,12 +11,12 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import find_salt, lookup
+from feetrace.operators.skew import find_salt, lookup, salt_all
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
-from feetrace.storage.scratch import pin
-from feetrace.storage.tables import Marks, MergedTable, StoredTable
-from feetrace.streaming.job import PIECES_PER_PART, StreamJob
+from feetrace.storage.scratch import pin, pin_as_table
+from feetrace.storage.tables import Marks, MergedTable
+from feetrace.streaming.job import StreamJob, key_part
 
 _PHONE_WEEK = ("week_start", COUNTRY, "msisdn", *RULE_KEY)
 _STREAK_KEY = (COUNTRY, "msisdn", "service_identifier2")
@@ -35,9 +35,7 @@ class OverbillingAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: Folder, source: Source) -> None:
         super().__init__(spark, folder)
         self._rules = prepare_rules(open_tables(spark, source)["rule_sheet"])
-        self._alerts = MergedTable(
-            self.folder / "alerts", F.col("week_start"), _newest, PIECES_PER_PART
-        )
+        self._alerts = MergedTable(self.folder / "alerts", F.col("week_start"), _newest)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
@@ -53,7 +51,8 @@ class OverbillingAlerts(StreamJob):
         limits = best_rule(match_rules(routes, self._rules), ROUTE_KEY).select(
             *ROUTE_KEY, "rule_order", parse_bound(expectation(MAXIMUM)).alias("maximum")
         )
-        alerts = lookup(counts, limits, ROUTE_KEY).where(F.col("attempts") > F.col("maximum"))
+        limited = lookup(counts, limits, ROUTE_KEY, salt=salt_all("msisdn"))
+        alerts = limited.where(F.col("attempts") > F.col("maximum"))
         self._alerts.merge(alerts.select(*counts.columns, "rule_order", "maximum"), batch)
 
     def result(self) -> DataFrame:
@@ -72,16 +71,16 @@ class FailureStreaks(StreamJob):
     A late payment can cut a streak anywhere, so every failure since the last known payment is
     kept, as a row of its own. A phone that never pays thus grows a table that all tasks share,
     and not the state of one task. A batch only adds its rows to that table; those that a payment
-    has made pointless are dropped whenever a country's pieces are rewritten.
+    has made pointless are dropped whenever pieces are merged. Only the streaks of the batch's own
+    keys are worked out and written anew.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, least_failures: int = 5) -> None:
         super().__init__(spark, folder)
         self._least_failures = least_failures
-        self._events = MergedTable(
-            self.folder / "events", F.col(COUNTRY), _since_last_payment, PIECES_PER_PART
-        )
-        self._streaks = StoredTable(self.folder / "streaks", F.col(COUNTRY))
+        part = key_part(*_STREAK_KEY)
+        self._events = MergedTable(self.folder / "events", part, _since_last_payment)
+        self._streaks = MergedTable(self.folder / "streaks", part, _latest_streak)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return billable_attempts(messages, having=["ts", COUNTRY, "msisdn"]).select(
@@ -92,9 +91,9 @@ class FailureStreaks(StreamJob):
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
         self._events.merge(rows, batch)
-        countries = self._events.parts_of(rows)
+        keys = pin_as_table(rows.select(*_STREAK_KEY).distinct())
         streaks = (
-            _since_last_payment(self._events.read_pieces(countries))
+            _since_last_payment(pin_as_table(self._events.pieces_for(keys)))
             .groupBy(*_STREAK_KEY)
             .agg(
                 F.count("failed_at").alias("failures"),
@@ -103,10 +102,17 @@ class FailureStreaks(StreamJob):
                 F.max("failed_at").alias("last_failed_at"),
             )
         )
-        self._streaks.overwrite(streaks.where(F.col("failures") >= self._least_failures), countries)
+        self._streaks.merge(
+            streaks.withColumn("batch", F.lit(max(batch.values())).cast("long")), batch
+        )
 
     def result(self) -> DataFrame:
-        return self._streaks.read()
+        return self._streaks.read().where(F.col("failures") >= self._least_failures).drop("batch")
+
+
+def _latest_streak(streaks: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*streaks.drop(*_STREAK_KEY).columns), "batch").alias("latest")
+    return streaks.groupBy(*_STREAK_KEY).agg(latest).select(*_STREAK_KEY, "latest.*")
 
 
 def _since_last_payment(events: DataFrame) -> DataFrame:

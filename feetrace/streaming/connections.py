@@ -17,7 +17,7 @@ from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
 from feetrace.storage.paths import Folder
 from feetrace.storage.tables import Marks, MergedTable, StoredTable
-from feetrace.streaming.job import PIECES_PER_PART, StreamJob
+from feetrace.streaming.job import StreamJob
 
 
 class DeliveryMonitor(StreamJob):
@@ -28,7 +28,7 @@ class DeliveryMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
         self._figures = MergedTable(
-            self.folder / "figures", week_start(F.col("period_start")), _newest, PIECES_PER_PART
+            self.folder / "figures", week_start(F.col("period_start")), _newest
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

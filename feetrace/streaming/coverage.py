@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import SERVICE_KEY
@@ -14,8 +14,11 @@ from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
 from feetrace.storage.paths import Folder
-from feetrace.storage.tables import Marks, MergedTable, StoredTable
-from feetrace.streaming.job import PIECES_PER_PART, StreamJob
+from feetrace.storage.scratch import pin_as_table
+from feetrace.storage.tables import Marks, MergedTable
+from feetrace.streaming.job import StreamJob, key_part
+
+_FIGURES = ("active_users", "billed_users", "unbilled_users", "credited_attempts")
 
 
 class LiveCoverage(StreamJob):
@@ -24,7 +27,8 @@ class LiveCoverage(StreamJob):
     For the week that is running, give next Monday as the run date.
 
     The subscribers are read from `source` when the job first starts, and are saved as counts per
-    link key. A restart uses the saved ones, so the base does not move during the countdown.
+    link key. A restart uses the saved ones, so the base does not move during the countdown. A batch
+    meets only the subscribers of its own link keys, and adds its differences to each service.
     """
 
     def __init__(
@@ -32,9 +36,10 @@ class LiveCoverage(StreamJob):
     ) -> None:
         super().__init__(spark, f"{folder}/{settings.week.label}")
         self._audit = Audit(spark, source, settings)
-        self._members = StoredTable(self.folder / "members")
-        self._credits = MergedTable(self.folder / "credits", None, _add_up, PIECES_PER_PART)
-        self._coverage = StoredTable(self.folder / "coverage")
+        part = key_part(*LINK_KEY)
+        self._members = MergedTable(self.folder / "members", part, DataFrame.distinct)
+        self._billed = MergedTable(self.folder / "billed", part, DataFrame.distinct)
+        self._coverage = MergedTable(self.folder / "coverage", None, _add_up)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         audit = self._audit
@@ -42,29 +47,40 @@ class LiveCoverage(StreamJob):
             members = count_by_link_key(audit.scheduled, audit.policy, SERVICE_KEY)
             unmuted = join_service_members(audit.catalog, members)
             self._members.overwrite(unmuted.select(members.columns))
-        attempts = under_link_keys(billable_attempts(messages, audit.week), audit.policy)
-        return attempts.select(*LINK_KEY, F.lit(1).alias("attempts"))
+        subscriptions = F.col("subscriptions")
+        base = _figures(
+            self._members.read(), active_users=subscriptions, unbilled_users=subscriptions
+        )
+        self._coverage.merge(base, {"members": 1})
+        self._billed.merge(self._members.read().select(*LINK_KEY).limit(0), {"members": 1})
+        return under_link_keys(
+            billable_attempts(messages, audit.week), audit.policy
+        ).select(*LINK_KEY)
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
-        self._credits.merge(_add_up(rows), batch)
-        credited = lookup(self._members.read(), self._credits.read(), LINK_KEY)
-        self._coverage.overwrite(_per_service(credited.fillna(0, ["attempts"])))
+        credits = pin_as_table(rows.groupBy(*LINK_KEY).agg(F.count("*").alias("attempts")))
+        keys, subscriptions = credits.select(*LINK_KEY), F.col("subscriptions")
+        earlier = self._billed.pieces_for(keys).distinct().withColumn("was_billed", F.lit(True))
+        credits = credits.join(earlier, list(LINK_KEY), "left")
+        newly_billed = F.when(F.col("was_billed"), 0).otherwise(subscriptions)
+        changes = _figures(
+            lookup(self._members.pieces_for(keys), credits, LINK_KEY, "inner"),
+            billed_users=newly_billed,
+            unbilled_users=-newly_billed,
+            credited_attempts=subscriptions * F.col("attempts"),
+        )
+        # In this order, a batch that comes again after a crash never finds its own keys billed.
+        self._coverage.merge(changes, batch)
+        self._billed.merge(keys, batch)
 
     def result(self) -> DataFrame:
-        if self._coverage.exists():
-            return self._coverage.read()
-        return _per_service(self._members.read().withColumn("attempts", F.lit(0)))
+        return self._coverage.read()
 
 
-def _add_up(credits: DataFrame) -> DataFrame:
-    return credits.groupBy(*LINK_KEY).agg(F.sum("attempts").alias("attempts"))
+def _figures(members: DataFrame, **amounts: Column) -> DataFrame:
+    """The sums of `amounts` per service, and zero for the other figures."""
+    return _add_up(members.withColumns(dict.fromkeys(_FIGURES, F.lit(0)) | amounts))
 
 
-def _per_service(members: DataFrame) -> DataFrame:
-    subscriptions, attempts = F.col("subscriptions"), F.col("attempts")
-    return members.groupBy(*SERVICE_KEY).agg(
-        F.sum(subscriptions).alias("active_users"),
-        F.sum(F.when(attempts > 0, subscriptions).otherwise(0)).alias("billed_users"),
-        F.sum(F.when(attempts == 0, subscriptions).otherwise(0)).alias("unbilled_users"),
-        F.sum(subscriptions * attempts).alias("credited_attempts"),
-    )
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SERVICE_KEY).agg(*(F.sum(name).alias(name) for name in _FIGURES))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feetrace.columns import ATTEMPT_KEY
 from feetrace.operators.attempts import billable_attempts, summed_counts, weekly_attempts_per_user
 from feetrace.storage.paths import Folder
+from feetrace.storage.scratch import pin_as_table
 from feetrace.storage.tables import Marks, MergedTable, StoredTable
-from feetrace.streaming.job import PIECES_PER_PART, StreamJob
+from feetrace.streaming.job import StreamJob
 
 
 class DistinctMessages(StreamJob):
@@ -17,13 +18,14 @@ class DistinctMessages(StreamJob):
 
     Copies differ in nothing but `loaded_at`, so they share their day however far apart they
     arrive. A batch is therefore checked against the stored days that it touches, and no state
-    has to remember every message ever seen.
+    has to remember every message ever seen. Files are sorted by id: the check reads the ids in
+    each day's range of the batch, and whole rows only where it found one of those ids.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
         day = F.col("ts").cast("date")
-        self._messages = StoredTable(self.folder / "messages", day, gather=True)
+        self._messages = StoredTable(self.folder / "messages", day, [F.col("trx_id")], gather=True)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.drop("loaded_at")
@@ -34,7 +36,8 @@ class DistinctMessages(StreamJob):
             return
         seen = rows.withColumn("stored", F.lit(False))
         if table.exists():
-            rivals = table.read(table.parts_of(rows)).join(rows, "trx_id", "left_semi")
+            repeated = self._stored_with_ids_of(rows).select("ts", "trx_id")
+            rivals = self._stored_with_ids_of(repeated)
             seen = seen.unionByName(rivals.withColumn("stored", F.lit(True)))
         copies = seen.groupBy(rows.columns).agg(F.bool_or("stored").alias("stored"))
         table.append(copies.where(~F.col("stored")).drop("stored"), batch)
@@ -42,15 +45,20 @@ class DistinctMessages(StreamJob):
     def result(self) -> DataFrame:
         return self._messages.read()
 
+    def _stored_with_ids_of(self, rows: DataFrame) -> DataFrame:
+        ids = pin_as_table(rows.select("ts", "trx_id"))
+        days = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id")).collect()
+        ranges = " OR ".join(f"trx_id >= {low} AND trx_id <= {high}" for _, low, high in days)
+        stored = self._messages.read(day for day, _, _ in days).where(ranges or "false")
+        return stored.join(ids, "trx_id", "left_semi")
+
 
 class LiveAttemptCounts(StreamJob):
     """The attempt groups of every week, the running one too. Late rows raise their own week."""
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
-        self._counts = MergedTable(
-            self.folder / "counts", F.col("week_start"), _add_up, PIECES_PER_PART
-        )
+        self._counts = MergedTable(self.folder / "counts", F.col("week_start"), _add_up)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return billable_attempts(messages).drop("trx_id", "loaded_at")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feetrace.sources.schemas import SCHEMAS
@@ -13,8 +14,13 @@ from feetrace.sources.tables import FAIL_ON_BAD_FILES, READ_FILES_OF_ANY_AGE
 from feetrace.storage.paths import Folder, SharedPath
 from feetrace.storage.tables import Marks
 
-# How many batches a part of a merged table takes in before it is rewritten as one piece.
-PIECES_PER_PART = 16
+# State that is looked up by key is divided into this many parts, so a small batch opens few.
+_KEY_PARTS = 16
+
+
+def key_part(*key: str) -> Column:
+    """The part of a job's state in which a key lies."""
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_PARTS))
 
 
 def read_messages(

@@ -96,10 +96,22 @@ def test_merging_takes_each_batch_once(root, counts, max_pieces):
     assert len(table.read(["GR"]).inputFiles()) <= max_pieces
 
 
+def test_small_batches_are_merged_with_each_other_and_not_into_a_large_piece(spark, root, counts):
+    table = MergedTable(root, None, add_up, max_pieces=2)
+    table.merge(spark.range(50_000).selectExpr("md5(string(id)) AS country_code", "id AS n"))
+    large = set(table.read().inputFiles())
+    for _ in range(5):
+        table.merge(counts(GR=1).coalesce(1))
+
+    files = set(table.read().inputFiles())
+    assert large < files and len(files - large) <= 2
+    assert contents(table.read().where("country_code = 'GR'")) == [("GR", 5)]
+
+
 def test_a_merge_that_dies_leaves_the_earlier_state(root, counts):
     MergedTable(root, None, add_up).merge(counts(GR=1), {"batch": 0})
     with pytest.raises(Exception, match="lost"):
-        MergedTable(root, None, failing).merge(counts(GR=10), {"batch": 1})
+        MergedTable(root, None, failing, max_pieces=1).merge(counts(GR=10), {"batch": 1})
 
     table = MergedTable(root, None, add_up)
     assert contents(table.read()) == [("GR", 1)]
@@ -114,7 +126,7 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_a_write(root, counts)
 
     StoredTable(root).overwrite(counts(GR=1))
     with pytest.raises(FileExistsError):
-        MergedTable(root, None, add_up_while_another_writes).merge(counts(GR=10))
+        MergedTable(root, None, add_up_while_another_writes, max_pieces=1).merge(counts(GR=10))
     assert contents(StoredTable(root).read()) == [("BE", 5), ("GR", 1)]
 
 
@@ -175,3 +187,15 @@ def test_a_failed_publication_leaves_the_earlier_copy(root, counts):
         publish(failing(counts(GR=2)), root, "week", country="country_code")
     assert contents(read_published(root / "week")) == [("GR", 1)]
     assert contents(publish(counts(), root, "week", country="country_code")) == []
+
+
+@pytest.mark.parametrize("moves, found", [(0, 1), (1, 1), (2, 2)])
+def test_a_stop_between_the_moves_loses_no_publication(root, counts, monkeypatch, moves, found):
+    publish(counts(GR=1), root, "week")
+    allowed = iter([SharedPath.move_to] * moves)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(SharedPath, "move_to", lambda *paths: next(allowed)(*paths))
+        publish(counts(GR=2), root, "week")
+
+    assert contents(read_published(root / "week")) == [("GR", found)]
+    assert contents(publish(counts(GR=3), root, "week")) == [("GR", 3)]

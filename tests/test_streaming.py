@@ -1,10 +1,12 @@
 """The streaming jobs, on late rows, restarts and batches that are delivered twice."""
 
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feetrace.storage.tables import MergedTable
 from feetrace.streaming.alerts import FailureStreaks, OverbillingAlerts
 from feetrace.streaming.connections import DeliveryMonitor, GatewaySilences
 from feetrace.streaming.coverage import LiveCoverage
@@ -131,7 +133,7 @@ def test_an_alert_is_stored_when_the_maximum_is_crossed_and_then_updated(feeder,
 
 
 def test_a_late_payment_shortens_a_streak_and_then_removes_it(feeder, monkeypatch):
-    monkeypatch.setattr("feetrace.streaming.alerts.PIECES_PER_PART", 2)
+    monkeypatch.setattr("feetrace.streaming.alerts.MergedTable", partial(MergedTable, max_pieces=2))
     feed = feeder(FailureStreaks)
     columns = ["failures", "last_delivered_at", "first_failed_at"]
 
