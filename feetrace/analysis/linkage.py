@@ -13,8 +13,10 @@ from feetrace.operators.attempts import summed_counts
 from feetrace.operators.linking import (
     LINK_KEY,
     count_by_link_key,
+    is_placeholder,
     phone_key,
     phone_match_keys,
+    placeholder_salt,
     split_by_tracking_id,
     under_link_keys,
 )
@@ -22,16 +24,18 @@ from feetrace.operators.skew import Salt, lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
+from feetrace.storage.scratch import pin_as_table
 
 
-def _with_claims(audit: Audit) -> DataFrame:
+def with_claims(audit: Audit) -> DataFrame:
     """The attempt groups of reviewed countries, with the number of subscriptions that own each."""
     with_id, without_id = split_by_tracking_id(audit.scheduled)
     phones = count_by_link_key(without_id, audit.policy)
     ids = with_id.groupBy(COUNTRY, "tracking_id").agg(F.count("*").alias("by_tracking_id"))
     groups = audit.in_reviewed_countries(audit.attempt_groups)
     groups = groups.withColumn("link_key", phone_key(audit.policy))
-    groups = lookup(groups, phones.withColumnRenamed("subscriptions", "by_phone"), LINK_KEY)
+    phones = phones.withColumnRenamed("subscriptions", "by_phone")
+    groups = lookup(groups, phones, LINK_KEY, salt=placeholder_salt(spread_by=ATTEMPT_KEY))
     return (
         _lookup_by_id(groups, ids)
         .fillna(0, ["by_tracking_id", "by_phone"])
@@ -54,12 +58,14 @@ def orphan_attempts(
     phones and ids that neither platform has ever seen.
     """
     audit = Audit(spark, source, settings)
-    orphans = _with_claims(audit).where(F.col("claims") == 0)
+    orphans = with_claims(audit).where(F.col("claims") == 0)
+    identities = pin_as_table(audit.spans.select(COUNTRY, "msisdn", "tracking_id"))
 
     def known(name: str) -> DataFrame:
-        return audit.spans.select(COUNTRY, name, F.lit(True).alias(f"known_{name}")).distinct()
+        return identities.select(COUNTRY, name, F.lit(True).alias(f"known_{name}")).distinct()
 
-    orphans = lookup(orphans, known("msisdn"), [COUNTRY, "msisdn"])
+    salt = placeholder_salt("msisdn", ATTEMPT_KEY)
+    orphans = lookup(orphans, known("msisdn"), [COUNTRY, "msisdn"], salt=salt)
     orphans = _lookup_by_id(orphans, known("tracking_id").where(F.col("tracking_id") != UNKNOWN))
     is_known = F.coalesce("known_msisdn", "known_tracking_id", F.lit(False))
     return orphans.select(*ATTEMPT_KEY, *ATTEMPT_COUNTS, is_known.alias("known_subscriber"))
@@ -71,7 +77,7 @@ def shared_attempt_credit(
     """Attempt groups credited to several subscriptions, some of which may in fact be unbilled."""
     excess = F.col("total_transactions") * (F.col("claims") - 1)
     return (
-        _with_claims(Audit(spark, source, settings))
+        with_claims(Audit(spark, source, settings))
         .where(F.col("claims") > 1)
         .select(
             *ATTEMPT_KEY,
@@ -89,7 +95,9 @@ def rerouted_attempts(
     """The week's attempts that took another gateway or operator than their subscription names.
 
     This shows spare gateways and ported numbers at work. Each such route is an attempt group of
-    its own, which makes a subscriber count twice in the report.
+    its own, which makes a subscriber count twice in the report; so does a route that is null on one
+    side. Rows that are `by_placeholder` rest on the id 'Unknown' or the hidden phone, and are
+    mostly the traffic of strangers.
     """
     audit = Audit(spark, source, settings)
     used = {"gateway": "used_gateway", "operator_code": "used_operator_code"}
@@ -103,8 +111,8 @@ def rerouted_attempts(
     credited = (F.sum(F.col("subscriptions") * F.col(name)).alias(name) for name in ATTEMPT_COUNTS)
     return (
         lookup(members, routes, LINK_KEY, "inner")
-        .where(reduce(or_, (F.col(own) != F.col(other) for own, other in used.items())))
-        .groupBy(*CONNECTION_KEY, *used.values())
+        .where(reduce(or_, (~F.col(own).eqNullSafe(F.col(other)) for own, other in used.items())))
+        .groupBy(*CONNECTION_KEY, *used.values(), is_placeholder().alias("by_placeholder"))
         .agg(F.sum("subscriptions").alias("subscriptions"), *credited)
     )
 
@@ -129,8 +137,9 @@ def link_policy_comparison(
         .agg(F.count("*").alias("groups"), F.sum("total_transactions").alias("credit"))
     )
     _, without_id = split_by_tracking_id(audit.scheduled)
+    asking = without_id.select(COUNTRY, "accountid", under_each_policy)
     return (
-        lookup(without_id.select(COUNTRY, under_each_policy), offered, keys)
+        lookup(asking, offered, keys, salt=placeholder_salt())
         .fillna(0, ["groups", "credit"])
         .groupBy(COUNTRY, "policy")
         .agg(

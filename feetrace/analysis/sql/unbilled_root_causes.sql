@@ -4,6 +4,13 @@ WITH phones AS (
         regexp_replace(regexp_replace(trim(msisdn, ' '), '\.0$', ''), '^(\+|00)', ''), ''
     ) AS phone
     FROM (SELECT msisdn FROM attempts_per_user UNION SELECT msisdn FROM active_subscribers)
+    WHERE NOT contains(msisdn, '9990000000000')
+), unclaimed AS (
+    SELECT * FROM weekly_attempt_groups WHERE week_start = DATE '2024-01-08'
+    EXCEPT
+    SELECT attempt_group.*
+    FROM claimed_groups
+    WHERE NOT by_id OR attempt_group.tracking_id <> 'Unknown'
 )
 SELECT
     country_code, platform, gateway, operator_code,
@@ -11,7 +18,7 @@ SELECT
     CASE
         WHEN phone IS NULL THEN 'no_phone'
         WHEN tried THEN 'phone_was_tried'
-        WHEN platform <> 'b' AND frequency = -1 THEN 'no_schedule'
+        WHEN platform <> 'b' AND billing_days = '' THEN 'no_schedule'
         WHEN works IS NULL THEN 'silent_connection'
         WHEN billed_users = 0 THEN 'silent_service'
         ELSE 'skipped'
@@ -19,9 +26,10 @@ SELECT
     count(*) AS unbilled_users
 FROM unbilled_subscribers
 NATURAL JOIN billing_coverage
+NATURAL JOIN (SELECT country_code, platform, accountid, billing_days FROM scheduled_subscribers)
 NATURAL LEFT JOIN phones
 NATURAL LEFT JOIN (
-    SELECT DISTINCT country_code, phone, true AS tried FROM attempts_per_user NATURAL JOIN phones
+    SELECT DISTINCT country_code, phone, true AS tried FROM unclaimed NATURAL JOIN phones
 )
 NATURAL LEFT JOIN (
     SELECT DISTINCT country_code, gateway, operator_code, true AS works FROM attempts_per_user

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.analysis.expectations import missed_revenue
-from feetrace.columns import CONNECTION_KEY, COUNTRY, NOT_SET, PLATFORM_B, SERVICE_KEY
+from feetrace.analysis.linkage import with_claims
+from feetrace.columns import CONNECTION_KEY, COUNTRY, PLATFORM_B, SERVICE_KEY, UNKNOWN
+from feetrace.functions.cells import is_blank
 from feetrace.functions.identifiers import clean_phone
 from feetrace.operators.attempts import summed_counts
+from feetrace.operators.linking import is_placeholder, placeholder_salt, total_attempts
 from feetrace.operators.report import active_per_service
 from feetrace.operators.rules import attach_rules, drop_muted, expectation
 from feetrace.operators.skew import lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
+from feetrace.storage.scratch import pin_as_table
 
 # A connection's delivery rate counts as much as its country's once it has this many attempts.
 _ATTEMPTS_TO_TRUST = 20
@@ -25,36 +29,42 @@ def unbilled_root_causes(
 ) -> DataFrame:
     """Each unmuted service's unbilled subscribers, counted by the first cause that explains them.
 
-    - 'no_phone': the subscription has no number that could be charged.
-    - 'phone_was_tried': its phone did get attempts, so the link may be at fault.
+    - 'no_phone': the subscription has no number that could be charged, or only the hidden one.
+    - 'phone_was_tried': its phone got attempts that belong to nobody, so the link may be at fault.
     - 'no_schedule': it is on platform A, which bills by schedule, and has no billing days.
     - 'silent_connection': its gateway made no attempt at all on its operator.
     - 'silent_service': the connection works, but nobody of the service was billed.
     - 'skipped': billing ran for others of the service and passed it over.
     """
-    audit = Audit(spark, source, settings)
-    phone = clean_phone(F.col("msisdn")).alias("phone")
-    tried = audit.attempts.select(COUNTRY, phone, F.lit(True).alias("tried")).distinct()
-    working = audit.attempts.select(*CONNECTION_KEY, F.lit(True).alias("works")).distinct()
+    audit = Audit(spark, source, settings).pinned()
+    phone = F.when(~is_placeholder("msisdn"), clean_phone(F.col("msisdn"))).alias("phone")
+    owned_by_id = (F.col("by_tracking_id") > 0) & (F.col("tracking_id") != UNKNOWN)
+    unclaimed = with_claims(audit).where((F.col("by_phone") == 0) & ~owned_by_id)
+    tried = unclaimed.select(COUNTRY, phone, F.lit(True).alias("tried")).distinct()
+    working = audit.attempt_groups.select(*CONNECTION_KEY, F.lit(True).alias("works")).distinct()
 
     own_causes = {
         "no_phone": F.col("phone").isNull(),
         "phone_was_tried": F.col("tried").isNotNull(),
-        "untouched": F.col("phone").isNotNull() & F.col("tried").isNull(),
+        "no_schedule": (F.col("platform") != PLATFORM_B) & is_blank(F.col("billing_days")),
+        "shared": F.lit(True),
     }
+    first = F.coalesce(*(F.when(test, name) for name, test in own_causes.items()))
     unbilled = F.col("total_transactions") == 0
+    totals = total_attempts(audit.scheduled, audit.attempt_groups, audit.policy)
     services = active_per_service(
-        lookup(audit.totals.select("*", phone), tried, [COUNTRY, "phone"]),
+        lookup(
+            totals.select("*", phone), tried, [COUNTRY, "phone"], salt=placeholder_salt("phone")
+        ),
         F.bool_and(unbilled).alias("silent"),
-        *(F.count_if(unbilled & test).alias(name) for name, test in own_causes.items()),
+        *(F.count_if(unbilled & (first == name)).alias(name) for name in own_causes),
     )
     shared_cause = (
-        F.when((F.col("platform") != PLATFORM_B) & (F.col("frequency") == NOT_SET), "no_schedule")
-        .when(F.col("works").isNull(), "silent_connection")
+        F.when(F.col("works").isNull(), "silent_connection")
         .when(F.col("silent"), "silent_service")
         .otherwise("skipped")
     )
-    causes = F.array(F.lit("no_phone"), F.lit("phone_was_tried"), shared_cause)
+    causes = F.array_append(F.lit(list(own_causes)[:-1]), shared_cause)
     counts = F.explode(F.map_from_arrays(causes, F.array(*own_causes)))
     return (
         lookup(drop_muted(attach_rules(services, audit.rules)), working, CONNECTION_KEY)
@@ -69,18 +79,21 @@ def recoverable_revenue(
     """Per service with missed fees, the part that would have been paid had it been attempted.
 
     Many attempts fail, so `missed_amount` overstates the loss. It is scaled by the week's delivery
-    rate of the service's connection, which leans on the country's while attempts are few. In a
-    country without any attempt there is no rate, and both new columns are null.
+    rate of the service's connection, which leans on the country's while attempts are few. Attempts
+    without a real phone, such as those of the test line, say nothing about subscribers and are left
+    out. In a country without any attempt there is no rate, and both new columns are null.
     """
     audit = Audit(spark, source, settings)
     attempts, delivered = F.col("total_transactions"), F.col("delivered_transactions")
-    connections = audit.attempts.groupBy(*CONNECTION_KEY).agg(*summed_counts())
+    real = audit.attempts.where(~is_placeholder("msisdn"))
+    connections = pin_as_table(real.groupBy(*CONNECTION_KEY).agg(*summed_counts()))
     countries = connections.groupBy(COUNTRY).agg(
         (F.sum(delivered) / F.sum(attempts)).alias("country_rate")
     )
     rate = (F.zeroifnull(delivered) + _ATTEMPTS_TO_TRUST * F.col("country_rate")) / (
         F.zeroifnull(attempts) + _ATTEMPTS_TO_TRUST
     )
+    amount = F.col("missed_amount") * rate.cast("decimal(10,9)")
     return (
         missed_revenue(spark, audit.tables, settings)
         .where(F.col("missed_attempts") > 0)
@@ -91,6 +104,6 @@ def recoverable_revenue(
             "missed_attempts",
             "missed_amount",
             rate.alias("delivery_rate"),
-            (F.col("missed_amount") * rate).alias("recoverable_amount"),
+            amount.cast("decimal(22,2)").alias("recoverable_amount"),
         )
     )

@@ -10,10 +10,10 @@ from feetrace.functions.dates import midnight
 from feetrace.functions.identifiers import clean_phone
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
-from feetrace.operators.linking import summarize_attempts
+from feetrace.operators.linking import placeholder_salt, summarize_attempts
 from feetrace.operators.report import active_per_service, join_service_members
 from feetrace.operators.rules import attach_rules, expectation
-from feetrace.operators.skew import lookup
+from feetrace.operators.skew import lookup, salt_all
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
@@ -42,7 +42,7 @@ def unbilled_subscribers(
         F.max(F.when(is_delivered(), ts)).alias("last_delivered_at"),
     )
     unbilled = subscribers.where(~F.col("billed").eqNullSafe(True))
-    rows = join_service_members(audit.catalog, unbilled).select(
+    rows = join_service_members(audit.catalog, unbilled, salt_all("accountid")).select(
         *SUBSCRIPTION_KEY,
         "msisdn",
         "tracking_id",
@@ -101,5 +101,5 @@ def unbilled_near_matches(
     for name, columns in also_equal.items():
         keys = [COUNTRY, "phone", *columns]
         sums = tried.groupBy(*keys).agg(F.sum("attempts").alias(name))
-        found = lookup(found, sums, keys, "left" if columns else "inner")
+        found = lookup(found, sums, keys, "left" if columns else "inner", placeholder_salt("phone"))
     return found.select(*SUBSCRIPTION_KEY, "msisdn", *also_equal).fillna(0, list(also_equal))

@@ -2,12 +2,15 @@
 
 from feetrace.analysis import (
     charges,
+    cohorts,
     configuration,
     coverage,
     expectations,
+    histories,
     identities,
     lifecycle,
     linkage,
+    refunds,
     retries,
     traffic,
     triage,
@@ -30,6 +33,7 @@ QUERIES = {
         weekly.weekly_review_wide,
         weekly.weekly_review_csv,
         weekly.review_sheet_publish,
+        weekly.review_workbook,
         history.weekly_review_backfill,
         history.late_rows_restatement,
         drilldown.drill_down_pasted_lines,
@@ -80,9 +84,14 @@ QUERIES = {
         identities.subscriber_identity_clusters,
         charges.double_charges,
         charges.billed_after_cancellation,
+        refunds.refund_reconciliation,
         retries.retry_chains,
         lifecycle.daily_active_base,
         lifecycle.time_to_first_attempt,
+        cohorts.cohort_retention_revenue,
+        histories.subscription_active_periods,
+        histories.review_membership_audit,
+        histories.schedule_change_impact,
         traffic.delivery_by_connection,
         traffic.volume_drops,
         traffic.review_calendar,

@@ -18,6 +18,7 @@ from feetrace.incremental.attempt_counts import AttemptCounts
 from feetrace.incremental.delivery_status import DeliveryStatuses
 from feetrace.periods import Period
 from feetrace.plans.drilldown import drill_down_selector
+from feetrace.plans.extracts import save_warehouse_extract
 from feetrace.plans.history import run_backfill
 from feetrace.plans.weekly import run_weekly_review
 from feetrace.session import build_session
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def weekly(spark: SparkSession, arguments: Namespace) -> None:
     """Review the last whole week and publish its report."""
     settings = _settings(arguments)
-    tables = _tables(spark, arguments, settings.week)
+    tables = _tables(spark, arguments)
     review = run_weekly_review(
         spark, settings.run_date, tables, arguments.output, settings.policy, arguments.refresh
     )
@@ -63,7 +64,7 @@ def weekly(spark: SparkSession, arguments: Namespace) -> None:
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Store the report of a range of past weeks."""
     first, last = arguments.first_week, arguments.last_week
-    tables = _tables(spark, arguments, Period(first, Period.week_of(last).end))
+    tables = _tables(spark, arguments)
     stored = run_backfill(spark, first, last, tables, arguments.output, arguments.config.policy)
     stored.groupBy("week_start").count().orderBy("week_start").show(arguments.rows)
 
@@ -74,7 +75,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
     result = _call_with_what_it_takes(
         QUERIES[arguments.name],
         spark=spark,
-        source=_tables(spark, arguments, settings.history),
+        source=_tables(spark, arguments),
         settings=settings,
         output=arguments.output,
     )
@@ -84,7 +85,7 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 def drill_down(spark: SparkSession, arguments: Namespace) -> None:
     """Fetch the subscribers behind a line of the report."""
     settings = _settings(arguments)
-    tables = _tables(spark, arguments, settings.week)
+    tables = _tables(spark, arguments)
     rows = drill_down_selector(
         spark, tables, settings, arguments.country, dict(arguments.selector), arguments.review
     )
@@ -94,8 +95,14 @@ def drill_down(spark: SparkSession, arguments: Namespace) -> None:
 def extract(spark: SparkSession, arguments: Namespace) -> None:
     """Run a stored extract, or SQL text, for a country and a period."""
     period = Period(arguments.start, arguments.end)
-    tables = _tables(spark, arguments, period)
-    rows = scan_parameterized(spark, tables, arguments.extract, arguments.country, period)
+    text, country = arguments.extract, arguments.country
+    if arguments.in_warehouse:
+        warehouse = arguments.config.database_tables["billing_transactions"]
+        rows = save_warehouse_extract(
+            spark, warehouse, text, [country], period, arguments.output, refresh=True
+        )
+    else:
+        rows = scan_parameterized(spark, _tables(spark, arguments), text, country, period)
     _deliver(rows, "extract", arguments)
 
 
@@ -106,7 +113,7 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a numbered batch of warehouse rows into a stored table."""
-    messages = read_parquet(spark, arguments.inbox, SCHEMAS["billing_transactions"], verify=True)
+    messages = read_parquet(spark, arguments.inbox, SCHEMAS["billing_transactions"])
     table = _MERGED_TABLES[arguments.table](spark, f"{arguments.output}/{arguments.table}")
     table.merge(messages, arguments.batch)
 
@@ -118,7 +125,7 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
         STREAMS[arguments.name],
         spark=spark,
         folder=f"{arguments.output}/streams/{arguments.name}",
-        source=_tables(spark, arguments, settings.week),
+        source=_tables(spark, arguments),
         settings=settings,
     )
     messages = read_messages(spark, arguments.inbox, arguments.files_per_batch)
@@ -129,12 +136,10 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
         print(f"No message has arrived in {arguments.inbox} yet.")
 
 
-def _tables(spark: SparkSession, arguments: Namespace, period: Period) -> Tables:
-    files = open_tables(spark, arguments.input, verify=True) if arguments.input else None
-    tables = arguments.config.tables(spark, period, files)
-    if arguments.rules:
-        return tables.replace(rule_sheet=read_rules(spark, arguments.rules))
-    return tables
+def _tables(spark: SparkSession, arguments: Namespace) -> Tables:
+    files = open_tables(spark, arguments.input) if arguments.input else None
+    sheet = {"rule_sheet": read_rules(spark, arguments.rules)} if arguments.rules else {}
+    return arguments.config.tables(spark, files, **sheet)
 
 
 def _settings(arguments: Namespace, **others: int) -> Settings:
@@ -198,6 +203,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--country", required=True)
     options.add_argument("--start", required=True, **day)
     options.add_argument("--end", required=True, help="the first day that is left out", **day)
+    options.add_argument(
+        "--in-warehouse", action="store_true", help="let the database in --config run the SQL"
+    )
 
     options = command(ingest, reads_tables=False)
     options.add_argument("--inbox", required=True, help="the folder of the CSV files")

@@ -8,14 +8,14 @@
     [tables.a_account]
     database = "platform_a"
     table = "account"
-    slice_by = "accountid"
     countries = ["BE", "MY"]
 
     [policy]
     phone_match = { BE = "phone" }
 
 `$NAME` in an option is read from the environment. `countries` marks a table that lies in one
-schema per country. Slice the warehouse by `ts`. Whatever the file leaves out keeps its default.
+schema per country. Large tables are sliced by their id or time unless `slice_by` names another
+column. Whatever the file leaves out keeps its default.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from feetrace.settings import PhoneMatch, Policy
 from feetrace.sources.databases import Database, DatabaseTable
 from feetrace.sources.schemas import SCHEMAS
 from feetrace.sources.tables import SourceError, Tables
+from feetrace.sources.warehouse import scan_in_warehouse, warehouse_countries
 
 
 @dataclass(frozen=True)
@@ -42,17 +43,37 @@ class Config:
     database_tables: dict[str, DatabaseTable] = field(default_factory=dict)
     policy: Policy = field(default_factory=Policy)
 
-    def tables(self, spark: SparkSession, period: Period, others: Tables | None = None) -> Tables:
-        """The configured tables for a job about `period`, with `others` supplying the rest."""
+    def tables(
+        self, spark: SparkSession, others: Tables | None = None, **frames: DataFrame
+    ) -> Tables:
+        """The given `frames` and the configured tables, with `others` supplying the rest."""
+        located = {name: at for name, at in self.database_tables.items() if name not in frames}
+        return _ConfiguredTables(spark, located, (others or Tables(_missing)).replace(**frames))
 
-        def open_table(name: str) -> DataFrame:
-            if name in self.database_tables:
-                return self.database_tables[name].read(spark, name, period)
-            if others is None:
-                raise SourceError(f"neither a database nor a folder is given for {name}")
-            return others[name]
 
-        return Tables(open_table)
+class _ConfiguredTables(Tables):
+    """Tables of which some lie in databases, which then filter and count as much as they can."""
+
+    def __init__(
+        self, spark: SparkSession, located: dict[str, DatabaseTable], others: Tables
+    ) -> None:
+        super().__init__(lambda name: self.during(name, None))
+        self._spark, self._located, self._others = spark, located, others
+
+    def during(self, name: str, period: Period | None) -> DataFrame:
+        if name in self._located:
+            return self._located[name].read(self._spark, name, period)
+        return self._others[name]
+
+    def grouped_attempts(self, period: Period) -> DataFrame | None:
+        if not (warehouse := self._located.get("billing_transactions")) or warehouse.countries:
+            return None
+        countries = warehouse_countries(self._spark, warehouse, period)
+        return scan_in_warehouse(self._spark, warehouse, "attempts_per_user", countries, period)
+
+
+def _missing(name: str) -> DataFrame:
+    raise SourceError(f"neither a database nor a folder is given for {name}")
 
 
 def read_config(path: str | os.PathLike) -> Config:

@@ -21,7 +21,9 @@ def drill_down(subscribers: DataFrame, country: str, selector: Mapping[str, obje
     wanted = F.col(COUNTRY) == country
     for name in SERVICE_FIELDS:
         if name in selector:
-            wanted &= F.col(name) == F.lit(selector[name])
+            wanted &= F.col(name) == F.lit(selector[name]).try_cast(
+                subscribers.schema[name].dataType
+            )
     return subscribers.where(wanted)
 
 

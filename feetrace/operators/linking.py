@@ -29,6 +29,7 @@ from feetrace.settings import PhoneMatch, Policy
 LINK_KEY = (COUNTRY, "link_key")
 
 _ID_MARK = "#"  # a key made from a phone starts with a digit
+UNKNOWN_ID_KEY = _ID_MARK + UNKNOWN
 
 
 def tracking_id_key() -> Column:
@@ -62,11 +63,14 @@ def phone_key(policy: Policy) -> Column:
     return key
 
 
-def placeholder_salt() -> Salt:
-    """Spreads the subscriptions that have no phone, the hidden one or the id 'Unknown'."""
-    key = F.col("link_key")
-    hot = key.isNull() | key.contains(HIDDEN_PHONE) | (key == _ID_MARK + UNKNOWN)
-    return Salt(hot, spread_by=["accountid"])
+def is_placeholder(key: str = "link_key") -> Column:
+    """Whether a link key or phone stands for nobody: null, the hidden phone or id 'Unknown'."""
+    return F.isnull(key) | F.col(key).contains(HIDDEN_PHONE) | (F.col(key) == UNKNOWN_ID_KEY)
+
+
+def placeholder_salt(key: str = "link_key", spread_by: Sequence[str] = ("accountid",)) -> Salt:
+    """Spreads the rows whose column `key` is a placeholder."""
+    return Salt(is_placeholder(key), spread_by)
 
 
 def message_salt(messages: DataFrame, policy: Policy) -> Salt:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY
@@ -10,9 +10,9 @@ from feetrace.columns import COUNTRY
 _PLATFORM_KEY = [COUNTRY, "platform"]
 
 
-def active_by_platform(subscribers: DataFrame) -> DataFrame:
-    """The active subscriptions of each platform, those without a service or phone included."""
-    return subscribers.groupBy(_PLATFORM_KEY).agg(F.count("*").alias("active_users"))
+def active_by_platform() -> Column:
+    """Sums a platform's active subscriptions, those without a service or phone included."""
+    return F.sum("subscriptions").alias("active_users")
 
 
 def attempts_by_platform(attempts: DataFrame) -> DataFrame:
@@ -21,24 +21,21 @@ def attempts_by_platform(attempts: DataFrame) -> DataFrame:
     return named.agg(F.sum("total_transactions").alias("warehouse_transactions"))
 
 
-def matched_by_platform(linked: DataFrame) -> DataFrame:
-    """The attempts credited to subscriptions, by the platform of the subscription."""
-    matched = F.sum("total_transactions").alias("matched_transactions")
-    return linked.groupBy(_PLATFORM_KEY).agg(matched)
+def matched_by_platform() -> Column:
+    """Sums the attempts credited to a platform's subscriptions."""
+    return F.sum("total_transactions").alias("matched_transactions")
 
 
-def reconcile_platforms(
-    subscribers: DataFrame, attempts: DataFrame, linked: DataFrame
-) -> DataFrame:
+def reconcile_platforms(linked: DataFrame, attempts: DataFrame) -> DataFrame:
     """The three figures next to each other, for the countries that have subscribers.
 
-    More attempts can be matched than the warehouse holds, since one attempt may be credited to
-    several subscriptions.
+    A row of `linked` stands for so many `subscriptions` and their `total_transactions`. More can be
+    matched than the warehouse holds, since one attempt may be credited to several subscriptions.
     """
     figures = ["active_users", "warehouse_transactions", "matched_transactions"]
     return (
-        active_by_platform(subscribers)
-        .join(matched_by_platform(linked), _PLATFORM_KEY, "left")
+        linked.groupBy(_PLATFORM_KEY)
+        .agg(active_by_platform(), matched_by_platform())
         .join(attempts_by_platform(attempts), _PLATFORM_KEY, "full")
         .withColumn("subscribed", F.count("active_users").over(Window.partitionBy(COUNTRY)) > 0)
         .where("subscribed")

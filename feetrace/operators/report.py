@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feetrace.columns import COUNTRY, SERVICE_KEY
 from feetrace.functions.arrays import array_sum, collect_map
 from feetrace.operators.linking import LINK_KEY, count_alike_groups, count_by_link_key
-from feetrace.operators.rules import drop_muted
-from feetrace.operators.skew import lookup
+from feetrace.operators.rules import attach_rules, drop_muted
+from feetrace.operators.skew import Salt, lookup
 from feetrace.settings import Policy
 from feetrace.storage.scratch import pin
 
@@ -34,37 +34,56 @@ def attempt_histogram(
 ) -> DataFrame:
     """Per service and number of `attempts`, the `users`: rows that `link_attempts` would give.
 
-    Those rows are never made. Both sides are counted per link key and the counts multiplied.
-    `by` names further columns, such as the week, in which the two sides must agree.
+    Those rows are never made. Both sides are counted per link key and the counts multiplied. The
+    column `subscriptions` counts each subscription in its lowest bucket only, so it adds up to the
+    service's active users. `by` names further columns, such as the week, in which the sides agree.
     """
-    members = count_by_link_key(subscribers, policy, [*by, *SERVICE_KEY])
-    groups = count_alike_groups(attempts, policy, [*by, "total_transactions"])
+    members, keys = count_by_link_key(subscribers, policy, [*by, *SERVICE_KEY]), [*by, *LINK_KEY]
+    per_key = (
+        count_alike_groups(attempts, policy, [*by, "total_transactions"])
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("total_transactions", "groups"))).alias("all"))
+    )
+    subscriptions = F.col("subscriptions")
     return (
-        lookup(members, groups, [*by, *LINK_KEY])
-        .groupBy(*by, *SERVICE_KEY, F.coalesce("total_transactions", F.lit(0)).alias("attempts"))
-        .agg(F.sum(F.col("subscriptions") * F.coalesce("groups", F.lit(1))).alias("users"))
+        members.join(per_key, keys, "left")
+        .select("*", F.posexplode_outer("all").alias("place", "one"))
+        .groupBy(*by, *SERVICE_KEY, F.zeroifnull("one.total_transactions").alias("attempts"))
+        .agg(
+            F.sum(subscriptions * F.coalesce("one.groups", F.lit(1))).alias("users"),
+            F.sum(F.when(F.col("place") > 0, 0).otherwise(subscriptions)).alias("subscriptions"),
+        )
+    )
+
+
+def unmuted_histograms(histogram: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each unmuted service with its rule, its `active_users` and a map `users_by_attempts`."""
+    services = (
+        in_a_service(histogram)
+        .groupBy(*by, *SERVICE_KEY)
+        .agg(
+            F.sum("subscriptions").alias("active_users"),
+            collect_map("attempts", "users").alias("users_by_attempts"),
+        )
     )
+    return drop_muted(attach_rules(services, rules, [*by, *SERVICE_KEY]))
 
 
 def join_service_members(
-    catalog: DataFrame, members: DataFrame, by: Sequence[str] = ()
+    catalog: DataFrame, members: DataFrame, salt: Salt | None = None
 ) -> DataFrame:
     """The rows of `members` that belong to an unmuted service, with that service's columns."""
-    return lookup(members, drop_muted(catalog), [*by, *SERVICE_KEY], "inner")
+    return lookup(members, drop_muted(catalog), SERVICE_KEY, "inner", salt)
 
 
-def pivot_histogram(catalog: DataFrame, histogram: DataFrame) -> DataFrame:
+def pivot_histogram(histogram: DataFrame, rules: DataFrame) -> DataFrame:
     """Compute the report, from which every layout is then written cheaply.
 
     It has one row per unmuted service. `buckets` holds 0 and every number of attempts seen in the
     country, ascending, and `bucket_users` runs parallel to it. With arrays for columns, the schema
     does not depend on the data. They stay short: n different counts take n * n / 2 attempts.
     """
-    per_service = histogram.groupBy(*SERVICE_KEY).agg(
-        collect_map("attempts", "users").alias("users_by_attempts")
-    )
-    services = pin(drop_muted(catalog).join(per_service, list(SERVICE_KEY)))
-
+    services = pin(unmuted_histograms(histogram, rules))
     seen = F.explode(F.array_append(F.map_keys("users_by_attempts"), F.lit(0).cast("long")))
     buckets = (
         services.select(COUNTRY, seen.alias("attempts"))

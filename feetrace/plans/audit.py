@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feetrace.columns import COUNTRY
+from feetrace.columns import COUNTRY, MOST_COUNTRIES
 from feetrace.functions.dates import midnight
 from feetrace.operators.attempts import billable_attempts, count_singly
 from feetrace.operators.linking import total_attempts, weekly_total_attempts
@@ -27,14 +27,14 @@ from feetrace.operators.subscribers import (
     union_subscribers,
     with_end,
 )
+from feetrace.periods import Period
 from feetrace.plans.extracts import EXTRACTS, snapshot_extract
 from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source, SourceError, open_tables
+from feetrace.storage.scratch import pin_as_table
 from feetrace.storage.snapshots import ExtractStore
 
-_MOST_COUNTRIES = 10_000
-
 
 class Audit:
     """The stages of one week's audit, as lazy DataFrames that cover all countries at once.
@@ -66,6 +66,13 @@ class Audit:
         saved = {name: snapshot.rows for name, snapshot in zip(EXTRACTS, snapshots, strict=True)}
         return Audit(self._spark, self.tables, self.settings, saved)
 
+    def pinned(self) -> Audit:
+        """This audit with its large extracts computed once, for a query that reads them often."""
+        names = ("platform_a", "platform_b", "attempts")
+        stored = run_together(self._spark, [partial(pin_as_table, self.extract(n)) for n in names])
+        saved = {**self._saved, **dict(zip(names, stored, strict=True))}
+        return Audit(self._spark, self.tables, self.settings, saved)
+
     def extract(self, name: str) -> DataFrame:
         """One of the week's four source extracts."""
         return self._saved[name] if name in self._saved else EXTRACTS[name](self.tables, self.week)
@@ -75,6 +82,10 @@ class Audit:
         """The warehouse's billing messages, of all dates."""
         return self.tables["billing_transactions"]
 
+    def messages(self, period: Period) -> DataFrame:
+        """At least those of `transactions` that were sent in `period`."""
+        return self.tables.during("billing_transactions", period)
+
     @cached_property
     def rules(self) -> DataFrame:
         """The rule sheet, ready for matching."""
@@ -83,8 +94,8 @@ class Audit:
     @cached_property
     def countries(self) -> list[str]:
         """The codes of the countries under review, for naming shards and folders."""
-        found = review_countries(self.rules).take(_MOST_COUNTRIES + 1)
-        if len(found) > _MOST_COUNTRIES:
+        found = review_countries(self.rules).take(MOST_COUNTRIES + 1)
+        if len(found) > MOST_COUNTRIES:
             raise SourceError("the rule sheet's country column does not hold country codes")
         return sorted(row[COUNTRY] for row in found)
 
@@ -129,7 +140,7 @@ class Audit:
     @cached_property
     def attempts(self) -> DataFrame:
         """The week's attempts one by one, for steps that add them up in their own way."""
-        return count_singly(billable_attempts(self.transactions, self.week))
+        return count_singly(billable_attempts(self.messages(self.week), self.week))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -169,6 +180,5 @@ class Audit:
     @cached_property
     def weekly_totals(self) -> DataFrame:
         """`totals` for every week of the history."""
-        return weekly_total_attempts(
-            self.scheduled_spans, self.transactions, self.settings.weeks, self.policy
-        )
+        messages, weeks = self.messages(self.settings.history), self.settings.weeks
+        return weekly_total_attempts(self.scheduled_spans, messages, weeks, self.policy)

@@ -18,9 +18,11 @@ from feetrace.operators.subscribers import (
 )
 from feetrace.periods import Period
 from feetrace.settings import DEFAULTS, Settings
+from feetrace.sources.databases import DatabaseTable
 from feetrace.sources.parameterized import scan_parameterized
 from feetrace.sources.tables import Source, Tables, open_tables
-from feetrace.storage.paths import Folder
+from feetrace.sources.warehouse import scan_in_warehouse
+from feetrace.storage.paths import Folder, folder_name
 from feetrace.storage.scratch import output_folder
 from feetrace.storage.snapshots import ExtractStore, Snapshot
 
@@ -33,20 +35,22 @@ EXAMPLE_BINDINGS = (
 
 
 def _platform_a(tables: Tables, period: Period | None) -> DataFrame:
-    return platform_a_subscribers(tables["a_account"], tables["a_service"], period)
+    return platform_a_subscribers(tables.during("a_account", period), tables["a_service"], period)
 
 
 def _platform_b(tables: Tables, period: Period | None) -> DataFrame:
     dimensions = {name: tables[f"b_{name}"] for name in DIMENSIONS}
-    return platform_b_subscribers(tables["b_subscription"], dimensions, period)
+    return platform_b_subscribers(tables.during("b_subscription", period), dimensions, period)
 
 
 def _schedules(tables: Tables, _period: Period | None) -> DataFrame:
     return project_schedules(tables["a_sub_schedule"])
 
 
-def _attempts(tables: Tables, period: Period | None) -> DataFrame:
-    billable = attempts.billable_attempts(tables["billing_transactions"], period)
+def _attempts(tables: Tables, period: Period) -> DataFrame:
+    if (grouped := tables.grouped_attempts(period)) is not None:
+        return grouped
+    billable = attempts.billable_attempts(tables.during("billing_transactions", period), period)
     return attempts.attempts_per_user(billable)
 
 
@@ -126,3 +130,18 @@ def parameterized_extract(
         for n, binding in enumerate(bindings, start=1)
     )
     return reduce(DataFrame.unionByName, runs)
+
+
+def save_warehouse_extract(
+    spark: SparkSession,
+    warehouse: DatabaseTable,
+    extract: str,
+    countries: Sequence[str],
+    period: Period,
+    output: Folder | None = None,
+    refresh: bool = False,
+) -> DataFrame:
+    """Have the warehouse run a stored or inline extract, and save it per country and period."""
+    build = partial(scan_in_warehouse, spark, warehouse, extract, countries, period)
+    name = f"warehouse/{folder_name(extract)}"
+    return extract_store(spark, output).fetch(name, period, build, countries, refresh).rows

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_KEY, COUNTRY, SERVICE_KEY
 from feetrace.functions.dates import midnight
-from feetrace.operators.attempts import (
-    billable_attempts,
-    fill_identifiers,
-    weekly_attempts_per_user,
-)
-from feetrace.operators.report import active_per_service, attempt_histogram, join_service_members
-from feetrace.operators.rules import attach_rules
+from feetrace.operators.attempts import fill_identifiers, weekly_attempts_per_user
+from feetrace.operators.report import attempt_histogram, join_service_members, unmuted_histograms
 from feetrace.operators.subscribers import in_each_active_week
 from feetrace.periods import weeks_between
 from feetrace.plans.audit import Audit
@@ -44,11 +39,11 @@ def run_backfill(
     by = ["week_start"]
 
     subscribers = in_each_active_week(audit.scheduled_spans, weeks)
-    attempts = weekly_attempts_per_user(audit.transactions, audit.settings.history)
-    catalog = attach_rules(active_per_service(subscribers, by=by), audit.rules, [*by, *SERVICE_KEY])
+    history = audit.settings.history
+    attempts = weekly_attempts_per_user(audit.messages(history), history)
     histogram = attempt_histogram(subscribers, attempts, policy, by)
-    rows = join_service_members(catalog, histogram, by).select(
-        *by, *SERVICE_KEY, "attempts", "users", "active_users"
+    rows = unmuted_histograms(histogram, audit.rules, by).select(
+        *by, *SERVICE_KEY, F.explode("users_by_attempts").alias("attempts", "users"), "active_users"
     )
 
     root = output_folder(spark, output) / "history"
@@ -80,7 +75,7 @@ def late_rows_restatement(
     versions = ["users_first", "users_final"]
     on_time = F.col("loaded_at") < midnight(audit.week.end)
     attempts = (
-        fill_identifiers(billable_attempts(audit.transactions, audit.week))
+        fill_identifiers(audit.attempts)
         .groupBy(*ATTEMPT_KEY)
         .agg(F.count_if(on_time).alias("users_first"), F.count("*").alias("users_final"))
         .unpivot(list(ATTEMPT_KEY), versions, "version", "total_transactions")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_COUNTS, RULE_KEY, SERVICE_KEY, SUBSCRIPTION_KEY
 from feetrace.operators import report
@@ -71,7 +72,7 @@ def attempt_histogram(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The report's filled buckets before any rule is applied, and so with the muted services."""
-    return report.in_a_service(Audit(spark, source, settings).histogram)
+    return report.in_a_service(Audit(spark, source, settings).histogram).drop("subscriptions")
 
 
 def attempts_per_subscriber(
@@ -113,4 +114,4 @@ def platform_reconciliation(
 ) -> DataFrame:
     """Subscriptions, warehouse attempts and matched attempts per country and platform."""
     audit = Audit(spark, source, settings)
-    return reconcile_platforms(audit.subscribers, audit.attempts, audit.totals)
+    return reconcile_platforms(audit.totals.withColumn("subscriptions", F.lit(1)), audit.attempts)

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feetrace.columns import COUNTRY
 from feetrace.operators.reconciliation import reconcile_platforms
 from feetrace.operators.report import pivot_histogram, sort_services, wide_report
 from feetrace.periods import Period
@@ -26,8 +27,8 @@ from feetrace.plans.extracts import EXTRACTS, extract_store
 from feetrace.session import run_together
 from feetrace.settings import DEFAULTS, Policy, Settings
 from feetrace.sinks.all_countries import publish_report, publish_review_sheet
-from feetrace.sinks.country_files import read_report_csv, write_report_csv
-from feetrace.sources.tables import Source, open_tables
+from feetrace.sinks.country_files import read_report_csv, write_report_csv, write_workbook
+from feetrace.sources.tables import Source
 from feetrace.storage.paths import Folder, SharedPath
 from feetrace.storage.publishing import publish
 from feetrace.storage.scratch import output_folder, pin
@@ -59,17 +60,16 @@ def run_weekly_review(
     starting it again, and a rerun after a change to the rule sheet reads no other source.
     `refresh` takes all extracts anew, to bring in rows that reached the warehouse late.
     """
-    live = Audit(spark, open_tables(spark, source, verify=True), Settings(run_date, policy=policy))
+    live = Audit(spark, source, Settings(run_date, policy=policy))
     week, root = live.week, output_folder(spark, output)
     store = extract_store(spark, root)
     reused = [] if refresh else store.finished(EXTRACTS, week, live.countries)
 
     audit = live.on_saved_extracts(store, refresh)
-    stages = (audit.catalog, audit.histogram)
-    catalog, histogram = run_together(spark, [partial(pin, stage) for stage in stages])
-    report = pivot_histogram(catalog, histogram)
+    histogram = pin(audit.histogram)
+    report = pivot_histogram(histogram, audit.rules)
     credited = histogram.withColumn("total_transactions", F.col("attempts") * F.col("users"))
-    totals = reconcile_platforms(audit.subscribers, audit.attempt_groups, credited)
+    totals = reconcile_platforms(credited, audit.attempt_groups)
 
     deliveries = {
         "report": partial(publish_report, report, root / "report", week),
@@ -116,6 +116,17 @@ def review_sheet_publish(
     return publish_review_sheet(report, output_folder(spark, output) / "sheet", settings.week)
 
 
+def review_workbook(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder | None = None
+) -> DataFrame:
+    """Write the analysts' workbook, a CSV sheet for each country, and return the sheets' rows."""
+    report = _report(spark, source, settings)
+    folder = write_workbook(report, output_folder(spark, output) / "workbook", settings.week)
+    return read_report_csv(folder).select(
+        COUNTRY, (F.col("record_no") + 1).alias("row_no"), "cells"
+    )
+
+
 def _report(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     audit = Audit(spark, source, settings)
-    return pivot_histogram(audit.catalog, audit.histogram)
+    return pivot_histogram(audit.histogram, audit.rules)

@@ -42,11 +42,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
-def jvm_time_zone(spark: SparkSession) -> str:
-    """The id of Java's default time zone, which is not the session's. UTC is 'Z'."""
-    return spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 

@@ -14,9 +14,6 @@ from feetrace.periods import Period
 from feetrace.storage.paths import SharedPath
 from feetrace.storage.publishing import publish
 
-# How column names are spelled in headings. DNs are delivery notifications.
-HEADING_SPELLINGS = {"_": " ", " dns": " DNs"}
-
 
 def publish_report(report: DataFrame, root: SharedPath, period: Period) -> DataFrame:
     """Publish the layout for querying, with one row per service and bucket."""
@@ -32,9 +29,6 @@ def publish_review_sheet(report: DataFrame, root: SharedPath, period: Period) ->
 
 def heading(column: str) -> str:
     """A column's name for people. Service columns keep theirs, which analysts filter by."""
-    if column in SERVICE_KEY:
-        return column
-    text = column.capitalize()
-    for written, shown in HEADING_SPELLINGS.items():
-        text = text.replace(written, shown)
-    return text
+    # DNs are delivery notifications.
+    readable = column.capitalize().replace("_", " ").replace(" dns", " DNs")
+    return column if column in SERVICE_KEY else readable

@@ -6,34 +6,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, SERVICE_FIELDS
+from feetrace.functions.arrays import array_sum
 from feetrace.periods import Period
+from feetrace.sinks.all_countries import heading
 from feetrace.sources.csv_format import READ_OPTIONS
 from feetrace.storage.paths import SharedPath, folder_name, folder_name_of
-from feetrace.storage.publishing import new_draft, put_in_place
+from feetrace.storage.publishing import new_draft, published_copy, put_in_place
+
+BUCKETS_TITLE = "# of users with a given number of transactions this week"
 
 _INDEX_FILE = "_index.json"
 
 
 def write_report_csv(report: DataFrame, root: SharedPath, period: Period) -> SharedPath:
-    """Write `root/<period>/<country>.csv`, in place of that period's earlier files.
+    """Write `root/<period>/<country>.csv`, in place of that period's earlier files."""
+    names = [*SERVICE_FIELDS, "active_users", *report.schema["payload"].dataType.names]
+    values = F.array(*_texts(*SERVICE_FIELDS, "active_users"), "payload.*")
+    header = _cells(F.lit(names), F.col("buckets"))
+    return _write_files(report, [header], _cells(values, F.col("bucket_users")), root, period)
+
+
+def write_workbook(report: DataFrame, root: SharedPath, period: Period) -> SharedPath:
+    """Like `write_report_csv`, in the analysts' layout: readable headers, bucket 0 set apart."""
+    shown = [name for name in SERVICE_FIELDS if name != "frequency"]
+    buckets, users = (F.slice(name, 2, F.size(name)) for name in ("buckets", "bucket_users"))
+    figures = {
+        "active_users": F.col("active_users"),
+        "users_without_transactions": F.col("bucket_users")[0],
+        "users_with_transactions": array_sum(users),
+    }
+    names = [*shown, *report.schema["payload"].dataType.names, *figures]
+    header = _cells(F.lit(list(map(heading, names))), buckets)
+    title = F.transform(header, lambda _, at: F.when(at == len(names), BUCKETS_TITLE).otherwise(""))
+    values = F.array(*shown, "payload.*", *(figure.cast("string") for figure in figures.values()))
+    return _write_files(report, [title, header], _cells(values, users), root, period)
+
+
+def _write_files(
+    report: DataFrame, headers: list[Column], cells: Column, root: SharedPath, period: Period
+) -> SharedPath:
+    """Give each country a file with its `headers` and then the `cells` of each of its services.
 
     Spark's CSV writer wants the same columns in every file. To write all countries in one job,
     the records are built as lines of text. A file holds a line per service, not per subscriber.
     """
     draft = new_draft(root)
-    names = [*SERVICE_FIELDS, "active_users", *report.schema["payload"].dataType.names]
     countries = report.select(COUNTRY, "buckets").distinct()
-    headers = countries.select(COUNTRY, _line(F.lit(names), "buckets"))
-    counted = (F.col(name).cast("string") for name in (*SERVICE_FIELDS, "active_users"))
-    services = report.select(
-        COUNTRY, *SERVICE_FIELDS, _line(F.array(*counted, "payload.*"), "bucket_users")
+    tops = countries.select(
+        COUNTRY, F.posexplode(F.array(*map(_line, headers))).alias("top", "line")
     )
     # A header has null service columns, which sort first.
     (
-        services.unionByName(headers, allowMissingColumns=True)
+        report.select(COUNTRY, *SERVICE_FIELDS, _line(cells).alias("line"))
+        .unionByName(tops, allowMissingColumns=True)
         .withColumn("file", folder_name_of(F.col(COUNTRY)))
         .repartition("file")
-        .sortWithinPartitions("file", *SERVICE_FIELDS)
+        .sortWithinPartitions("file", *SERVICE_FIELDS, "top")
         .select("file", "line")
         .write.partitionBy("file")
         .option("maxRecordsPerFile", 0)
@@ -41,18 +69,19 @@ def write_report_csv(report: DataFrame, root: SharedPath, period: Period) -> Sha
     )
 
     index = {}
-    for country, buckets in countries.select(COUNTRY, F.size("buckets")).collect():
+    for country, columns in countries.select(COUNTRY, F.size(headers[0])).collect():
         stem = folder_name(country)
         written = draft / "lines" / f"file={stem}"
         (part,) = written.children()
         (written / part).move_to(draft / "files" / f"{stem}.csv")
-        index[f"{stem}.csv"] = {COUNTRY: country, "columns": len(names) + buckets}
+        index[f"{stem}.csv"] = {COUNTRY: country, "columns": columns}
     (draft / "files" / _INDEX_FILE).write_json(index)
     return put_in_place(draft / "files", root, period.label)
 
 
 def read_report_csv(folder: SharedPath) -> DataFrame:
     """The records of a period's files as `cells`, numbered per country; the header is record 0."""
+    folder = published_copy(folder)
     index = (folder / _INDEX_FILE).read_json()
     widest = max((entry["columns"] for entry in index.values()), default=1)
     records = (
@@ -76,12 +105,19 @@ def read_report_csv(folder: SharedPath) -> DataFrame:
     )
 
 
-def _line(texts: Column, numbers: str) -> Column:
-    """One CSV record, from an array of text cells and an array of numbers."""
+def _texts(*names: str) -> list[Column]:
+    return [F.col(name).cast("string") for name in names]
+
+
+def _cells(texts: Column, numbers: Column) -> Column:
+    return F.concat(texts, numbers.cast("array<string>"))
+
+
+def _line(cells: Column) -> Column:
+    """An array of cells as one CSV record."""
 
     def quoted(cell: Column) -> Column:
         escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(cell.rlike(r'[",\r\n]|\A\z|\A\s|\s\z'), escaped).otherwise(cell)
 
-    cells = F.concat(F.transform(texts, quoted), F.col(numbers).cast("array<string>"))
-    return F.array_join(cells, ",").alias("line")
+    return F.array_join(F.transform(cells, quoted), ",")

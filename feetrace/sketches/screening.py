@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, SUBSCRIPTION_KEY
 from feetrace.operators.attempts import billable_attempts
-from feetrace.operators.skew import lookup
+from feetrace.operators.linking import is_placeholder
+from feetrace.operators.skew import Salt, lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
@@ -23,9 +24,12 @@ def approx_unbilled_screen(
     not fit into one executor.
     """
     audit = Audit(spark, source, settings)
-    fingerprint = F.xxhash64(COUNTRY, "msisdn").alias("fingerprint")
-    attempts = billable_attempts(audit.transactions, audit.week, having=[COUNTRY, "msisdn"])
-    subscribers = audit.subscribers.where(F.col("msisdn").isNotNull()).select("*", fingerprint)
-    tried = attempts.select(fingerprint).distinct()
-    untouched = lookup(subscribers, tried, ["fingerprint"], "left_anti")
+    marks = [
+        F.xxhash64(COUNTRY, "msisdn").alias("fingerprint"),
+        is_placeholder("msisdn").alias("hidden"),
+    ]
+    attempts = billable_attempts(audit.attempts, having=[COUNTRY, "msisdn"])
+    subscribers = audit.subscribers.where(F.col("msisdn").isNotNull()).select("*", *marks)
+    tried, salt = attempts.select(*marks).distinct(), Salt(F.col("hidden"), ["accountid"])
+    untouched = lookup(subscribers, tried, ["fingerprint", "hidden"], "left_anti", salt)
     return untouched.select(*SUBSCRIPTION_KEY, "msisdn", "gateway", "operator_code")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, MAXIMUM, MINIMUM, RULE_KEY
 from feetrace.operators.rules import PATTERN, prepare_rules
-from feetrace.sources.csv_format import READ_OPTIONS
 from feetrace.sources.tables import FAIL_ON_BAD_FILES, SourceError, require_columns
 
 # Columns that stand next to the payload in a report.
@@ -29,6 +28,10 @@ RESERVED_NAMES = frozenset(
     }
 )
 
+# A CSV cell: quoted, with its own quotes doubled, or else anything up to a comma or a line's end.
+_CELL = r'''(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'''
+_RECORD = rf"\G{_CELL}(?:,{_CELL})*+[\r\n]++"
+
 
 def read_rules(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     """The sheet as a `rule_sheet` table, numbered in `rule_order` from 1.
@@ -36,17 +39,53 @@ def read_rules(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     Every cell stays text as it was typed, except that blank keys become '*' and other blank
     cells '?'. Columns beyond the keys and the two thresholds are carried into the reports.
 
-    The order of the rows decides ties between rules, and only a single file has one. A file whose
-    cells may span lines is never split, so its rows are numbered as they are read.
+    The order of the rows decides ties between rules, and only a single file has one. A record
+    with more or fewer cells than the header is an error, and so is a quote that never closes.
     """
-    sheet = spark.read.options(**READ_OPTIONS, **FAIL_ON_BAD_FILES).csv(os.fspath(path))
-    if len(sheet.inputFiles()) != 1:
-        raise SourceError(f"the rule sheet {path} must be a single file")
+    sheet = _read_records(spark, os.fspath(path))
     require_columns(sheet.columns, [COUNTRY, *RULE_KEY, MINIMUM, MAXIMUM], f"the rule sheet {path}")
-    clashes = [name for name in sheet.columns if name.lower() in RESERVED_NAMES]
+    clashes = [name for name in sheet.columns[1:] if name.lower() in RESERVED_NAMES]
     if clashes:
         raise SourceError(f"the rule sheet {path} may not have columns named {', '.join(clashes)}")
 
-    rules = prepare_rules(sheet.withColumn("rule_order", F.monotonically_increasing_id() + 1))
+    rules = prepare_rules(sheet)
     keys = (F.col(cell).alias(key) for key, cell in PATTERN.items())
     return rules.select("rule_order", COUNTRY, *keys, "payload.*")
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file's records under its header, after their `rule_order`.
+
+    Spark's CSV reader would change a CRLF within a cell, and drop surplus cells without a word.
+    """
+    file = spark.read.options(**FAIL_ON_BAD_FILES).text(path, wholetext=True)
+    if len(file.inputFiles()) != 1:
+        raise SourceError(f"the rule sheet {path} must be a single file")
+    text = F.concat(F.regexp_replace("value", r"\A[\uFEFF\r\n]+", ""), F.lit("\n"))
+    lines = file.select(
+        text.alias("text"), F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("all")
+    )
+    is_whole = F.length(F.concat_ws("", "all")) == F.length("text")
+    ended_by_comma = F.regexp_replace("line", r"[\r\n]++\z", ",")
+    cells = F.regexp_extract_all(ended_by_comma, F.lit(rf"\G({_CELL}),"), 1)
+    records = (
+        lines.select(is_whole.alias("is_whole"), "all")
+        .select("is_whole", F.posexplode("all").alias("number", "line"))
+        .select("is_whole", "number", F.transform(cells, _unquoted).alias("cells"))
+    )
+    header = records.where(F.col("number") == 0).first()
+    if not header or not header.is_whole:
+        raise SourceError(f"the rule sheet {path} has a misplaced quote")
+    if ragged := records.where(F.size("cells") != len(header.cells)).first():
+        raise SourceError(f"record {ragged.number} of {path} has {len(ragged.cells)} cells")
+    named = (
+        F.col("cells")[n].alias(name or f"column_{n + 1}") for n, name in enumerate(header.cells)
+    )
+    return records.where("number > 0").select(
+        F.col("number").cast("long").alias("rule_order"), *named
+    )
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)

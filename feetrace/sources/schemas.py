@@ -83,6 +83,26 @@ SCHEMAS = {
     "b_scenario_service": _table(id=_ID, service_name=_TEXT),
     "b_product_distribution": _table(id=_ID, product_id=_ID, product_identifier_2=_TEXT),
     "b_product": _table(id=_ID, product_identifier_1=_TEXT),
+    # Each platform's log of statuses, platform A's in UTC+8, and the terms of its billing runs.
+    "a_account_history": _table(
+        change_id=_ID, country_code=_TEXT, accountid=_ID, changed_at=_TIME, status=_TEXT
+    ),
+    "b_subscription_history": _table(
+        change_id=_ID, subscription_id=_ID, changed_at=_TIME, status=_TEXT
+    ),
+    "a_schedule_history": _table(
+        change_id=_ID,
+        country_code=_TEXT,
+        serviceid=_ID,
+        operator_code=_TEXT,
+        effective_at=_TIME,
+        billing_days=_TEXT,
+        price=_MONEY,
+    ),
+    # Money paid back, by a refund message or by hand.
+    "refund_ledger": _table(
+        entry_id=_ID, booked_at=_TIME, refund_trx_id=_ID, charge_trx_id=_ID, payout=_MONEY
+    ),
     # Kept by hand by the analysts.
     "rule_sheet": _table(
         rule_order=_ID,

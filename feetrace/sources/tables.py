@@ -5,17 +5,22 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 from functools import cache, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feetrace.periods import Period
 from feetrace.sources.schemas import SCHEMAS
+from feetrace.storage.paths import SharedPath
 
 # A file that is skipped would make its subscribers look unbilled, whatever the cluster prefers.
 FAIL_ON_BAD_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # By default a file stream passes over files that are a week older than its newest.
 READ_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# Of a table with many files, so many have their columns checked.
+_FILES_LOOKED_INTO = 8
 
 
 class SourceError(ValueError):
@@ -35,18 +40,20 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     return rows.select([F.col(each.name).cast(each.dataType).alias(each.name) for each in schema])
 
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType, verify: bool = False
-) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet files with a declared schema.
 
     Spark reads a declared column that the files lack as nulls, and a folder without files as an
-    empty table. `verify` spends one small job on a file's footer to make both an error.
+    empty table. Either would make subscribers look unbilled, so here both are errors.
     """
-    if verify:
-        stored = spark.read.options(**FAIL_ON_BAD_FILES).parquet(path)
-        require_columns(stored.columns, schema.names, path)
-    return spark.read.options(**FAIL_ON_BAD_FILES).schema(schema).parquet(path)
+    rows = spark.read.options(**FAIL_ON_BAD_FILES).schema(schema).parquet(path)
+    files = rows._jdf.inputFiles()
+    if not len(files):
+        raise SourceError(f"{path} holds no files")
+    for number in range(min(len(files), _FILES_LOOKED_INTO)):
+        stored = SharedPath(spark, unquote(files[number])).parquet_columns()
+        require_columns(map(str.lower, stored), schema.names, path)
+    return rows
 
 
 class Tables:
@@ -62,6 +69,17 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def during(self, name: str, period: Period | None) -> DataFrame:
+        """At least the messages of `period`, or the subscriptions that were active throughout it.
+
+        Spark hands its filters to files by itself. Databases need to be told the period.
+        """
+        return self[name]
+
+    def grouped_attempts(self, period: Period) -> DataFrame | None:
+        """The attempt groups of `period`, if the source can count them where the messages lie."""
+        return None
+
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables, with some taken from elsewhere, such as a database or a CSV file."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
@@ -70,12 +88,12 @@ class Tables:
 Source = str | os.PathLike | Tables
 
 
-def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Tables:
+def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of `source`: a folder with a NAME.parquet for each, or a ready `Tables`."""
     if isinstance(source, Tables):
         return source
-    return Tables(partial(_read_table, spark, os.fspath(source), verify))
+    return Tables(partial(_read_table, spark, os.fspath(source)))
 
 
-def _read_table(spark: SparkSession, folder: str, verify: bool, name: str) -> DataFrame:
-    return read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name], verify)
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name])

@@ -146,4 +146,36 @@ def messy_tables(seed):
             country_code=[*COUNTRIES, None],
             line=lambda: pick([report_line()] * 20 + ["", "b\t", None]),
         ),
+        "a_account_history": 2 * table(
+            "change_id",
+            3000,
+            country_code=[*COUNTRIES, None],
+            accountid=[*range(1, 150), None],
+            changed_at=lambda: pick([LONG_AGO, moment(), moment(), moment()]),
+            status=["A", "A", "A", "I", "A ", None],
+        ),
+        "b_subscription_history": table(
+            "change_id",
+            400,
+            subscription_id=[*range(1, 80), *[7] * 40, 999, None],
+            changed_at=moment,
+            status=["active", "active", "active", "inactive", "Active", None],
+        ),
+        "a_schedule_history": table(
+            "change_id",
+            300,
+            country_code=[*COUNTRIES, None],
+            serviceid=[1, 1, 2, None],
+            operator_code=OPERATORS,
+            effective_at=moment,
+            billing_days=["1", "1", "1,3", "", None],
+            price=TARIFFS,
+        ),
+        "refund_ledger": table(
+            "entry_id",
+            6000,
+            refund_trx_id=lambda: pick([None, pick(loads)["trx_id"], pick(loads)["trx_id"]]),
+            charge_trx_id=[*range(2600), None],
+            payout=TARIFFS,
+        ),
     }

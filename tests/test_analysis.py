@@ -8,6 +8,7 @@ from feetrace.analysis.charges import billed_after_cancellation, double_charges
 from feetrace.analysis.expectations import expectation_breaches, missed_revenue
 from feetrace.analysis.identities import subscriber_identity_clusters
 from feetrace.analysis.lifecycle import time_to_first_attempt
+from feetrace.analysis.linkage import rerouted_attempts
 from feetrace.analysis.retries import retry_chains
 from feetrace.analysis.traffic import volume_drops
 from feetrace.analysis.triage import recoverable_revenue, unbilled_root_causes
@@ -75,14 +76,52 @@ def test_each_unbilled_subscriber_gets_the_first_cause_that_applies(spark, table
     ]
 
 
+def test_anothers_attempts_on_the_same_phone_hide_no_cause(spark, tables):
+    folder = tables(
+        a_account=[
+            account(1),
+            account(2, alt_platform=1, moperator="DOWN"),
+            account(3, mphone=101, moperator="NO DAYS"),
+            account(4, mphone=int(HIDDEN_PHONE)),
+            account(5, mphone=102),
+        ],
+        b_subscription=[subscription(1, tracking_id="Unknown")],
+        a_sub_schedule=[schedule(1, telco="OP,DOWN"), schedule(2, telco="NO DAYS", frequency="")],
+        billing_transactions=[message(), message(msisdn="+102")],
+    )
+    assert values(unbilled_root_causes(spark, folder), "cause", "operator_code") == [
+        ("no_phone", "OP"),
+        ("no_schedule", "NO DAYS"),
+        ("phone_was_tried", "OP"),
+        ("silent_connection", "DOWN"),
+    ]
+
+
+def test_strangers_traffic_is_set_apart_from_rerouted_attempts(spark, tables):
+    folder = tables(
+        b_subscription=[subscription(1, tracking_id="Unknown"), subscription(2, tracking_id="t")],
+        billing_transactions=[
+            *messages(9, gateway="SPARE"),
+            message(gateway="SPARE", tracking_id="t"),
+        ],
+    )
+    found = values(rerouted_attempts(spark, folder), "by_placeholder", "total_transactions")
+    assert found == [(False, 1), (True, 9)]
+
+
 def test_missed_fees_are_worth_what_their_connection_delivers(spark, tables):
     folder = tables(
         a_account=[account(1, mphone=1), account(2, mphone=2, servicegroup="GR_IDLE")],
         a_sub_schedule=[schedule(1)],
-        billing_transactions=[*messages(20), *messages(20, gateway="POOR", dnstatus="Failed")],
+        billing_transactions=[
+            *messages(20),
+            *messages(20, gateway="POOR", dnstatus="Failed"),
+            *messages(99, msisdn=HIDDEN_PHONE, dnstatus="Failed"),
+        ],
     )
     worth = values(recoverable_revenue(spark, folder), "gateway", "recoverable_amount")
-    assert worth == [("GW", 6 * 0.75), ("IDLE", 6 * 0.5)]
+    assert worth == [("GW", Decimal("4.50")), ("IDLE", Decimal("3.00"))]
+    assert isinstance(worth[0][1], Decimal)
 
 
 def test_a_double_charge_follows_within_a_minute_and_a_reload_is_none(spark, tables):

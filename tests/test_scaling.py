@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feetrace.analysis.coverage import billing_coverage
+from feetrace.catalog import QUERIES
 from feetrace.operators.components import component_roots
 from feetrace.operators.ordered import adjacent_pairs, in_blocks, running
 from feetrace.operators.report import attempt_histogram
@@ -153,3 +154,36 @@ def test_filters_and_columns_reach_the_scans(spark, messy, configure):
     one_country = drill_down_selector(spark, messy, selector={})
     for table in ("billing_transactions", "a_account"):
         assert "EqualTo(country_code,MY)" in scan_of(table, one_country)
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("weekly_review", 1),
+        ("weekly_review_csv", 1),
+        ("weekly_review_backfill", 1),
+        ("platform_reconciliation", 2),
+        ("unbilled_root_causes", 1),
+        ("recoverable_revenue", 2),
+    ],
+)
+def test_subscribers_are_read_once_and_no_step_has_a_slow_join(
+    spark, messy, monkeypatch, name, scans
+):
+    """`scans` is how often the warehouse is read. Steps that are pinned or written count too."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write(rows)))
+    frames.append(QUERIES[name](spark, messy))
+    plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in frames)
+
+    def scans_with(column):
+        return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plans))
+
+    assert (
+        scans_with("alt_platform"),
+        scans_with("operator_id"),
+        scans_with("ts"),
+    ) == (1, 1, scans)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)

@@ -2,25 +2,25 @@
 
 import csv
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.functions import spark_partition_id
 
-from feetrace.config import read_config
+from feetrace.catalog import QUERIES
+from feetrace.config import Config, read_config
 from feetrace.periods import Period
-from feetrace.plans.extracts import attempts_per_user
+from feetrace.plans.audit import Audit
+from feetrace.plans.extracts import attempts_per_user, save_warehouse_extract
 from feetrace.plans.stages import attempts_per_subscriber
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.csv_format import WRITE_OPTIONS
-from feetrace.sources.databases import (
-    Database,
-    read_active_subscriptions,
-    scan_jdbc,
-    scan_jdbc_by_time,
-)
+from feetrace.sources.databases import Database, DatabaseTable, read_active_subscriptions, scan_jdbc
+from feetrace.sources.dialects import dialect_of
 from feetrace.sources.exports import ExportLanding
 from feetrace.sources.parameterized import scan_parameterized
 from feetrace.sources.rule_sheet import read_rules
@@ -53,8 +53,7 @@ class TestRuleSheet:
         path = write_sheet(tmp_path / "rules.csv", rows, line_end=line_end, encoding=encoding)
         rules = read_rules(spark, path)
 
-        as_read = [note.replace(line_end, "\n") for note in notes]
-        assert values(rules, "rule_order", "notes") == list(enumerate([*as_read, "?"], start=1))
+        assert values(rules, "rule_order", "notes") == list(enumerate([*notes, "?"], start=1))
         assert set(values(rules, "country_code", "gateway")) == {("NA", "*"), ("*", "*")}
 
     @pytest.mark.parametrize(
@@ -69,6 +68,16 @@ class TestRuleSheet:
         with pytest.raises(SourceError, match=complaint):
             read_rules(spark, write_sheet(tmp_path / "rules.csv", [], header))
 
+    @pytest.mark.parametrize(
+        "record, complaint",
+        [("GR,,,,,,,a,b", "9 cells"), ("GR,,", "3 cells"), ('GR,,,,,,,"open', "misplaced quote")],
+    )
+    def test_a_broken_record_is_refused(self, spark, tmp_path, record, complaint):
+        path = write_sheet(tmp_path / "rules.csv", [["GR"] * 8])
+        path.write_bytes(path.read_bytes() + record.encode())
+        with pytest.raises(SourceError, match=complaint):
+            read_rules(spark, path)
+
     def test_several_files_have_no_order_and_are_refused(self, spark, tmp_path):
         write_sheet(tmp_path / "one.csv", [])
         write_sheet(tmp_path / "two.csv", [])
@@ -76,6 +85,39 @@ class TestRuleSheet:
             read_rules(spark, tmp_path)
 
 
+class TestBrokenSources:
+    @pytest.mark.parametrize(
+        "name, table, column",
+        [
+            ("platform_a_extract", "a_account", "status"),
+            ("platform_b_extract", "b_operator", "country_code"),
+            ("schedule_extract", "a_sub_schedule", "price"),
+            ("attempts_per_user", "billing_transactions", "tariff"),
+            ("weekly_review_csv", "billing_transactions", "tariff"),
+            ("review_sheet_publish", "billing_transactions", "ts"),
+            ("weekly_review_backfill", "billing_transactions", "tariff"),
+        ],
+    )
+    def test_nothing_is_written_when_a_column_is_missing(
+        self, spark, tables, tmp_path, name, table, column
+    ):
+        folder = tables(a_account=[account(1)], billing_transactions=[message()])
+        file = f"{folder}/{table}.parquet"
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+        with pytest.raises(SourceError, match=column):
+            QUERIES[name](spark, folder, output=tmp_path)
+        assert not list(tmp_path.iterdir())
+
+    def test_a_rerun_on_the_repaired_source_is_right(self, spark, tables, tmp_path):
+        (tmp_path / "broken" / "billing_transactions.parquet").mkdir(parents=True)
+        with pytest.raises(SourceError, match="no files"):
+            attempts_per_user(spark, tmp_path / "broken", output=tmp_path)
+        repaired = attempts_per_user(
+            spark, tables(billing_transactions=[message()]), output=tmp_path
+        )
+        assert values(repaired, "total_transactions") == [1]
+
+
 class TestShards:
     @pytest.fixture
     def shards(self, spark, tmp_path):
@@ -125,33 +167,86 @@ class TestDatabases:
             rows = read_active_subscriptions(spark, database, DEFAULTS.week, bounds=bounds)
             assert bag(rows.collect()) == expected
             assert f"numPartitions={slices}" in executed_plan(rows)
-            assert "LessThan(CREATE_DATE_TIME" in executed_plan(rows)
 
-    def test_times_do_not_move_with_the_zone_of_the_jvm(self, spark, url):
+    @pytest.fixture
+    def in_new_york(self, spark):
+        """Moves the JVM out of UTC when it is called."""
+        zones = spark._jvm.java.util.TimeZone
+        usual = zones.getDefault()
+        yield lambda: zones.setDefault(zones.getTimeZone("America/New_York"))
+        zones.setDefault(usual)
+
+    def warehouse(self, rows, url):
+        """`rows` in a database, with text that it can group."""
+        self.load(rows, url, "loaded")
+        columns = ", ".join(
+            f"CAST({name} AS VARCHAR(2000)) AS {name}" if kind == "string" else name
+            for name, kind in rows.dtypes
+        )
+        return DatabaseTable(Database(url, slices=3), f"(SELECT {columns} FROM loaded) sent")
+
+    def test_the_database_picks_the_period_in_any_zone_of_the_jvm(self, spark, url, in_new_york):
         stored = [
             subscription(1, status="inactive", update_date_time=NEXT_MONDAY),
             subscription(2, create_date_time=MONDAY),
         ]
         self.load(frame(spark, "b_subscription", stored), url, "b_subscription")
-        zones = spark._jvm.java.util.TimeZone
-        usual = zones.getDefault()
-        zones.setDefault(zones.getTimeZone("America/New_York"))
-        try:
-            rows = read_active_subscriptions(spark, Database(url), DEFAULTS.week)
+        in_new_york()
+        table = DatabaseTable(Database(url), "b_subscription")
+        fetched = table.read(spark, "b_subscription", DEFAULTS.week)
+        for rows in (fetched, read_active_subscriptions(spark, Database(url), DEFAULTS.week)):
             assert values(rows, "subscription_id", "update_date_time") == [(1, NEXT_MONDAY)]
-        finally:
-            zones.setDefault(usual)
+
+    def test_the_warehouse_counts_the_attempts_itself(self, spark, url, messy, in_new_york):
+        padded = [message(service_identifier2=text) for text in ("", " ", "QUIZ ")]
+        padded = frame(spark, "billing_transactions", [*padded, message(country_code="GR ")])
+        sent = open_tables(spark, messy)["billing_transactions"].union(padded)
+        source = Config({"billing_transactions": self.warehouse(sent, url)}).tables(spark)
+        in_new_york()
+        groups = Audit(spark, source).attempt_groups
+        expected = Audit(spark, Config().tables(spark, billing_transactions=sent)).attempt_groups
+        assert groups.dtypes == expected.dtypes and bag(groups.collect()) == bag(expected.collect())
+        assert "Aggregate" not in executed_plan(groups)
+
+    def test_an_inline_extract_runs_in_the_warehouse_and_is_saved(self, spark, url, tmp_path):
+        hostile = "GR' OR 'x'='x' -- :country\\"
+        sent = [message(), message(), message(country_code=hostile)]
+        warehouse = self.warehouse(frame(spark, "billing_transactions", sent), url)
+        run = partial(
+            save_warehouse_extract, spark, warehouse, period=DEFAULTS.week, output=tmp_path
+        )
+
+        text = "SELECT COUNT(*) AS n FROM {billing_transactions} WHERE country_code = :country"
+        assert values(
+            run(text, ["GR", hostile, "GR"]), "country_code", "n"
+        ) == [("GR", 2), (hostile, 1)]
+        assert run(text, []).collect() == []
+        assert list(tmp_path.glob(f"extracts/warehouse/*/{DEFAULTS.week.label}/data/*/part=GR"))
+        with pytest.raises(Exception, match="NOWHERE"):
+            run("SELECT * FROM nowhere", ["GR"])
+
+    def test_values_are_bound_only_where_sql_has_them(self):
+        text, value = "exact(a) = exact(:b) AND ':b' = c::text -- :d", {"b": "\\'"}
+        assert dialect_of("jdbc:mysql://host/").bind(text, value) == (
+            "HEX(a) = HEX(('\\\\''')) AND ':b' = c::text -- :d"
+        )
+        assert "\\" not in dialect_of("jdbc:postgresql://host/").bind(text, value)
+        with pytest.raises(ValueError, match=":b"):
+            dialect_of("jdbc:derby:").bind(text, {})
 
     def test_rows_without_a_slicing_value_are_kept(self, spark, url):
         rows = [subscription(n, gateway_id=n or None) for n in range(20)]
         self.load(frame(spark, "b_subscription", rows), url, "b_subscription")
         assert scan_jdbc(spark, Database(url), "b_subscription", "gateway_id").count() == 20
 
-    def test_time_slices_share_the_week_and_lose_nothing_around_it(self, spark, url):
-        times = [None, *(MONDAY + day * DAY for day in range(-1, 8))]
-        self.load(frame(spark, "billing_transactions", [message(ts) for ts in times]), url, "sent")
-        rows = scan_jdbc_by_time(spark, Database(url, slices=7), "sent", "ts", DEFAULTS.week)
-        assert values(rows.groupBy(spark_partition_id()).count(), "count") == [1, 1, 1, 1, 1, 2, 3]
+    def test_the_warehouse_is_sliced_evenly_for_a_week_and_for_all_time(self, spark, url):
+        times = [None, *(MONDAY + day * DAY for day in range(-20, 9))]
+        warehouse = self.warehouse(
+            frame(spark, "billing_transactions", list(map(message, times))), url
+        )
+        for period, sizes in ((DEFAULTS.week, [2, 2, 3]), (None, [9, 10, 11])):
+            rows = warehouse.read(spark, "billing_transactions", period)
+            assert values(rows.groupBy(spark_partition_id()).count(), "count") == sizes
 
     def test_an_audit_can_run_straight_from_databases(self, spark, url, tables, tmp_path):
         for shard, status in (("grdb", "A"), ("bedb", "A "), ("mydb", "A")):
@@ -169,12 +264,12 @@ class TestDatabases:
         )
         config = read_config(tmp_path / "audit.toml")
         rules = [rule(n, country_code=country) for n, country in enumerate(["GR", "BE", "MY"])]
-        source = config.tables(spark, DEFAULTS.week, open_tables(spark, tables(rule_sheet=rules)))
+        source = config.tables(spark, open_tables(spark, tables(rule_sheet=rules)))
 
         totals = attempts_per_subscriber(spark, source, Settings(policy=config.policy))
         assert values(totals, "country_code", "total_transactions") == [("GR", 1)]
         with pytest.raises(SourceError, match="rule_sheet"):
-            config.tables(spark, DEFAULTS.week)["rule_sheet"]
+            config.tables(spark)["rule_sheet"]
 
     def test_a_failed_read_is_an_error(self, spark, url):
         with pytest.raises(Exception, match="B_SUBSCRIPTION"):
@@ -212,6 +307,12 @@ class TestParameterizedExtracts:
         assert values(scan_parameterized(spark, folder, text, hostile, below=9), "accountid") == [2]
         assert values(scan_parameterized(spark, folder, text, "GR", below=3), "accountid") == [1]
 
+    def test_braces_that_name_no_table_are_part_of_the_query(self, spark, tables):
+        folder = tables(billing_transactions=[message(msisdn="1" * 13), message()])
+        text = "SELECT '{x}}' AS kept FROM {billing_transactions} WHERE msisdn RLIKE '^[0-9]{13}$'"
+        assert values(scan_parameterized(spark, folder, text), "kept") == ["{x}}"]
+        assert values(scan_parameterized(spark, folder, "SELECT '{' AS kept"), "kept") == ["{"]
+
     def test_a_missing_parameter_is_an_error(self, spark, messy):
         period = Period(date(2024, 1, 1), date(2024, 1, 2))
         with pytest.raises(AnalysisException, match="country"):

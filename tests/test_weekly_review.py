@@ -1,7 +1,7 @@
 """The weekly job from end to end: what it publishes, and how it reruns, resumes and fails."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -190,3 +190,91 @@ def test_a_backfill_replaces_only_its_own_weeks(spark, tables, tmp_path):
 
     assert run_backfill(spark, second, second, tables(), tmp_path).isEmpty()
     assert history() == [(first, 0), (third, 0)]
+
+
+def test_a_report_of_four_countries_worked_out_by_hand(spark, tables):
+    later, second = datetime(2023, 6, 1), {
+        "servicegroup": "XX_GW1",
+        "moperator": "OP1",
+        "shortcode": 3001,
+    }
+    my, be, iq = ({"country_code": code} for code in ("MY", "BE", "IQ"))
+
+    def sent(how_many, country, phone, keyword, platform, **others):
+        sender = {"msisdn": phone, "service_identifier2": keyword, "platform": platform}
+        return messages(how_many, country_code=country, **sender, **others)
+
+    keywords = [
+        ("MY", 1, "ON KW0"),
+        ("MY", 2, "KW2"),
+        ("BE", 1, "ON KW0"),
+        ("IQ", 1, "KW1"),
+        ("GR", 1, "KW0"),
+    ]
+    folder = tables(
+        a_service=[dict(zip(["country_code", "serviceid", "smskeyword"], row)) for row in keywords],
+        a_account=[
+            account(1, mphone=601, **my),
+            account(2, mphone=602, **my),
+            account(5, mphone=605, moperator="OP1", serviceid=2, shortcode=3002, **my),
+            account(6, mphone=606, moperator=None, **my),
+            account(7, mphone=321, **be),
+            account(8, mphone=961, **second, **iq),
+            account(9, mphone=301, moperator="OP2"),
+        ],
+        b_operator=[{"id": 1, "fqn": "OP1", **my}],
+        b_gateway=[{"id": 1, "code": "gw1"}],
+        b_subscription=[subscription(n, msisdn=f"60{n}", tracking_id=f"T{n}") for n in (3, 4)],
+        a_sub_schedule=[
+            schedule(1, telco="OP,OP1", **my),
+            schedule(2, frequency="1", status="I", updatedate=later, **my),
+            schedule(3, frequency="1", status="I", **be),
+            schedule(4, frequency="2,4", status="I", updatedate=later, **be),
+            schedule(5, telco="OP1", frequency="1,2,3,4", updatedate=None, **iq),
+            schedule(6, telco="OP1", frequency="1", updatedate=later, **iq),
+        ],
+        billing_transactions=[
+            *sent(3, "MY", "601", "KW0", "a_main"),
+            *sent(2, "MY", "603", "daily", "b", tracking_id="T3"),
+            *sent(1, "MY", "603", "daily", "b", tracking_id="T3", gateway="GW9"),
+            *sent(4, "MY", "604", "daily", "b"),
+            *sent(9, "MY", "605", "KW2", "a_main"),
+            *sent(2, "BE", "321", "OTHER", "b"),
+            *sent(1, "IQ", "961", "KW1", "b"),
+            *sent(5, "IQ", "961", "OTHER", "a_main"),
+            *sent(2, "GR", "301", "KW0", "b"),
+        ],
+        rule_sheet=[
+            rule(
+                1,
+                gateway="GW",
+                operator_code="OP",
+                service_identifier1="3000",
+                handled_by="1",
+                **my,
+            ),
+            rule(2, "1", "3", service_identifier2="KW0", handled_by="2", **my),
+            rule(3, "2", "2", service_identifier2="KW0", handled_by="3", **my),
+            rule(4, "-1", "-1.0", service_identifier1="3002", handled_by="4", **my),
+            rule(5, "-1", "2", gateway="GW1", handled_by="5", **my),
+            rule(6, "-1", "-1", handled_by="6", **be),
+            rule(7, "-1", "?", operator_code="OP1", handled_by="7", **iq),
+            rule(8, "1", "1", gateway="GW1", handled_by="8"),
+        ],
+    )
+    report = weekly_review_wide(spark, folder)
+    shown = ["country_code", "service_identifier2", "frequency", "active_users", "handled_by"]
+    assert report.select(*shown, report.colRegex("`trx_.*`")).collect() == [
+        ("BE", "ON KW0", 2, 1, "?", 0, 0, 1, 0),
+        ("GR", "KW0", -1, 1, "?", 1, 0, 0, 0),
+        ("IQ", "KW1", 4, 1, "7", 0, 1, 0, 0),
+        ("MY", "KW0", 3, 2, "2", 1, 0, 0, 1),
+        ("MY", "daily", -1, 2, "5", 1, 1, 1, 0),
+    ]
+
+
+def test_a_number_selects_the_identifier_that_spells_it(spark, tables):
+    rows = drill_down_selector(
+        spark, tables(**SOURCES), country="GR", selector={"service_identifier1": 3000}
+    )
+    assert values(rows, "accountid") == ["1", "2", "3", "4"]
