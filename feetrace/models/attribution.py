@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
+from math import prod
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import CONNECTION_KEY, COUNTRY
+from feetrace.functions.arrays import array_sum
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source, open_tables
-from feetrace.storage.scratch import pin
+from feetrace.storage.scratch import pin_as_table
 
 # Each factor, and the columns that name one of its levels.
 FACTORS = {
@@ -24,10 +27,9 @@ FACTORS = {
 # A level fits if its expected failures are off by less than either of these.
 _RELATIVE_TOLERANCE = 5e-4
 _ABSOLUTE_TOLERANCE = 0.25
-_SWEEPS_PER_CHECK = 4
-_MOST_CHECKS = 500
-# Up to this many cells, the shuffles of a sweep would cost far more than its arithmetic.
-_FEW_CELLS = 50_000
+# How many sweeps an extrapolation draws on, and by how much it may change a factor's logarithm.
+_MEMORY = 5
+_LONGEST_LEAP = 3.0
 
 
 def failure_attribution(
@@ -38,7 +40,7 @@ def failure_attribution(
     A gateway's raw rate also reflects the operators that it happens to serve; its factor does
     not. Compare a factor with others of its kind, since only their ratios have a meaning.
     """
-    transactions = open_tables(spark, source)["billing_transactions"]
+    transactions = open_tables(spark, source).during("billing_transactions", settings.week)
     cells = (
         billable_attempts(transactions, settings.week, having=CONNECTION_KEY)
         .groupBy(*CONNECTION_KEY, F.col("ts").cast("date").alias("day"))
@@ -50,31 +52,83 @@ def failure_attribution(
 def fit_factors(cells: DataFrame) -> DataFrame:
     """Add `FACTORS` and `expected_failures` by iterative proportional fitting.
 
-    Each factor in turn is scaled until its levels' expected failures equal their real ones. The
-    cells are as many as the connections times seven, however many attempts there were.
+    In a sweep, each factor in turn is scaled until its levels' expected failures equal their real
+    ones. Sweeps alone crawl where a factor heads for zero, so the logarithms are extrapolated from
+    the last few (Anderson, 1965). A leap that lowers the likelihood is taken back. Every step thus
+    gains, and the fit ends for any table of cells.
     """
-    start = dict.fromkeys(FACTORS, F.lit(1.0)) | {"expected_failures": F.col("attempts") * 1.0}
-    fitted = pin(cells.withColumns(start))
-    few = fitted.count() <= _FEW_CELLS
-    sweep = [_rescaled(factor) for factor in FACTORS]
-    for _ in range(_MOST_CHECKS):
-        if few:
-            fitted = fitted.coalesce(1)
-        fitted = pin(reduce(DataFrame.withColumns, sweep * _SWEEPS_PER_CHECK, fitted))
-        if _misfits(fitted).isEmpty():
-            return fitted
-    raise RuntimeError("the failure factors did not settle")
-
-
-def _rescaled(factor: str) -> dict[str, Column]:
-    level = Window.partitionBy(FACTORS[factor])
-    ratio = F.try_divide(F.sum("failures").over(level), F.sum("expected_failures").over(level))
-    return {name: F.col(name) * F.zeroifnull(ratio) for name in (factor, "expected_failures")}
-
-
-def _misfits(cells: DataFrame) -> DataFrame:
-    """The levels, of any factor, whose expected failures are still too far from their real ones."""
-    real, expected = F.sum("failures"), F.sum("expected_failures")
+    own = cells.columns
+    fitted = start = pin_as_table(cells.withColumns(dict.fromkeys(FACTORS, F.lit(1.0))))
+    remembered, best = [], -np.inf
+    for number in count():
+        swept, sweeps = pin_as_table(_sweep(start, number)), [*remembered, number]
+        misfits, likelihood = _assess(swept)
+        if not misfits:
+            return swept.select(*own, *FACTORS, _expected().alias("expected_failures"))
+        if likelihood < best and remembered:
+            start, remembered = fitted.select(*own, *FACTORS), []
+        else:
+            fitted, best, remembered = swept, likelihood, sweeps[-_MEMORY:]
+            history = (f"sweep_{each}" for each in remembered)
+            start = swept.select(*own, *_extrapolated(swept, sweeps), *history)
+
+
+def _expected() -> Column:
+    return prod(map(F.col, FACTORS), start=F.col("attempts"))
+
+
+def _sweep(cells: DataFrame, number: int) -> DataFrame:
+    """Fit each factor in turn, and record in a column its new logarithm and the step to there."""
+    for factor, level in FACTORS.items():
+        ratio = F.zeroifnull(F.try_divide(F.sum("failures"), F.sum(_expected())))
+        ratios = cells.groupBy(*level).agg(ratio.alias(f"{factor}_ratio"))
+        cells = cells.join(ratios, level).withColumn(
+            factor, F.col(factor) * F.col(f"{factor}_ratio")
+        )
+    # A level without failures has the factor 0 for good, and takes no part in extrapolation.
+    logs, steps = (
+        F.array(*(F.zeroifnull(F.log(factor + suffix)) for factor in FACTORS))
+        for suffix in ("", "_ratio")
+    )
+    return cells.withColumn(f"sweep_{number}", F.struct(logs.alias("logs"), steps.alias("steps")))
+
+
+def _assess(cells: DataFrame) -> tuple[int, float]:
+    """The number of levels that do not fit yet, and a measure of the Poisson likelihood."""
+    real, expected = F.sum("failures"), F.sum(_expected())
     tolerated = F.greatest(_RELATIVE_TOLERANCE * real, F.lit(_ABSOLUTE_TOLERANCE))
-    levels = cells.groupingSets(list(FACTORS.values()), *CONNECTION_KEY, "day")
-    return levels.agg((F.abs(expected - real) > tolerated).alias("misfit")).where("misfit")
+    likelihood = F.sum(F.col("failures") * F.log(_expected())) - expected
+    return (
+        cells.groupingSets(list(FACTORS.values()), *CONNECTION_KEY, "day")
+        .agg((F.abs(expected - real) > tolerated).alias("misfit"), likelihood.alias("likelihood"))
+        .agg(F.count_if("misfit"), F.sum("likelihood"))
+        .first()
+    )
+
+
+def _step_products(cells: DataFrame, sweeps: list[int]) -> np.ndarray:
+    """The inner products of what the sweeps did to the logarithms of the cells' expectations."""
+    steps = F.array(*(array_sum(f"sweep_{each}.steps", "double") for each in sweeps))
+    sums = (
+        cells.select("*", F.posexplode(steps).alias("row", "one"))
+        .select("*", F.posexplode(steps).alias("column", "other"))
+        .groupBy("row", "column")
+        .agg(F.sum(_expected() * F.col("one") * F.col("other")))
+    )
+    return np.reshape([total for _, _, total in sorted(sums.collect())], (len(sweeps), -1))
+
+
+def _extrapolated(cells: DataFrame, sweeps: list[int]) -> list[Column]:
+    """The factors, as the blend of the sweeps' results whose blended step is shortest."""
+    products = _step_products(cells, sweeps)
+    ridge = np.diag(1e-7 * np.diag(products) + 1e-100)
+    shares = np.linalg.solve(products + ridge, np.ones(len(sweeps)))
+    blend = dict(zip(sweeps, (shares / shares.sum()).tolist(), strict=True))
+
+    def moved(place: int, factor: str) -> Column:
+        logs = {each: F.col(f"sweep_{each}.logs")[place] for each in sweeps}
+        leap = sum(share * logs[each] for each, share in blend.items()) - logs[sweeps[-1]]
+        bounded = F.greatest(F.least(leap, F.lit(_LONGEST_LEAP)), F.lit(-_LONGEST_LEAP))
+        return (F.col(factor) * F.exp(bounded)).alias(factor)
+
+    return [moved(place, factor) for place, factor in enumerate(FACTORS)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feetrace.columns import COUNTRY, SERVICE_FIELDS, SERVICE_KEY
 from feetrace.functions.arrays import array_sum
 from feetrace.functions.dates import calendar_day
-from feetrace.operators.report import active_per_service, fixed_buckets
+from feetrace.operators.report import fixed_buckets, in_a_service
 from feetrace.operators.rules import attach_rules, drop_muted, expectation
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
@@ -18,7 +18,7 @@ from feetrace.sources.tables import Source
 from feetrace.storage.scratch import pin
 
 _HIGHEST_BUCKET = 7
-_SEEDING_PARTITIONS = 8
+_SHAPES_PER_PARTITION = 100_000
 _MOST_STARTS = 20
 _MOST_ITERATIONS = 500
 
@@ -60,7 +60,8 @@ def _centres(rows: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     """The centres of `clusters` non-empty clusters, or all shapes if there are no more of them."""
     # The seeding draws per partition, so the shapes get an arrangement that their values decide.
     distinct = rows.groupBy("shape").count()
-    shapes = pin(distinct.repartition(_SEEDING_PARTITIONS, "shape").sortWithinPartitions("shape"))
+    partitions = distinct.count() // _SHAPES_PER_PARTITION + 1
+    shapes = pin(distinct.repartition(partitions, "shape").sortWithinPartitions("shape"))
     few = shapes.take(clusters + 1)
     if len(few) <= clusters:
         return sorted(row["shape"] for row in few)
@@ -75,9 +76,9 @@ def _centres(rows: DataFrame, clusters: int, seed: int) -> list[list[float]]:
 
 
 def service_anomaly_ranking(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, places: int = 25
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each country's unmuted services whose histogram is most unlike that of their earlier weeks.
+    """Each country's unmuted services, ranked by how unlike their earlier weeks this one was.
 
     `score` is the G statistic of this week's histogram against the pooled earlier ones, per degree
     of freedom. It is about 1 for chance alone, and grows both with the size of a change and with
@@ -86,16 +87,21 @@ def service_anomaly_ranking(
     are not ranked.
     """
     audit = Audit(spark, source, settings)
-    buckets = fixed_buckets(_HIGHEST_BUCKET)
-    weekly = active_per_service(audit.weekly_totals, *buckets.values(), by=["week_start"])
     is_now = F.col("week_start") == calendar_day(audit.week.start)
-
-    def pooled(weeks: Column) -> Column:
-        return F.array(*(F.sum(F.when(weeks, F.col(name)).otherwise(0)) for name in buckets))
-
+    unbilled = F.col("total_transactions") == 0
     services = (
-        weekly.groupBy(*SERVICE_KEY)
-        .agg(pooled(is_now).alias("now"), pooled(~is_now).alias("usual"))
+        in_a_service(audit.weekly_totals)
+        .groupBy(*SERVICE_KEY, "total_transactions")
+        .agg(F.count_if(is_now).alias("now"), F.count_if(~is_now).alias("usual"))
+        .groupBy(*SERVICE_KEY)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("now", "usual"))).alias("buckets"),
+            *(
+                F.sum(unbilled.cast("int") * F.col(n)).alias(f"{n}_unbilled")
+                for n in ("now", "usual")
+            ),
+        )
+        .select("*", "buckets.now", "buckets.usual")
         .withColumns({"active_users": array_sum("now"), "usual_users": array_sum("usual")})
         .where((F.col("active_users") > 0) & (F.col("usual_users") > 0))
     )
@@ -105,7 +111,6 @@ def service_anomaly_ranking(
         drop_muted(attach_rules(services, audit.rules))
         .withColumns(figures)
         .withColumn("place", F.row_number().over(strangest_first))
-        .where(F.col("place") <= places)
         .select(
             COUNTRY, "place", *SERVICE_FIELDS, expectation("handled_by"), "active_users", *figures
         )
@@ -131,6 +136,6 @@ def _departure() -> dict[str, Column]:
     return {
         "score": F.greatest(statistic, F.lit(0.0)) / F.greatest(in_use - 1, F.lit(1)),
         "shifted_share": array_sum(F.zip_with("now", "usual", gap), "double"),
-        "unbilled_share": F.col("now")[0] / users,
-        "usual_unbilled_share": F.col("usual")[0] / usual_users,
+        "unbilled_share": F.col("now_unbilled") / users,
+        "usual_unbilled_share": F.col("usual_unbilled") / usual_users,
     }

@@ -33,25 +33,35 @@ def rule_sheet_suggestions(
 ) -> DataFrame:
     """A short list of rows for the rule sheet, with thresholds learned from the earlier weeks.
 
-    Routes that behave alike share a wildcard rule, but no suggestion takes over a route that is
-    muted or well served. `replaces_rule` names the sheet's row with the same keys, which has to be
-    edited since it would win the tie. `share_within` tests the thresholds on the billed
-    subscribers of the reviewed week, which they were not learned from.
+    Routes that behave alike share a wildcard rule, and those among them that do not get a more
+    specific one as an exception. No suggestion takes over a route that is muted or well served.
+    `replaces_rule` names the sheet's row with the same keys, which has to be edited since it would
+    win the tie. `share_within` tests the thresholds on the billed subscribers of the reviewed week,
+    which they were not learned from. `place` ranks a country's suggestions by their evidence.
     """
     routes = pin(_assessed_routes(Audit(spark, source, settings)))
     would_win = F.col("score") >= F.greatest("current_score", F.lit(1))
     takeovers = fitting_patterns(routes).where(would_win)
-    options = takeovers.where(F.col("need").isNotNull()).join(_admissible(takeovers), _PATTERN_KEY)
-
-    # Each route asks for the rule that helps the most routes. Of those asked for, the most specific
-    # will govern it, and a rule that then governs nothing is not needed.
-    asked_for = _first_per_route(options, F.desc("helps"), F.desc("score")).select(_PATTERN_KEY)
-    granted = options.join(asked_for, _PATTERN_KEY, "left_semi")
+    options = pin(_options(takeovers))
+
+    # Each route asks for the rule that suits it and the most others. Of those asked for, the most
+    # specific will govern it, and a rule that then governs nothing is not needed. A route whose
+    # governor does not suit it asks again, for a more specific one. Its own keys always suit it.
+    asking, asked_for = options.where("suits"), options.select(_PATTERN_KEY).limit(0)
+    while True:
+        wishes = _first_per_route(asking, F.desc("helps"), F.desc("score")).select(_PATTERN_KEY)
+        asked_for = pin(asked_for.union(wishes).distinct())
+        governed = pin(_first_per_route(options.join(asked_for, _PATTERN_KEY), F.desc("score")))
+        ill_served = governed.where("NOT suits").select(*ROUTE_KEY, F.col("score").alias("to_beat"))
+        if ill_served.isEmpty():
+            break
+        asking = options.join(ill_served, list(ROUTE_KEY)).where("suits AND score > to_beat")
+
+    by_evidence = Window.partitionBy(COUNTRY).orderBy(F.desc("subscriber_weeks"), *RULE_KEY)
     same_keys = F.col("score") == F.col("current_score")
     admitted = _users_within("now", F.col("minimum"), F.col("maximum"))
     return (
-        _first_per_route(granted, F.desc("score"))
-        .groupBy(COUNTRY, *(F.col(cell).alias(key) for key, cell in PATTERN.items()))
+        governed.groupBy(COUNTRY, *(F.col(cell).alias(key) for key, cell in PATTERN.items()))
         .agg(
             F.min("minimum").alias(MINIMUM),
             F.max("maximum").alias(MAXIMUM),
@@ -61,6 +71,7 @@ def rule_sheet_suggestions(
             F.sum("evidence").alias("subscriber_weeks"),
             F.try_divide(F.sum(admitted), F.sum(array_sum("histogram.now"))).alias("share_within"),
         )
+        .withColumn("place", F.row_number().over(by_evidence))
     )
 
 
@@ -99,21 +110,37 @@ def _assessed_routes(audit: Audit) -> DataFrame:
     )
 
 
-def _admissible(takeovers: DataFrame) -> DataFrame:
-    """The patterns that disturb no protected route, with one range that suits all they help."""
-    in_need = F.col("need").isNotNull()
-    low, high = F.when(in_need, F.col("low")), F.when(in_need, F.col("high"))
-    slack = F.greatest(F.max(low) - F.min(low), F.max(high) - F.min(high))
-    return (
-        takeovers.groupBy(_PATTERN_KEY)
+def _options(takeovers: DataFrame) -> DataFrame:
+    """Each route in need with each pattern that disturbs no protected route.
+
+    A pattern gets the `minimum` and `maximum` of its largest set of routes that are within the
+    slack of each other. It `helps` so many, and `suits` says whether the row's route is among them.
+    """
+    in_need = takeovers.where(F.col("need").isNotNull()).join(
+        takeovers.where("protected").select(_PATTERN_KEY), _PATTERN_KEY, "left_anti"
+    )
+    low, high = F.col("low"), F.col("high")
+    ranges = (
+        in_need.withColumn("floor", F.explode(F.sequence(low - _MOST_SLACK, low)))
+        .withColumn("ceiling", F.explode(F.sequence(high, high + _MOST_SLACK)))
+        .groupBy(*_PATTERN_KEY, "floor", "ceiling")
         .agg(
-            F.count("need").alias("helps"),
+            F.count("*").alias("helps"),
+            F.sum("evidence").alias("backing"),
             F.min(low).alias("minimum"),
             F.max(high).alias("maximum"),
-            (~F.bool_or("protected") & (slack <= _MOST_SLACK)).alias("admissible"),
         )
-        .where("admissible")
+        .groupBy(_PATTERN_KEY)
+        .agg(
+            F.max(
+                F.struct("helps", "backing", "minimum", "maximum", "floor", "ceiling")
+            ).alias("best")
+        )
+        .select(*_PATTERN_KEY, "best.*")
     )
+    gaps = (low - F.col("floor"), F.col("ceiling") - high)
+    suits = (F.least(*gaps) >= 0) & (F.greatest(*gaps) <= _MOST_SLACK)
+    return in_need.join(ranges, _PATTERN_KEY).withColumn("suits", suits)
 
 
 def _first_per_route(options: DataFrame, *order: Column) -> DataFrame:

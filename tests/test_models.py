@@ -20,7 +20,7 @@ from feetrace.models.patterns import (
 from feetrace.models.risks import cancellation_model, delivery_model, unbilled_risk_model
 from feetrace.models.suggestions import rule_sheet_suggestions
 from feetrace.plans.stages import service_catalog
-from feetrace.settings import DEFAULTS
+from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import open_tables
 from tests.compare import run_sql, sql_rows, values
 from tests.tables import DAY, MONDAY, WEEK, account, frame, messages, rule
@@ -149,8 +149,7 @@ def test_failure_factors_reproduce_every_margin(spark, any_tables):
     assert_factors_fit(as_pandas(cells))
 
 
-def test_a_gateway_is_not_blamed_for_its_operators(spark, monkeypatch):
-    monkeypatch.setattr(attribution, "_FEW_CELLS", 0)
+def test_a_gateway_is_not_blamed_for_its_operators(spark):
     cells = spark.createDataFrame(
         [
             ("GR", "one", "poor", 1, 9000, 3600),
@@ -167,6 +166,16 @@ def test_a_gateway_is_not_blamed_for_its_operators(spark, monkeypatch):
     assert gateways["one"] == pytest.approx(gateways["two"], rel=0.01) and gateways["flawless"] == 0
 
 
+def test_factors_that_head_for_zero_settle_in_few_sweeps(spark, monkeypatch):
+    rows = [("GR", f"g{n}", f"o{n}", 1, 2000, 1000) for n in range(4)]
+    rows += [("GR", f"g{n}", f"o{n + 1}", 1, 1000, 0) for n in range(3)]
+    names = ["country_code", "gateway", "operator_code", "day", "attempts", "failures"]
+    monkeypatch.setattr(attribution, "count", lambda: range(60))
+    assert_factors_fit(
+        as_pandas(attribution.fit_factors(spark.createDataFrame(rows, names).coalesce(1)))
+    )
+
+
 def test_every_service_is_nearest_to_its_own_cluster(spark, any_tables):
     report = run_sql(any_tables, definition("report_per_subscriber")).to_pandas()
     found = as_pandas(service_pattern_clusters(spark, any_tables))
@@ -215,10 +224,17 @@ def test_a_service_that_broke_this_week_ranks_first(spark, tables):
     ]
 
 
+def test_runaway_billing_ranks_first_and_every_service_is_ranked(spark, tables):
+    history = {f"steady{n}": [8] * 2 for n in range(30)} | {"runaway": [8] * 5 + [80]}
+    ranking = service_anomaly_ranking(spark, tables(**planted(history)), Settings(history_weeks=2))
+    assert values(ranking.where("score > 1"), "place", "operator_code") == [(1, "runaway")]
+    assert values(ranking, "place") == list(range(1, 32))
+
+
 def test_anomaly_scores_are_the_g_statistic_of_each_service(spark, messy):
     text = f"""
         SELECT {", ".join(SERVICE_KEY)},
-            week_start = DATE '2024-01-08' AS is_now, least(total_transactions, 8) AS bucket
+            week_start = DATE '2024-01-08' AS is_now, total_transactions AS bucket
         FROM ({definition("weekly_subscriber_attempts")})
         NATURAL JOIN ({definition("unmuted_services")})
     """
@@ -230,13 +246,13 @@ def test_anomaly_scores_are_the_g_statistic_of_each_service(spark, messy):
             statistic = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum()
             expected[service] = statistic / max(seen.shape[1] - 1, 1)
 
-    ranking = service_anomaly_ranking(spark, messy, places=len(expected))
+    ranking = service_anomaly_ranking(spark, messy)
     scores = {row[:-1]: row[-1] for row in values(ranking, *SERVICE_KEY, "score")}
     assert scores == pytest.approx(expected, abs=1e-9)
 
 
 def suggested(spark, folder):
-    return sorted(row[2:] for row in rule_sheet_suggestions(spark, folder).collect())
+    return sorted(row[2:-1] for row in rule_sheet_suggestions(spark, folder).collect())
 
 
 def test_routes_that_behave_alike_share_one_suggested_rule(spark, tables):
@@ -244,6 +260,15 @@ def test_routes_that_behave_alike_share_one_suggested_rule(spark, tables):
     assert suggested(spark, folder) == [("*", "3000", "QUIZ", 2, 3, "missing", None, 2, 100, 0.5)]
 
 
+def test_a_route_that_differs_becomes_an_exception_to_the_general_rule(spark, tables):
+    history = {f"alike{n}": [2] * 6 for n in range(20)} | {"daily": [7] * 6}
+    rules = rule_sheet_suggestions(spark, tables(**planted(history)))
+    assert values(rules, "place", "operator_code", MAXIMUM, "routes") == [
+        (1, "*", 2, 20),
+        (2, "daily", 7, 1),
+    ]
+
+
 def test_suggestions_leave_sound_and_muted_routes_alone(spark, tables):
     keys = {"gateway": "GW", "service_identifier1": "3000", "service_identifier2": "QUIZ"}
     folder = tables(
