@@ -72,6 +72,7 @@ class Element:
     depth: int = 0
     unseen: bool = False
     linked: bool = False
+    classes: str | None = None
     box: Element | None = None
 
     @property
@@ -143,7 +144,7 @@ class _BlockParser(HTMLParser):
         if tag in _BLOCKS:
             # The id of a heading is its own words, which may be any.
             names = f"{given.get('class') or ''} {tag not in HEADINGS and given.get('id') or ''}"
-            element.mark = _mark(tag, given.get("role"), names)
+            element.mark, element.classes = _mark(tag, given.get("role"), names), given.get("class")
             element.box, element.depth = element, parent.depth + 1
             self.boxes.append(element)
         self._current = element

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from enum import Enum, auto
+from itertools import pairwise
 
-from feetrace.llm.html_blocks import Block, Element, Mark
+from feetrace.llm.html_blocks import HEADINGS, Block, Element, Mark
 
 _PAGE_TAGS = ("", "html", "body")
+# Headings that announce readers' comments or other articles, in a few languages.
+_AFTERWORD = re.compile(
+    r"\W*\d*\W*(?:(?:readers?\W+)?comments?|replies|leave a (?:reply|comment)|kommentare"
+    r"|commentaires?|comentarios?|related(?: articles| posts| stories)?)\W*\d*\W*",
+    re.IGNORECASE,
+)
 
 
 class Place(Enum):
@@ -33,11 +41,14 @@ def places(blocks: Sequence[Block], boxes: Sequence[Element]) -> list[Place]:
     prose = _prose([block for block in blocks if not marks[block.element]], boxes)
     article = _article(boxes, prose, headline.element if headline else None, marks)
 
-    inside = {article}
+    declared, inside = article.mark in (Mark.ARTICLE, Mark.MAIN), {article}
     for box in boxes:
-        if box.outer in inside:
+        # An article within the article is a comment on it. One that is not declared may go on in
+        # further boxes of its own class.
+        remark = box.mark is article.mark is Mark.ARTICLE
+        sequel = box.outer is article.outer and box.classes and box.classes == article.classes
+        if box.outer in inside and not remark or sequel and not declared:
             inside.add(box)
-    declared = article.mark in (Mark.ARTICLE, Mark.MAIN)
 
     def place(block: Block) -> Place:
         within = block.element in inside
@@ -88,10 +99,18 @@ def _inherited_marks(
     for box in reversed(boxes):
         if box in holders or box.tag == "h1" or box.mark is Mark.MAIN:
             holders.add(box.outer)
+    first_children = {box for before, box in pairwise(boxes) if box.outer is before}
+    announced = {
+        block.element.outer
+        for block in blocks
+        if block.element.tag in HEADINGS and block.element in first_children
+        if len(block.text) < 40 and _AFTERWORD.fullmatch(block.text)
+    }
     marks: dict[Element, Mark | None] = {}
     for box in boxes:
+        named = box.mark is Mark.NAMED_FURNITURE or box in announced and box not in holders
         wraps = box in holders and 3 * prose[box] > prose[boxes[0]]
-        if box.mark is Mark.FURNITURE or box.mark is Mark.NAMED_FURNITURE and not wraps:
+        if box.mark is Mark.FURNITURE or named and not wraps:
             marks[box] = Mark.FURNITURE
         else:
             marks[box] = marks.get(box.outer) or (box.mark if box.mark is Mark.HEADER else None)

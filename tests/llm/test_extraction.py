@@ -43,6 +43,10 @@ LAYOUTS = {
         <p hidden>{CHATTER}<script>var a = "</p>"</script></article>""",
     "table in a form": f"""<form><table><tr><td>{MENU}<td><h1>Headline</h1>{BODY}
         <tr><td><a href=/>Contact</a> | <a href=/>Imprint</a></table></form>""",
+    "in two boxes": f"""<div class=x1><h1>Headline</h1><p>{FIRST}<p>Yes</div>
+        <div class=x2>{MENU}</div><div class=x1><p>{SECOND}</div>""",
+    "comments within": f"""<article><h1>Headline</h1>{BODY}<article><p>{CHATTER}</article>
+        <div><h3>12 Comments</h3><p>{CHATTER}</div></article>""",
     "bare": f"<title>Site</title><h1>Headline</h1>{BODY}",
 }
 
