@@ -36,7 +36,7 @@ UNDETERMINED = "und"
 STRETCH_BYTES = 2048
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-_GUESS = "lang_pred string, score double, bits_per_byte double"
+_GUESS = "lang_pred string, score double, familiarity double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
@@ -78,27 +78,33 @@ class LanguageModel:
     def guess(self, texts: Sequence[str]) -> pa.Array:
         """For each text the best language, a score for it, and its cross-entropy.
 
-        The score is the winner's share of a softmax over the normalised phrase counts, times the
-        share of bytes that continue a phrase. So it is low for a close call, and also for a script
-        that no reference knows.
+        The score is the winner's share of a softmax over the normalised phrase counts, times its
+        `familiarity`: the share of bytes that continue a phrase. So it is low for a close call, and
+        also for a script that no reference knows.
         """
         letters = [letters_of(text) if self.automata else b"" for text in texts]
         sizes = np.array([len(text) for text in letters])
         known = np.flatnonzero(sizes)
         names = np.full(len(texts), UNDETERMINED, object)
-        scores, entropies = np.zeros(len(texts)), np.zeros(len(texts))
+        lead, familiarity, entropies = np.zeros((3, len(texts)))
         if len(known):
             phrases = self.phrases(letters)[:, known]
             # A phrase is a place in the reference or else a single byte.
             prices = np.log2([[each.size + 256] for each in self.automata.values()])
             bits = phrases * prices
             best, least = bits.argmin(axis=0), bits.min(axis=0)
-            lead = 1 / np.exp((least - bits) / prices.max()).sum(axis=0)
+            lead[known] = 1 / np.exp((least - bits) / prices.max()).sum(axis=0)
             names[known] = np.array(list(self.automata), object)[best]
-            scores[known] = lead * (1 - phrases[best, np.arange(len(known))] / sizes[known])
+            familiarity[known] = 1 - phrases[best, np.arange(len(known))] / sizes[known]
             entropies[known] = least / sizes[known]
-        columns = [pa.array(names, pa.string()), scores, pa.array(entropies, mask=sizes == 0)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+        return pa.record_batch(
+            {
+                "lang_pred": pa.array(names, pa.string()),
+                "score": lead * familiarity,
+                "familiarity": familiarity,
+                "bits_per_byte": pa.array(entropies, mask=sizes == 0),
+            }
+        ).to_struct_array()
 
 
 def learn_languages(docs: DataFrame, sample: ReferenceSample = ReferenceSample()) -> LanguageModel:
@@ -129,7 +135,7 @@ def _build(excerpts: pa.Table) -> pa.Table:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `lang_pred`, `score` (0 to 1) and `bits_per_byte`."""
+    """One row per row of `docs`: `doc_id`, and all that `LanguageModel.guess` gives."""
     guess = _guess(docs.sparkSession, whole_text(), model)
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
@@ -138,11 +144,12 @@ def drop_unidentified(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    min_score: float = 0.3,
+    min_familiarity: float = 0.3,
 ) -> DataFrame:
     """The rows of `docs` that are in one of `languages`, by default any that was learned.
 
-    A model without languages has no grounds to reject a text, unless the text has no letter.
+    A close call between two languages is no reason to drop a text, but being strange to all is. A
+    model without languages has no grounds to reject a text, unless the text has no letter.
     """
     if not model.automata and languages is None:
         return docs.where(whole_text().rlike(r"\p{L}"))
@@ -150,7 +157,8 @@ def drop_unidentified(
     return (
         boxed(docs)
         .withColumn("guess", _guess(docs.sparkSession, F.col("text"), model))
-        .where(F.col("guess.lang_pred").isin(sorted(wanted)) & (F.col("guess.score") >= min_score))
+        .where(F.col("guess.lang_pred").isin(sorted(wanted)))
+        .where(F.col("guess.familiarity") >= min_familiarity)
         .select("row.*")
     )
 
