@@ -28,6 +28,7 @@ from feetrace.llm import bin_completion
 from feetrace.llm.text import whole_text
 from feetrace.llm.tokens import ID, from_layout, load_encoder
 from feetrace.llm.workers import ranges, ship_library, text_runs
+from feetrace.operators.skew import shuffle_partitions
 from feetrace.storage.scratch import pin_as_table
 
 CAPACITY = 2048
@@ -77,7 +78,7 @@ def pack_pieces(
     pools = ceil(short.count() / pool_size) or 1
     places = (
         short.select("number", "length", F.pmod(F.hash("number"), F.lit(pools)).alias("pool"))
-        .repartitionById(pools, "pool")
+        .repartitionById(min(pools, shuffle_partitions(short)), "pool")
         .groupBy("pool")
         .applyInArrow(
             lambda pool: _place(pool, capacity, steps), "number long, first long, at long"

@@ -5,10 +5,10 @@ document from its text alone. It knows some languages better than others, so eve
 gets the threshold with the best F1 over all of its labelled documents.
 
 Odd input: a null or empty text is scored as a text without words. Labels that are null or belong
-to no document are ignored, and a document with conflicting labels is toxic. Without both kinds of
-label all texts get the same score. A null language, and one with few labels, uses the threshold of
-all languages together. Rows are scored one by one, so null ids stay null and repeated rows are
-repeated. An empty table gives an empty result.
+to no document are ignored, an id with conflicting labels is toxic, and one with several texts
+teaches only one. Without both kinds of label all texts get the same score. A null language, and one
+with few labels, uses the threshold of all languages together. Rows are scored one by one, so null
+ids stay null and repeated rows are repeated. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -59,8 +59,10 @@ def train_classifier(
     [[stored]] = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .repartition(1)
-        .sortWithinPartitions(F.hash("doc_id"), "text")
+        .sortWithinPartitions(F.hash("doc_id"), "doc_id")
         .mapInArrow(partial(_train, sample, training), "network binary")
         .collect()
     )
@@ -113,7 +115,7 @@ def _train(
     texts, labels, room = [], [], sample.characters
     for batch in batches:
         for text, toxic in zip(map(str, batch["text"]), batch["toxic"].to_pylist()):
-            if len(text) <= room and len(texts) < sample.toxic + sample.clean:
+            if len(text) <= room:
                 room -= len(text)
                 texts.append(text)
                 labels.append(toxic)
