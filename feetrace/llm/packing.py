@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from feetrace.llm import bin_completion
 from feetrace.llm.text import whole_text
-from feetrace.llm.tokens import ID, from_layout, load_encoder
-from feetrace.llm.workers import ranges, ship_library, text_runs
+from feetrace.llm.tokens import ID, load_encoder
+from feetrace.llm.workers import from_layout, ranges, ship_library, text_runs
 from feetrace.operators.skew import shuffle_partitions
 from feetrace.storage.scratch import pin_as_table
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from feetrace.llm.workers import text_runs
+from feetrace.llm.workers import from_layout, layout, text_runs
 
 ID = np.dtype("<u4")
 
@@ -49,7 +49,7 @@ class Encoder:
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         ids_of, codes = self._ids_of_words(coded.dictionary), coded.indices
         for run, edges in zip(runs, text_edges):
-            offsets, data = _layout(ids_of.take(codes[: edges[-1]]))
+            offsets, data = layout(ids_of.take(codes[: edges[-1]]))
             yield run, data.view(ID), np.diff(offsets[edges]) // ID.itemsize
             codes = codes[edges[-1] :]
 
@@ -63,7 +63,7 @@ class Encoder:
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words are encoded in long rows, and parted by their lengths."""
-        offsets, data = _layout(words)
+        offsets, data = layout(words)
         begins_row = ~np.isin(offsets, _word_ends(data))
         begins_row[::_WORDS_AT_ONCE] = True
         ids, _ = self._ids(from_layout(pa.string(), offsets[begins_row], data))
@@ -77,21 +77,6 @@ def load_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def from_layout(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    """The bytes of `data` between each two `offsets`, as an array of strings or binaries."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
-
-
-def _layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of `from_layout`."""
-    if not len(values):
-        return np.zeros(1, np.int32), np.empty(0, np.uint8)
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-
-
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places of the spaces and line feeds that follow anything but white space."""
     places = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
@@ -100,7 +85,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the white space before it, and where each text's words begin."""
-    offsets, data = _layout(texts)
+    offsets, data = layout(texts)
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = is_edge[_word_ends(data)] = True
     edges = np.flatnonzero(is_edge)

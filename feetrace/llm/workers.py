@@ -54,6 +54,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
 
 
+def from_layout(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes of `data` between each two `offsets`, as an array of strings or binaries."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
+def layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `from_layout`."""
+    if not len(values):
+        return np.zeros(1, np.int32), np.empty(0, np.uint8)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 def map_texts(
     spark: SparkSession,
     texts: Column,
