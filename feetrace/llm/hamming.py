@@ -37,10 +37,11 @@ def hamming_components(fingerprints: DataFrame, distance: int, tile_side: int =
     if not count:
         return fingerprints.withColumn("root", F.col("fingerprint"))
     plan = plan_search(fingerprints, count, distance)
+    # The order is total, so a task that runs again after a loss builds the very same forest.
     links = (
         _tiled_entries(fingerprints, plan, tile_side)
         .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "is_probe")
+        .sortWithinPartitions("bucket", "tile", "is_probe", "fingerprint")
         .mapInArrow(partial(_verify, distance), "node long, parent long")
     )
     roots = component_roots(links.distinct(), within=[])
