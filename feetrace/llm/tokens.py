@@ -103,7 +103,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or model.get("type") != "BPE"
         or any(map(model.get, extras))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
-        or any(each["rstrip"] or each["content"].split() != [each["content"]] for each in added)
+        or any(each["lstrip"] or each["rstrip"] for each in added)
+        or any(each["content"].split() != [each["content"]] for each in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
