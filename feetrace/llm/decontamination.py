@@ -159,7 +159,7 @@ class _Partition:
         """Each text's place with each item that shares a MinHash with a window of the text."""
         windows = -(-counts // self.window)
         text_of = np.repeat(np.arange(len(counts)), windows)
-        starts = (np.cumsum(counts) - counts)[text_of] + self.window * ranges(0 * windows, windows)
+        starts = (np.cumsum(counts) - counts)[text_of] + self.window * ranges(0, windows)
         values = self._min_hashes(shingles, starts)
         hashes, hits = np.nonzero(self._occupied[self._slots(values)])
         first = np.searchsorted(self._values, values[hashes, hits])

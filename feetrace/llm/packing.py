@@ -100,7 +100,7 @@ def _cut(
             ids = np.insert(ids, np.cumsum(counts), end_id)
             full, first = np.divmod(counts.astype(np.int64), capacity)
             doc_of = np.repeat(np.arange(len(counts)), full + 1)
-            piece = ranges(0 * full, full + 1)
+            piece = ranges(0, full + 1)
             length = np.where(piece == 0, first[doc_of] + 1, capacity)
             yield pa.record_batch(
                 {

@@ -48,7 +48,7 @@ def text_runs(texts: pa.Array, budget: int) -> Iterator[slice]:
     return runs(pc.binary_length(texts).to_numpy() + 1, budget)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
