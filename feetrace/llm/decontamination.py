@@ -164,18 +164,15 @@ class _Partition:
         hashes, hits = np.nonzero(self._occupied[self._slots(values)])
         first = np.searchsorted(self._values, values[hashes, hits])
         equal = np.searchsorted(self._values, values[hashes, hits], side="right") - first
-        shared = defaultdict(set)
-        for place, start, count in set(
-            zip(*(each[equal > 0] for each in (text_of[hits], first, equal)))
-        ):
+        matches, shared = np.stack([text_of[hits], first, equal])[:, equal > 0], defaultdict(set)
+        for place, start, count in set(zip(*matches.tolist())):
             shared[place].update(self._owners[start : start + count].tolist())
         return ((place, self.items[owner]) for place, owners in shared.items() for owner in owners)
 
     def _min_hashes(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """`[hash, stretch]` for the stretches of `shingles` that begin at `starts`."""
-        return np.stack(
-            [np.minimum.reduceat(shingles * each, starts) for each in self._multipliers]
-        )
+        permuted = (shingles * multiplier for multiplier in self._multipliers)
+        return np.stack([np.minimum.reduceat(each, starts) for each in permuted])
 
     def _slots(self, values: np.ndarray) -> np.ndarray:
         return (values.view(np.int64) >> 16) & (len(self._occupied) - 1)

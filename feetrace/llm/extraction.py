@@ -119,9 +119,8 @@ def extract_main_text(
     """One row per row of `pages`: `page_id`, `url`, and `text`, with blank lines between blocks."""
 
     def of_pages(htmls: pa.Array) -> pa.Array:
-        return pa.array(
-            ["\n\n".join(content_blocks(html, classifier)) for html in htmls.to_pylist()]
-        )
+        kept = (content_blocks(html, classifier) for html in htmls.to_pylist())
+        return pa.array(map("\n\n".join, kept), pa.string())
 
     text = map_texts(pages.sparkSession, whole_text("html"), of_pages, "string")
     return pages.select("page_id", "url", text.alias("text"))

@@ -78,10 +78,8 @@ def _sum_over(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray]
         total = np.ravel(sum(tally(_unsigned(batch)) for batch in batches)).astype(np.int64)
         yield pa.record_batch({"cell": np.arange(len(total)), "amount": total})
 
-    cells = fingerprints.mapInArrow(
-        per_task, "cell long, amount long"
-    ).groupBy("cell").sum("amount")
-    return np.array([amount for _, amount in sorted(cells.collect())])
+    cells = fingerprints.mapInArrow(per_task, "cell long, amount long").groupBy("cell")
+    return np.array([amount for _, amount in sorted(cells.sum("amount").collect())])
 
 
 def _tiled_entries(fingerprints: DataFrame, plan: SearchPlan, tile_side: int) -> DataFrame:

@@ -127,7 +127,8 @@ class _BlockParser(HTMLParser):
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not (self._current.unseen and not self._current.box.unseen):
+        in_unseen_inline = self._current.unseen and not self._current.box.unseen
+        if tag in _BLOCKS and not in_unseen_inline:
             self.end_block()
             for ended in ("p", *_ENDS.get(tag, ())):
                 if self._current.box.tag == ended:
@@ -136,15 +137,15 @@ class _BlockParser(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         parent, given = self._current, dict(attrs)
-        hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(
-            given.get("style") or ""
-        )
-        element = Element(tag, parent, None, parent.depth, parent.unseen or bool(hidden))
+        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        unseen = parent.unseen or tag in _UNSEEN or hidden
+        element = Element(tag, parent, depth=parent.depth, unseen=unseen)
         element.linked, element.box = parent.linked or tag == "a" and "href" in given, parent.box
         if tag in _BLOCKS:
             # The id of a heading is its own words, which may be any.
-            names = f"{given.get('class') or ''} {tag not in HEADINGS and given.get('id') or ''}"
-            element.mark, element.classes = _mark(tag, given.get("role"), names), given.get("class")
+            names = [given.get("class"), None if tag in HEADINGS else given.get("id")]
+            element.mark = _mark(tag, given.get("role"), " ".join(filter(None, names)))
+            element.classes = given.get("class")
             element.box, element.depth = element, parent.depth + 1
             self.boxes.append(element)
         self._current = element

@@ -34,6 +34,7 @@ from feetrace.storage.scratch import pin_as_table
 CAPACITY = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACES = "number long, first long, at long"
 # The more text is encoded together, the fewer of its words are distinct.
 _BYTES_TOGETHER = 32 << 20
 
@@ -64,13 +65,12 @@ def pack_pieces(
     spark, length = pieces.sparkSession, F.col("length")
     ship_library(spark)
     misfit = F.raise_error(f"the length of a piece must be from 1 to {capacity}")
+    checked = F.when(length.between(1, capacity), length.cast("long")).otherwise(misfit)
     # The numbers are stored, so that a task that runs again sees the same ones.
     numbered = pin_as_table(
         pieces.drop("sequence_id", "offset").select(
             F.monotonically_increasing_id().alias("number"),
-            F.when(
-                length.between(1, capacity), length.cast("long")
-            ).otherwise(misfit).alias("length"),
+            checked.alias("length"),
             F.struct("*").alias("row"),
         )
     )
@@ -80,9 +80,7 @@ def pack_pieces(
         short.select("number", "length", F.pmod(F.hash("number"), F.lit(pools)).alias("pool"))
         .repartitionById(min(pools, shuffle_partitions(short)), "pool")
         .groupBy("pool")
-        .applyInArrow(
-            lambda pool: _place(pool, capacity, steps), "number long, first long, at long"
-        )
+        .applyInArrow(lambda pool: _place(pool, capacity, steps), _PLACES)
     )
     full = numbered.where(length == capacity).select("row", "number", F.lit(0))
     placed = short.join(places, "number").select("row", "first", "at").union(full)

@@ -31,13 +31,7 @@ class Place(Enum):
 def places(blocks: Sequence[Block], boxes: Sequence[Element]) -> list[Place]:
     """The place of each of a page's `blocks`, given all its block elements in page order."""
     marks = _inherited_marks(blocks, boxes)
-    headlines = [
-        b for b in blocks if b.element.tag == "h1" and marks[b.element] in (None, Mark.HEADER)
-    ]
-    # An article's headline often stands in a header of its own, after that of the site.
-    headline = next((b for b in headlines if not marks[b.element]), None) or next(
-        (b for b in reversed(headlines) if not b.link_share), None
-    )
+    headline = _headline(blocks, marks)
     prose = _prose([block for block in blocks if not marks[block.element]], boxes)
     article = _article(boxes, prose, headline.element if headline else None, marks)
 
@@ -71,6 +65,14 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
     return steps
 
 
+def _headline(blocks: Sequence[Block], marks: dict[Element, Mark | None]) -> Block | None:
+    """The first free main heading, or else the last in a header, as the site's own comes first."""
+    headings = [block for block in blocks if block.element.tag == "h1"]
+    free = [block for block in headings if not marks[block.element]]
+    framed = [block for block in headings if marks[block.element] is Mark.HEADER]
+    return next(iter(free + [block for block in reversed(framed) if not block.link_share]), None)
+
+
 def _prose(blocks: Sequence[Block], boxes: Sequence[Element]) -> Counter[Element]:
     """The characters outside links that each element holds, at any depth."""
     prose: Counter[Element] = Counter()

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feetrace.functions.arrays import array_sum
 from feetrace.llm.rows import boxed, row_key
 from feetrace.llm.text import WORD, whole_text
 from feetrace.storage.scratch import pin_as_table
@@ -86,9 +87,7 @@ def _judge(docs: DataFrame, identity: Column, rules: QualityRules, host: str) ->
             ),
         }
     )
-    host_rejected = F.coalesce(
-        F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False)
-    )
+    host_rejected = F.zeroifnull("host_failure_rate") > rules.max_host_failure_rate
     return (
         checked.join(_host_rates(checked, rules), ["host", "slice"], "left")
         .withColumn("host_rejected", host_rejected)
@@ -142,12 +141,10 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        gains = F.transform(
-            found, lambda start, place: F.least(
-                start - F.get(found, place - 1), F.lit(_WINDOW_WORDS)
-            )
-        )
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        def added(start: Column, place: Column) -> Column:
+            return F.least(start - F.get(found, place - 1), F.lit(_WINDOW_WORDS))
+
+        return array_sum(F.transform(found, added))
 
     windows = F.transform(
         starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("words"), at.alias("start"))
@@ -207,9 +204,8 @@ def beta_prior(hosts: DataFrame, strength_bounds: tuple[float, float]) -> tuple[
     variance that sampling alone would cause is taken out of the variance of the observed rates.
     """
     rate = F.col("failed") / F.col("seen")
-    mean, variance, noise = hosts.agg(
-        F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("seen"))
-    ).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("seen")))
+    mean, variance, noise = moments.first()
     if mean is None:
         return 1.0, 1.0
     weakest, strongest = strength_bounds

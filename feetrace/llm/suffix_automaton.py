@@ -46,9 +46,8 @@ class SuffixAutomaton:
         column_of[self._labels[from_root]] = np.arange(self._degrees[0]) + 1
         restarts = -np.array([dead_end, *self._targets[from_root]], np.int32)
         table = np.tile(restarts, (dead_end + 1, 1))
-        table[
-            np.repeat(np.arange(dead_end), self._degrees), column_of[self._labels]
-        ] = self._targets
+        sources = np.repeat(np.arange(dead_end), self._degrees)
+        table[sources, column_of[self._labels]] = self._targets
         return column_of, table
 
 

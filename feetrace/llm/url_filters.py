@@ -84,11 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     tokens = urls.select("page", "address", F.explode(_url_tokens()).alias("token"))
     index = pin_as_table(index_rules(rules, tokens))
     salt = find_salt(tokens, ["token"], spread_by=["page"])
-    precedence = F.struct(
-        F.col("kind") == "site", F.length("rule"), F.col(
-            "verdict"
-        ) == BLOCK, "kind", "rule", "verdict"
-    )
+    rank = [F.col("kind") == "site", F.length("rule"), F.col("verdict") == BLOCK]
+    precedence = F.struct(*rank, "kind", "rule", "verdict")
     winners = (
         lookup(tokens, index, ["token"], "inner", salt)
         .where(F.regexp_like("address", "regex"))
@@ -159,14 +156,11 @@ def _escaped(text: Column) -> Column:
 
 def _site_regex(rule: Column) -> Column:
     host, path = F.substring_index(rule, "/", 1), F.regexp_extract(rule, "(?s)/.*", 0)
-    host_regex = F.concat(
-        F.lit(r"\A(?:[^/?]*\.)?"), _escaped(lower_ascii(host)), F.lit("(?![^/?])")
-    )
-    return F.concat(host_regex, _escaped(path))
+    subdomains, end_of_host = F.lit(r"\A(?:[^/?]*\.)?"), F.lit("(?![^/?])")
+    return F.concat(subdomains, _escaped(lower_ascii(host)), end_of_host, _escaped(path))
 
 
 def _pattern_regex(rule: Column) -> Column:
     with_gaps = F.replace(_escaped(rule), F.lit(r"\*"), F.lit(".*"))
-    return F.concat(
-        F.lit("(?is)"), F.replace(with_gaps, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
-    )
+    with_separators = F.replace(with_gaps, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
+    return F.concat(F.lit("(?is)"), with_separators)

@@ -71,18 +71,15 @@ def write_warc(pages: DataFrame, folder: Folder, layout: Layout = Layout()) -> D
     page as a note that sorts just before it.
     """
     spark, root = pages.sparkSession, SharedPath(pages.sparkSession, folder)
-    page_id, url = F.col("page_id").cast("long"), F.make_valid_utf8(F.col("url").cast("string"))
-    key = F.concat_ws("\0", "url", F.xxhash64(F.isnull("url"), "page_id", "payload").cast("string"))
+    ship_library(spark)
+    identity = F.xxhash64(F.isnull("url"), "page_id", "payload").cast("string")
     records = pages.select(
-        page_id.alias("page_id"), url.alias("url"), whole_text("html").cast("binary").alias(
-            "payload"
-        )
-    ).withColumn("key", key)
-    index = pin_as_table(
-        records.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")}).drop(
-            "payload"
-        )
-    )
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
+    ).withColumn("key", F.concat_ws("\0", "url", identity))
+    summary = {"digest": F.sha2("payload", 256), "size": F.length("payload")}
+    index = pin_as_table(records.withColumns(summary).drop("payload"))
     shards, shard = _shards(index, layout)
     files = (
         records.unionByName(_revisit_notes(index, layout), allowMissingColumns=True)
@@ -91,7 +88,6 @@ def write_warc(pages: DataFrame, folder: Folder, layout: Layout = Layout()) -> D
         .sortWithinPartitions("shard", "key", F.isnull("original"))
         .mapInArrow(partial(_write_shards, root.uri(), layout), _MANIFEST)
     )
-    ship_library(spark)
     return publish(files, root, "manifest")
 
 

@@ -91,11 +91,10 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         if fields["WARC-Block-Digest"] != _digest(block) or stream.read(4) != _BLANK_LINE:
             raise ValueError(f"the record {fields['WARC-Record-ID']} is damaged")
         if (kind := fields["WARC-Type"]) in (RESPONSE, REVISIT):
+            odd_url = fields.get("Page-URL")
             yield Record(
                 json.loads(fields["Page-ID"]),
-                json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields[
-                    "WARC-Target-URI"
-                ],
+                json.loads(odd_url) if odd_url else fields["WARC-Target-URI"],
                 kind,
                 block.partition(_BLANK_LINE)[2] if kind == RESPONSE else None,
                 int(fields["Payload-Length"]),
