@@ -24,19 +24,16 @@ LAYOUTS = {
         <main><article><header><h1>Headline</h1><div>By someone</div></header>{BODY}
         <footer>Filed under things</footer></article><section id=comments><article><p>{CHATTER * 9}
         </article></section></main><aside><p>{CHATTER}</aside><form><p>{CHATTER}<input></form>""",
-    "named": f"""<body class=sidebar-left><div class=cookieBar>{
-        CHATTER
-    }</div><div id=header>Site</div>
+    "named": f"""<body class=sidebar-left><div class=cookieBar>{CHATTER}</div>
+        <div id=header>Site</div>
         <div class="wrap has-sidebar"><div class=post><h1>Headline</h1>{BODY}</div>
-        <div class=sidebar><p>{CHATTER}</div></div><div class=comment-list><p>{
-            CHATTER * 9
-        }</div>""",
+        <div class=sidebar><p>{CHATTER}</div></div>
+        <div class=comment-list><p>{CHATTER * 9}</div>""",
     "unnamed": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>Headline</h1><div>{
         FIRST
     }
-        </div><div>Yes</div><div>{SECOND}</div></div><div class=x4><div><b>Reader</b><p>{
-            CHATTER
-        }</div>
+        </div><div>Yes</div><div>{SECOND}</div></div>
+        <div class=x4><div><b>Reader</b><p>{CHATTER}</div>
         </div></div><div class=x5>All rights reserved.</div>""",
     "interrupted": f"""<article><h1>Headline</h1><p>{FIRST}</p><div class=ad-slot>{CHATTER}</div>
         <p>Yes<aside>{CHATTER}</aside><p>{SECOND}<button>Share</button></p>{MENU}
@@ -111,9 +108,7 @@ def test_every_sample_page_gives_exactly_its_article(spark, samples):
         row.page_id: article(row.html)
         for row in queries.read_table(spark, folder, "pages").collect()
     }
-    assert {
-        row.page_id: row.text for row in queries.main_texts(spark, folder).collect()
-    } == expected
+    assert dict(queries.main_texts(spark, folder).select("page_id", "text").collect()) == expected
 
 
 def test_shapes_are_learned_from_a_bounded_sample(frame):
