@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY
-from feetrace.functions.dates import calendar_day, midnight, week_start
+from feetrace.functions.dates import first_days, midnight, week_start
 from feetrace.functions.messages import is_delivered, money_sum
 from feetrace.operators.attempts import billable_attempts
 from feetrace.operators.linking import LINK_KEY, UNKNOWN_ID_KEY, under_link_keys, with_link_key
@@ -34,9 +34,7 @@ def cohort_retention_revenue(
             COUNTRY, "platform", cohort_week, week_start(F.col("ended_at")).alias("last_week")
         )
         .count()
-        .withColumn(
-            "week_start", F.explode(F.array(*(calendar_day(w.start) for w in settings.weeks)))
-        )
+        .withColumn("week_start", F.explode(first_days(settings.weeks)))
         .where(monday >= F.col("cohort_week"))
         .groupBy(*_COHORT, "week_start")
         .agg(F.sum("count").alias("subscriptions"), F.sum(stayed).alias("retained"))

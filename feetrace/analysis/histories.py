@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import SCHEDULE_KEY, SUBSCRIPTION_KEY
-from feetrace.functions.dates import calendar_day, midnight
+from feetrace.functions.dates import first_days, midnight
 from feetrace.operators.attempts import billable_attempts
 from feetrace.operators.linking import LINK_KEY, count_by_link_key, message_salt, under_link_keys
 from feetrace.operators.skew import lookup, salt_all
@@ -46,20 +46,14 @@ def review_membership_audit(
     for how much of the week it really was active.
     """
     audit = Audit(spark, source, settings)
-    spans, shown = audit.in_reviewed_countries(audit.spans), [
-        "week_start",
-        *SUBSCRIPTION_KEY,
-        "gateway",
-        "operator_code",
-    ]
+    spans = audit.in_reviewed_countries(audit.spans)
+    shown = ["week_start", *SUBSCRIPTION_KEY, "gateway", "operator_code"]
     start = F.col("week_start").cast("timestamp_ntz")
     end = start + F.lit(WEEK)
     shared = F.least("active_to", end) - F.greatest("active_from", start)
     by_log = (
         active_periods(spans, _both_logs(audit.tables))
-        .withColumn(
-            "week_start", F.explode(F.array(*(calendar_day(w.start) for w in settings.weeks)))
-        )
+        .withColumn("week_start", F.explode(first_days(settings.weeks)))
         .where(shared > F.lit(timedelta(0)))
         .select(*shown, covers(start, end).alias("in_log"), shared.alias("shared"))
     )
@@ -89,36 +83,13 @@ def schedule_change_impact(
     both of its weeks lie between the start of the history and the end of the run date.
     """
     audit = Audit(spark, source, settings)
-    tables, policy, effective_at = audit.tables, audit.policy, F.col("effective_at")
-    changes = pin_as_table(_schedule_changes(tables["a_schedule_history"]))
-    opens = F.map_from_arrays(
-        F.lit(list(_SIDES)), F.array(effective_at - F.lit(WEEK), effective_at)
-    )
-    windows = changes.withColumn("serviceid", F.col("serviceid").cast("string")).select(
-        *SCHEDULE_KEY, "change_id", F.explode(opens).alias("side", "opens")
-    )
-    start, end = F.col("opens"), F.col("opens") + F.lit(WEEK)
-
-    accounts = clean_keywords(with_end(EXTRACTS["platform_a"](tables, None)), policy)
-    periods = active_periods(accounts, platform_a_log(tables["a_account_history"]))
-    in_windows = lookup(
-        periods, windows, SCHEDULE_KEY, "inner", salt_all("accountid", "active_from")
-    )
-    members = pin_as_table(
-        count_by_link_key(
-            in_windows.where(covers(start, end)), policy, ["change_id", "side", "opens"]
-        )
-    )
+    changes = pin_as_table(_schedule_changes(audit.tables["a_schedule_history"]))
+    members = pin_as_table(_members_of_windows(audit, changes))
     billable = billable_attempts(audit.transactions)
+    salt, ts, opens = message_salt(billable, audit.policy), F.col("ts"), F.col("opens")
     credited = (
-        lookup(
-            under_link_keys(billable, policy),
-            members,
-            LINK_KEY,
-            "inner",
-            message_salt(billable, policy),
-        )
-        .where((F.col("ts") >= start) & (F.col("ts") < end))
+        lookup(under_link_keys(billable, audit.policy), members, LINK_KEY, "inner", salt)
+        .where((ts >= opens) & (ts < opens + F.lit(WEEK)))
         .select("change_id", "side", F.col("subscriptions").alias("attempts"))
     )
 
@@ -137,7 +108,7 @@ def schedule_change_impact(
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     first, last = settings.history.start + WEEK, settings.run_date + timedelta(days=1) - WEEK
-    complete = effective_at.between(midnight(first), midnight(last)).alias("complete")
+    complete = F.col("effective_at").between(midnight(first), midnight(last)).alias("complete")
     return changes.join(totals, "change_id").select(*changes.columns, *figures, complete)
 
 
@@ -146,6 +117,20 @@ def _both_logs(tables: Tables) -> DataFrame:
     return platform_a_log(of_a).union(platform_b_log(of_b))
 
 
+def _members_of_windows(audit: Audit, changes: DataFrame) -> DataFrame:
+    """Per change, `side` of it and link key, the subscriptions that were active all that week."""
+    moment, opens = F.col("effective_at"), F.col("opens")
+    starts = F.map_from_arrays(F.lit(list(_SIDES)), F.array(moment - F.lit(WEEK), moment))
+    windows = changes.withColumn("serviceid", F.col("serviceid").cast("string")).select(
+        *SCHEDULE_KEY, "change_id", F.explode(starts).alias("side", "opens")
+    )
+    accounts = clean_keywords(with_end(EXTRACTS["platform_a"](audit.tables, None)), audit.policy)
+    periods = active_periods(accounts, platform_a_log(audit.tables["a_account_history"]))
+    paired = lookup(periods, windows, SCHEDULE_KEY, "inner", salt_all("accountid", "active_from"))
+    members = paired.where(covers(opens, opens + F.lit(WEEK)))
+    return count_by_link_key(members, audit.policy, ["change_id", "side", "opens"])
+
+
 def _schedule_changes(history: DataFrame) -> DataFrame:
     """The entries whose terms differ from those before them, with the old terms and the new."""
     moment, along = [*SCHEDULE_KEY, "effective_at"], Window.partitionBy(*SCHEDULE_KEY)

@@ -50,7 +50,7 @@ def volume_drops(
     """
     checked = Period(settings.week.weeks_earlier(weeks_checked - 1).start, settings.week.end)
     needed = Period(checked.weeks_earlier(_BASELINE_WEEKS).start, checked.end)
-    transactions = open_tables(spark, source)["billing_transactions"]
+    transactions = open_tables(spark, source).during("billing_transactions", needed)
     daily = (
         billable_attempts(transactions, needed, having=CONNECTION_KEY)
         .groupBy(*CONNECTION_KEY, F.col("ts").cast("date").alias("sent_on"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def days_of(period: Period) -> Column:
     return F.sequence(calendar_day(period.start), calendar_day(period.days[-1]))
 
 
+def first_days(periods: Iterable[Period]) -> Column:
+    """The first day of each of `periods`, as an array."""
+    return F.array(*(calendar_day(period.start) for period in periods))
+
+
 def within(ts: Column, period: Period) -> Column:
     """Whether `ts` lies in `period`, whose start is in and whose end is out."""
     return (ts >= midnight(period.start)) & (ts < midnight(period.end))

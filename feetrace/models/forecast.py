@@ -26,7 +26,7 @@ def volume_forecast(
     keep a past outage from lowering the yardstick. Weeks before a gateway's first are left out.
     """
     key, weeks_before = [COUNTRY, "gateway"], settings.history_weeks - 1
-    transactions = open_tables(spark, source)["billing_transactions"]
+    transactions = open_tables(spark, source).during("billing_transactions", settings.history)
     series = (
         billable_attempts(transactions, settings.history, having=key)
         .groupBy(*key, F.col("ts").cast("date").alias("day"))

@@ -120,6 +120,7 @@ def _options(takeovers: DataFrame) -> DataFrame:
         takeovers.where("protected").select(_PATTERN_KEY), _PATTERN_KEY, "left_anti"
     )
     low, high = F.col("low"), F.col("high")
+    merit = F.struct("helps", "backing", "minimum", "maximum", "floor", "ceiling")
     ranges = (
         in_need.withColumn("floor", F.explode(F.sequence(low - _MOST_SLACK, low)))
         .withColumn("ceiling", F.explode(F.sequence(high, high + _MOST_SLACK)))
@@ -131,11 +132,7 @@ def _options(takeovers: DataFrame) -> DataFrame:
             F.max(high).alias("maximum"),
         )
         .groupBy(_PATTERN_KEY)
-        .agg(
-            F.max(
-                F.struct("helps", "backing", "minimum", "maximum", "floor", "ceiling")
-            ).alias("best")
-        )
+        .agg(F.max(merit).alias("best"))
         .select(*_PATTERN_KEY, "best.*")
     )
     gaps = (low - F.col("floor"), F.col("ceiling") - high)

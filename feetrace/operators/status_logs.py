@@ -44,14 +44,11 @@ def active_periods(spans: DataFrame, log: DataFrame) -> DataFrame:
     differs = F.col("active") != F.coalesce("previous_active", F.lit(False))
     switches = adjacent_pairs(entries, _LOG_KEY, ["changed_at", "active"], differs)
     # With the newest first, the switch before a start is the one that ends its period.
-    newest_first = switches.withColumn("age", midnight(date(1970, 1, 1)) - F.col("changed_at"))
-    starts = adjacent_pairs(
-        newest_first.drop("previous_changed_at"), _LOG_KEY, ["age", "changed_at"], F.col("active")
-    )
-    periods = starts.select(
-        *_LOG_KEY, F.col("changed_at").alias("active_from"), F.col("previous_changed_at").alias(
-            "active_to"
-        )
+    age = midnight(date(1970, 1, 1)) - F.col("changed_at")
+    aged = switches.select(*entries.columns, age.alias("age"))
+    starts = adjacent_pairs(aged, _LOG_KEY, ["age", "changed_at"], F.col("active"))
+    periods = starts.withColumnsRenamed(
+        {"changed_at": "active_from", "previous_changed_at": "active_to"}
     )
 
     id_space = F.when(F.col("platform") == PLATFORM_B, PLATFORM_B).otherwise(_platform_a_ids())
@@ -59,11 +56,9 @@ def active_periods(spans: DataFrame, log: DataFrame) -> DataFrame:
     salt = find_salt(entries, _LOG_KEY, spread_by=["active_from"])
     logged = lookup(periods, owners, _LOG_KEY, "inner", salt)
     unlogged = owners.join(entries.select(_LOG_KEY).distinct(), _LOG_KEY, "left_anti")
-    return logged.select(*spans.columns, "active_from", "active_to").union(
-        unlogged.select(
-            *spans.columns, F.col("createdate").alias("start"), F.col("ended_at").alias("end")
-        )
-    )
+    own = unlogged.withColumns({"active_from": F.col("createdate"), "active_to": F.col("ended_at")})
+    columns = [*spans.columns, "active_from", "active_to"]
+    return logged.select(columns).union(own.select(columns))
 
 
 def covers(start: Column, end: Column) -> Column:

@@ -19,7 +19,7 @@ from feetrace.columns import (
     UNKNOWN,
 )
 from feetrace.functions.cells import fill_blank
-from feetrace.functions.dates import UTC, calendar_day, midnight, shift_timezone
+from feetrace.functions.dates import UTC, first_days, midnight, shift_timezone
 from feetrace.functions.identifiers import (
     clean_keyword,
     gateway_from_code,
@@ -180,8 +180,7 @@ def with_end(subscribers: DataFrame) -> DataFrame:
 def in_each_active_week(spans: DataFrame, weeks: Sequence[Period]) -> DataFrame:
     """One row, with `week_start`, for each subscription and week that it spans entirely."""
     monday, ended_at = F.col("week_start"), F.col("ended_at")
-    mondays = F.array(*(calendar_day(week.start) for week in weeks))
-    return spans.withColumn("week_start", F.explode(mondays)).where(
+    return spans.withColumn("week_start", F.explode(first_days(weeks))).where(
         (F.col("createdate") < monday.cast("timestamp_ntz"))
         & (ended_at.isNull() | (ended_at >= F.date_add(monday, 7).cast("timestamp_ntz")))
     )

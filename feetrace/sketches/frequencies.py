@@ -22,7 +22,7 @@ def approx_attempt_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per connection, quantiles of the attempts per phone and week, as a guide for thresholds."""
-    transactions = open_tables(spark, source)["billing_transactions"]
+    transactions = open_tables(spark, source).during("billing_transactions", settings.history)
     quantiles = F.percentile_approx("count", list(QUANTILES.values()), _RANK_ACCURACY)
     return (
         billable_attempts(transactions, settings.history, having=[*CONNECTION_KEY, "msisdn"])

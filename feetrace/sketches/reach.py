@@ -75,7 +75,7 @@ def approx_dropped_phones(
     This needs no subscription platform. It uses theta sketches, which can be subtracted.
     """
     key, monday = [COUNTRY, "gateway"], F.col("monday")
-    transactions = open_tables(spark, source)["billing_transactions"]
+    transactions = open_tables(spark, source).during("billing_transactions", settings.history)
     weekly = (
         billable_attempts(transactions, settings.history, having=[*key, "msisdn"])
         .groupBy(*key, week_start(F.col("ts")).alias("monday"))

@@ -92,9 +92,8 @@ class SharedPath(os.PathLike):
     def parquet_columns(self) -> list[str]:
         """The columns of this Parquet file, from its footer and without a Spark job."""
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(
-            reader.open(self.spark._jsc.hadoopConfiguration(), self._resolve()[1])
-        ) as file:
+        _, path = self._resolve()
+        with closing(reader.open(self.spark._jsc.hadoopConfiguration(), path)) as file:
             schema = file.getFileMetaData().getSchema()
         return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
 

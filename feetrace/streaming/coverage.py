@@ -53,9 +53,8 @@ class LiveCoverage(StreamJob):
         )
         self._coverage.merge(base, {"members": 1})
         self._billed.merge(self._members.read().select(*LINK_KEY).limit(0), {"members": 1})
-        return under_link_keys(
-            billable_attempts(messages, audit.week), audit.policy
-        ).select(*LINK_KEY)
+        attempts = billable_attempts(messages, audit.week)
+        return under_link_keys(attempts, audit.policy).select(*LINK_KEY)
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
         credits = pin_as_table(rows.groupBy(*LINK_KEY).agg(F.count("*").alias("attempts")))

@@ -290,6 +290,5 @@ def test_credited_attempts_are_all_attempts_less_orphans_plus_shared_ones(spark,
         return rows.agg(F.sum(column)).first()[0]
 
     shared = total("shared_attempt_credit", "excess_transactions")
-    assert total("linked_attempts") == total(
-        "attempts_per_user"
-    ) - total("orphan_attempts") + shared
+    claimed = total("attempts_per_user") - total("orphan_attempts")
+    assert total("linked_attempts") == claimed + shared
