@@ -40,7 +40,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of `texts`, each with all its ids in a row and the number of them for each text."""
-        texts = texts.cast(pa.string())
         runs = list(text_runs(texts, _BYTES_AT_ONCE))
         if self._token_bytes is None:
             yield from ((run, *self._ids(texts[run])) for run in runs)

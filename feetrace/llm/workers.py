@@ -64,6 +64,7 @@ def layout(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of `from_layout`."""
     if not len(values):
         return np.zeros(1, np.int32), np.empty(0, np.uint8)
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
