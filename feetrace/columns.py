@@ -1,8 +1,6 @@
 """Names that the whole audit shares: keys, row layouts and placeholder values."""
 
 COUNTRY = "country_code"
-# Countries name folders and database shards. A column with more values than this holds no codes.
-MOST_COUNTRIES = 10_000
 
 # What a rule of the rule sheet can name, from the least specific to the most specific.
 RULE_KEY = ("gateway", "operator_code", "service_identifier1", "service_identifier2")

@@ -12,6 +12,7 @@ from feetrace.functions.arrays import array_sum, collect_map
 from feetrace.operators.linking import LINK_KEY, count_alike_groups, count_by_link_key
 from feetrace.operators.rules import attach_rules, drop_muted
 from feetrace.operators.skew import Salt, lookup
+from feetrace.session import collect_names
 from feetrace.settings import Policy
 from feetrace.storage.scratch import pin
 
@@ -109,7 +110,7 @@ def wide_report(report: DataFrame) -> DataFrame:
 
     Only the short list of buckets is collected, to name the columns.
     """
-    buckets = report.select(F.explode("buckets")).distinct().collect()
+    buckets = collect_names(report.select(F.explode("buckets")).distinct(), "buckets")
     users = F.map_from_arrays("buckets", "bucket_users")
     cells = (
         F.zeroifnull(F.try_element_at("users", F.lit(n).cast("long"))).alias(f"trx_{n}")

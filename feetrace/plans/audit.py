@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feetrace.columns import COUNTRY, MOST_COUNTRIES
+from feetrace.columns import COUNTRY
 from feetrace.functions.dates import midnight
 from feetrace.operators.attempts import billable_attempts, count_singly
 from feetrace.operators.linking import total_attempts, weekly_total_attempts
@@ -29,9 +29,9 @@ from feetrace.operators.subscribers import (
 )
 from feetrace.periods import Period
 from feetrace.plans.extracts import EXTRACTS, snapshot_extract
-from feetrace.session import run_together
+from feetrace.session import collect_names, run_together
 from feetrace.settings import DEFAULTS, Settings
-from feetrace.sources.tables import Source, SourceError, open_tables
+from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.scratch import pin_as_table
 from feetrace.storage.snapshots import ExtractStore
 
@@ -94,9 +94,7 @@ class Audit:
     @cached_property
     def countries(self) -> list[str]:
         """The codes of the countries under review, for naming shards and folders."""
-        found = review_countries(self.rules).take(MOST_COUNTRIES + 1)
-        if len(found) > MOST_COUNTRIES:
-            raise SourceError("the rule sheet's country column does not hold country codes")
+        found = collect_names(review_countries(self.rules), "countries in the rule sheet")
         return sorted(row[COUNTRY] for row in found)
 
     def in_reviewed_countries(self, rows: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Result = TypeVar("Result")
 
+# Lists that name folders, shards or columns are short. A longer one means that the data is wrong.
+MOST_NAMES = 10_000
+
 # Results do not depend on any of these.
 RECOMMENDED_CONFIG = {
     # Measure a join side before broadcasting it, and split the partitions of hot keys.
@@ -42,6 +45,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def collect_names(rows: DataFrame, what: str) -> list[Row]:
+    """All of `rows`, such as the countries or days of a table. Over `MOST_NAMES` are an error."""
+    found = rows.take(MOST_NAMES + 1)
+    if len(found) > MOST_NAMES:
+        raise ValueError(f"there are over {MOST_NAMES} {what}")
+    return found
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 

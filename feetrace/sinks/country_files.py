@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feetrace.columns import COUNTRY, SERVICE_FIELDS
 from feetrace.functions.arrays import array_sum
 from feetrace.periods import Period
+from feetrace.session import collect_names
 from feetrace.sinks.all_countries import heading
 from feetrace.sources.csv_format import READ_OPTIONS
 from feetrace.storage.paths import SharedPath, folder_name, folder_name_of
@@ -68,8 +69,8 @@ def _write_files(
         .text(str(draft / "lines"), compression="none")
     )
 
-    index = {}
-    for country, columns in countries.select(COUNTRY, F.size(headers[0])).collect():
+    index, widths = {}, countries.select(COUNTRY, F.size(headers[0]))
+    for country, columns in collect_names(widths, "countries in the report"):
         stem = folder_name(country)
         written = draft / "lines" / f"file={stem}"
         (part,) = written.children()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feetrace.session import collect_names
 from feetrace.storage.paths import SharedPath, folder_name_of
 
 _log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ class StoredTable:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts into which `rows` fall."""
-        return [name for (name,) in rows.select(self.part).distinct().collect()]
+        return [name for (name,) in collect_names(rows.select(self.part).distinct(), "parts")]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later writes do not change the result."""

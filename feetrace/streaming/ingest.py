@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_KEY
 from feetrace.operators.attempts import billable_attempts, summed_counts, weekly_attempts_per_user
+from feetrace.session import collect_names
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
 from feetrace.storage.tables import Marks, MergedTable, StoredTable
@@ -47,7 +48,8 @@ class DistinctMessages(StreamJob):
 
     def _stored_with_ids_of(self, rows: DataFrame) -> DataFrame:
         ids = pin_as_table(rows.select("ts", "trx_id"))
-        days = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id")).collect()
+        bounds = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id"))
+        days = collect_names(bounds, "days in one batch")
         ranges = " OR ".join(f"trx_id >= {low} AND trx_id <= {high}" for _, low, high in days)
         stored = self._messages.read(day for day, _, _ in days).where(ranges or "false")
         return stored.join(ids, "trx_id", "left_semi")
