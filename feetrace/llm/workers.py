@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -20,20 +21,25 @@ from feetrace.storage.scratch import output_folder
 
 _LIBRARY = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it came to them as an archive already."""
-    if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
-        return
+    with _shipping:
+        if spark.sparkContext not in _supplied and _LIBRARY.is_dir():
+            copy = output_folder(spark) / f"{_LIBRARY.name}-modules.zip"
+            copy.write_bytes(_zipped_library())
+            spark.sparkContext.addPyFile(copy.uri())
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    copy = output_folder(spark) / f"{_LIBRARY.name}-modules.zip"
-    copy.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(copy))
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def runs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
