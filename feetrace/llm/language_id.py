@@ -29,7 +29,6 @@ from feetrace.llm.rows import boxed
 from feetrace.llm.suffix_automaton import SuffixAutomaton
 from feetrace.llm.text import whole_text
 from feetrace.llm.workers import map_texts, ranges, ship_library
-from feetrace.storage.scratch import pin
 
 UNDETERMINED = "und"
 # Texts are parsed side by side in stretches of so many bytes. A phrase ends with its stretch.
@@ -68,7 +67,7 @@ class LanguageModel:
         sizes = np.array([len(text) for text in texts])
         stretches = -(-sizes // STRETCH_BYTES)
         text_of = np.repeat(np.arange(len(texts)), stretches)
-        skipped = STRETCH_BYTES * ranges(0 * stretches, stretches)
+        skipped = STRETCH_BYTES * ranges(0, stretches)
         starts = (np.cumsum(sizes) - sizes)[text_of] + skipped
         lengths = np.minimum(sizes[text_of] - skipped, STRETCH_BYTES)
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -110,22 +109,28 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, sample: ReferenceSample = ReferenceSample()) -> LanguageModel:
     """Build a reference for every `lang` of `docs`, from documents that a hash picks.
 
-    Each task passes on only its own first `sample.documents` excerpts of a language.
+    Each language is thinned out to about twice `sample.documents` before anything is shuffled.
     """
     ship_library(docs.sparkSession)
-    text, draw = whole_text(), F.xxhash64("doc_id", F.octet_length(whole_text()))
+    text, lang = whole_text(), F.col("lang")
     excerpt = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{sample.excerpt_characters - 1}}}", 0)
-    in_language = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    excerpts = (
-        docs.select(F.col("lang").cast("string"), excerpt.alias("excerpt"), draw.alias("draw"))
-        .where(F.col("lang").isNotNull() & (F.col("excerpt") != ""))
-        .withColumn("place", F.row_number().over(in_language))
-        .where(F.col("place") <= sample.documents)
+    labelled = docs.where(lang.isNotNull() & text.rlike(r"\p{L}")).select(
+        lang.cast("string"), excerpt.alias("excerpt"), F.xxhash64("doc_id", text).alias("draw")
     )
-    built = pin(excerpts.groupBy("lang").applyInArrow(_build, "lang string, automaton binary"))
-    if built.count() > sample.max_languages:
+    sizes = dict(labelled.groupBy(lang).count().take(sample.max_languages + 1))
+    if len(sizes) > sample.max_languages:
         raise ValueError(f"the documents have over {sample.max_languages} languages")
-    return LanguageModel({lang: pickle.loads(stored) for lang, stored in sorted(built.collect())})
+    size = F.map_from_arrays(
+        F.lit(list(sizes)), F.lit(list(sizes.values()))
+    ).cast("map<string, long>")
+    built = (
+        labelled.where(F.pmod("draw", size[lang]) < 2 * sample.documents + 10)
+        .withColumn("place", F.row_number().over(Window.partitionBy(lang).orderBy("draw")))
+        .where(F.col("place") <= sample.documents)
+        .groupBy(lang)
+        .applyInArrow(_build, "lang string, automaton binary")
+    )
+    return LanguageModel({name: pickle.loads(stored) for name, stored in sorted(built.collect())})
 
 
 def _build(excerpts: pa.Table) -> pa.Table:
