@@ -20,11 +20,9 @@ def row_key(docs: DataFrame) -> Column:
     """A key that only equal rows share. It sorts as `doc_id` does, with null ids last."""
     cells = (F.col("`" + name.replace("`", "``") + "`") for name in docs.columns)
     digest = F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        digest.alias("digest"),
-    ).alias("row_key")
+    key = F.struct(F.isnull("doc_id"), F.zeroifnull("doc_id"), digest)
+    # This is also the type of a stored key, so a join with one keeps the rows' partitioning.
+    return key.cast("struct<unnamed: boolean, id: long, digest: long>").alias("row_key")
 
 
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
