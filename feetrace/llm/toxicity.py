@@ -56,7 +56,7 @@ def train_classifier(
     chosen = bounded_sample(known.where("toxic"), sample.toxic, "doc_id").union(
         bounded_sample(known.where("NOT toxic"), sample.clean, "doc_id")
     )
-    [[stored]] = (
+    trained = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
@@ -66,7 +66,8 @@ def train_classifier(
         .mapInArrow(partial(_train, sample, training), "network binary")
         .collect()
     )
-    return pickle.loads(stored)
+    # Spark starts no task for a sample that proves empty.
+    return pickle.loads(trained[0].network) if trained else convnet.train([], [], training)
 
 
 def score_toxicity(docs: DataFrame, network: ConvNet) -> DataFrame:
