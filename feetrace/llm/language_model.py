@@ -78,15 +78,15 @@ def score_documents(
         counting.chunk_bytes,
     )
     sizes = np.zeros((len(Role), 2), np.int64)
-    for its_role, *size in chunks.groupBy("role").agg(
-        F.sum(F.size("doc_ids")), F.sum("tokens")
-    ).collect():
+    by_role = chunks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("tokens"))
+    for its_role, *size in by_role.collect():
         sizes[its_role] = size
+    # The longest come first, so that the largest shuffle runs while the least is stored.
     by_length = [
         count_ngrams(chunks, n + 1, int(sizes[:, 1].sum()), counting.shard_keys)
-        for n in range(counting.order)
+        for n in reversed(range(counting.order))
     ]
-    model = (by_length[0].agg(F.sum("types")).first()[0] or 0, counting.order)
+    model = (by_length[-1].agg(F.sum("types")).first()[0] or 0, counting.order)
     retained = _Corpus("retained", *sizes[Role.RETAINED].tolist(), *model)
     training = _Corpus("total", *(sizes[Role.RETAINED] + sizes[Role.DELETED]).tolist(), *model)
 
@@ -122,7 +122,7 @@ def _per_chunk(
     """The rows that `compute` makes of each chunk and of its tokens' counts by length of n-gram."""
 
     def apply(rows: pa.Table, its_answers: pa.Table) -> pa.Table:
-        chunk = Chunk(*rows.to_pylist())
+        chunk = Chunk(*rows.to_batches())
         counts = [chunk.counts(n + 1, its_answers, corpus.column) for n in range(corpus.order)]
         return compute(chunk, counts, corpus)
 
@@ -159,9 +159,8 @@ def _learn_weights(deleted: DataFrame, answers: DataFrame, retained: _Corpus) ->
             "cell": cell.view(np.int64),
             "tokens": np.bincount(cell_of),
         }
-        return pa.table(
-            columns | dict(zip(components, map(partial(np.bincount, cell_of), estimates)))
-        )
+        sums = {name: np.bincount(cell_of, each) for name, each in zip(components, estimates)}
+        return pa.table(columns | sums)
 
     def fit(rows: pa.Table) -> pa.Table:
         tokens, usable = rows["tokens"].to_numpy(), rows["bucket"][0].as_py() // _FREQUENCIES + 1
@@ -199,7 +198,7 @@ def _score(
     base = (counts[0] + _ADDITIVE_SMOOTHING) / smoothed_tokens
     return pa.table(
         {
-            "doc_id": pa.array(chunk.doc_ids, pa.int64()),
+            "doc_id": chunk.doc_ids,
             "learned": np.full(len(chunk.lengths), chunk.role != Role.UNSEEN),
             "n_tokens": chunk.lengths,
             "n_known": np.add.reduceat(counts[0] > 0, chunk.starts, dtype=np.int64),

@@ -5,33 +5,32 @@ chunk counts its own and sends them, as sorted 64-bit hashes, to the shards that
 A shard adds up what it receives and answers each chunk with the totals, in the order of asking.
 
 A chunk asks once for an n-gram however often it holds it, so frequent words make no hot key, and
-there are more shards as the corpus grows. Requests and answers travel as compressed columns: a
-row for each n-gram would shuffle several times as many bytes.
+there are more shards as the corpus grows. All that a chunk asks of one shard travels in one row,
+and rows are cut from one buffer and read as one, so a row is cheap however few n-grams it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from enum import IntEnum
 from functools import partial
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feetrace.llm.text import chain
-from feetrace.llm.workers import ship_library, text_runs
+from feetrace.llm.workers import from_layout, layout, ship_library, text_runs
 from feetrace.storage.scratch import pin_as_table
 
 # Hashes of texts that cannot be words.
 _START, _END = xxh64_intdigest(b" start"), xxh64_intdigest(b" end")
+_HASH = np.dtype("<u8")
 _CHUNKS = "role int, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
 _REQUESTS = "shard long, chunk long, role int, keys binary, counts binary"
 _ANSWERS = "chunk long, shard long, types long, total binary, retained binary"
@@ -49,11 +48,11 @@ class Role(IntEnum):
 class Chunk:
     """The tokens of one row of `store_chunks`: each document's words, and then an end token."""
 
-    def __init__(self, row: dict) -> None:
-        self.role, self.doc_ids = Role(row["role"]), row["doc_ids"]
-        self.lengths = unpack(row["lengths"]).astype(np.int64)
+    def __init__(self, row: pa.RecordBatch) -> None:
+        self.role, self.doc_ids = Role(row["role"][0].as_py()), row["doc_ids"].flatten()
+        self.lengths = unpack(row["lengths"])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self._tokens = unpack(row["words"])[unpack(row["codes"])]
+        self._tokens = layout(row["words"])[1].view(_HASH)[unpack(row["codes"])]
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token, the value of the token before it, or `at_start` if it is the first."""
@@ -71,22 +70,33 @@ class Chunk:
 
     def counts(self, n: int, answers: pa.Table, column: str) -> np.ndarray:
         """From this chunk's `answers`, the `total` or `retained` count of each of its `ngrams`."""
-        packed = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")[column].to_pylist()
-        _, rank = np.unique(self.ngrams(n), return_inverse=True)
-        return np.concatenate([unpack(each) for each in packed]).astype(np.float64)[rank]
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Unsigned integers in few bytes: as narrow as they allow, byte plane by plane, compressed."""
-    width = np.min_scalar_type(int(values.max())).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The reverse of `pack`."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return planes.T.copy().view(f"<u{packed[0]}").ravel().astype(np.uint64)
+        packed = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")[column]
+        return unpack(packed.combine_chunks()).astype(np.float64)[_ranks(self.ngrams(n))]
+
+
+def pack(values: np.ndarray, edges: Sequence[int] = (0, -1)) -> pa.Array:
+    """The counts between each two `edges`, in seven bits a byte. The eighth says that more come."""
+    values = values.astype(np.int64, copy=False)
+    offsets = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(np.searchsorted(1 << np.arange(7, 63, 7), values, side="right") + 1, out=offsets[1:])
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        more = values > 127
+        data[places] = values.astype(np.uint8) | more.astype(np.uint8) << 7
+        values, places = values[more] >> 7, places[more] + 1
+    return from_layout(pa.binary(), offsets.take(edges), data)
+
+
+def unpack(packed: pa.Array) -> np.ndarray:
+    """All counts in some results of `pack`, one after the other."""
+    _, data = layout(packed)
+    ends = np.flatnonzero(data < 128)
+    widths = np.diff(ends, prepend=-1)
+    values = data[ends].astype(np.int64)
+    for back in range(1, widths.max()):
+        longer = np.flatnonzero(widths > back)
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
+    return values
 
 
 def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -101,7 +111,7 @@ def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
 def count_ngrams(chunks: DataFrame, n: int, tokens: int, shard_keys: int) -> DataFrame:
     """The answers to all `chunks`, which hold so many `tokens`, about their n-grams of length `n`.
 
-    A shard is asked about `shard_keys` n-grams at most. The column `types` adds up to the number
+    There is a shard for every `shard_keys` tokens. The column `types` adds up to the number
     of distinct n-grams in the training documents.
     """
     answers = (
@@ -124,6 +134,14 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones, in a third of the memory of `np.unique`."""
+    order, ranks = np.argsort(keys), np.zeros(len(keys), np.int32)
+    keys = keys[order]
+    ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    return ranks
+
+
 def _chunks(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for role in Role:
@@ -143,47 +161,46 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
             "role": docs["role"][:1],
             "tokens": [len(codes)],
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-            "lengths": [pack(counts + 1)],
-            "words": [pack(np.array(words, np.uint64))],
-            "codes": [pack(codes)],
+            "lengths": pack(counts + 1),
+            "words": [np.array(words, _HASH).tobytes()],
+            "codes": pack(codes),
         }
     )
 
 
 def _requests(n: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for [row] in (batch[at : at + 1].to_pylist() for batch in batches for at in range(len(batch))):
+    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         keys, counts = np.unique(Chunk(row).ngrams(n), return_counts=True)
         shard_of = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-        starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
-        parts = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
+        edges = np.flatnonzero(np.diff(shard_of, prepend=-1, append=shards))
+        asker = row.select(["chunk", "role"]).take(np.zeros(len(edges) - 1, np.int32))
         yield pa.record_batch(
             {
-                "shard": shard_of[starts],
-                "chunk": np.full(len(parts), row["chunk"]),
-                "role": np.full(len(parts), row["role"], np.int32),
-                "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
+                "shard": shard_of[edges[:-1]],
+                "chunk": asker["chunk"],
+                "role": asker["role"],
+                "keys": from_layout(pa.binary(), edges * _HASH.itemsize, keys.astype(_HASH)),
+                "counts": pack(counts, edges),
             }
         )
 
 
 def _answers(requests: pa.Table) -> pa.Table:
-    asked = [np.cumsum(unpack(each)) for each in requests["keys"].to_pylist()]
-    keys, rank = np.unique(np.concatenate(asked), return_inverse=True)
-    ranks = np.split(rank, np.cumsum([len(each) for each in asked])[:-1])
-    roles, counts = requests["role"].to_pylist(), np.zeros((len(Role), len(keys)), np.uint64)
-    for role, its_ranks, packed in zip(roles, ranks, requests["counts"].to_pylist()):
-        counts[role][its_ranks] += unpack(packed)
-    retained, total = counts[Role.RETAINED], counts[Role.RETAINED] + counts[Role.DELETED]
-    for_deleted = [
-        pack(retained[at]) if role == Role.DELETED else b"" for role, at in zip(roles, ranks)
-    ]
+    offsets, data = layout(requests["keys"].combine_chunks())
+    edges, asker_roles = offsets // _HASH.itemsize, requests["role"].to_numpy().astype(np.int8)
+    rank = _ranks(data.view(_HASH))
+    roles = np.repeat(asker_roles, np.diff(edges))
+    counts = unpack(requests["counts"].combine_chunks())
+    total, retained = np.zeros((2, rank.max() + 1), np.int64)
+    np.add.at(total, rank, counts * (roles != Role.UNSEEN))
+    np.add.at(retained, rank, counts * (roles == Role.RETAINED))
+    deleted_edges = np.append(0, np.cumsum(np.diff(edges) * (asker_roles == Role.DELETED)))
     return pa.table(
         {
             "chunk": requests["chunk"],
             "shard": requests["shard"],
-            "types": [np.count_nonzero(total), *[0] * (len(requests) - 1)],
-            "total": [pack(total[at]) for at in ranks],
-            "retained": for_deleted,
+            "types": np.count_nonzero(total) * (np.arange(len(requests)) == 0),
+            "total": pack(total[rank], edges),
+            "retained": pack(retained[rank[roles == Role.DELETED]], deleted_edges),
         }
     )
