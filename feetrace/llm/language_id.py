@@ -28,11 +28,9 @@ from pyspark.sql import functions as F
 from feetrace.llm.rows import boxed
 from feetrace.llm.suffix_automaton import SuffixAutomaton
 from feetrace.llm.text import whole_text
-from feetrace.llm.workers import map_texts, ranges, ship_library
+from feetrace.llm.workers import map_texts, ship_library
 
 UNDETERMINED = "und"
-# Texts are parsed side by side in stretches of so many bytes. A phrase ends with its stretch.
-STRETCH_BYTES = 2048
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _GUESS = "lang_pred string, score double, familiarity double, bits_per_byte double"
@@ -65,14 +63,8 @@ class LanguageModel:
     def phrases(self, texts: Sequence[bytes]) -> np.ndarray:
         """`[language, text]`: the number of phrases that the whole text takes."""
         sizes = np.array([len(text) for text in texts])
-        stretches = -(-sizes // STRETCH_BYTES)
-        text_of = np.repeat(np.arange(len(texts)), stretches)
-        skipped = STRETCH_BYTES * ranges(0, stretches)
-        starts = (np.cumsum(sizes) - sizes)[text_of] + skipped
-        lengths = np.minimum(sizes[text_of] - skipped, STRETCH_BYTES)
         data = np.frombuffer(b"".join(texts), np.uint8)
-        counts = (each.count_phrases(data, starts, lengths) for each in self.automata.values())
-        return np.stack([np.bincount(text_of, each, len(texts)) for each in counts])
+        return np.stack([each.count_phrases(data, sizes) for each in self.automata.values()])
 
     def guess(self, texts: Sequence[str]) -> pa.Array:
         """For each text the best language, a score for it, and its cross-entropy.

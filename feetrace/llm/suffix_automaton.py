@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from feetrace.llm.workers import ranges
+
 
 class SuffixAutomaton:
     """The substrings of `reference`, in under two states and three edges for each of its bytes."""
@@ -15,25 +17,34 @@ class SuffixAutomaton:
         self._labels = np.fromiter((byte for out in edges for byte in out), np.uint8)
         self._targets = np.fromiter((state for out in edges for state in out.values()), np.int32)
 
-    def count_phrases(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
-        """Cut stretches of the bytes `data` greedily into substrings of the reference; count them.
+    def count_phrases(self, data: np.ndarray, sizes: np.ndarray, stretch: int = 2048) -> np.ndarray:
+        """Cut each text greedily into substrings of the reference, and count them.
 
-        A byte that the reference lacks is a phrase by itself. All stretches advance together, one
-        byte at a step, with the longest first so that those still running are a prefix.
+        `data` holds the bytes of the texts, one after the other. A byte that the reference lacks
+        is a phrase by itself. Texts are parsed side by side in pieces of `stretch` bytes, each as
+        if a phrase began there, and then mended at the seams; the counts do not depend on it.
         """
         column_of, table = self._table()
-        width, moves, columns = table.shape[1], table.ravel(), column_of[data]
-        order = np.argsort(-lengths, kind="stable")
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        places, phrases = starts[order], np.zeros(len(starts), np.int32)
-        states = np.full(len(starts), len(table) - 1)
-        for step, count in enumerate(running.tolist()):
-            moved = moves[states[:count] * width + columns[step:][places[:count]]]
-            phrases[:count] += moved < 0
-            states = np.abs(moved)
-        return phrases[np.argsort(order)]
+        columns, stretches = column_of[data], -(-sizes // stretch)
+        text_of = np.repeat(np.arange(len(sizes)), stretches)
+        skipped = stretch * ranges(0, stretches)
+        starts = (np.cumsum(sizes) - sizes)[text_of] + skipped
+        lengths = np.minimum(sizes[text_of] - skipped, stretch)
+        phrases, last_states = _parse_together(table, columns, starts, lengths)
+
+        moves = memoryview(table)
+        for seam in np.flatnonzero(skipped).tolist():
+            # Once the true parse and the assumed one share a state, they never part again.
+            true, assumed, surplus = int(last_states[seam - 1]), len(table) - 1, 0
+            for column in memoryview(columns[starts[seam] : starts[seam] + lengths[seam]]):
+                true, assumed = moves[abs(true), column], moves[abs(assumed), column]
+                if true == assumed:
+                    break
+                surplus += (assumed < 0) - (true < 0)
+            else:
+                last_states[seam] = abs(true)
+            phrases[seam] -= surplus
+        return np.bincount(text_of, phrases, len(sizes))
 
     def _table(self) -> tuple[np.ndarray, np.ndarray]:
         """Each byte's column, and the next state by state and column.
@@ -51,6 +62,25 @@ class SuffixAutomaton:
         return column_of, table
 
 
+def _parse_together(
+    table: np.ndarray, columns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of phrases in each stretch of `columns`, and the state in which it ends.
+
+    All advance one byte at a step, with the longest first so that those still running are a prefix.
+    """
+    width, moves, order = table.shape[1], table.ravel(), np.argsort(-lengths, kind="stable")
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    places, phrases = starts[order], np.zeros(len(starts), np.int32)
+    states = np.full(len(starts), len(table) - 1)
+    for step, count in enumerate(running.tolist()):
+        moved = moves[states[:count] * width + columns[step:][places[:count]]]
+        phrases[:count] += moved < 0
+        states[:count] = np.abs(moved)
+    as_given = np.argsort(order)
+    return phrases[as_given], states[as_given]
+
+
 def _build(reference: bytes) -> list[dict[int, int]]:
     """The edges that leave each state, by their byte. State 0 is the start."""
     edges: list[dict[int, int]] = [{}]

@@ -26,15 +26,26 @@ def plain_phrases(text, reference):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abé", min_size=1, max_size=40), st.lists(st.text("abéz", max_size=30), max_size=6))
-def test_phrase_counts_equal_a_plain_search(reference, texts):
+@given(
+    st.text("abé", min_size=1, max_size=40),
+    st.lists(st.text("abéz", max_size=30), max_size=6),
+    st.integers(1, 70),
+)
+def test_phrase_counts_equal_a_plain_search(reference, texts, stretch):
     reference, texts = reference.encode(), [text.encode() for text in texts]
-    lengths = np.array([len(text) for text in texts], np.int64)
+    sizes = np.array([len(text) for text in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    found = SuffixAutomaton(reference).count_phrases(data, np.cumsum(lengths) - lengths, lengths)
+    found = SuffixAutomaton(reference).count_phrases(data, sizes, stretch)
     assert found.tolist() == [plain_phrases(text, reference) for text in texts]
 
 
+def test_phrases_run_on_through_long_texts():
+    reference = letters_of(prose(1, 2000) + " " + "x" * 7)
+    texts = [reference, letters_of(prose(2, 3000)), b"x" * 70_000]
+    [found] = LanguageModel({"en": SuffixAutomaton(reference)}).phrases(texts)
+    assert found.tolist() == [1, plain_phrases(texts[1], reference), 10_000]
+
+
 def model_of(**references):
     return LanguageModel(
         {lang: SuffixAutomaton(letters_of(text)) for lang, text in references.items()}
