@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,12 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Counting:
-    """The longest n-grams, and how much one task handles at a time."""
+    """The longest n-grams, and how much one task handles at a time; see `ngram_counts`."""
 
     order: int = 3
     chunk_bytes: int = 5 << 20
     shard_keys: int = 2_000_000
+    team_chunks: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -77,15 +79,14 @@ def score_documents(
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), role.alias("role")),
         counting.chunk_bytes,
     )
-    sizes = np.zeros((len(Role), 2), np.int64)
-    by_role = chunks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("tokens"))
-    for its_role, *size in by_role.collect():
-        sizes[its_role] = size
+    sizes, chunk_count = np.zeros((len(Role), 2), np.int64), 0
+    by_role = chunks.groupBy("role").agg(F.count("*"), F.sum(F.size("doc_ids")), F.sum("tokens"))
+    for its_role, its_chunks, *size in by_role.collect():
+        sizes[its_role], chunk_count = size, chunk_count + its_chunks
+    teams = ceil(chunk_count / counting.team_chunks) or 1
+    shards = ceil(sizes[:, 1].sum() / (teams * counting.shard_keys))
     # The longest come first, so that the largest shuffle runs while the least is stored.
-    by_length = [
-        count_ngrams(chunks, n + 1, int(sizes[:, 1].sum()), counting.shard_keys)
-        for n in reversed(range(counting.order))
-    ]
+    by_length = [count_ngrams(chunks, n, teams, shards) for n in range(counting.order, 0, -1)]
     model = (by_length[-1].agg(F.sum("types")).first()[0] or 0, counting.order)
     retained = _Corpus("retained", *sizes[Role.RETAINED].tolist(), *model)
     training = _Corpus("total", *(sizes[Role.RETAINED] + sizes[Role.DELETED]).tolist(), *model)

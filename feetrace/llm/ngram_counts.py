@@ -7,6 +7,10 @@ A shard adds up what it receives and answers each chunk with the totals, in the
 A chunk asks once for an n-gram however often it holds it, so frequent words make no hot key, and
 there are more shards as the corpus grows. All that a chunk asks of one shard travels in one row,
 and rows are cut from one buffer and read as one, so a row is cheap however few n-grams it holds.
+
+Still, the shard of a frequent word hears from every chunk. So chunks are dealt into teams of a
+bounded size, each with shards of its own. Where there are several teams, their shards exchange
+subtotals before they answer: a task then holds one row per chunk of a team, or one row per team.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from enum import IntEnum
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ _START, _END = xxh64_intdigest(b" start"), xxh64_intdigest(b" end")
 _HASH = np.dtype("<u8")
 _CHUNKS = "role int, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
 _REQUESTS = "shard long, chunk long, role int, keys binary, counts binary"
+_SUBTOTALS = "team int, shard long, slice long, keys binary, total binary, retained binary"
+_TOTALS = "team int, shard long, slice long, types long, total binary, retained binary"
 _ANSWERS = "chunk long, shard long, types long, total binary, retained binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -108,17 +113,25 @@ def store_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     return pin_as_table(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def count_ngrams(chunks: DataFrame, n: int, tokens: int, shard_keys: int) -> DataFrame:
-    """The answers to all `chunks`, which hold so many `tokens`, about their n-grams of length `n`.
+def count_ngrams(chunks: DataFrame, n: int, teams: int, shards: int) -> DataFrame:
+    """The answers to all `chunks` about their n-grams of length `n`.
 
-    There is a shard for every `shard_keys` tokens. The column `types` adds up to the number
-    of distinct n-grams in the training documents.
+    They are the same for any number of `teams`, and of `shards` for each team. The column `types`
+    adds up to the number of distinct n-grams in the training documents.
     """
-    answers = (
-        chunks.mapInArrow(partial(_requests, n, ceil(tokens / shard_keys)), _REQUESTS)
-        .groupBy("shard")
-        .applyInArrow(_answers, _ANSWERS)
+    requests = (
+        chunks.mapInArrow(partial(_requests, n, shards), _REQUESTS)
+        .withColumn("team", F.pmod(F.hash("chunk"), F.lit(teams)))
+        .groupBy("team", "shard")
     )
+    if teams == 1:
+        answers = requests.applyInArrow(_answers_of_one_team, _ANSWERS)
+    else:
+        subtotals = requests.applyInArrow(
+            lambda asked: _Shard(asked).subtotals(teams * shards), _SUBTOTALS
+        )
+        totals = subtotals.groupBy("slice").applyInArrow(_totals, _TOTALS).groupBy("team", "shard")
+        answers = requests.cogroup(totals).applyInArrow(_answers_of_all_teams, _ANSWERS)
     with _shuffles_released(chunks.sparkSession):
         return pin_as_table(answers.withColumn("n", F.lit(n)))
 
@@ -171,36 +184,104 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
 def _requests(n: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         keys, counts = np.unique(Chunk(row).ngrams(n), return_counts=True)
-        shard_of = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-        edges = np.flatnonzero(np.diff(shard_of, prepend=-1, append=shards))
-        asker = row.select(["chunk", "role"]).take(np.zeros(len(edges) - 1, np.int32))
+        owners, edges, cut_keys = _by_range(keys, shards)
+        asker = row.select(["chunk", "role"]).take(np.zeros_like(owners))
         yield pa.record_batch(
             {
-                "shard": shard_of[edges[:-1]],
+                "shard": owners,
                 "chunk": asker["chunk"],
                 "role": asker["role"],
-                "keys": from_layout(pa.binary(), edges * _HASH.itemsize, keys.astype(_HASH)),
+                "keys": cut_keys,
                 "counts": pack(counts, edges),
             }
         )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    offsets, data = layout(requests["keys"].combine_chunks())
-    edges, asker_roles = offsets // _HASH.itemsize, requests["role"].to_numpy().astype(np.int8)
-    rank = _ranks(data.view(_HASH))
-    roles = np.repeat(asker_roles, np.diff(edges))
-    counts = unpack(requests["counts"].combine_chunks())
-    total, retained = np.zeros((2, rank.max() + 1), np.int64)
-    np.add.at(total, rank, counts * (roles != Role.UNSEEN))
-    np.add.at(retained, rank, counts * (roles == Role.RETAINED))
-    deleted_edges = np.append(0, np.cumsum(np.diff(edges) * (asker_roles == Role.DELETED)))
+def _by_range(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Which of `count` equal ranges hold some of the sorted `keys`, their edges and their keys."""
+    range_of = ((keys >> 32) * np.uint64(count) >> 32).astype(np.int64)
+    edges = np.flatnonzero(np.diff(range_of, prepend=-1, append=count))
+    cut_keys = from_layout(pa.binary(), edges * _HASH.itemsize, keys.astype(_HASH))
+    return range_of[edges[:-1]], edges, cut_keys
+
+
+class _Tally:
+    """The `keys` of some rows in a row, with the `edges` between the rows and each key's `rank`."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        offsets, data = layout(rows["keys"].combine_chunks())
+        self.rows, self.keys, self.edges = rows, data.view(_HASH), offsets // _HASH.itemsize
+        self.rank = _ranks(self.keys)
+
+    def sums(self, counts: np.ndarray) -> np.ndarray:
+        """`counts`, which run parallel to the keys, added up for each distinct key."""
+        sums = np.zeros(self.rank.max() + 1, np.int64)
+        np.add.at(sums, self.rank, counts)
+        return sums
+
+    def in_first_row(self, amount: int) -> np.ndarray:
+        """A column that adds up to `amount`."""
+        return amount * (np.arange(len(self.rows)) == 0)
+
+
+class _Shard(_Tally):
+    """All that the chunks of one team ask about one range of hashes."""
+
+    def own_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct key's count in the team's training documents, and in its retained ones."""
+        roles, counts = self._roles(), unpack(self.rows["counts"].combine_chunks())
+        total = self.sums(counts * (roles != Role.UNSEEN))
+        return total, self.sums(counts * (roles == Role.RETAINED))
+
+    def subtotals(self, slices: int) -> pa.Table:
+        """`own_counts`, in a row for each of the finer `slices` into which all hashes are cut."""
+        owners, edges, keys = _by_range(np.unique(self.keys), slices)
+        total, retained = (pack(counts, edges) for counts in self.own_counts())
+        team, shard = self.rows.select(["team", "shard"]).take(np.zeros_like(owners)).columns
+        sender = {"team": team, "shard": shard, "slice": owners}
+        return pa.table(sender | {"keys": keys, "total": total, "retained": retained})
+
+    def answers(self, total: np.ndarray, retained: np.ndarray, types: int) -> pa.Table:
+        """Each request's part of the distinct keys' counts. Only deleted chunks need both."""
+        deleted_sizes = np.diff(self.edges) * (self.rows["role"].to_numpy() == Role.DELETED)
+        for_deleted = retained[self.rank[self._roles() == Role.DELETED]]
+        return pa.table(
+            {
+                "chunk": self.rows["chunk"],
+                "shard": self.rows["shard"],
+                "types": self.in_first_row(types),
+                "total": pack(total[self.rank], self.edges),
+                "retained": pack(for_deleted, np.append(0, np.cumsum(deleted_sizes))),
+            }
+        )
+
+    def _roles(self) -> np.ndarray:
+        return np.repeat(self.rows["role"].to_numpy().astype(np.int8), np.diff(self.edges))
+
+
+def _totals(subtotals: pa.Table) -> pa.Table:
+    """Each team's subtotals of one slice, replaced by the sums over all teams."""
+    tally = _Tally(subtotals)
+    total, retained = (
+        tally.sums(unpack(subtotals[name].combine_chunks())) for name in ("total", "retained")
+    )
     return pa.table(
         {
-            "chunk": requests["chunk"],
-            "shard": requests["shard"],
-            "types": np.count_nonzero(total) * (np.arange(len(requests)) == 0),
-            "total": pack(total[rank], edges),
-            "retained": pack(retained[rank[roles == Role.DELETED]], deleted_edges),
+            **{name: subtotals[name] for name in ("team", "shard", "slice")},
+            "types": tally.in_first_row(np.count_nonzero(total)),
+            "total": pack(total[tally.rank], tally.edges),
+            "retained": pack(retained[tally.rank], tally.edges),
         }
     )
+
+
+def _answers_of_one_team(requests: pa.Table) -> pa.Table:
+    shard = _Shard(requests)
+    total, retained = shard.own_counts()
+    return shard.answers(total, retained, np.count_nonzero(total))
+
+
+def _answers_of_all_teams(requests: pa.Table, totals: pa.Table) -> pa.Table:
+    totals = totals.sort_by("slice")
+    total, retained = (unpack(totals[name].combine_chunks()) for name in ("total", "retained"))
+    return _Shard(requests).answers(total, retained, pc.sum(totals["types"]).as_py())

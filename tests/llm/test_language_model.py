@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from feetrace.llm import language_model, queries
 from feetrace.llm.language_model import Counting, maximise_likelihood, score_documents
+from feetrace.llm.ngram_counts import count_ngrams, store_chunks
 from feetrace.llm.text import WORD
 from tests.compare import bag, values
 from tests.llm.corpus import odd_documents
 
-SMALL_TASKS = Counting(chunk_bytes=3_000, shard_keys=9_000)
+SMALL_TASKS = Counting(chunk_bytes=3_000, shard_keys=3_000, team_chunks=8)
 
 
 def tokens_of(text):
@@ -89,6 +90,15 @@ def test_scores_equal_the_mixture_of_plain_counts(frame, monkeypatch):
     assert learned[0][3 * 64 + 7, 3] > max(0.6, learned[0][3 * 64 + 1, 3])
 
 
+def test_teams_give_the_very_answers_that_one_team_gives(frame):
+    rows = frame("documents", list(second_order_texts(200)))
+    chunks = store_chunks(rows.withColumn("role", (F.col("doc_id") % 3).cast("int")), 2_000)
+    alone, together = (count_ngrams(chunks, 2, teams, shards=3) for teams in (1, 5))
+    columns = ["chunk", "shard", "total", "retained"]
+    assert values(together, *columns) == values(alone, *columns)
+    assert sum(values(together, "types")) == sum(values(alone, "types"))
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.random.default_rng(0).dirichlet(np.ones(50) / 3, size=3)
     tokens = 1e7 * np.array([0.2, 0.5, 0.3]) @ components
