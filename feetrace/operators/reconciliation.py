@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY
+from feetrace.operators.linking import LINK_KEY, count_by_link_key, phone_key, tracking_id_key
+from feetrace.settings import Policy
 
 _PLATFORM_KEY = [COUNTRY, "platform"]
+_FIGURES = ["active_users", "warehouse_transactions", "matched_transactions"]
 
 
 def active_by_platform() -> Column:
@@ -32,13 +35,35 @@ def reconcile_platforms(linked: DataFrame, attempts: DataFrame) -> DataFrame:
     A row of `linked` stands for so many `subscriptions` and their `total_transactions`. More can be
     matched than the warehouse holds, since one attempt may be credited to several subscriptions.
     """
-    figures = ["active_users", "warehouse_transactions", "matched_transactions"]
-    return (
-        linked.groupBy(_PLATFORM_KEY)
-        .agg(active_by_platform(), matched_by_platform())
-        .join(attempts_by_platform(attempts), _PLATFORM_KEY, "full")
-        .withColumn("subscribed", F.count("active_users").over(Window.partitionBy(COUNTRY)) > 0)
-        .where("subscribed")
-        .select(*_PLATFORM_KEY, *figures)
-        .fillna(0, figures)
+    matched = linked.groupBy(_PLATFORM_KEY).agg(active_by_platform(), matched_by_platform())
+    return _where_subscribed(matched.join(attempts_by_platform(attempts), _PLATFORM_KEY, "full"))
+
+
+def link_and_reconcile(subscribers: DataFrame, attempts: DataFrame, policy: Policy) -> DataFrame:
+    """`reconcile_platforms` for sources that are not linked yet, in one pass over each.
+
+    Besides its two link keys, an attempt is filed under the platform that it names. Those sums
+    have no link key, so they pass the join without meeting a subscription.
+    """
+    keys = F.array(tracking_id_key(), phone_key(policy), F.lit(None))
+    sums = (
+        attempts.select("*", F.posexplode(keys).alias("filing", "link_key"))
+        .groupBy(*LINK_KEY, F.when(F.col("filing") == 2, F.col("platform")).alias("named"))
+        .agg(F.sum("total_transactions").alias("filed"))
     )
+    under_a_platform = F.when(F.col("named").isNotNull(), F.col("filed"))
+    in_warehouse = F.sum(under_a_platform).alias("warehouse_transactions")
+    return _where_subscribed(
+        count_by_link_key(subscribers, policy, ["platform"])
+        .join(sums, list(LINK_KEY), "full")
+        .withColumn("total_transactions", F.col("subscriptions") * F.col("filed"))
+        .groupBy(COUNTRY, F.coalesce("platform", "named").alias("platform"))
+        .agg(active_by_platform(), in_warehouse, matched_by_platform())
+        .where(F.col("platform").isNotNull())
+    )
+
+
+def _where_subscribed(totals: DataFrame) -> DataFrame:
+    subscribed = F.count("active_users").over(Window.partitionBy(COUNTRY)) > 0
+    kept = totals.withColumn("subscribed", subscribed).where("subscribed")
+    return kept.select(*_PLATFORM_KEY, *_FIGURES).fillna(0, _FIGURES)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feetrace.columns import ATTEMPT_COUNTS, RULE_KEY, SERVICE_KEY, SUBSCRIPTION_KEY
 from feetrace.operators import report
 from feetrace.operators.linking import link_attempts
-from feetrace.operators.reconciliation import reconcile_platforms
+from feetrace.operators.reconciliation import link_and_reconcile
 from feetrace.operators.rules import match_rules
+from feetrace.operators.subscribers import clean_keywords
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
 from feetrace.sources.tables import Source
@@ -114,4 +115,5 @@ def platform_reconciliation(
 ) -> DataFrame:
     """Subscriptions, warehouse attempts and matched attempts per country and platform."""
     audit = Audit(spark, source, settings)
-    return reconcile_platforms(audit.totals.withColumn("subscriptions", F.lit(1)), audit.attempts)
+    subscribers = clean_keywords(audit.subscribers, audit.policy)
+    return link_and_reconcile(subscribers, audit.attempts, audit.policy)
