@@ -19,7 +19,7 @@ from feetrace.operators.linking import (
     under_link_keys,
     with_link_key,
 )
-from feetrace.operators.ordered import adjacent_pairs, running
+from feetrace.operators.ordered import Repeats, adjacent_pairs, running
 from feetrace.operators.skew import lookup
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Policy, Settings
@@ -38,11 +38,11 @@ def double_charges(
     charges = (
         attempts_by_payer(open_tables(spark, source)["billing_transactions"])
         .where(is_delivered())
-        .groupBy(*series, "trx_id")
-        .agg(F.min("ts").alias("ts"))
+        .select(*series, "trx_id", "ts")
     )
+    reloads = Repeats("trx_id", [F.min("ts").alias("ts")])
     too_soon = F.col("ts") <= F.col("previous_ts") + F.lit(within)
-    doubled = adjacent_pairs(charges, series, ["ts", "trx_id"], too_soon)
+    doubled = adjacent_pairs(charges, series, ["ts", "trx_id"], too_soon, reloads)
     return doubled.select(*charges.columns, "previous_trx_id", "previous_ts")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feetrace.columns import COUNTRY
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import attempts_by_payer
-from feetrace.operators.ordered import in_blocks, same_series
+from feetrace.operators.ordered import Repeats, in_blocks, same_series
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.scratch import pin
 
@@ -25,13 +25,11 @@ def retry_chains(
     A chain ends with a delivered attempt, or when the same payer and keyword are not tried again
     within `longest_pause`. A message that was loaded several times is one attempt.
     """
-    attempts = (
-        attempts_by_payer(open_tables(spark, source)["billing_transactions"])
-        .groupBy(*_SERIES, "trx_id")
-        .agg(F.min("ts").alias("ts"), F.bool_or(is_delivered()).alias("delivered"))
+    loads = attempts_by_payer(open_tables(spark, source)["billing_transactions"]).select(
+        *_SERIES, "trx_id", "ts", is_delivered().alias("delivered")
     )
     pause = F.lit(longest_pause)
-    tally = pin(_chains_within_blocks(attempts, pause))
+    tally = pin(_chains_within_blocks(loads, pause))
     whole = tally.where(F.col("cut").isNull()).drop("cut")
     rejoined = _rejoin(tally.where(F.col("cut").isNotNull()), pause)
     paid_chains = F.when(F.col("delivered"), F.col("chains")).otherwise(0)
@@ -42,9 +40,10 @@ def retry_chains(
     )
 
 
-def _chains_within_blocks(attempts: DataFrame, pause: Column) -> DataFrame:
+def _chains_within_blocks(loads: DataFrame, pause: Column) -> DataFrame:
     """Count each block's chains. Its first and last may be pieces, which `cut` then describes."""
-    blocks, along = in_blocks(attempts, _SERIES, ["ts", "trx_id"])
+    merged = [F.min("ts").alias("ts"), F.bool_or("delivered").alias("delivered")]
+    blocks, along = in_blocks(loads, _SERIES, ["ts", "trx_id"], Repeats("trx_id", merged))
     retried = (
         ~F.col("delivered")
         & same_series(_SERIES, along, 1)

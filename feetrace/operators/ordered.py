@@ -8,11 +8,12 @@ block of a range is worked on its own, and only what lies at its two ends is pas
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feetrace.operators.skew import shuffle_partitions
+from feetrace.operators.skew import may_be_hot, shuffle_partitions
 from feetrace.storage.scratch import pin, pin_as_table
 
 # The series of a range are dealt into this many blocks, which keeps a block's window in memory.
@@ -21,24 +22,55 @@ _BLOCKS_PER_RANGE = 2_048
 _EITHER = {F.min: F.least, F.max: F.greatest}
 
 
+class Repeats(NamedTuple):
+    """The rows of a series that share an `identity` are one row, with the aggregates `merged`.
+
+    Applying those to their own result must change nothing, as is true of a minimum.
+    """
+
+    identity: str
+    merged: Sequence[Column]
+
+
 def in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    repeats: Repeats | None = None,
 ) -> tuple[DataFrame, WindowSpec]:
     """Add a `block` number, and give the window that runs along a block, series after series.
 
     Within a series, block numbers rise with `order`, and a series that is cut ends one block and
     opens another. The cuts come from a sample and differ from one evaluation to the next, so pin
     whatever is derived from the blocks before using it twice.
+
+    `repeats` is for rows that come straight from a table, and so are cheap to scan again. Only hot
+    series are then merged first and cut; all others are shuffled once, and merged in their block.
     """
     position, ranges = ["series_hash", *keys, *order], shuffle_partitions(rows)
-    within_range = F.pmod("series_hash", F.lit(_BLOCKS_PER_RANGE)).cast("int")
+    hashed = rows.withColumn("series_hash", F.xxhash64(*keys))
+
+    def one_of(count: int) -> Column:
+        return F.pmod("series_hash", F.lit(count)).cast("int")
+
+    def cut(some: DataFrame) -> DataFrame:
+        block = one_of(_BLOCKS_PER_RANGE) * ranges + F.spark_partition_id()
+        return some.repartitionByRange(ranges, *position).withColumn("block", block)
+
     # Partitioning by id gives each range a task of its own, where hashing could pair up two.
-    blocks = (
-        rows.withColumn("series_hash", F.xxhash64(*keys))
-        .repartitionByRange(ranges, *position)
-        .withColumn("block", within_range * ranges + F.spark_partition_id())
-        .repartitionById(ranges, "block")
-    )
+    if repeats is None:
+        blocks = cut(hashed).repartitionById(ranges, "block")
+    else:
+        hot, cut_blocks = may_be_hot(rows, keys), _BLOCKS_PER_RANGE * ranges
+        same_row = ["series_hash", *keys, repeats.identity]
+        whole = hashed.where(~hot).withColumn("block", cut_blocks + one_of(cut_blocks))
+        blocks = (
+            cut(hashed.where(hot).groupBy(same_row).agg(*repeats.merged))
+            .unionByName(whole, allowMissingColumns=True)
+            .repartitionById(ranges, "block")
+            .groupBy("block", *same_row)
+            .agg(*repeats.merged)
+        )
     return blocks, Window.partitionBy("block").orderBy(*position)
 
 
@@ -49,14 +81,18 @@ def same_series(keys: Sequence[str], along: WindowSpec, offset: int) -> Column:
 
 
 def adjacent_pairs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    wanted: Column,
+    repeats: Repeats | None = None,
 ) -> DataFrame:
     """The rows that, with the row directly before them in their series, satisfy `wanted`.
 
     The `order` columns of that row are added as `previous_<name>`. They must not be null, and
-    must tell the rows of a series apart.
+    must tell the rows of a series apart once `repeats` are merged.
     """
-    blocks, along = in_blocks(rows, keys, order)
+    blocks, along = in_blocks(rows, keys, order, repeats)
     continues = same_series(keys, along, -1)
     previous = {f"previous_{name}": F.when(continues, F.lag(name).over(along)) for name in order}
     at_an_end = F.col("opens_block") | F.col("closes_block")

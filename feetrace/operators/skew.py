@@ -51,16 +51,28 @@ def find_salt(
     The sample decides only which tasks get a key's rows. A key that it misses is joined as any
     other is, so results never depend on it. `add_keys` derives keys that `rows` do not have yet.
     """
-    sample, key_hash = rows.sample(_SAMPLE_FRACTION, seed=0), F.xxhash64(*keys)
+    return Salt(F.xxhash64(*keys).isin(_largest_keys(rows, keys, add_keys)), spread_by)
+
+
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is large in a sample. If too many are to name them, any key may be."""
+    largest = _largest_keys(rows, keys)
+    return F.xxhash64(*keys).isin(largest) | F.lit(len(largest) == _MOST_SALTED_KEYS)
+
+
+def _largest_keys(
+    rows: DataFrame, keys: Sequence[str], add_keys: Callable[[DataFrame], DataFrame] | None = None
+) -> list[int]:
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0)
     largest = (
         (add_keys(sample) if add_keys else sample)
-        .groupBy(key_hash)
+        .groupBy(F.xxhash64(*keys))
         .count()
         .where(F.col("count") >= _HOT_ROWS * _SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
         .take(_MOST_SALTED_KEYS)
     )
-    return Salt(key_hash.isin([key for key, _ in largest]), spread_by)
+    return [key_hash for key_hash, _ in largest]
 
 
 def lookup(

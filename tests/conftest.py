@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from feetrace.operators import skew
 from feetrace.session import build_session
 from tests.messy import messy_tables
 from tests.tables import write_tables
@@ -62,6 +63,13 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def small_hot_keys(monkeypatch):
+    """Makes every key with twenty rows count as hot."""
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "_HOT_ROWS", 20)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes Spark settings for one test."""

@@ -132,7 +132,7 @@ def test_a_double_charge_follows_within_a_minute_and_a_reload_is_none(spark, tab
     assert values(doubled, "trx_id", "previous_trx_id") == [(2, 1), (3, 2)]
 
 
-def test_one_chain_can_run_through_every_task(spark, tables):
+def test_one_chain_can_run_through_every_task(spark, tables, small_hot_keys):
     at_once = messages(3000, MONDAY, dnstatus="Failed")
     then = [message(MONDAY + 6 * HOUR), message(MONDAY + 6 * HOUR, dnstatus=None)]
     too_late = message(MONDAY + 12 * HOUR + INSTANT)

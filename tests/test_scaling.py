@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from feetrace.analysis.coverage import billing_coverage
 from feetrace.catalog import QUERIES
+from feetrace.definitions import definition
 from feetrace.operators.components import component_roots
-from feetrace.operators.ordered import adjacent_pairs, in_blocks, running
+from feetrace.operators.ordered import Repeats, adjacent_pairs, in_blocks, running
 from feetrace.operators.report import attempt_histogram
 from feetrace.operators.skew import find_salt, lookup, repeat_rows
 from feetrace.plans.audit import Audit
 from feetrace.plans.drilldown import drill_down_selector
-from tests.compare import executed_plan, values
+from tests.compare import assert_matches_sql, executed_plan, values
 from tests.tables import message, subscription
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -81,6 +82,23 @@ def test_blocks_cut_through_a_hot_series(skewed):
     assert max(rows_per_task(blocks)) < 25_000
 
 
+def test_only_hot_series_are_shuffled_more_than_once(skewed):
+    loads = skewed.withColumn("at", F.explode(F.array("id", F.col("id") + 50_000)))
+    repeats = Repeats("id", [F.min("at").alias("at")])
+    blocks, _ = in_blocks(loads, ["key"], ["at"], repeats)
+    assert tuple(blocks.agg(F.count("*"), F.max("at")).first()) == (120_000, 119_999)
+    assert max(rows_per_task(blocks)) < 25_000
+
+    blocks, along = in_blocks(loads.where("key > 0"), ["key"], ["at"], repeats)
+    plan = executed_plan(blocks.select(F.lag("at").over(along).alias("before")).where("before = 1"))
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["double_charges", "retry_chains"])
+def test_cut_and_whole_series_give_one_result(spark, any_tables, small_hot_keys, name):
+    assert_matches_sql(QUERIES[name](spark, any_tables), any_tables, definition(name))
+
+
 @pytest.fixture
 def series():
     """Sorted rows of one long series, one without a name and many short ones."""
@@ -162,7 +180,7 @@ def test_filters_and_columns_reach_the_scans(spark, messy, configure):
         ("weekly_review", 1),
         ("weekly_review_csv", 1),
         ("weekly_review_backfill", 1),
-        ("platform_reconciliation", 2),
+        ("platform_reconciliation", 1),
         ("unbilled_root_causes", 1),
         ("recoverable_revenue", 2),
     ],
