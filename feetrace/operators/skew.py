@@ -6,6 +6,7 @@ Placeholder phones and the tracking id 'Unknown' make such keys the normal case
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ _MOST_SALTED_KEYS = 500
 _FEW_SALTS = 256
 
 _COPIES_PER_PIECE = 2_000
+# A task needs 100 to 300 MB to sort so many messages, depending on their columns.
+_ROWS_PER_TASK = 500_000
 
 
 class Salt(NamedTuple):
@@ -35,6 +38,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough partitions to sort `rows` in memory, and at least the session's. Counts the rows."""
+    return max(shuffle_partitions(rows), ceil(rows.count() / _ROWS_PER_TASK))
+
+
 def salt_all(*spread_by: str) -> Salt:
     """For keys that are few and all large, such as services or connections."""
     return Salt(F.lit(True), spread_by, _FEW_SALTS)

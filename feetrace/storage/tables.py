@@ -44,9 +44,9 @@ class StoredTable:
     """A table divided into parts by the value of `divide_by`; see `paths.folder_name`.
 
     With `order`, the files of each write are sorted by it, from the first file of a part to the
-    last. The sort is a range sort, so a large part is still written by many tasks. `gather` is
-    for tables with many parts: it spends a shuffle so that not every task writes to every part.
-    With both, each file is sorted by itself.
+    last. The sort is a range sort, so a large part is still written by many tasks. `clustered` is
+    for writers that have cut their rows into such ranges already: it spares the shuffle, and each
+    file is sorted by itself.
     """
 
     def __init__(
@@ -54,11 +54,11 @@ class StoredTable:
         folder: SharedPath,
         divide_by: Column | None = None,
         order: Sequence[Column] = (),
-        gather: bool = False,
+        clustered: bool = False,
     ) -> None:
         self._folder = folder
         self._order = order
-        self._gather = gather
+        self._clustered = clustered
         self._latest: _Commit | None = None
         self.part = F.lit("all") if divide_by is None else folder_name_of(divide_by)
 
@@ -101,8 +101,8 @@ class StoredTable:
         """Write `rows` to a new folder. Without a commit they do not belong to the table."""
         write = f"data/{uuid4().hex}"
         rows = rows.withColumn(_PART, self.part)
-        if self._gather:
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
+        if self._clustered:
+            rows = rows.sortWithinPartitions(_PART, *self._order)
         elif self._order:
             rows = rows.orderBy(_PART, *self._order)
         rows.write.partitionBy(_PART).parquet(str(self._folder / write))

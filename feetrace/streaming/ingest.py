@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_KEY
 from feetrace.operators.attempts import billable_attempts, summed_counts, weekly_attempts_per_user
+from feetrace.operators.skew import may_be_hot, tasks_for
 from feetrace.session import collect_names
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
@@ -21,12 +22,16 @@ class DistinctMessages(StreamJob):
     arrive. A batch is therefore checked against the stored days that it touches, and no state
     has to remember every message ever seen. Files are sorted by id: the check reads the ids in
     each day's range of the batch, and whole rows only where it found one of those ids.
+
+    Whole rows are shuffled once, into ranges of day and id whose number grows with the batch. That
+    brings copies together, and also leaves each task with few days to write.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
         super().__init__(spark, folder)
-        day = F.col("ts").cast("date")
-        self._messages = StoredTable(self.folder / "messages", day, [F.col("trx_id")], gather=True)
+        self._messages = StoredTable(
+            self.folder / "messages", F.col("ts").cast("date"), [F.col("trx_id")], clustered=True
+        )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.drop("loaded_at")
@@ -35,19 +40,27 @@ class DistinctMessages(StreamJob):
         table = self._messages
         if table.has(batch):
             return
-        seen = rows.withColumn("stored", F.lit(False))
+        ids = _pinned_ids(rows)
+        # A message with very many copies is thinned first, as they would all go to one task.
+        hot = may_be_hot(ids, ["trx_id"])
+        seen = rows.where(~hot).union(rows.where(hot).distinct()).withColumn("stored", F.lit(False))
         if table.exists():
-            repeated = self._stored_with_ids_of(rows).select("ts", "trx_id")
-            rivals = self._stored_with_ids_of(repeated)
-            seen = seen.unionByName(rivals.withColumn("stored", F.lit(True)))
-        copies = seen.groupBy(rows.columns).agg(F.bool_or("stored").alias("stored"))
-        table.append(copies.where(~F.col("stored")).drop("stored"), batch)
+            repeated = _pinned_ids(self._stored_with(ids))
+            seen = seen.unionByName(self._stored_with(repeated).withColumn("stored", F.lit(True)))
+        message = ["day", "trx_id", *rows.drop("trx_id").columns]
+        stored_first = Window.partitionBy(*message).orderBy(F.desc("stored"))
+        new = (
+            seen.withColumn("day", F.col("ts").cast("date"))
+            .repartitionByRange(tasks_for(ids), *message)
+            .withColumn("copy", F.row_number().over(stored_first))
+            .where((F.col("copy") == 1) & ~F.col("stored"))
+        )
+        table.append(new.select(rows.columns), batch)
 
     def result(self) -> DataFrame:
         return self._messages.read()
 
-    def _stored_with_ids_of(self, rows: DataFrame) -> DataFrame:
-        ids = pin_as_table(rows.select("ts", "trx_id"))
+    def _stored_with(self, ids: DataFrame) -> DataFrame:
         bounds = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id"))
         days = collect_names(bounds, "days in one batch")
         ranges = " OR ".join(f"trx_id >= {low} AND trx_id <= {high}" for _, low, high in days)
@@ -55,6 +68,10 @@ class DistinctMessages(StreamJob):
         return stored.join(ids, "trx_id", "left_semi")
 
 
+def _pinned_ids(rows: DataFrame) -> DataFrame:
+    return pin_as_table(rows.select("ts", "trx_id"))
+
+
 class LiveAttemptCounts(StreamJob):
     """The attempt groups of every week, the running one too. Late rows raise their own week."""
 
