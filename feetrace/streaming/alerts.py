@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, MAXIMUM, ROUTE_KEY, RULE_KEY
@@ -11,7 +11,7 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import find_salt, lookup, salt_all
+from feetrace.operators.skew import find_salt, lookup, salt_all, tasks_for
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin, pin_as_table
@@ -20,6 +20,8 @@ from feetrace.streaming.job import StreamJob, key_part
 
 _PHONE_WEEK = ("week_start", COUNTRY, "msisdn", *RULE_KEY)
 _STREAK_KEY = (COUNTRY, "msisdn", "service_identifier2")
+# Up to so many stored events per row of a batch, picking out its keys costs more than it saves.
+_FEW_EVENTS_PER_ROW = 3
 
 
 class OverbillingAlerts(StreamJob):
@@ -70,9 +72,10 @@ class FailureStreaks(StreamJob):
 
     A late payment can cut a streak anywhere, so every failure since the last known payment is
     kept, as a row of its own. A phone that never pays thus grows a table that all tasks share,
-    and not the state of one task. A batch only adds its rows to that table; those that a payment
-    has made pointless are dropped whenever pieces are merged. Only the streaks of the batch's own
-    keys are worked out and written anew.
+    and not the state of one task. A batch is shuffled once, together with the stored events of its
+    keys, and adds to that table only those of its rows that still matter. Stored events that a
+    payment has made pointless are dropped whenever pieces are merged. Only the streaks of the
+    batch's own keys are worked out and written anew, unless it is about as large as the table.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, least_failures: int = 5) -> None:
@@ -90,17 +93,18 @@ class FailureStreaks(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
-        self._events.merge(rows, batch)
-        keys = pin_as_table(rows.select(*_STREAK_KEY).distinct())
-        streaks = (
-            _since_last_payment(pin_as_table(self._events.pieces_for(keys)))
-            .groupBy(*_STREAK_KEY)
-            .agg(
-                F.count("failed_at").alias("failures"),
-                F.max("last_delivered_at").alias("last_delivered_at"),
-                F.min("failed_at").alias("first_failed_at"),
-                F.max("failed_at").alias("last_failed_at"),
-            )
+        # A batch that comes again after a crash may find its own rows among the stored events.
+        unseen = rows.limit(0) if self._events.has(batch) else rows
+        events = unseen.withColumn("is_new", F.lit(True))
+        if self._events.exists():
+            events = events.unionByName(self._events_for(rows).withColumn("is_new", F.lit(False)))
+        current = pin_as_table(_since_last_payment(events))
+        self._events.merge(current.where("is_new").drop("is_new"), batch)
+        streaks = current.groupBy(*_STREAK_KEY).agg(
+            F.count("failed_at").alias("failures"),
+            F.max("last_delivered_at").alias("last_delivered_at"),
+            F.min("failed_at").alias("first_failed_at"),
+            F.max("failed_at").alias("last_failed_at"),
         )
         self._streaks.merge(
             streaks.withColumn("batch", F.lit(max(batch.values())).cast("long")), batch
@@ -109,6 +113,14 @@ class FailureStreaks(StreamJob):
     def result(self) -> DataFrame:
         return self._streaks.read().where(F.col("failures") >= self._least_failures).drop("batch")
 
+    def _events_for(self, rows: DataFrame) -> DataFrame:
+        """All stored events of the keys in `rows`, and of any other key either all or none."""
+        stored = self._events.pieces()
+        if stored.count() <= _FEW_EVENTS_PER_ROW * rows.count():
+            return stored
+        keys = pin_as_table(rows.select(*_STREAK_KEY).distinct())
+        return pin_as_table(self._events.pieces_for(keys))
+
 
 def _latest_streak(streaks: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*streaks.drop(*_STREAK_KEY).columns), "batch").alias("latest")
@@ -116,16 +128,19 @@ def _latest_streak(streaks: DataFrame) -> DataFrame:
 
 
 def _since_last_payment(events: DataFrame) -> DataFrame:
-    """Of payments and failures, keep each key's last payment and the failures after it."""
-    paid_at, failed_at = F.col("last_delivered_at"), F.col("failed_at")
-    payments = (
-        events.where(paid_at.isNotNull())
-        .groupBy(*_STREAK_KEY)
-        .agg(F.max(paid_at).alias("last_delivered_at"))
-    )
-    failures = events.where(failed_at.isNotNull()).drop("last_delivered_at")
-    salt = find_salt(failures, _STREAK_KEY, spread_by=["failed_at"])
-    recent = lookup(failures, payments, _STREAK_KEY, salt=salt, nulls_match=True).where(
-        paid_at.isNull() | (failed_at > paid_at)
+    """Of payments and failures, keep each key's last payment and the failures after it.
+
+    The rows of the few hot keys stay in their tasks, which are sent those keys' last payments.
+    """
+    paid_at, failed_at, latest = F.col("last_delivered_at"), F.col("failed_at"), F.col("latest")
+    is_hot = find_salt(events, _STREAK_KEY, spread_by=[]).hot
+    hot = events.where(is_hot)
+    payments = hot.groupBy(*_STREAK_KEY).agg(F.max(paid_at).alias("latest"))
+    return (
+        events.where(~is_hot)
+        .repartition(tasks_for(events), *_STREAK_KEY)
+        .withColumn("latest", F.max(paid_at).over(Window.partitionBy(*_STREAK_KEY)))
+        .unionByName(lookup(hot, F.broadcast(payments), _STREAK_KEY, nulls_match=True))
+        .where(latest.isNull() | (paid_at == latest) | (failed_at > latest))
+        .drop("latest")
     )
-    return payments.unionByName(recent.select(failures.columns), allowMissingColumns=True)

@@ -4,10 +4,11 @@ import pytest
 
 from feetrace.operators import skew
 from feetrace.sources.tables import open_tables
+from feetrace.streaming.alerts import FailureStreaks
 from feetrace.streaming.ingest import DistinctMessages
 from tests.compare import values
 from tests.costs import rows_shuffled, stages_run
-from tests.tables import message, messages
+from tests.tables import HOUR, MONDAY, message, messages
 
 
 @pytest.fixture
@@ -43,3 +44,42 @@ def test_very_many_copies_are_thinned_before_the_shuffle(spark, tmp_path, store,
     store(job, 1, [copied] * 2_000 + [copied | {"dnstatus": None}, message(trx_id=2)])
     expected = [(1, None), (1, "Delivered"), (2, "Delivered")]
     assert values(job.result(), "trx_id", "dnstatus") == expected
+
+
+def attempts_at(hours, paid=(), **columns):
+    status = {True: "Delivered", False: "Failed"}
+    return [message(MONDAY + n * HOUR, dnstatus=status[n in paid], **columns) for n in hours]
+
+
+def test_streaks_shuffle_a_batch_once_and_keep_only_what_matters(spark, tmp_path, store):
+    job, stages = FailureStreaks(spark, tmp_path), []
+    for number, hours in enumerate([range(100), range(100, 200)]):
+        rows = [row for n in range(20) for row in attempts_at(hours, (97, 194), msisdn=str(n))]
+        stages += store(job, number, rows)
+    assert values(job.result(), "failures", "last_delivered_at") == [(5, MONDAY + 194 * HOUR)] * 20
+    assert rows_shuffled(stages) < 4_500
+    assert sum(stage.outputRecords() for stage in stages) < 500
+
+
+def test_a_hot_streak_is_cut_without_gathering_its_rows(spark, tmp_path, store, small_hot_keys):
+    job, blank = FailureStreaks(spark, tmp_path), {"service_identifier2": None}
+    stages = store(job, 0, attempts_at(range(2_000), **blank) + attempts_at(range(6)))
+    stages += store(job, 1, attempts_at([499, 499], paid=[499], **blank))
+    assert values(job.result(), "service_identifier2", "failures") == [(None, 1_500), ("QUIZ", 6)]
+    assert rows_shuffled(stages) < 100
+
+
+def test_a_crash_between_events_and_streaks_counts_no_failure_twice(
+    spark, tmp_path, store, monkeypatch
+):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    job = FailureStreaks(spark, tmp_path)
+    store(job, 0, attempts_at(range(4), paid=[0]))
+    monkeypatch.setattr(job._streaks, "merge", power_cut)
+    with pytest.raises(RuntimeError, match="power cut"):
+        store(job, 1, attempts_at([4, 5, 5]))
+    restarted = FailureStreaks(spark, tmp_path)
+    store(restarted, 1, attempts_at([4, 5, 5]))
+    assert values(restarted.result(), "failures", "last_delivered_at") == [(6, MONDAY)]
