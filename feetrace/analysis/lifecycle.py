@@ -14,7 +14,7 @@ from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts
 from feetrace.operators.linking import LINK_KEY, message_salt, under_link_keys, with_link_key
 from feetrace.operators.ordered import running
-from feetrace.operators.skew import lookup
+from feetrace.operators.skew import lookup, screen
 from feetrace.periods import Period
 from feetrace.plans.audit import Audit
 from feetrace.settings import DEFAULTS, Settings
@@ -79,8 +79,10 @@ def time_to_first_attempt(
     last_start = starts.groupBy(*LINK_KEY).agg(F.max("createdate").alias("last_start"))
     messages = billable_attempts(audit.transactions).where(ts >= since)
     salt = message_salt(messages, audit.policy)
+    # Attempts under keys that no new subscription has are dropped before the join shuffles them.
+    candidates = screen(under_link_keys(messages, audit.policy), starts, LINK_KEY)
     attempts = (
-        lookup(under_link_keys(messages, audit.policy), last_start, LINK_KEY, "inner", salt)
+        lookup(candidates, last_start, LINK_KEY, "inner", salt)
         .groupBy(*LINK_KEY, F.least(ts, "last_start").alias("moment"))
         .agg(F.min(ts).alias("attempt"), F.min(F.when(is_delivered(), ts)).alias("delivery"))
     )

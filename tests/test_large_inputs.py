@@ -2,13 +2,14 @@
 
 import pytest
 
+from feetrace.analysis.lifecycle import time_to_first_attempt
 from feetrace.operators import skew
 from feetrace.sources.tables import open_tables
 from feetrace.streaming.alerts import FailureStreaks
 from feetrace.streaming.ingest import DistinctMessages
 from tests.compare import values
 from tests.costs import rows_shuffled, stages_run
-from tests.tables import HOUR, MONDAY, message, messages
+from tests.tables import HOUR, MONDAY, account, message, messages
 
 
 @pytest.fixture
@@ -83,3 +84,25 @@ def test_a_crash_between_events_and_streaks_counts_no_failure_twice(
     restarted = FailureStreaks(spark, tmp_path)
     store(restarted, 1, attempts_at([4, 5, 5]))
     assert values(restarted.result(), "failures", "last_delivered_at") == [(6, MONDAY)]
+
+
+def test_attempts_of_older_subscriptions_are_not_shuffled(spark, tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    others = [message(msisdn=str(phone)) for phone in range(1_000, 3_000)]
+    # Platform A's clock is eight hours ahead of the messages'.
+    folder = tables(
+        a_account=[account(1, createdate=MONDAY + 8 * HOUR), account(2, mphone=1_000)],
+        billing_transactions=others + attempts_at([-1, 1, 2, 3], paid=[-1, 2]),
+    )
+    with stages_run(spark) as stages:
+        waits = time_to_first_attempt(spark, folder)
+        assert values(waits, "seconds_to_attempt", "seconds_to_delivery") == [(3_600, 7_200)]
+    assert rows_shuffled(stages) < 100
+
+
+@pytest.mark.parametrize("words", [4, 2**20])
+def test_a_screen_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "_SCREEN_WORDS", words)
+    passed = values(skew.screen(spark.range(3_000), spark.range(0, 3_000, 10), ["id"]), "id")
+    assert [number for number in passed if number % 10 == 0] == list(range(0, 3_000, 10))
+    assert len(passed) < 3_000
