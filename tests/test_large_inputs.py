@@ -3,6 +3,7 @@
 import pytest
 
 from feetrace.analysis.lifecycle import time_to_first_attempt
+from feetrace.models.risks import delivery_model
 from feetrace.operators import skew
 from feetrace.sources.tables import open_tables
 from feetrace.streaming.alerts import FailureStreaks
@@ -106,3 +107,15 @@ def test_a_screen_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, wor
     passed = values(skew.screen(spark.range(3_000), spark.range(0, 3_000, 10), ["id"]), "id")
     assert [number for number in passed if number % 10 == 0] == list(range(0, 3_000, 10))
     assert len(passed) < 3_000
+
+
+def test_the_delivery_model_joins_in_more_tasks_as_attempts_grow(
+    spark, tables, configure, small_tasks
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hours = range(-400, 100, 25)
+    rows = [row for n in range(100) for row in attempts_at(hours, hours[: n % 21], msisdn=str(n))]
+    with stages_run(spark) as stages:
+        scored = delivery_model(spark, tables(billing_transactions=rows))
+    assert values(scored, "trx_id") == [row["trx_id"] for row in rows if row["ts"] >= MONDAY]
+    assert {stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= 2_000} == {20}
