@@ -202,9 +202,9 @@ class MergedTable(StoredTable):
             return whole
         return whole.unionByName(self._combine(self._scan(in_pieces, schema)))
 
-    def pieces(self) -> DataFrame:
-        """All stored rows, not yet combined."""
-        return super().read()
+    def pieces(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows of the named parts, or of all, not yet combined."""
+        return super().read(parts)
 
     def pieces_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows, not yet combined, that equal a row of `keys` in all of its columns.

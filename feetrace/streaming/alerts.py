@@ -11,10 +11,10 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import find_salt, lookup, salt_all, tasks_for
+from feetrace.operators.skew import find_salt, lookup, salt_all, screen, tasks_for
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
-from feetrace.storage.scratch import pin, pin_as_table
+from feetrace.storage.scratch import pin_as_table
 from feetrace.storage.tables import Marks, MergedTable
 from feetrace.streaming.job import StreamJob, key_part
 
@@ -27,44 +27,78 @@ _FEW_EVENTS_PER_ROW = 3
 class OverbillingAlerts(StreamJob):
     """Phones that got more attempts for a service in a week than its rule's maximum.
 
-    Spark's state store keeps the counts and hands each batch only those that changed, so a batch
-    costs what its own rows cost. The state has one number per phone, service and week; keep it on
-    disk with the RocksDB provider, as `session.RECOMMENDED_CONFIG` does.
+    Rows count however late they come, so no count of a phone, service and week is ever dropped.
+    They are kept in a table: Spark's state store would hold them all in a fixed number of tasks,
+    and by default in memory. A batch adds its own counts to that table, and then totals only its
+    own keys, in the weeks that it touches. The number of tasks grows with the batch.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: Folder, source: Source) -> None:
         super().__init__(spark, folder)
         self._rules = prepare_rules(open_tables(spark, source)["rule_sheet"])
+        self._counts = MergedTable(self.folder / "counts", F.col("week_start"), _add_up)
         self._alerts = MergedTable(self.folder / "alerts", F.col("week_start"), _newest)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return (
             billable_attempts(fill_identifiers(messages), having=["ts", "msisdn", *ROUTE_KEY])
             .withColumn("week_start", week_start(F.col("ts")))
-            .groupBy(*_PHONE_WEEK)
-            .agg(F.count("*").alias("attempts"))
+            .select(*_PHONE_WEEK)
         )
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
-        counts = pin(rows)
-        routes = counts.select(*ROUTE_KEY).distinct()
-        limits = best_rule(match_rules(routes, self._rules), ROUTE_KEY).select(
-            *ROUTE_KEY, "rule_order", parse_bound(expectation(MAXIMUM)).alias("maximum")
+        number = F.lit(max(batch.values())).cast("long")
+        self._counts.merge(_add_up(_partial_counts(rows).withColumn("last_batch", number)), batch)
+        stored = self._counts.pieces(self._counts.parts_of(rows))
+        is_new = F.col("last_batch") == number
+        added = stored.where(is_new)
+        counts = _with_totals(screen(stored, added, _PHONE_WEEK)).where(is_new)
+        limited = lookup(
+            counts, self._limits(added), ROUTE_KEY, salt=salt_all("msisdn"), tasks=tasks_for(added)
         )
-        limited = lookup(counts, limits, ROUTE_KEY, salt=salt_all("msisdn"))
         alerts = limited.where(F.col("attempts") > F.col("maximum"))
-        self._alerts.merge(alerts.select(*counts.columns, "rule_order", "maximum"), batch)
+        self._alerts.merge(alerts.select(*_PHONE_WEEK, "attempts", "rule_order", "maximum"), batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _limits(self, counts: DataFrame) -> DataFrame:
+        """Each route's rule and maximum. They are pinned, so that Spark knows if they are few."""
+        routes = counts.select(*ROUTE_KEY).distinct()
+        limits = best_rule(match_rules(routes, self._rules), ROUTE_KEY).select(
+            *ROUTE_KEY, "rule_order", parse_bound(expectation(MAXIMUM)).alias("maximum")
+        )
+        return pin_as_table(limits)
+
+
+def _partial_counts(attempts: DataFrame) -> DataFrame:
+    """Each attempt counts 1. Those of hot phones are added up, as they would go to one task."""
+    is_hot = find_salt(attempts, _PHONE_WEEK, spread_by=[]).hot
+    hot = attempts.where(is_hot).groupBy(*_PHONE_WEEK).agg(F.count("*").alias("attempts"))
+    return attempts.where(~is_hot).withColumn("attempts", F.lit(1)).unionByName(hot)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    groups = _in_small_tasks(counts).groupBy(*_PHONE_WEEK)
+    return groups.agg(F.sum("attempts").alias("attempts"), F.max("last_batch").alias("last_batch"))
+
+
+def _with_totals(counts: DataFrame) -> DataFrame:
+    """Give each row the attempts of all rows of its key."""
+    # The phone comes first, as it settles most comparisons of the sort.
+    key = Window.partitionBy("msisdn", "week_start", *ROUTE_KEY)
+    return _in_small_tasks(counts).withColumn("attempts", F.sum("attempts").over(key))
+
 
 def _newest(alerts: DataFrame) -> DataFrame:
     """A count only grows, so the alert with the highest is the newest."""
     newest = F.max(F.struct("attempts", "rule_order", "maximum")).alias("newest")
-    return alerts.groupBy(*_PHONE_WEEK).agg(newest).select(*_PHONE_WEEK, "newest.*")
+    groups = _in_small_tasks(alerts).groupBy(*_PHONE_WEEK)
+    return groups.agg(newest).select(*_PHONE_WEEK, "newest.*")
+
+
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    return rows.repartition(tasks_for(rows), *_PHONE_WEEK)
 
 
 class FailureStreaks(StreamJob):

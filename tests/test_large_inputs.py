@@ -1,16 +1,20 @@
 """Jobs over all messages move each of them seldom, in tasks whose size does not grow."""
 
+from functools import partial
+
 import pytest
 
 from feetrace.analysis.lifecycle import time_to_first_attempt
 from feetrace.models.risks import delivery_model
 from feetrace.operators import skew
 from feetrace.sources.tables import open_tables
-from feetrace.streaming.alerts import FailureStreaks
+from feetrace.storage.tables import MergedTable
+from feetrace.streaming.alerts import FailureStreaks, OverbillingAlerts
 from feetrace.streaming.ingest import DistinctMessages
+from feetrace.streaming.job import read_messages
 from tests.compare import values
 from tests.costs import rows_shuffled, stages_run
-from tests.tables import HOUR, MONDAY, account, message, messages
+from tests.tables import HOUR, MONDAY, WEEK, account, message, messages, rule, write_table
 
 
 @pytest.fixture
@@ -119,3 +123,66 @@ def test_the_delivery_model_joins_in_more_tasks_as_attempts_grow(
         scored = delivery_model(spark, tables(billing_transactions=rows))
     assert values(scored, "trx_id") == [row["trx_id"] for row in rows if row["ts"] >= MONDAY]
     assert {stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= 2_000} == {20}
+
+
+@pytest.fixture
+def open_alerts(spark, tmp_path, tables):
+    """Opens the same alerts job anew, with a rule that has the given maximum."""
+
+    def with_maximum(maximum):
+        source = tables(rule_sheet=[rule(1, maximum=str(maximum), gateway="GW")])
+        return OverbillingAlerts(spark, tmp_path / "_job", source)
+
+    return with_maximum
+
+
+def test_alerts_count_in_small_tasks_and_hold_no_phone_in_memory(
+    spark, tmp_path, open_alerts, small_tasks
+):
+    rows = [message(msisdn=str(n % 1_990)) for n in range(2_000)]
+    write_table(tmp_path / "first.parquet", "billing_transactions", rows)
+    job = open_alerts(1)
+    with stages_run(spark) as stages:
+        query = job.start(read_messages(spark, tmp_path))
+        query.awaitTermination()
+    assert values(job.result(), "msisdn", "attempts") == [(str(n), 2) for n in range(10)]
+    writers = [stage for stage in stages if stage.outputRecords()]
+    assert {stage.numTasks() for stage in writers if stage.shuffleReadRecords() > 1_000} == {20}
+    assert not query.lastProgress.stateOperators
+
+
+def test_a_hot_phone_is_counted_without_gathering_its_rows(open_alerts, store, small_hot_keys):
+    job = open_alerts(2)
+    stages = store(job, 0, messages(2_000) + messages(3, msisdn="7"))
+    assert values(job.result(), "attempts") == [3, 2_000]
+    assert rows_shuffled(stages) < 100
+
+
+def test_a_small_batch_of_alerts_moves_few_counts(open_alerts, store):
+    job = open_alerts(1)
+    store(job, 0, [message(msisdn=str(n)) for n in range(2_000)])
+    stages = store(job, 1, [message(msisdn="7"), message(MONDAY - WEEK, msisdn="8")])
+    assert values(job.result(), "msisdn", "attempts") == [("7", 2)]
+    assert rows_shuffled(stages) + sum(stage.outputRecords() for stage in stages) < 100
+
+
+def test_a_new_maximum_applies_only_to_counts_that_change(open_alerts, store, monkeypatch):
+    monkeypatch.setattr(skew, "_SCREEN_WORDS", 1)
+    store(open_alerts(9), 0, [message(msisdn=str(n)) for n in range(1_000)])
+    job = open_alerts(0)
+    store(job, 1, [message(msisdn="7")])
+    assert values(job.result(), "msisdn", "attempts") == [("7", 2)]
+
+
+def test_a_crash_between_counts_and_alerts_counts_no_attempt_twice(open_alerts, store, monkeypatch):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr("feetrace.streaming.alerts.MergedTable", partial(MergedTable, max_pieces=1))
+    crashing, job = open_alerts(2), open_alerts(2)
+    store(crashing, 0, messages(2))
+    monkeypatch.setattr(crashing._alerts, "merge", power_cut)
+    with pytest.raises(RuntimeError, match="power cut"):
+        store(crashing, 1, [message()])
+    store(job, 1, [message()])
+    assert values(job.result(), "attempts") == [3]
