@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_KEY
 from feetrace.operators.attempts import billable_attempts, summed_counts, weekly_attempts_per_user
-from feetrace.operators.skew import may_be_hot, tasks_for
+from feetrace.operators.skew import may_be_hot, tasks_for, with_count
 from feetrace.session import collect_names
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
@@ -19,9 +21,9 @@ class DistinctMessages(StreamJob):
     """The messages, by day, without the copies that reloading makes.
 
     Copies differ in nothing but `loaded_at`, so they share their day however far apart they
-    arrive. A batch is therefore checked against the stored days that it touches, and no state
-    has to remember every message ever seen. Files are sorted by id: the check reads the ids in
-    each day's range of the batch, and whole rows only where it found one of those ids.
+    arrive. So only a batch's rows of days that are already stored are checked, against those days,
+    and no state has to remember every message ever seen. Files are sorted by id: the check reads
+    the ids in each day's range of those rows, and whole rows only where it found one of their ids.
 
     Whole rows are shuffled once, into ranges of day and id whose number grows with the batch. That
     brings copies together, and also leaves each task with few days to write.
@@ -40,18 +42,16 @@ class DistinctMessages(StreamJob):
         table = self._messages
         if table.has(batch):
             return
-        ids = _pinned_ids(rows)
         # A message with very many copies is thinned first, as they would all go to one task.
-        hot = may_be_hot(ids, ["trx_id"])
+        hot, count = with_count(rows, partial(may_be_hot, keys=["trx_id"]))
         seen = rows.where(~hot).union(rows.where(hot).distinct()).withColumn("stored", F.lit(False))
         if table.exists():
-            repeated = _pinned_ids(self._stored_with(ids))
-            seen = seen.unionByName(self._stored_with(repeated).withColumn("stored", F.lit(True)))
+            seen = seen.unionByName(self._possible_copies(rows).withColumn("stored", F.lit(True)))
         message = ["day", "trx_id", *rows.drop("trx_id").columns]
         stored_first = Window.partitionBy(*message).orderBy(F.desc("stored"))
         new = (
             seen.withColumn("day", F.col("ts").cast("date"))
-            .repartitionByRange(tasks_for(ids), *message)
+            .repartitionByRange(tasks_for(rows, count), *message)
             .withColumn("copy", F.row_number().over(stored_first))
             .where((F.col("copy") == 1) & ~F.col("stored"))
         )
@@ -60,6 +60,12 @@ class DistinctMessages(StreamJob):
     def result(self) -> DataFrame:
         return self._messages.read()
 
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """Stored messages that `rows` may repeat. Pinned, as a range shuffle reads them twice."""
+        ids = _pinned_ids(rows.where(self._messages.has_part()))
+        repeated = _pinned_ids(self._stored_with(ids))
+        return pin_as_table(self._stored_with(repeated))
+
     def _stored_with(self, ids: DataFrame) -> DataFrame:
         bounds = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id"))
         days = collect_names(bounds, "days in one batch")
