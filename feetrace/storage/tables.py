Stop rereading each batch in stream_overbilling_alerts

Symptom: Each batch was scanned up to six times, and the stored counts were screened twice.
Evidence: On 4.5 million messages in three batches, 8 of 16 batch scans only counted rows or listed weeks, and every screen ran once more just to size the next shuffle.
Fix: Take sizes from passes that run anyway or from the unscreened counts, take the weeks from the counts just written, and screen only earlier counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2204 -> 1620 s, shuffle 1.63 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 6.05 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 7672 -> 5586 s, shuffle 9.49 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 50.34 -> 32.51 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 152 -> 671 MB; with hot keys, at 1 GB of input CPU 2017 -> 1661 s, shuffle 1.47 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 5.77 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -88,6 +88,14 @@ class StoredTable:
         """The rows of the named parts, or of all. Later writes do not change the result."""
         return self._scan(*self._locate(parts))
 
+    def last_written(self) -> DataFrame:
+        """The rows in the folders that the latest commit added. No other file is opened."""
+        found, schema = self._locate(None)
+        number = self._head().number - 1
+        before = _Commit(**self._commit_file(number).read_json()) if number else _Commit()
+        older = set(_folders(before.parts))
+        return self._scan({name: sorted(set(at) - older) for name, at in found.items()}, schema)
+
     def overwrite(
         self, rows: DataFrame, parts: Iterable[str] | None = None, marks: Marks | None = None
     ) -> None:

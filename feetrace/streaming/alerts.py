@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import COUNTRY, MAXIMUM, ROUTE_KEY, RULE_KEY
@@ -11,7 +13,7 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import find_salt, lookup, salt_all, screen, tasks_for
+from feetrace.operators.skew import find_salt, lookup, salt_all, screen, tasks_for, with_count
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
@@ -30,7 +32,8 @@ class OverbillingAlerts(StreamJob):
     Rows count however late they come, so no count of a phone, service and week is ever dropped.
     They are kept in a table: Spark's state store would hold them all in a fixed number of tasks,
     and by default in memory. A batch adds its own counts to that table, and then totals only its
-    own keys, in the weeks that it touches. The number of tasks grows with the batch.
+    own keys, in the weeks that it touches. The number of tasks grows with the batch and with those
+    weeks. Once its counts are stored, the batch itself is not read again.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, source: Source) -> None:
@@ -48,14 +51,21 @@ class OverbillingAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: Marks) -> None:
         number = F.lit(max(batch.values())).cast("long")
-        self._counts.merge(_add_up(_partial_counts(rows).withColumn("last_batch", number)), batch)
-        stored = self._counts.pieces(self._counts.parts_of(rows))
+        salt, attempts = with_count(rows, partial(find_salt, keys=_PHONE_WEEK, spread_by=[]))
+        changes = _partial_counts(rows, salt.hot).withColumn("last_batch", number)
+        self._counts.merge(_add_up(changes, attempts), batch)
+
         is_new = F.col("last_batch") == number
-        added = stored.where(is_new)
-        counts = _with_totals(screen(stored, added, _PHONE_WEEK)).where(is_new)
-        limited = lookup(
-            counts, self._limits(added), ROUTE_KEY, salt=salt_all("msisdn"), tasks=tasks_for(added)
-        )
+        added = self._counts.last_written().where(is_new)
+        weeks, added_rows = with_count(added, self._counts.parts_of)
+        earlier = self._counts.pieces(weeks).where(~is_new)
+        # Tasks are sized for all earlier rows, as counting those that pass would screen them twice.
+        earlier_rows = earlier.count()
+        counts = added.unionByName(screen(earlier, added, _PHONE_WEEK)) if earlier_rows else added
+        totals = _with_totals(counts, added_rows + earlier_rows).where(is_new)
+
+        limits, tasks = self._limits(added), tasks_for(added, added_rows)
+        limited = lookup(totals, limits, ROUTE_KEY, salt=salt_all("msisdn"), tasks=tasks)
         alerts = limited.where(F.col("attempts") > F.col("maximum"))
         self._alerts.merge(alerts.select(*_PHONE_WEEK, "attempts", "rule_order", "maximum"), batch)
 
@@ -71,23 +81,22 @@ class OverbillingAlerts(StreamJob):
         return pin_as_table(limits)
 
 
-def _partial_counts(attempts: DataFrame) -> DataFrame:
+def _partial_counts(attempts: DataFrame, is_hot: Column) -> DataFrame:
     """Each attempt counts 1. Those of hot phones are added up, as they would go to one task."""
-    is_hot = find_salt(attempts, _PHONE_WEEK, spread_by=[]).hot
     hot = attempts.where(is_hot).groupBy(*_PHONE_WEEK).agg(F.count("*").alias("attempts"))
     return attempts.where(~is_hot).withColumn("attempts", F.lit(1)).unionByName(hot)
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    groups = _in_small_tasks(counts).groupBy(*_PHONE_WEEK)
+def _add_up(counts: DataFrame, most_rows: int | None = None) -> DataFrame:
+    groups = _in_small_tasks(counts, most_rows).groupBy(*_PHONE_WEEK)
     return groups.agg(F.sum("attempts").alias("attempts"), F.max("last_batch").alias("last_batch"))
 
 
-def _with_totals(counts: DataFrame) -> DataFrame:
+def _with_totals(counts: DataFrame, most_rows: int) -> DataFrame:
     """Give each row the attempts of all rows of its key."""
     # The phone comes first, as it settles most comparisons of the sort.
     key = Window.partitionBy("msisdn", "week_start", *ROUTE_KEY)
-    return _in_small_tasks(counts).withColumn("attempts", F.sum("attempts").over(key))
+    return _in_small_tasks(counts, most_rows).withColumn("attempts", F.sum("attempts").over(key))
 
 
 def _newest(alerts: DataFrame) -> DataFrame:
@@ -97,8 +106,8 @@ def _newest(alerts: DataFrame) -> DataFrame:
     return groups.agg(newest).select(*_PHONE_WEEK, "newest.*")
 
 
-def _in_small_tasks(rows: DataFrame) -> DataFrame:
-    return rows.repartition(tasks_for(rows), *_PHONE_WEEK)
+def _in_small_tasks(rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+    return rows.repartition(tasks_for(rows, most_rows), *_PHONE_WEEK)
 
 
 class FailureStreaks(StreamJob):

@@ -18,3 +18,7 @@ def stages_run(spark):
 
 def rows_shuffled(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def rows_read(stages):
+    return sum(stage.inputRecords() for stage in stages)

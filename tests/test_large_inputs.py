@@ -13,7 +13,7 @@ from feetrace.streaming.alerts import FailureStreaks, OverbillingAlerts
 from feetrace.streaming.ingest import DistinctMessages
 from feetrace.streaming.job import read_messages
 from tests.compare import values
-from tests.costs import rows_shuffled, stages_run
+from tests.costs import rows_read, rows_shuffled, stages_run
 from tests.tables import HOUR, MONDAY, WEEK, account, message, messages, rule, write_table
 
 
@@ -186,3 +186,21 @@ def test_a_crash_between_counts_and_alerts_counts_no_attempt_twice(open_alerts,
         store(crashing, 1, [message()])
     store(job, 1, [message()])
     assert values(job.result(), "attempts") == [3]
+
+
+def test_alerts_do_not_read_a_batch_just_to_count_it(open_alerts, store, small_hot_keys):
+    job = open_alerts(2)
+    stages = store(job, 0, messages(2_000) + messages(3, msisdn="7"))
+    assert values(job.result(), "attempts") == [3, 2_000]
+    # Once each for the sample, the hot phone and the other phones.
+    assert rows_read(stages) < 3 * 2_003 + 100
+
+
+def test_alerts_take_repeats_nulls_and_batches_without_attempts(open_alerts, store):
+    job, blank = open_alerts(2), message(service_identifier2=None)
+    unusable = [message(None), message(msisdn=None), message(gateway=None)] * 3
+    for number, rows in enumerate([[], [blank] * 2, unusable]):
+        store(job, number, rows)
+    assert values(job.result(), "attempts") == []
+    store(job, 3, [message(service_identifier2="Unknown")])
+    assert values(job.result(), "service_identifier2", "attempts") == [("Unknown", 3)]
