@@ -91,6 +91,11 @@ def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).isin(largest) | F.lit(len(largest) == _MOST_SALTED_KEYS)
 
 
+def in_sample() -> Column:
+    """Picks rows at the rate at which hot keys are looked for, in a pass that is made anyway."""
+    return F.rand(seed=0) < _SAMPLE_FRACTION
+
+
 def _largest_keys(
     rows: DataFrame, keys: Sequence[str], add_keys: Callable[[DataFrame], DataFrame] | None = None
 ) -> list[int]:

@@ -13,7 +13,15 @@ from feetrace.functions.dates import week_start
 from feetrace.functions.messages import is_delivered
 from feetrace.operators.attempts import billable_attempts, fill_identifiers
 from feetrace.operators.rules import best_rule, expectation, match_rules, prepare_rules
-from feetrace.operators.skew import find_salt, lookup, salt_all, screen, tasks_for, with_count
+from feetrace.operators.skew import (
+    find_salt,
+    in_sample,
+    lookup,
+    salt_all,
+    screen,
+    tasks_for,
+    with_count,
+)
 from feetrace.sources.tables import Source, open_tables
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
@@ -140,8 +148,13 @@ class FailureStreaks(StreamJob):
         unseen = rows.limit(0) if self._events.has(batch) else rows
         events = unseen.withColumn("is_new", F.lit(True))
         if self._events.exists():
-            events = events.unionByName(self._events_for(rows).withColumn("is_new", F.lit(False)))
-        current = pin_as_table(_since_last_payment(events))
+            sample, batch_rows = with_count(rows, _pinned_sample)
+            stored = self._events_for(rows, batch_rows)
+            is_hot, stored_rows = with_count(stored, partial(_has_hot_key, also_sampled=sample))
+            events = events.unionByName(stored.withColumn("is_new", F.lit(False)))
+            current = pin_as_table(_since_last_payment(events, is_hot, batch_rows + stored_rows))
+        else:
+            current = pin_as_table(_since_last_payment(events))
         self._events.merge(current.where("is_new").drop("is_new"), batch)
         streaks = current.groupBy(*_STREAK_KEY).agg(
             F.count("failed_at").alias("failures"),
@@ -156,10 +169,10 @@ class FailureStreaks(StreamJob):
     def result(self) -> DataFrame:
         return self._streaks.read().where(F.col("failures") >= self._least_failures).drop("batch")
 
-    def _events_for(self, rows: DataFrame) -> DataFrame:
+    def _events_for(self, rows: DataFrame, count: int) -> DataFrame:
         """All stored events of the keys in `rows`, and of any other key either all or none."""
         stored = self._events.pieces()
-        if stored.count() <= _FEW_EVENTS_PER_ROW * rows.count():
+        if stored.count() <= _FEW_EVENTS_PER_ROW * count:
             return stored
         keys = pin_as_table(rows.select(*_STREAK_KEY).distinct())
         return pin_as_table(self._events.pieces_for(keys))
@@ -170,18 +183,36 @@ def _latest_streak(streaks: DataFrame) -> DataFrame:
     return streaks.groupBy(*_STREAK_KEY).agg(latest).select(*_STREAK_KEY, "latest.*")
 
 
-def _since_last_payment(events: DataFrame) -> DataFrame:
+def _pinned_sample(events: DataFrame) -> DataFrame:
+    return pin_as_table(events.where(in_sample()).select(*_STREAK_KEY))
+
+
+def _has_hot_key(events: DataFrame, also_sampled: DataFrame | None = None) -> Column:
+    """Whether a key is hot in `events`, taken together with the rows behind `also_sampled`."""
+
+    def add_keys(sample: DataFrame) -> DataFrame:
+        keys = sample.select(*_STREAK_KEY)
+        return keys if also_sampled is None else keys.unionByName(also_sampled)
+
+    return find_salt(events, _STREAK_KEY, spread_by=[], add_keys=add_keys).hot
+
+
+def _since_last_payment(
+    events: DataFrame, is_hot: Column | None = None, count: int | None = None
+) -> DataFrame:
     """Of payments and failures, keep each key's last payment and the failures after it.
 
     The rows of the few hot keys stay in their tasks, which are sent those keys' last payments.
+    Those keys and the `count` of events are found in one pass, unless they are given.
     """
     paid_at, failed_at, latest = F.col("last_delivered_at"), F.col("failed_at"), F.col("latest")
-    is_hot = find_salt(events, _STREAK_KEY, spread_by=[]).hot
+    if is_hot is None:
+        is_hot, count = with_count(events, _has_hot_key)
     hot = events.where(is_hot)
     payments = hot.groupBy(*_STREAK_KEY).agg(F.max(paid_at).alias("latest"))
     return (
         events.where(~is_hot)
-        .repartition(tasks_for(events), *_STREAK_KEY)
+        .repartition(tasks_for(events, count), *_STREAK_KEY)
         .withColumn("latest", F.max(paid_at).over(Window.partitionBy(*_STREAK_KEY)))
         .unionByName(lookup(hot, F.broadcast(payments), _STREAK_KEY, nulls_match=True))
         .where(latest.isNull() | (paid_at == latest) | (failed_at > latest))

@@ -75,6 +75,24 @@ def test_a_hot_streak_is_cut_without_gathering_its_rows(spark, tmp_path, store,
     assert rows_shuffled(stages) < 100
 
 
+def test_streaks_count_and_sample_a_batch_in_one_pass(spark, tmp_path, store):
+    job = FailureStreaks(spark, tmp_path)
+    for number, hours in enumerate([range(8_000), range(8_000, 16_000)]):
+        stages = store(job, number, attempts_at(hours, paid=[7_990, 15_994]))
+        assert rows_read(stages) < 2 * 8_000 + 100
+    assert values(job.result(), "failures") == [5]
+
+
+def test_a_streak_can_be_hot_only_in_batch_and_state_together(
+    spark, tmp_path, store, small_hot_keys, monkeypatch
+):
+    monkeypatch.setattr(skew, "_HOT_ROWS", 1_500)
+    job = FailureStreaks(spark, tmp_path)
+    store(job, 0, attempts_at(range(1_000)))
+    assert rows_shuffled(store(job, 1, attempts_at(range(1_000, 2_000)))) < 100
+    assert values(job.result(), "failures") == [2_000]
+
+
 def test_a_crash_between_events_and_streaks_counts_no_failure_twice(
     spark, tmp_path, store, monkeypatch
 ):

@@ -148,3 +148,11 @@ def test_a_late_payment_shortens_a_streak_and_then_removes_it(feeder, monkeypatc
     assert values(feed([on(2)]), *columns) == []
     after_rewriting = feed([on(9, dnstatus="Expired")])
     assert values(after_rewriting, *columns) == [(5, MONDAY + 2 * DAY, MONDAY + 3 * DAY)]
+
+
+def test_streaks_take_repeats_nulls_and_batches_without_attempts(feeder):
+    feed, failed = feeder(FailureStreaks), message(service_identifier2=None, dnstatus=None)
+    unusable = [failed | {name: None} for name in ("ts", "msisdn", "country_code", "tariff")] * 5
+    for rows in ([], [failed] * 4, unusable):
+        assert values(feed(rows), "failures") == []
+    assert values(feed([failed]), "service_identifier2", "failures") == [(None, 5)]
