@@ -52,6 +52,11 @@ def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     return max(shuffle_partitions(rows), ceil(count / _ROWS_PER_TASK))
 
 
+def in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """`rows`, which are `count` many, in no more partitions than they fill. Nothing is shuffled."""
+    return rows.coalesce(max(1, ceil(count / _ROWS_PER_TASK)))
+
+
 def with_count(rows: DataFrame, scan: Callable[[DataFrame], Result]) -> tuple[Result, int]:
     """What `scan` makes of `rows`, and how many they are, found in the same pass.
 
@@ -85,9 +90,12 @@ def find_salt(
     return Salt(F.xxhash64(*keys).isin(_largest_keys(rows, keys, add_keys)), spread_by)
 
 
-def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a row's key is large in a sample. If too many are to name them, any key may be."""
-    largest = _largest_keys(rows, keys)
+def may_be_hot(rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> Column:
+    """Whether a row's key is large in a sample. If too many are to name them, any key may be.
+
+    With a `sample` that `in_sample` has already picked from them, `rows` are not read again.
+    """
+    largest = _largest_keys(rows, keys, None if sample is None else lambda _: sample)
     return F.xxhash64(*keys).isin(largest) | F.lit(len(largest) == _MOST_SALTED_KEYS)
 
 

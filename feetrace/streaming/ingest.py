@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feetrace.columns import ATTEMPT_KEY
 from feetrace.operators.attempts import billable_attempts, summed_counts, weekly_attempts_per_user
-from feetrace.operators.skew import may_be_hot, tasks_for, with_count
+from feetrace.operators.skew import in_full_tasks, in_sample, may_be_hot, tasks_for, with_count
 from feetrace.session import collect_names
 from feetrace.storage.paths import Folder
 from feetrace.storage.scratch import pin_as_table
@@ -42,11 +40,13 @@ class DistinctMessages(StreamJob):
         table = self._messages
         if table.has(batch):
             return
+        picked, count = with_count(rows, self._picked_ids)
         # A message with very many copies is thinned first, as they would all go to one task.
-        hot, count = with_count(rows, partial(may_be_hot, keys=["trx_id"]))
+        hot = may_be_hot(rows, ["trx_id"], sample=picked.where("sampled"))
         seen = rows.where(~hot).union(rows.where(hot).distinct()).withColumn("stored", F.lit(False))
         if table.exists():
-            seen = seen.unionByName(self._possible_copies(rows).withColumn("stored", F.lit(True)))
+            copies = self._possible_copies(picked.where("of_stored_day"))
+            seen = seen.unionByName(copies.withColumn("stored", F.lit(True)))
         message = ["day", "trx_id", *rows.drop("trx_id").columns]
         stored_first = Window.partitionBy(*message).orderBy(F.desc("stored"))
         new = (
@@ -60,11 +60,17 @@ class DistinctMessages(StreamJob):
     def result(self) -> DataFrame:
         return self._messages.read()
 
-    def _possible_copies(self, rows: DataFrame) -> DataFrame:
-        """Stored messages that `rows` may repeat. Pinned, as a range shuffle reads them twice."""
-        ids = _pinned_ids(rows.where(self._messages.has_part()))
+    def _picked_ids(self, rows: DataFrame) -> DataFrame:
+        """The ids of days that are already stored, and a sample of all ids, from one pass."""
+        reasons = in_sample().alias("sampled"), self._messages.has_part().alias("of_stored_day")
+        return pin_as_table(rows.select("ts", "trx_id", *reasons).where("sampled OR of_stored_day"))
+
+    def _possible_copies(self, ids: DataFrame) -> DataFrame:
+        """Stored messages that `ids` may repeat. Pinned, as a range shuffle reads them twice."""
         repeated = _pinned_ids(self._stored_with(ids))
-        return pin_as_table(self._stored_with(repeated))
+        copies, count = with_count(self._stored_with(repeated), pin_as_table)
+        # Beside many tiny partitions the batch's own look skewed, and Spark samples them again.
+        return in_full_tasks(copies, count)
 
     def _stored_with(self, ids: DataFrame) -> DataFrame:
         bounds = ids.groupBy(self._messages.part).agg(F.min("trx_id"), F.max("trx_id"))

@@ -52,6 +52,27 @@ def test_very_many_copies_are_thinned_before_the_shuffle(spark, tmp_path, store,
     assert values(job.result(), "trx_id", "dnstatus") == expected
 
 
+def test_a_batch_is_read_once_before_its_range_shuffle(spark, tmp_path, store):
+    job, first, later = DistinctMessages(spark, tmp_path), messages(40), MONDAY + WEEK
+    store(job, 0, first)
+    stages = store(job, 1, first + messages(8_000, later))
+    assert job.result().count() == 8_040
+    # The range shuffle takes two passes: one to find its cuts, and one to move the rows.
+    assert rows_read(stages) < 3 * 8_040 + 1_000
+
+
+@pytest.mark.parametrize("fraction", [0.0, 1.0])
+def test_odd_copies_are_dropped_whether_sampled_or_not(
+    spark, tmp_path, store, monkeypatch, fraction
+):
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", fraction)
+    job = DistinctMessages(spark, tmp_path)
+    odd = [message(None, trx_id=1, msisdn=None), message(trx_id=3, country_code=None)]
+    for number, rows in enumerate([[], odd * 2, [message(trx_id=2)], [*odd, message(trx_id=1)]]):
+        store(job, number, rows)
+    assert values(job.result(), "trx_id") == [1, 1, 2, 3]
+
+
 def attempts_at(hours, paid=(), **columns):
     status = {True: "Delivered", False: "Failed"}
     return [message(MONDAY + n * HOUR, dnstatus=status[n in paid], **columns) for n in hours]
